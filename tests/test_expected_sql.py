@@ -4,10 +4,14 @@ import pytest
 
 from martwright.plans.catalog import expected_sql as catalog_sql
 from martwright.plans.catalog import queries as catalog
+from martwright.plans.hospital import expected_sql as hospital_sql
+from martwright.plans.hospital import queries as hospital
 from martwright.plans.lake import expected_sql as lake_sql
 from martwright.plans.lake import queries as lake
 from martwright.plans.orders import expected_sql as orders_sql
 from martwright.plans.orders import queries as orders
+from martwright.plans.search import expected_sql as search_sql
+from martwright.plans.search import queries as search
 from martwright.plans.warehouse import expected_sql as warehouse_sql
 from martwright.plans.warehouse import queries as warehouse
 from tests.support import assert_matches_sql
@@ -68,6 +72,20 @@ EXPECTED = {
     lake.lake_city_products: lake_sql.CITY_PRODUCTS,
     lake.lake_reconcile_order_totals: lake_sql.UNRECONCILED_ORDERS,
     lake.check_foreign_keys: lake_sql.ORPHANS,
+    search.cosine_similarity_matrix: search_sql.QUESTION_COSINES,
+    search.similar_sentence_pairs: search_sql.SIMILAR_PAIRS,
+    search.within_topic_similarity: search_sql.SIMILARITY_WITHIN_TOPICS,
+    search.cross_topic_similarity: search_sql.SIMILARITY_ACROSS_TOPICS,
+    search.semantic_top_k: search_sql.BEST_SENTENCES,
+    search.similarity_ranking: search_sql.CORPUS_RANKING,
+    search.chunk_notes: search_sql.NOTE_PASSAGES,
+    search.keyword_search: search_sql.KEYWORD_MATCHES,
+    search.keyword_search_misses: search_sql.KEYWORD_MISSES,
+    hospital.vitals_time_range: hospital_sql.READINGS_IN_RANGE,
+    hospital.downsample_vitals: hospital_sql.HOURLY_VITALS,
+    hospital.nightly_summary_extract: hospital_sql.DAILY_SUMMARY,
+    hospital.monthly_ward_report: hospital_sql.MONTHLY_WARD_REPORT,
+    hospital.feature_drift_psi: hospital_sql.WEEKLY_FEATURE_DRIFT,
 }
 
 
