@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martwright.functions.dates import INSTANT_SHAPE
+from martwright.functions.planning import let
 
 _MEMBERS = "map<string,variant>"
 
@@ -16,16 +17,23 @@ def parse_document(text: Column) -> Column:
 
     Whether an object may repeat a key is up to ``spark.sql.variant.allowDuplicateKeys``.
     """
-    # Spark ignores whatever follows the first value. Inside an array that is a syntax error, and
-    # the checksum shows that the array did not end early.
+    # Spark ignores whatever follows the first value. Inside an object that is a syntax error, and
+    # the checksum shows that the object did not end early.
     checksum = F.crc32(text.cast("binary"))
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    framed = F.from_json(
+        F.concat(F.lit('{"value":'), text, F.lit(',"checksum":'), checksum, F.lit("}")),
+        "value variant, checksum bigint, malformed string",
+        {
+            "allowSingleQuotes": "false",
+            "allowNonNumericNumbers": "false",
+            "columnNameOfCorruptRecord": "malformed",
+        },
+    )
 
     def unframe(frame: Column) -> Column:
-        intact = F.try_variant_get(frame, "$[1]", "bigint") == checksum
-        return F.when(intact, F.try_variant_get(frame, "$[0]", "variant"))
+        return F.when(frame["malformed"].isNull() & (frame["checksum"] == checksum), frame["value"])
 
-    return F.transform(F.array(framed), unframe)[0]
+    return let(framed, unframe)
 
 
 def at(document: Column, path: str) -> Column:
@@ -51,34 +59,36 @@ def json_type(value: Column) -> Column:
     )
 
 
-def _strict_sql(value: str, data_type: T.DataType, depth: int = 0) -> str:
+def _strict_sql(source: str, path: str, data_type: T.DataType) -> str:
     """The SQL behind ``strictly``. As text, a schema of a hundred fields is one call to Spark."""
-    kind = f"schema_of_variant({value})"
+
+    def read(as_type: str) -> str:
+        return f"try_variant_get(`{source}`, '{path}', '{as_type}')"
+
+    kind = f"schema_of_variant({read('variant')})"
     number = f"{kind} NOT IN ('STRING', 'BOOLEAN')"
     match data_type:
         case T.StructType():
             fields = ", ".join(
-                f"'{field.name}', "
-                + _strict_sql(f"try_variant_get({value}, '$.{field.name}')", field.dataType, depth)
+                f"'{field.name}', {_strict_sql(source, f'{path}.{field.name}', field.dataType)}"
                 for field in data_type
             )
-            return f"if(try_cast({value} AS struct<>) IS NULL, NULL, named_struct({fields}))"
+            return f"if({read('struct<>')} IS NULL, NULL, named_struct({fields}))"
         case T.ArrayType():
-            item = _strict_sql(f"item{depth}", data_type.elementType, depth + 1)
-            return f"transform(try_cast({value} AS array<variant>), item{depth} -> {item})"
-        case T.VariantType():
-            return value
+            item = f"{source}_item"
+            each = _strict_sql(item, "$", data_type.elementType)
+            return f"transform({read('array<variant>')}, `{item}` -> {each})"
         case T.StringType() | T.BooleanType():
             fits = f"{kind} = '{data_type.simpleString().upper()}'"
         case T.TimestampType():
-            fits = f"try_cast({value} AS string) RLIKE r'{INSTANT_SHAPE}'"
+            fits = f"{read('string')} RLIKE r'{INSTANT_SHAPE}'"
         case T.IntegralType():
-            fits = f"{number} AND try_cast({value} AS double) % 1 = 0"
+            fits = f"{number} AND {read('double')} % 1 = 0"
         case T.NumericType():
             fits = number
         case _:
             raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
-    return f"if({fits}, try_cast({value} AS {data_type.simpleString()}), NULL)"
+    return f"if({fits}, {read(data_type.simpleString())}, NULL)"
 
 
 def strictly(document: str, path: str, data_type: T.DataType) -> Column:
@@ -87,7 +97,7 @@ def strictly(document: str, path: str, data_type: T.DataType) -> Column:
     Whatever is absent or of another JSON type is null, at any depth. Spark's own casts would turn
     ``"7"`` into 7, and 7 into ``"7"``.
     """
-    return F.expr(_strict_sql(f"try_variant_get(`{document}`, '$.{path}')", data_type))
+    return F.expr(_strict_sql(document, f"$.{path}", data_type))
 
 
 def type_at(schema: T.StructType, path: str) -> T.DataType:

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.planning import let
+
 _TOKEN = r"[\p{L}\p{Nd}]+"
 _WORD = r"[^ \t\r\n]+"
 
@@ -17,12 +19,13 @@ def is_blank(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise every run of letters: ``home-care`` gives ``Home-Care``.
 
-    ``initcap`` alone would not do, because it only starts a new word after a space.
+    ``initcap`` would not do, because it only starts a new word after a space.
     """
     runs = F.regexp_extract_all(text, F.lit(r"\p{L}+|\P{L}+"), 0)
 
     def capitalise(run: Column) -> Column:
-        return F.when(run.rlike(r"\A\p{L}"), F.initcap(run)).otherwise(run)
+        titled = F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2))))
+        return F.when(run.rlike(r"\A\p{L}"), titled).otherwise(run)
 
     return F.array_join(F.transform(runs, capitalise), "")
 
@@ -31,9 +34,7 @@ def canonical_spelling(text: Column, synonyms: Mapping[str, str]) -> Column:
     """Title-case ``text``, then replace it if the result is a key of ``synonyms``."""
     preferred = F.create_map(*(F.lit(word) for pair in synonyms.items() for word in pair))
     preferred = preferred.cast("map<string,string>")
-    # The one-element array gives the title-cased text a name, so that it is computed once.
-    titled = F.array(title_case(text))
-    return F.transform(titled, lambda name: F.coalesce(F.try_element_at(preferred, name), name))[0]
+    return let(title_case(text), lambda name: F.coalesce(F.try_element_at(preferred, name), name))
 
 
 def words(text: Column) -> Column:

@@ -15,58 +15,76 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.vectors import fingerprint
 from martwright.operators.clustering import draw, fit_clusters, nearest_centres
-from martwright.operators.joins import skew_join
 from martwright.operators.matrices import EMBEDDING, as_column, as_matrix, unit_rows
 from martwright.operators.nearest import nearest, nearest_in_cells
-from martwright.operators.ranking import top_per_key
 from martwright.operators.tiles import CELL
-from martwright.session import side_by_side
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import checkpoint, materialize
 from martwright.sources.stored import StoredTable, laid_out
 
 # The centres travel to every task; this many are 12 MB at 384 dimensions.
 MOST_CELLS = 4096
 
+ASKER = "_asker"
+
 _TRIAL_QUERIES = 256
 
 
-def _routed(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+def train_centres(vectors: DataFrame, key: str, total: int, most: int = MOST_CELLS) -> np.ndarray:
+    """About as many centres as each of them will have rows."""
+    cells = min(max(math.isqrt(total), 1), most)
+    return fit_clusters(vectors, key, cells, max_iterations=1, total=total).centres
+
+
+def route(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
     """One row for each of a vector's ``count`` nearest cells."""
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches if len(centres) else ():
             cells = nearest_centres(unit_rows(as_matrix(batch)), centres, count)
             yield batch.append_column("_cells", as_column(cells))
 
-    routed = materialize(vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, _cells array<int>"))
-    return routed.select(*vectors.columns, F.explode("_cells").alias(CELL))
+    routed = vectors.mapInArrow(add_cells, f"{vectors.schema.toDDL()}, _cells array<int>")
+    return checkpoint(routed).select(*vectors.columns, F.explode("_cells").alias(CELL))
 
 
-def _train(vectors: DataFrame, key: str, total: int) -> np.ndarray:
-    cells = min(max(math.isqrt(total), 1), MOST_CELLS)
-    return fit_clusters(vectors, key, cells, max_iterations=1, total=total).centres
+def trial_search(filed: DataFrame, key: str, total: int, k: int) -> tuple[pa.Table, list[tuple]]:
+    """Search exactly for a few of the filed vectors, to learn where true neighbours lie.
+
+    Returns these askers, and a pair of asker and cell for each of their ``k`` neighbours.
+    """
+    askers = draw(filed, key, _TRIAL_QUERIES, total).withColumnRenamed(key, ASKER).toArrow()
+    corpus = filed.select(key, EMBEDDING, F.col(CELL).alias("_home"))
+    found = nearest(corpus, [key], filed.sparkSession.createDataFrame(askers), ASKER, k + 1)
+    return askers, found.where(F.col(key) != F.col(ASKER)).select(ASKER, "_home").collect()
+
 
+def enough_probes(turns: list[int], recall: float) -> int:
+    """The number of cells that reaches ``recall``, given the turn at which each neighbour shows."""
+    return int(np.quantile(turns, recall, method="higher")) if turns else 1
 
-def _probes_needed(
+
+def probes_needed(
     filed: DataFrame, key: str, total: int, centres: np.ndarray, k: int, recall: float
 ) -> int:
-    """How many cells to search to see ``recall`` of the ``k`` true neighbours.
-
-    It is measured by an exact search for a few of the filed vectors themselves.
-    """
-    trial = draw(filed, key, _TRIAL_QUERIES, total).withColumnRenamed(key, "_asker").toArrow()
-    corpus = filed.select(key, EMBEDDING, F.col(CELL).alias("_home"))
-    asked = filed.sparkSession.createDataFrame(trial)
-    found = nearest(corpus, [key], asked, "_asker", k + 1).where(F.col(key) != F.col("_asker"))
-    neighbours = found.select("_asker", "_home").collect()
-    if not neighbours:
-        return 1
-    tours = nearest_centres(unit_rows(as_matrix(trial)), centres, len(centres))
-    turns = dict(zip(trial["_asker"].to_pylist(), tours.argsort(axis=1), strict=True))
-    needed = [turns[asker][home] + 1 for asker, home in neighbours]
-    return int(np.quantile(needed, recall, method="higher"))
+    """How many of the nearest cells hold ``recall`` of the ``k`` true neighbours."""
+    askers, homes = trial_search(filed, key, total, k)
+    tours = nearest_centres(unit_rows(as_matrix(askers)), centres, len(centres))
+    turn = dict(zip(askers[ASKER].to_pylist(), tours.argsort(axis=1) + 1, strict=True))
+    return enough_probes([turn[asker][cell] for asker, cell in homes], recall)
+
+
+def topped_up(
+    found: DataFrame, corpus: DataFrame, key: str, queries: DataFrame, query_key: str, k: int
+) -> DataFrame:
+    """``found``, with an exact search for the outliers whose cells held fewer than ``k`` rows."""
+    found = materialize(found)
+    served = found.where(F.col("rank") == k).select(query_key)
+    stranded = queries.join(served, query_key, "anti")
+    if stranded.isEmpty():
+        return found
+    exact = nearest(corpus.drop(CELL), [key], stranded, query_key, k)
+    return found.join(served, query_key, "semi").unionByName(exact)
 
 
 @dataclass(frozen=True)
@@ -74,9 +92,7 @@ class CellIndex:
     """A stored index of non-zero vectors: ``centres``, and ``vectors`` with a folder per cell."""
 
     vectors: StoredTable
-    key: str
     centres: np.ndarray
-    probes: int
 
     @classmethod
     def build(
@@ -84,35 +100,36 @@ class CellIndex:
     ) -> CellIndex:
         """Write an index that is tuned to find ``recall`` of the ``k`` nearest rows."""
         spark, total = vectors.sparkSession, vectors.count()
-        centres = _train(vectors, key, total)
-        filed = _routed(vectors.select(key, EMBEDDING), centres, 1)
+        centres = train_centres(vectors, key, total)
+        filed = route(vectors.select(key, EMBEDDING), centres, 1)
         table = StoredTable(spark, f"{folder}/vectors", CELL)
         # Each build has its own centres and the vectors name them, so the two never disagree.
         name = f"centres/build_{table.version + 1}"
         listed = pa.table({CELL: np.arange(len(centres)), EMBEDDING: as_column(centres)})
-        probes, _ = side_by_side(
-            spark,
-            lambda: _probes_needed(filed, key, total, centres, k, recall),
-            lambda: StoredTable(spark, f"{folder}/{name}").write(spark.createDataFrame(listed)),
-        )
-        table.write(laid_out(filed, CELL), key=key, centres=name, probes=probes)
-        return cls(table, key, centres, probes)
+        StoredTable(spark, f"{folder}/{name}").write(spark.createDataFrame(listed).coalesce(1))
+        probes = probes_needed(filed, key, total, centres, k, recall)
+        table.write(laid_out(filed, CELL), key=key, centres=name, probes=probes, rows=total)
+        return cls(table, centres)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> CellIndex:
         table = StoredTable(spark, f"{folder}/vectors", CELL)
-        if not (notes := table.notes):
+        if not table.exists():
             raise FileNotFoundError(f"no index has been built at {folder}")
-        listed = StoredTable(spark, f"{folder}/{notes['centres']}").read().toArrow().sort_by(CELL)
-        return cls(table, notes["key"], as_matrix(listed), notes["probes"])
+        listed = StoredTable(spark, f"{folder}/{table.notes['centres']}").read()
+        return cls(table, as_matrix(listed.toArrow().sort_by(CELL)))
 
     def search(
         self, queries: DataFrame, query_key: str, k: int, probes: int | None = None
     ) -> DataFrame:
-        """Each query's ``k`` best rows in its nearest cells. No other cell is read."""
-        routed = _routed(queries.select(query_key, EMBEDDING), self.centres, probes or self.probes)
+        """Each query's ``k`` best rows in its nearest cells, which are all that is read."""
+        notes, queries = self.vectors.notes, queries.select(query_key, EMBEDDING)
+        key, k = notes["key"], max(min(k, notes["rows"]), 1)
+        routed = route(queries, self.centres, probes or notes["probes"])
         cells = [cell for (cell,) in routed.select(CELL).distinct().collect()]
-        return nearest_in_cells(self.vectors.read(cells), [self.key], routed, query_key, k)
+        corpus = self.vectors.read()
+        found = nearest_in_cells(corpus.where(F.col(CELL).isin(cells)), [key], routed, query_key, k)
+        return topped_up(found, corpus, key, queries, query_key, k)
 
 
 def recall_by_query(found: DataFrame, exact: DataFrame, query_key: str) -> DataFrame:
@@ -123,38 +140,3 @@ def recall_by_query(found: DataFrame, exact: DataFrame, query_key: str) -> DataF
     return compared.groupBy(query_key, "wanted").agg(
         good.alias("found"), (good / F.col("wanted")).alias("recall")
     )
-
-
-def neighbour_graph(vectors: DataFrame, key: str, k: int, recall: float = 0.95) -> DataFrame:
-    """For each non-zero vector its ``k`` nearest others: ``rank``, ``neighbour_id`` and ``cosine``.
-
-    Copies of one vector ask once and offer only their ``k`` + 1 lowest keys. That loses nothing,
-    since ties go to the lowest keys, and it keeps a flood of copies from crowding one cell.
-    """
-    marked = vectors.select(key, EMBEDDING, fingerprint(F.col(EMBEDDING)).alias("_print"))
-    offered = materialize(top_per_key(marked, ["_print"], [key], k + 1, "_copy"))
-    askers = offered.where(F.col("_copy") == 1).select("_print", EMBEDDING)
-    corpus, total = offered.select(key, EMBEDDING), offered.count()
-
-    centres = _train(corpus, key, total)
-    filed = _routed(corpus, centres, 1)
-    probes = _probes_needed(filed, key, total, centres, k, recall)
-
-    def shortlists(found: DataFrame) -> DataFrame:
-        entry = F.struct("rank", F.col(key).alias("neighbour_id"), "cosine")
-        return found.groupBy("_print").agg(F.sort_array(F.collect_list(entry)).alias("_best"))
-
-    routed = _routed(askers, centres, probes)
-    lists = materialize(shortlists(nearest_in_cells(filed, [key], routed, "_print", k + 1)))
-    lists = lists.where(F.size("_best") == min(k + 1, total))
-    # An outlier's cells may hold too few rows. Those few askers get an exact search.
-    stranded = askers.join(lists, "_print", "anti")
-    if not stranded.isEmpty():
-        lists = lists.union(shortlists(nearest(corpus, [key], stranded, "_print", k + 1)))
-
-    others = F.slice(F.filter("_best", lambda entry: entry["neighbour_id"] != F.col(key)), 1, k)
-    return (
-        skew_join(marked.drop(EMBEDDING), lists, ["_print"])
-        .select(key, F.posexplode(others).alias("_place", "_entry"))
-        .select(key, (F.col("_place") + 1).alias("rank"), "_entry.neighbour_id", "_entry.cosine")
-    )

@@ -29,7 +29,7 @@ _SEED_ITERATIONS = 6
 
 
 class Clustering(NamedTuple):
-    """Rows belong to their nearest ``anchors`` row, and ``centres`` are the means of the members."""
+    """Rows belong to their nearest ``anchors`` row; ``centres`` are the means of the members."""
 
     anchors: np.ndarray
     centres: np.ndarray

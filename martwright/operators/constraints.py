@@ -1,5 +1,6 @@
 """Table constraints as jobs that return what breaks them. Parquet enforces none by itself."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -94,20 +95,42 @@ def count_violations(check: str, violations: DataFrame) -> DataFrame:
 
 
 def audit_keys(
-    tables: Mapping[str, DataFrame], keys: Iterable[UniqueKey | ForeignKey]
+    tables: Mapping[str, DataFrame], keys: Sequence[UniqueKey | ForeignKey]
 ) -> DataFrame:
-    """One audit row for each key, counting the values that break it."""
+    """One audit row for each key, counting the values that break it.
 
-    def audit(key: UniqueKey | ForeignKey) -> DataFrame:
-        rows, name = tables[key.table], f"{key.table}.{key.column}"
+    Every table is read once, and all keys share one shuffle of their distinct values.
+    """
+    checked: dict[str, set[str]] = defaultdict(set)
+    for key in keys:
+        checked[key.table].add(key.column)
         if isinstance(key, ForeignKey):
-            orphans = missing_parents(rows, tables[key.parent], key.column)
-            return count_violations(f"{name} is in {key.parent}", orphans)
-        counted = rows.groupBy(key.column).count()
-        broken = counted.where((F.col("count") > 1) | F.col(key.column).isNull())
-        return count_violations(f"{name} is unique", broken)
+            checked[key.parent].add(key.column)
+
+    def values_of(table: str) -> DataFrame:
+        texts = [F.col(column).cast("string") for column in sorted(checked[table])]
+        cells = tables[table].select(texts).unpivot([], None, "column", "value")
+        return cells.withColumn("table", F.lit(table))
+
+    def violations(key: UniqueKey | ForeignKey) -> Column:
+        value, rows = F.col("value"), F.col(key.table)
+        if isinstance(key, ForeignKey):
+            claim = f"is in {key.parent}"
+            broken = value.isNotNull() & (F.col(key.parent) == 0)
+        else:
+            claim, broken = "is unique", value.isNull() | (rows > 1)
+        return F.struct(
+            F.lit(f"{key.table}.{key.column} {claim}").alias("check"),
+            F.count_if((F.col("column") == key.column) & (rows > 0) & broken).alias("violations"),
+        )
 
-    return reduce(DataFrame.unionByName, map(audit, keys))
+    return (
+        reduce(DataFrame.union, map(values_of, checked))
+        .groupBy("column", "value")
+        .agg(*(F.count_if(F.col("table") == table).alias(table) for table in checked))
+        .agg(F.array(*map(violations, keys)).alias("checks"))
+        .select(F.inline("checks"))
+    )
 
 
 def audit_balance(

@@ -1,4 +1,4 @@
-"""Equi-joins in which a few keys hold much of one side."""
+"""Equi-joins with hot keys, and joins of a small batch to a large table."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.sources.scratch import materialize
-
-
-def spark_would_broadcast(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is known to be within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+from martwright.sources.sizes import spark_would_broadcast
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -61,3 +56,20 @@ def skew_join(
         *lookup.columns, F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     )
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A large table cut down to a small batch's keys, or unchanged where that would not pay.
+
+    Spark cannot broadcast the left side of a left or anti join, and so would shuffle the whole
+    table for every batch. It can broadcast the batch for this semi join.
+    """
+    wanted = batch.select(*keys)
+    if spark_would_broadcast(wanted) and not spark_would_broadcast(stored):
+        return stored.join(wanted, list(keys), "semi")
+    return stored
+
+
+def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch, with one row for each key, whose key the table does not hold."""
+    return batch.join(narrowed(stored.select(key), batch, [key]), key, "anti")

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from martwright.operators.matrices import EMBEDDING, as_matrix, best_matches, unit_rows
 from martwright.operators.ranking import top_per_key
 from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, in_one_cell, sides, tiles
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import checkpoint
 
 
 def _candidates(
@@ -76,7 +76,7 @@ def nearest(
     """
     few = queries.select(query_key, EMBEDDING).limit(block_rows + 1).toArrow()
     if few.num_rows > block_rows:
-        many = in_one_cell(materialize(queries.select(query_key, EMBEDDING)))
+        many = in_one_cell(checkpoint(queries.select(query_key, EMBEDDING)))
         return nearest_in_cells(in_one_cell(corpus), keys, many, query_key, k, block_rows)
     asked, directions = few.select([query_key]), unit_rows(as_matrix(few))
 

@@ -55,8 +55,9 @@ def running_total(
     carried = (
         placed.groupBy(*keys, "_range")
         .agg(F.sum("_weight").alias("_weight"))
-        .select("_range", F.struct(*keys).alias("_key"), F.sum("_weight").over(earlier).alias("_in"))
+        .withColumn("_in", F.sum("_weight").over(earlier))
         .where(F.col("_in").isNotNull())
+        .select("_range", F.struct(*keys).alias("_key"), "_in")
     )
     so_far = Window.partitionBy(*keys, "_range").orderBy(*order_by)
     own = F.sum("_weight").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -25,7 +25,7 @@ from martwright.operators.matrices import (
     unit_rows,
 )
 from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, in_one_cell, sides, tiles
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import checkpoint
 
 _MOST_CELLS = 1024
 _LEAST_CELL_SEEDS = 4
@@ -42,7 +42,7 @@ def _compare(
         alone = not right.num_rows
         blocks = (left, left if alone else right)
         vectors = [unit_rows(as_matrix(b)) if normalise else as_matrix(b) for b in blocks]
-        a, b = (block.drop_columns(EMBEDDING).to_struct_array().combine_chunks() for block in blocks)
+        a, b = (rows.drop_columns(EMBEDDING).to_struct_array().combine_chunks() for rows in blocks)
         for start, scores in product_slabs(*vectors):
             i, j = np.nonzero(scores >= minimum - _ROUNDING_SLACK)
             found, i = rounded(scores[i, j]), i + start
@@ -110,7 +110,7 @@ def _with_visits(vectors: DataFrame, centres: np.ndarray, distance: float) -> Da
             yield batch.append_column("_home", pa.array(home)).append_column("_cells", cells)
 
     schema = f"{vectors.schema.toDDL()}, _home bigint, _cells array<bigint>"
-    placed = materialize(vectors.mapInArrow(place, schema)).withColumn(CELL, F.explode("_cells"))
+    placed = checkpoint(vectors.mapInArrow(place, schema)).withColumn(CELL, F.explode("_cells"))
     return placed.select(*vectors.columns, CELL, (F.col(CELL) != F.col("_home")).alias(VISITOR))
 
 

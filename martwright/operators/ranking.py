@@ -20,8 +20,8 @@ def top_per_key(
     Spark applies the limit before the shuffle as well as after it, so even a key that holds most
     of the table sends no more than ``k`` rows from each task.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by)))
-    return ranked.where(F.col(rank) <= k)
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn(rank, position).where(F.col(rank) <= k)
 
 
 def first_per_key(

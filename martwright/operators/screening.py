@@ -1,6 +1,8 @@
 """Decide which rows of an export may be loaded, and why the others may not."""
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,11 @@ from martwright.sources.scratch import materialize
 REASON = "reason"
 
 
+def passing(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+    """The rows for which every failure is false, as a filter that can reach the scan."""
+    return rows.where(~reduce(or_, failures.values()))
+
+
 def with_reason(rows: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
     """Add ``reason``: the name of the first failure that is true for the row, else null."""
     reasons = (F.when(failed, reason) for reason, failed in failures.items())

@@ -12,6 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import skew_join
+from martwright.sources.scratch import materialize
+
 BLOCK_ROWS = 4096
 
 CELL, VISITOR = "cell", "visitor"
@@ -26,7 +29,6 @@ def tiles(
     them.
     """
     visitor, members, guests = F.col(VISITOR), F.col("_member_blocks"), F.col("_visitor_blocks")
-    # One row for each cell, and callers limit the number of cells.
     sizes = rows.groupBy(CELL).agg(
         F.ceil(F.count_if(~visitor) / block_rows).alias("_member_blocks"),
         F.ceil(F.count_if(visitor) / block_rows).alias("_visitor_blocks"),
@@ -35,7 +37,7 @@ def tiles(
     block = F.when(visitor, members + F.pmod(dealt, guests)).otherwise(F.pmod(dealt, members))
     first = F.when(visitor | F.lit(members_meet), 0).otherwise(members)
     last = F.when(visitor, members).otherwise(members + guests) - 1
-    copies = rows.join(F.broadcast(sizes), CELL).select(
+    copies = skew_join(rows, materialize(sizes), [CELL]).select(
         *rows.columns,
         block.alias("_block"),
         F.explode(F.when(first <= last, F.sequence(first, last))).alias("_partner"),

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.documents import at, strictly, type_at, with_value, without_value
 from martwright.operators.changes import update_where
-from martwright.plans.catalog.model import DOCUMENT_COLUMNS, PRODUCT_SCHEMA, as_products, parsed
+from martwright.operators.joins import not_stored
+from martwright.plans.catalog.model import COMMON_SCHEMA, DOCUMENT_COLUMNS, as_products, parsed
 from martwright.sources.literals import as_struct
 from martwright.sources.stored import StoredTable
 
@@ -25,7 +26,7 @@ def evolve(
     documents: DataFrame,
     renames: Mapping[str, str] = RENAMES,
     backfills: Mapping[str, Any] = BACKFILLS,
-    schema: StructType | str = PRODUCT_SCHEMA,
+    schema: StructType | str = COMMON_SCHEMA,
 ) -> DataFrame:
     """Product rows in the layout of ``schema``, with ``migrated`` set on those that changed.
 
@@ -60,12 +61,12 @@ def append_evolved(
     documents: DataFrame,
     renames: Mapping[str, str] = RENAMES,
     backfills: Mapping[str, Any] = BACKFILLS,
-    schema: StructType | str = PRODUCT_SCHEMA,
+    schema: StructType | str = COMMON_SCHEMA,
 ) -> DataFrame:
     """Add the documents that ``table`` does not hold yet, evolved, and return the whole table.
 
     A later batch may come with a wider ``schema``; its new fields are null in the older rows.
     """
     if table.exists():
-        documents = documents.join(table.read(), "doc_id", "anti")
+        documents = not_stored(documents, table.read(), "doc_id")
     return table.append(evolve(documents, renames, backfills, schema)).read()

@@ -96,6 +96,10 @@ SELECT doc_id, category, sku, amount,
        rank() OVER (PARTITION BY category ORDER BY amount DESC NULLS LAST, doc_id) AS list_position
 FROM collection"""
 
+PRODUCTS_IN_PRICE_RANGE = f"""{_COLLECTION}
+SELECT doc_id, sku, amount, {_flag_at("stock.available")} AS available
+FROM collection WHERE category = 'Electronics' AND amount BETWEEN 5000 AND 20000"""
+
 STALE_PRICES = f"""{_COLLECTION}
 SELECT *, ((amount::HUGEINT * (100 - discount_percent) + 50) // 100)::BIGINT AS effective_price
 FROM (SELECT doc_id, sku, amount,

@@ -25,7 +25,7 @@ ABOVE_PRICE_FIELDS = ("category", *_PRICE_CARD)
 
 
 def above_price(products: DataFrame, category: str, amount: int) -> DataFrame:
-    """Nested cards of a category's products whose list price, before discount, exceeds ``amount``."""
+    """Nested cards of a category's products whose price before discount exceeds ``amount``."""
     found = products.where((F.col("category") == category) & (F.col("price.amount") > amount))
     return found.select(nested_projection(_PRICE_CARD))
 

@@ -29,7 +29,8 @@ def _earliest(claims: DataFrame, key: str) -> DataFrame:
 def _before(claims: DataFrame, limits: DataFrame) -> DataFrame:
     """The claims that precede their batch's row in ``limits``, if it has one."""
     limit = F.col("limit")
-    limited = skew_join(claims, limits.select("batch_id", F.col("seq").alias("limit")), ["batch_id"], "left")
+    limits = limits.select("batch_id", F.col("seq").alias("limit"))
+    limited = skew_join(claims, limits, ["batch_id"], "left")
     return limited.where(limit.isNull() | (F.col("seq") < limit)).select(*_CLAIM)
 
 

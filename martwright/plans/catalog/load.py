@@ -13,8 +13,9 @@ from martwright.plans.catalog.model import DOCUMENT_COLUMNS, as_products
 from martwright.plans.catalog.update import Promotion, set_promotion
 from martwright.session import side_by_side
 from martwright.sources.literals import few_rows
-from martwright.sources.readers import read_parquet, spread
+from martwright.sources.readers import read_parquet
 from martwright.sources.schemas import SCHEMAS
+from martwright.sources.sizes import spread
 from martwright.sources.stored import store, store_all
 
 
@@ -53,12 +54,15 @@ def load_catalog(
     """
     judged = insert_in_order(spread(read_parquet(spark, feed_path, SCHEMAS["catalog_feed"]), "seq"))
     collection = layout.collection_at(spark, f"{folder}/products")
-    arranged = layout.by_category_and_price(as_products(inserted_documents(judged)))
-    products = collection.write(arranged).read()
+    # The full schema is applied after the shuffle, which needs just two fields and reads twice.
+    sortable = as_products(inserted_documents(judged), ["category", "price.amount"])
+    products = collection.write(as_products(layout.by_category_and_price(sortable))).read()
 
     reports = {
         "rejected_documents": rejected(judged),
-        "premium_products": finds.above_price(products, watch.premium_category, watch.premium_above),
+        "premium_products": finds.above_price(
+            products, watch.premium_category, watch.premium_above
+        ),
         "expiring_products": finds.expiring_before(
             products, watch.perishable_category, watch.expiring_before
         ),

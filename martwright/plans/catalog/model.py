@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from martwright.functions.documents import parse_document, pruned, strictly
+from martwright.functions.planning import computed_once
 from martwright.operators.ranking import first_per_key
 from martwright.sources.literals import as_struct
 
 _SIZE = "struct<width: double, height: double, depth: double>"
 
-_COMMON = """
+# The fields that products of all categories have.
+COMMON_SCHEMA = """
     sku string, category string, name string, brand string, description string,
     price struct<
         amount: bigint, currency: string, discount_percent: bigint, effective_price: bigint>,
@@ -76,7 +78,7 @@ _GROCERIES = """
         is_non_gmo: boolean>"""
 
 # ``certifications`` is left out because it has two shapes; ``finds.certifications`` unifies them.
-PRODUCT_SCHEMA = ",".join([_COMMON, _SPECIFICATIONS, _ELECTRONICS, _CLOTHING, _GROCERIES])
+PRODUCT_SCHEMA = ",".join([COMMON_SCHEMA, _SPECIFICATIONS, _ELECTRONICS, _CLOTHING, _GROCERIES])
 
 DOCUMENT_COLUMNS = ("doc_id", "seq", "doc")
 
@@ -85,8 +87,7 @@ def parsed(rows: DataFrame) -> DataFrame:
     """Add the variant column ``document``, unless the rows have it."""
     if "document" in rows.columns:
         return rows
-    # Filters do not move below a generator, so each text is parsed once whatever comes next.
-    return rows.select("*", F.explode(F.array(parse_document(F.col("doc")))).alias("document"))
+    return rows.withColumn("document", computed_once(parse_document(F.col("doc"))))
 
 
 def identified(feed: DataFrame) -> DataFrame:

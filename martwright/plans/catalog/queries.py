@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.plans.catalog import evolve, finds, insert, layout, load, model, profile, update
-from martwright.sources.readers import read_table, spread, table_path
+from martwright.sources.readers import read_table, table_path
 from martwright.sources.scratch import new_folder
+from martwright.sources.sizes import spread
 from martwright.sources.stored import StoredTable, store
 
 PROMOTED_SKU = "CLTH-JKT-00389"
@@ -109,6 +110,20 @@ def catalog_layout_by_category_price(spark: SparkSession, folder: str) -> DataFr
     return layout.price_listing(_new_collection(spark).write(arranged).read())
 
 
+def catalog_price_range(
+    spark: SparkSession,
+    folder: str,
+    category: str = "Electronics",
+    lowest: int = 5000,
+    highest: int = 20000,
+) -> DataFrame:
+    """Store the collection by category and price, then read one category's price range from it."""
+    arranged = layout.by_category_and_price(_products(spark, folder, layout.LOOKUP_FIELDS))
+    found = layout.look_up(_new_collection(spark).write(arranged).read(), category, lowest, highest)
+    listed = found.select("doc_id", "sku", "price.amount", "stock.available")
+    return listed.orderBy(F.desc("amount"), "doc_id")
+
+
 def catalog_effective_price(spark: SparkSession, folder: str) -> DataFrame:
     """The products whose stored price after discount is missing or stale."""
     return finds.stale_prices(_products(spark, folder, finds.STALE_PRICES_FIELDS))

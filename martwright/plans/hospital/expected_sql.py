@@ -50,7 +50,8 @@ WITH observed AS (
 ), edges AS (
     SELECT feature, list(DISTINCT x) AS cuts
     FROM (SELECT feature, x, row_number() OVER (PARTITION BY feature ORDER BY x) AS place,
-                 count(*) OVER (PARTITION BY feature) AS n FROM observed WHERE past), range(1, 10) r(k)
+                 count(*) OVER (PARTITION BY feature) AS n FROM observed WHERE past),
+         range(1, 10) r(k)
     WHERE place = (k * n + 9) // 10 GROUP BY feature
 ), binned AS (
     SELECT feature, if(past, NULL, week_start) AS week_start, count(*) AS n, len(cuts) + 1 AS bins,

@@ -44,6 +44,11 @@ def _publish(report: DataFrame, path: str, week: date | None = None) -> DataFram
     return (table.replace([week], report) if week else table.write(report)).read()
 
 
+def _write_baseline(table: StoredTable, admissions: DataFrame, before: date) -> None:
+    past = admitted(admissions, before=before)
+    table.write(decile_baseline(past, RECORD_FEATURES), before=before.isoformat())
+
+
 def _train_and_reload(stays: DataFrame, path: str) -> RiskModel:
     risk.train(stays).save(stays.sparkSession, path)
     return RiskModel.load(stays.sparkSession, path)
@@ -66,9 +71,8 @@ def monitor_features(
     reuse it. A repeated week replaces its rows in ``feature_drift``.
     """
     baseline = StoredTable(admissions.sparkSession, f"{folder}/feature_baseline")
-    if baseline.notes.get("before") != str(live_from):
-        past = admitted(admissions, before=live_from)
-        baseline.write(decile_baseline(past, RECORD_FEATURES), before=str(live_from))
+    if baseline.notes.get("before") != live_from.isoformat():
+        _write_baseline(baseline, admissions, live_from)
     live = admitted(admissions, live_from)
     if week:
         week -= timedelta(days=week.weekday())
@@ -117,7 +121,7 @@ class ModelRegistry:
     def start(self, admissions: DataFrame, before: date) -> None:
         """Train version 1 on the stays before a day, unless it is there."""
         if not all(self._part(1, name).exists() for name in ("model", "baseline")):
-            self._train(1, admitted(admissions, before=before))
+            self._train(1, admissions, before)
 
     def check_week(self, admissions: DataFrame, run_day: date) -> DataFrame:
         """Check the week before the Monday ``run_day``, retrain if it drifted; return the decision.
@@ -128,12 +132,15 @@ class ModelRegistry:
         if not decided.isEmpty():
             return decided
         version, week = self.version_in_force, run_day - _WEEK
-        baseline = self._part(version, "baseline").read()
-        features = _weekly(admitted(admissions, week, run_day), RECORD_FEATURES, baseline).collect()
+        baseline = self._part(version, "baseline")
+        live_from = date.fromisoformat(baseline.notes["before"])
+        live = admitted(admissions, max(week, live_from), run_day)
+        # One row for each feature.
+        features = _weekly(live, RECORD_FEATURES, baseline.read()).collect()
         drifted = sorted(row.feature for row in features if row.drifted)
         if drifted:
             version += 1
-            self._train(version, admitted(admissions, before=run_day))
+            self._train(version, admissions, run_day)
         max_psi = max((row.psi for row in features), default=None)
         outcome = (run_day, week, max_psi, drifted, bool(drifted), version)
         decision = few_rows(self.spark, [outcome], _DECISION_SCHEMA)
@@ -143,11 +150,12 @@ class ModelRegistry:
     def _part(self, version: int, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/version_{version}/{name}")
 
-    def _train(self, version: int, stays: DataFrame) -> None:
+    def _train(self, version: int, admissions: DataFrame, before: date) -> None:
+        past = admitted(admissions, before=before)
         side_by_side(
             self.spark,
-            lambda: risk.train(stays).save(self.spark, self._part(version, "model").path),
-            lambda: self._part(version, "baseline").write(decile_baseline(stays, RECORD_FEATURES)),
+            lambda: risk.train(past).save(self.spark, self._part(version, "model").path),
+            lambda: _write_baseline(self._part(version, "baseline"), admissions, before),
         )
 
 

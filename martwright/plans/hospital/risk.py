@@ -58,7 +58,8 @@ class Term(NamedTuple):
 
 
 _TERM_SCHEMA = """
-    column string, low double, high double, log boolean, equals string, fill double, weight double"""
+    position int, column string, low double, high double, log boolean, equals string, fill double,
+    weight double"""
 
 RECORD_TERMS = (
     Term("age", 0.0, 120.0),
@@ -90,7 +91,7 @@ class RiskModel(NamedTuple):
 
     def save(self, spark: SparkSession, path: str) -> None:
         numbered = [(position, *term) for position, term in enumerate(self.terms)]
-        terms = few_rows(spark, numbered, f"position int, {_TERM_SCHEMA}").coalesce(1)
+        terms = few_rows(spark, numbered, _TERM_SCHEMA).coalesce(1)
         table = StoredTable(spark, path)
         table.write(terms, intercept=self.intercept, training_rows=self.training_rows)
 

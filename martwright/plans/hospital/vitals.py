@@ -55,7 +55,7 @@ def store_series(readings: DataFrame, series: StoredTable) -> StoredTable:
 
 def time_range(series: StoredTable, start: datetime, end: datetime) -> DataFrame:
     """The stored readings from ``start`` up to but excluding ``end``. No other day is opened."""
-    first, last = (instant.astimezone(UTC).date() for instant in (start, end - timedelta.resolution))
+    first, last = (edge.astimezone(UTC).date() for edge in (start, end - timedelta.resolution))
     days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     measured = F.col("measured_at")
     return series.read(days).where((measured >= start) & (measured < end))

@@ -23,7 +23,7 @@ class Lake(NamedTuple):
     ) -> Lake:
         """Read the files in place. Nothing is staged, and filters reach each scan."""
         return cls(
-            read_csv(spark, customers_csv, SCHEMAS["lake_customers"]),
+            read_csv(spark, customers_csv, SCHEMAS["lake_customers"], keep_quoted_empty=True),
             read_json(spark, orders_json, SCHEMAS["lake_orders"]),
             read_parquet(spark, line_items_parquet, SCHEMAS["lake_line_items"]),
         )

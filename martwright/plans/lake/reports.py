@@ -37,11 +37,12 @@ def _customer_totals(lake: Lake, how: str) -> DataFrame:
         F.sum("total_amount").alias("amount"),
         F.count("total_amount").alias("amounts"),
     )
-    return customers.join(orders, "customer_id", how).select(
+    mean = money_ratio(F.col("amount"), F.col("amounts"))
+    return skew_join(customers, orders, ["customer_id"], how).select(
         *_CUSTOMER,
         F.coalesce(F.col("copies") * F.col("orders"), F.lit(0)).alias("order_count"),
         (F.col("copies") * F.col("amount")).alias("total_order_value"),
-        money_ratio(F.col("amount"), F.col("amounts")).cast("decimal(22,2)").alias("avg_order_value"),
+        mean.cast("decimal(22,2)").alias("avg_order_value"),
     )
 
 
@@ -100,14 +101,16 @@ def order_lines(lake: Lake) -> DataFrame:
 def unreconciled_orders(lake: Lake) -> DataFrame:
     """The orders whose own total or item count disagrees with their distinct line items."""
     identified = F.col("order_id").isNotNull()
-    stated = lake.orders.where(identified).groupBy("order_id").agg(
-        F.max("total_amount").alias("total_amount"), F.max("num_items").alias("num_items")
-    )
-    found = lake.line_items.where(identified).distinct().groupBy("order_id").agg(
+    orders = lake.orders.where(identified).groupBy("order_id")
+    stated = orders.agg(*(F.max(name).alias(name) for name in ("total_amount", "num_items")))
+    items = lake.line_items.where(identified).distinct().groupBy("order_id")
+    found = items.agg(
         money_sum("total_price").alias("item_total"), F.count("*").alias("item_count")
     )
-    compared = stated.join(found, "order_id", "left").withColumns(
-        {"item_total": money_or_zero("item_total"), "item_count": F.coalesce("item_count", F.lit(0))}
+    compared = (
+        stated.join(found, "order_id", "left")
+        .withColumn("item_total", money_or_zero("item_total"))
+        .fillna(0, ["item_count"])
     )
     total = F.col("total_amount").cast("decimal(19,0)")
     close = F.col("item_total").between(total - _TOTAL_TOLERANCE, total + _TOTAL_TOLERANCE)

@@ -2,7 +2,7 @@
 
 from itertools import permutations
 
-from martwright.plans.orders.model import ENTITIES, FLAT_COLUMNS
+from martwright.plans.orders.model import ENTITIES, FLAT_COLUMNS, MAX_LENGTHS
 
 _ATTRIBUTES = [(e.name, e.key, attribute) for e in ENTITIES for attribute in e.attributes]
 
@@ -160,6 +160,48 @@ COLUMN_DEPENDENCIES = _union(
     for a, b in permutations(FLAT_COLUMNS, 2)
 )
 
+_OFFER_START = "DATE '2024-01-01'"
+
+_UNKNOWN_ENTITY = " ".join(
+    f"""WHEN NOT EXISTS (SELECT 1 FROM earlier e WHERE e.{entity.key} = f.{entity.key})
+         AND NOT EXISTS (SELECT 1 FROM master_entries m WHERE m.{entity.key} = f.{entity.key})
+        THEN 'unknown_{entity.name}'"""
+    for entity in ENTITIES
+)
+
+INSERT_OUTCOMES = f"""
+WITH flat AS (
+    SELECT *, CASE WHEN order_id || customer_id || product_id || sales_rep_id IS NULL
+                     OR quantity IS NULL OR unit_price IS NULL OR order_date IS NULL
+                       THEN 'missing_value'
+                   WHEN quantity <= 0 OR unit_price <= 0 THEN 'not_positive' END AS flaw
+    FROM orders_flat
+), earlier AS (SELECT * FROM flat WHERE order_date < {_OFFER_START}
+), offered AS (
+    SELECT line_no, order_id,
+           CASE WHEN flaw IS NOT NULL THEN flaw {_UNKNOWN_ENTITY}
+                WHEN order_id IN (SELECT order_id FROM earlier WHERE flaw IS NULL)
+                    THEN 'already_stored' END AS refusal
+    FROM flat f WHERE order_date IS NULL OR order_date >= {_OFFER_START})
+SELECT line_no, order_id, reason IS NULL AS inserted, reason FROM (
+    SELECT *, coalesce(refusal, if(line_no > min(line_no) OVER (PARTITION BY order_id, refusal),
+                                   'duplicate', NULL)) AS reason
+    FROM offered)"""
+
+ENTITY_RULE_BREACHES = _TABLES + _union(
+    f"""SELECT '{entity}' AS entity, {key} AS entity_id, '{column}' AS attribute, '{rule}' AS rule
+        FROM (SELECT *, count({column}) OVER (PARTITION BY {column}) AS holders FROM {entity}s)
+        WHERE {test}"""
+    for entity, key, column in _ATTRIBUTES
+    for rule, test in [
+        ("not_null", f"{column} IS NULL"),
+        ("max_length", f"length({column}) > {MAX_LENGTHS[column]}")
+        if column in MAX_LENGTHS
+        else ("positive", f"{column} <= 0"),
+        ("unique", "holders > 1" if column.endswith("email") else "false"),
+    ]
+)
+
 ROW_RULE_BREACHES = _union(
     f"""SELECT line_no, '{column}' AS column_name, '{rule}' AS rule, order_id
         FROM orders_flat WHERE {test.format(column)}"""

@@ -1,6 +1,7 @@
 """Split the flat order file into third normal form."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from martwright.operators.entities import Entity, entity_table
 from martwright.operators.joins import skew_join
 from martwright.operators.numbering import number_rows
 from martwright.operators.ranking import first_per_key
-from martwright.operators.screening import accepted, rejected, screen
+from martwright.operators.screening import accepted, passing, rejected, screen
 from martwright.plans.orders import model
 from martwright.plans.orders.model import CUSTOMER, PRODUCT, SALES_REP, OrderTables
 from martwright.session import side_by_side
@@ -29,21 +30,22 @@ _REQUIRED = (
 )
 
 
-def _failures() -> dict[str, Column]:
+def row_failures() -> dict[str, Column]:
+    """The reasons why a flat row by itself is no order."""
     return {
-        "missing_value": reduce(lambda a, b: a | b, (F.col(name).isNull() for name in _REQUIRED)),
+        "missing_value": reduce(or_, (F.col(name).isNull() for name in _REQUIRED)),
         "not_positive": (F.col("quantity") <= 0) | (F.col("unit_price") <= 0),
     }
 
 
-def _as_orders(rows: DataFrame) -> DataFrame:
+def as_orders(rows: DataFrame) -> DataFrame:
+    """The columns of the orders table, from flat rows."""
     return rows.select(*_REQUIRED).withColumnRenamed("unit_price", "order_unit_price")
 
 
 def orders_of(flat: DataFrame) -> DataFrame:
     """The orders table: the first complete row, with positive numbers, of each ``order_id``."""
-    valid = reduce(lambda rows, failed: rows.where(~failed), _failures().values(), flat)
-    return _as_orders(first_per_key(valid, ["order_id"], ["line_no"]))
+    return as_orders(first_per_key(passing(flat, row_failures()), ["order_id"], ["line_no"]))
 
 
 def split_categories(
@@ -78,7 +80,8 @@ def decompose(flat: DataFrame, entries: DataFrame | None = None) -> OrderTables:
     )
 
 
-def _findings_of(entity: Entity, members: DataFrame) -> DataFrame:
+def findings_of(entity: Entity, members: DataFrame) -> DataFrame:
+    """Attributes that are missing or too long, prices that are not positive, and shared emails."""
     rules = [constraints.not_null(name) for name in entity.attributes]
     rules += [
         constraints.max_length(name, model.MAX_LENGTHS[name])
@@ -98,13 +101,10 @@ def _findings_of(entity: Entity, members: DataFrame) -> DataFrame:
 
 
 def entity_findings(tables: OrderTables) -> DataFrame:
-    """Attributes that are missing or too long, prices that are not positive, and shared emails.
-
-    Such entities stay in their tables, because dropping them would orphan their orders.
-    """
+    """The findings of all entities. They stay stored, or their orders would be orphans."""
     products = tables.catalogue().withColumnRenamed("category_name", "category")
     members = {CUSTOMER: tables.customers, PRODUCT: products, SALES_REP: tables.sales_reps}
-    return reduce(DataFrame.union, (_findings_of(*pair) for pair in members.items()))
+    return reduce(DataFrame.union, (findings_of(*pair) for pair in members.items()))
 
 
 def normalize_orders(
@@ -119,10 +119,10 @@ def normalize_orders(
     entries = read_export(spark, entries_path, "master_entries") if entries_path else None
     screened, tables = side_by_side(
         spark,
-        lambda: materialize(screen(flat, _failures(), "order_id", "line_no")),
+        lambda: materialize(screen(flat, row_failures(), "order_id", "line_no")),
         lambda: decompose(flat, entries),
     )
-    tables = tables._replace(orders=_as_orders(accepted(screened))).store(folder)
+    tables = tables._replace(orders=as_orders(accepted(screened))).store(folder)
     audit = constraints.audit_keys(tables._asdict(), model.UNIQUE_KEYS + model.FOREIGN_KEYS)
     balance = constraints.audit_balance(
         "orders and rejected rows add up to the input", flat, [tables.orders, rejected(screened)]

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import constraints, entities
+from martwright.operators.changes import delete_where
 from martwright.operators.dependencies import measure_dependencies
 from martwright.operators.joins import skew_join
 from martwright.plans.orders import model, normalize, reports, upkeep
 from martwright.plans.orders.model import CUSTOMER, ENTITIES, PRODUCT, SALES_REP
-from martwright.sources.readers import read_table, spread, table_path
+from martwright.sources.readers import read_table, table_path
 from martwright.sources.scratch import new_folder
+from martwright.sources.sizes import spread
 from martwright.sources.stored import store, store_all
 
 RETENTION_START = date(2023, 1, 1)
@@ -66,6 +68,24 @@ def purge_old_orders(
     return upkeep.purge_orders(spark, database, keep_from)
 
 
+def insert_orders_checked(
+    spark: SparkSession, folder: str, offered_from: date = date(2024, 1, 1)
+) -> DataFrame:
+    """Store the tables of the earlier rows, then insert the others under all constraints."""
+    database, flat = new_folder(spark, "orders"), _flat(spark, folder)
+    earlier = F.col("order_date") < offered_from
+    normalize.decompose(flat.where(earlier), _entries(spark, folder)).store(database)
+    judged = upkeep.insert_orders(delete_where(flat, earlier), database)
+    inserted = F.col("reason").isNull().alias("inserted")
+    return judged.select("line_no", "order_id", inserted, "reason")
+
+
+def check_entity_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The normalised customers, products and representatives that break a column rule."""
+    findings = (normalize.findings_of(kind, _members(spark, folder, kind)) for kind in ENTITIES)
+    return reduce(DataFrame.union, findings)
+
+
 def city_customer_totals(spark: SparkSession, folder: str, city: str = "Mumbai") -> DataFrame:
     """Every customer of a city with their total order value."""
     customers = _members(spark, folder, CUSTOMER)

@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import delete_where, patch
 from martwright.operators.constraints import audit_keys, require_clean
 from martwright.operators.entities import Entity, last_given
-from martwright.plans.orders.model import CUSTOMER, FOREIGN_KEYS, PRODUCT, SALES_REP, OrderTables
-from martwright.plans.orders.normalize import split_categories
-from martwright.sources.stored import store, store_all
+from martwright.operators.joins import narrowed, skew_join
+from martwright.operators.screening import REASON, accepted, screen
+from martwright.plans.orders.model import (
+    CUSTOMER,
+    ENTITIES,
+    FOREIGN_KEYS,
+    PRODUCT,
+    SALES_REP,
+    OrderTables,
+)
+from martwright.plans.orders.normalize import as_orders, row_failures, split_categories
+from martwright.sources.scratch import materialize
+from martwright.sources.stored import StoredTable, store, store_all
 
 
 def _net_entries(entries: DataFrame, entity: Entity) -> DataFrame:
@@ -59,6 +69,34 @@ def apply_entries(entries: DataFrame, folder: str) -> DataFrame:
     return reduce(DataFrame.union, changes)
 
 
+def insert_orders(flat: DataFrame, folder: str) -> DataFrame:
+    """Append the flat rows that keep every constraint of the orders table, as a database would.
+
+    Returns all offered rows with the ``reason``, if any, why they were refused. Offering the same
+    rows again inserts nothing.
+    """
+    tables = OrderTables.open(flat.sparkSession, folder)
+    holders = {
+        "order_id": tables.orders,
+        "customer_id": tables.customers,
+        "product_id": tables.products,
+        "sales_rep_id": tables.sales_reps,
+    }
+    offered = marked = flat.select("line_no", *holders, "quantity", "unit_price", "order_date")
+    for key, table in holders.items():
+        held = narrowed(table.select(key, F.lit(True).alias(f"has_{key}")), offered, [key])
+        marked = skew_join(marked, held, [key], "left", counted_on=offered)
+    failures = {
+        **row_failures(),
+        **{f"unknown_{entity.name}": F.col(f"has_{entity.key}").isNull() for entity in ENTITIES},
+        "already_stored": F.col("has_order_id"),
+    }
+    judged = screen(marked, failures, "order_id", "line_no")
+    judged = materialize(judged.select(*offered.columns, REASON))
+    StoredTable(flat.sparkSession, f"{folder}/orders").append(as_orders(accepted(judged)))
+    return judged
+
+
 def purge_orders(spark: SparkSession, folder: str, keep_from: date) -> DataFrame:
     """Take the orders dated before ``keep_from`` out of the orders table, and nothing else.
 

@@ -57,7 +57,8 @@ SELECT sentence_id, topic, cosine, rank FROM ranked
 WHERE question_id = (SELECT min(question_id) FROM questions)"""
 
 KEYWORD_MISSES = f"""{_VECTORS}
-SELECT question_id, count(*) FILTER (rank <= 10) AS neighbours, count(*) FILTER (hit) AS keyword_hits,
+SELECT question_id, count(*) FILTER (rank <= 10) AS neighbours,
+       count(*) FILTER (hit) AS keyword_hits,
        count(*) FILTER (rank <= 10 AND hit IS NOT TRUE) AS missed
 FROM (SELECT question_id, rank, len(wanted) > 0 AND list_has_all({_tokens("text")}, wanted) AS hit
       FROM (SELECT question_id, {_KEYWORDS} AS wanted FROM questions q)

@@ -1,4 +1,4 @@
-"""The search jobs, run from a folder with ``topic_sentences``, ``search_questions`` and ``admissions``.
+"""The search jobs, run from a folder that holds the sentences, the questions and the admissions.
 
 Rows whose stored embedding is not 384 finite numbers take no part in the jobs that use it.
 """
@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.vectors import has_direction, is_vector
-from martwright.operators.cell_index import neighbour_graph
 from martwright.operators.matrices import EMBEDDING
+from martwright.operators.neighbour_graph import neighbour_graph
 from martwright.plans.search import answers, keywords, passages, sentences, similarity
 from martwright.plans.search.encoders import HASHED_WORDS, Encoder
-from martwright.sources.readers import read_table, spread
+from martwright.sources.readers import read_table
 from martwright.sources.scratch import new_folder
+from martwright.sources.sizes import spread
 from martwright.sources.stored import StoredTable
 
 

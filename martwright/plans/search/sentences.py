@@ -14,9 +14,16 @@ from martwright.plans.search import similarity
 from martwright.plans.search.encoders import Encoder, embed
 from martwright.session import side_by_side
 from martwright.sources.literals import few_rows
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import checkpoint, materialize
+from martwright.sources.sizes import spread
 from martwright.sources.stored import store, store_all
 
+_KEY = "sentence_id"
+
+
+def _for_many_passes(sentences: DataFrame) -> DataFrame:
+    return checkpoint(spread(sentences.select(_KEY, EMBEDDING), _KEY))
+
 
 def encode_texts(rows: DataFrame, encoder: Encoder) -> DataFrame:
     """The rows whose ``text`` holds a letter or digit, with a fresh ``embedding``."""
@@ -48,25 +55,20 @@ def search_from_text(
 
 def index_and_search(sentences: DataFrame, questions: DataFrame, folder: str, k: int) -> DataFrame:
     """Build an index in ``folder`` and search it; write each question's ``recall`` beside it."""
-    vectors = sentences.select("sentence_id", EMBEDDING)
-
-    def search_index() -> DataFrame:
-        index = CellIndex.build(vectors, "sentence_id", folder, k)
-        return materialize(index.search(questions, "question_id", k))
-
+    vectors = _for_many_passes(sentences)
     found, exact = side_by_side(
         sentences.sparkSession,
-        search_index,
-        lambda: materialize(nearest(vectors, ["sentence_id"], questions, "question_id", k)),
+        lambda: CellIndex.build(vectors, _KEY, folder, k).search(questions, "question_id", k),
+        lambda: materialize(nearest(vectors, [_KEY], questions, "question_id", k)),
     )
     store(recall_by_query(found, exact, "question_id"), f"{folder}/recall")
-    return found.select("question_id", "rank", "sentence_id", "cosine")
+    return found.select("question_id", "rank", _KEY, "cosine")
 
 
 def cluster(sentences: DataFrame, folder: str, k: int) -> DataFrame:
     """Each sentence's cluster. ``folder`` receives the ``clusters`` and the ``convergence``."""
-    spark = sentences.sparkSession
-    fitted = fit_clusters(sentences, "sentence_id", k)
+    spark, vectors = sentences.sparkSession, _for_many_passes(sentences)
+    fitted = fit_clusters(vectors, _KEY, k)
     clusters = pa.table(
         {
             "cluster_id": np.arange(len(fitted.sizes), dtype=np.int32),
@@ -80,4 +82,4 @@ def cluster(sentences: DataFrame, folder: str, k: int) -> DataFrame:
         "convergence": few_rows(spark, outcome, "iterations int, converged boolean"),
     }
     store_all(reports, folder)
-    return assign_clusters(sentences, "sentence_id", fitted)
+    return assign_clusters(vectors, _KEY, fitted)

@@ -11,30 +11,53 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.vectors import dot, has_direction
-from martwright.operators.matrices import EMBEDDING, PLACES, as_matrix, rounded, unit_rows
+from martwright.functions.vectors import dot
+from martwright.operators.matrices import (
+    EMBEDDING,
+    PLACES,
+    as_column,
+    as_matrix,
+    rounded,
+    sums_by_label,
+    unit_rows,
+)
 from martwright.operators.nearest import nearest
 from martwright.operators.numbering import number_rows
 from martwright.operators.pairs import score_matrix, similar_pairs
 from martwright.sources.scratch import materialize
 
 
+def _topic_subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        topics, directions = batch["topic"].dictionary_encode(), unit_rows(as_matrix(batch))
+        labels, count = topics.indices.to_numpy(), len(topics.dictionary)
+        yield pa.record_batch(
+            {
+                "topic": topics.dictionary,
+                "sentence_count": np.bincount(labels, minlength=count),
+                "directed": np.bincount(labels[directions.any(axis=1)], minlength=count),
+                "total": as_column(sums_by_label(directions, labels, count)),
+            }
+        )
+
+
 def topic_means(sentences: DataFrame) -> DataFrame:
     """Each topic's mean unit vector, its ``sentence_count`` and how many are not zero vectors."""
-    vector = F.col(EMBEDDING)
-    measured = sentences.where(F.col("topic").isNotNull()).select(
-        "topic", vector, F.when(has_direction(vector), F.sqrt(dot(vector, vector))).alias("length")
+    subtotals = (
+        sentences.where(F.col("topic").isNotNull())
+        .select("topic", EMBEDDING)
+        .mapInArrow(
+            _topic_subtotals,
+            "topic string, sentence_count bigint, directed bigint, total array<double>",
+        )
     )
     by_dimension = (
-        measured.select("topic", "length", F.posexplode(vector).alias("dimension", "value"))
+        subtotals.select("*", F.posexplode("total").alias("dimension", "value"))
         .groupBy("topic", "dimension")
-        .agg(
-            F.avg(F.coalesce(F.col("value") / F.col("length"), F.lit(0.0))).alias("mean"),
-            F.count("*").alias("sentence_count"),
-            F.count("length").alias("directed"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("value", "sentence_count", "directed")))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("dimension", "mean")))
+    mean = (F.col("value") / F.col("sentence_count")).alias("mean")
+    in_order = F.sort_array(F.collect_list(F.struct("dimension", mean)))
     topics = by_dimension.groupBy("topic", "sentence_count", "directed")
     return topics.agg(in_order["mean"].alias(EMBEDDING))
 
@@ -72,9 +95,9 @@ def heatmap(texts: DataFrame, key: str) -> DataFrame:
         )
 
     mirrored = F.when(F.col("a")[key] != F.col("b")[key], entry("b", "a"))
-    return score_matrix(texts.select(key, "topic", EMBEDDING), key).select(
-        F.inline(F.array_compact(F.array(entry("a", "b"), mirrored))), F.col("score").alias("cosine")
-    )
+    both_ways = F.array_compact(F.array(entry("a", "b"), mirrored))
+    triangle = score_matrix(texts.select(key, "topic", EMBEDDING), key)
+    return triangle.select(F.inline(both_ways), F.col("score").alias("cosine"))
 
 
 def paraphrases(sentences: DataFrame, minimum: float) -> DataFrame:
@@ -105,5 +128,6 @@ def rank_all(sentences: DataFrame, question: Sequence[float]) -> DataFrame:
             yield batch.drop_columns(EMBEDDING).append_column("cosine", pa.array(cosines))
 
     vectors = sentences.select("sentence_id", "topic", EMBEDDING)
-    scored = materialize(vectors.mapInArrow(score, "sentence_id bigint, topic string, cosine double"))
-    return number_rows(scored, [F.desc("cosine"), "sentence_id"], "rank").orderBy("rank")
+    scored = vectors.mapInArrow(score, "sentence_id bigint, topic string, cosine double")
+    ranked = number_rows(materialize(scored), [F.desc("cosine"), "sentence_id"], "rank")
+    return ranked.orderBy("rank")

@@ -1,11 +1,13 @@
 """Profile, clean and screen the raw till exports."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_form, parse_date
+from martwright.functions.planning import computed_once
 from martwright.functions.text import canonical_spelling, is_blank
 from martwright.operators import screening
 from martwright.operators.dependencies import fill_blanks, sole_values
@@ -34,7 +36,7 @@ def _amount() -> Column:
 
 
 def _dated(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("sale_date", parse_date(F.col("date_text")))
+    return raw.withColumn("sale_date", computed_once(parse_date(F.col("date_text"))))
 
 
 def _failures() -> dict[str, Column]:
@@ -42,7 +44,7 @@ def _failures() -> dict[str, Column]:
     missing += [F.col(name).isNull() for name in _REQUIRED_NUMBERS]
     return {
         "bad_date": F.col("sale_date").isNull(),
-        "missing_value": reduce(lambda a, b: a | b, missing),
+        "missing_value": reduce(or_, missing),
         "not_positive": (F.col("units_sold") <= 0) | (F.col("unit_price") <= 0),
         "overflow": _amount() >= _AMOUNT_LIMIT,
     }
@@ -65,7 +67,7 @@ def priced(valid: DataFrame) -> DataFrame:
 
 def sales_of(raw: DataFrame) -> DataFrame:
     """The first valid row of each transaction, with ``sale_date`` and ``total_sale_amount``."""
-    valid = reduce(lambda rows, failed: rows.where(~failed), _failures().values(), _dated(raw))
+    valid = screening.passing(_dated(raw), _failures())
     return priced(first_per_key(valid, ["transaction_id"], ["line_no"]))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, month_name
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import not_stored, skew_join
 from martwright.operators.numbering import number_rows
 from martwright.plans.warehouse.cleaning import clean_category, store_cities
 from martwright.sources.stored import StoredTable
@@ -40,7 +40,7 @@ class Dimension(NamedTuple):
         last = 0
         if table.exists():
             stored = table.read()
-            members = members.join(stored, self.natural_key, "anti")
+            members = not_stored(members, stored, self.natural_key)
             last = stored.agg(F.max(self.key)).first()[0] or 0
         return table.append(self.number(members, last + 1)).read()
 

@@ -17,7 +17,8 @@ JUDGED_ROWS = rf"""
 WITH shaped AS (
     SELECT *, CASE WHEN regexp_full_match(date_text, '\d{{4}}-\d\d?-\d\d?') THEN 'YYYY-MM-DD'
                    WHEN regexp_full_match(date_text, '\d\d?-\d\d?-\d{{4}}') THEN 'DD-MM-YYYY'
-                   WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d{{4}}') THEN 'DD/MM/YYYY' END AS form
+                   WHEN regexp_full_match(date_text, '\d\d?/\d\d?/\d{{4}}') THEN 'DD/MM/YYYY'
+              END AS form
     FROM retail_transactions
 ), dated AS (
     SELECT *, CASE WHEN date_text LIKE '%0000%' THEN NULL
@@ -186,7 +187,8 @@ def _trend(partition: str) -> str:
 SELECT year, month_name, revenue AS current_month_revenue, units AS current_month_units,
        before AS prev_month_revenue, revenue - before AS mom_change_amount,
        ({exact_ratio("(revenue - before) * 100", "before")})::DECIMAL(38,2) AS mom_change_pct
-FROM (SELECT *, lag(revenue) OVER ({partition} ORDER BY year, month_number) AS before FROM months)"""
+FROM (SELECT *, lag(revenue) OVER ({partition} ORDER BY year, month_number) AS before
+      FROM months)"""
 
 
 MONTH_OVER_MONTH = _trend("")

@@ -1,11 +1,12 @@
 """The full load: from raw till exports to a verified star schema."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import constraints
+from martwright.operators.constraints import audit_balance, audit_keys, count_violations
 from martwright.operators.numbering import number_rows
 from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning, dimensions, star
@@ -24,7 +25,9 @@ def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     return read_export(spark, path, "retail_transactions", {"export_date": F.current_date()})
 
 
-def audit_load(schema: StarSchema, raw: DataFrame, sales: DataFrame, refused: DataFrame) -> DataFrame:
+def audit_load(
+    schema: StarSchema, raw: DataFrame, sales: DataFrame, refused: DataFrame
+) -> DataFrame:
     """Check the keys, the measures, the row counts and the revenue of freshly written tables."""
     facts = schema.fact_sales
     rules = [
@@ -33,13 +36,13 @@ def audit_load(schema: StarSchema, raw: DataFrame, sales: DataFrame, refused: Da
         constraints.positive("unit_price_at_sale"),
         constraints.non_negative("discount_amount"),
     ]
-    breaches = constraints.broken_rules(facts, rules, [])
-    return (
-        constraints.audit_keys(schema._asdict(), star.KEYS)
-        .union(constraints.count_violations("facts keep the row rules", breaches))
-        .union(constraints.audit_balance("facts and rejects are the input", raw, [facts, refused]))
-        .union(constraints.audit_balance("revenue is complete", sales, [facts], "total_sale_amount"))
-    )
+    audits = [
+        audit_keys(schema._asdict(), star.KEYS),
+        count_violations("facts keep the row rules", constraints.broken_rules(facts, rules, [])),
+        audit_balance("facts and rejected rows add up to the input", raw, [facts, refused]),
+        audit_balance("facts hold the revenue of all sales", sales, [facts], "total_sale_amount"),
+    ]
+    return reduce(DataFrame.union, audits)
 
 
 def load_warehouse(
@@ -59,9 +62,10 @@ def load_warehouse(
     def store_dimension(dimension: dimensions.Dimension) -> DataFrame:
         return store(dimension.number(members[dimension]), f"{folder}/{dimension.table}")
 
+    lean_sales = sales.drop("date_text", "store_city", "category")
     numbered, refused, dim_date, *stored = side_by_side(
         spark,
-        lambda: number_rows(sales.drop("date_text", "store_city", "category"), ["line_no"], "sale_id"),
+        lambda: number_rows(lean_sales, ["line_no"], "sale_id"),
         lambda: store(rejected(screened).drop("sale_date"), f"{folder}/rejected_transactions"),
         lambda: store(dimensions.calendar(sales), f"{folder}/dim_date"),
         *(partial(store_dimension, dimension) for dimension in members),

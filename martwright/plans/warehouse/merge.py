@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_key
-from martwright.operators.joins import skew_join
+from martwright.functions.dates import date_key, month_key
+from martwright.operators.changes import update_where
+from martwright.operators.joins import not_stored, skew_join
 from martwright.operators.numbering import number_rows
 from martwright.operators.ranking import first_per_key
 from martwright.operators.screening import accepted, rejected
@@ -18,7 +19,8 @@ from martwright.sources.stored import StoredTable
 # Of several valid rows of one transaction, the greatest by these columns is the correct one.
 VERSION = ("export_date", "line_no")
 
-_STORED_COLUMNS = (*star.FACT_COLUMNS, *star.LINEAGE_COLUMNS)
+_COLUMNS = [*star.FACT_COLUMNS, *star.LINEAGE_COLUMNS]
+_LOADS = ("first_load", "last_load")
 
 
 def _extend_calendar(sales: DataFrame, folder: str) -> None:
@@ -26,40 +28,41 @@ def _extend_calendar(sales: DataFrame, folder: str) -> None:
     table.append(days.join(table.read(if_missing=days.schema), "date_key", "anti"))
 
 
-def _settle(staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The final fact of each staged transaction, and the date it was stored under so far."""
-    was = stored.select("transaction_id", F.struct(*_STORED_COLUMNS).alias("was"))
-    stale = F.struct(*VERSION) < F.struct(*(f"was.{name}" for name in VERSION))
-    fact = (
-        F.when(stale, F.col("was"))
-        .otherwise(F.struct(*_STORED_COLUMNS))
-        .withField("sale_id", F.col("was.sale_id"))
-        .withField("first_load", F.least("first_load", "was.first_load"))
-        .withField("last_load", F.greatest("last_load", "was.last_load"))
-    )
-    matched = staged.join(was, "transaction_id", "left")
-    settled = matched.select(fact.alias("fact"), F.col("was.date_key").alias("was_date_key"))
-    return settled.select("fact.*", "was_date_key")
-
-
-def _merge_facts(staged: DataFrame, table: StoredTable) -> None:
-    stored = table.read(if_missing=staged.schema)
-    settled = materialize(_settle(staged, stored))
+def _touched_months(sales: DataFrame, facts: StoredTable) -> list[int]:
+    """The months that the sales belong in, or are stored in so far.
 
-    def number_new_sales() -> DataFrame:
-        last = stored.agg(F.max("sale_id")).first()[0] or 0
-        new = settled.where(F.col("sale_id").isNull())
-        return number_rows(new, ["line_no", "transaction_id"], "sale_id", last + 1)
+    This is the only step that reads the whole history, and it reads only the ids.
+    """
+    months = sales.select(month_key(date_key(F.col("sale_date"))))
+    if facts.exists():
+        known = facts.read().join(sales.select("transaction_id"), "transaction_id", "semi")
+        months = months.union(known.select(star.MONTH))
+    return [month for (month,) in months.distinct().collect()]
+
+
+def _last_sale_id(facts: StoredTable) -> int:
+    return (facts.exists() and facts.read().agg(F.max("sale_id")).first()[0]) or 0
+
+
+def _corrected(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The stored facts, each replaced by its staged version if that is the newer one."""
+    offered = staged.select("transaction_id", F.struct(*staged.columns).alias("new"))
+    newer = F.struct(*(f"new.{name}" for name in VERSION)) > F.struct(*VERSION)
+    values = {name: F.col(f"new.{name}") for name in staged.columns if name not in _LOADS}
+    return update_where(stored.join(offered, "transaction_id", "left"), newer, values).withColumns(
+        {
+            "first_load": F.least("first_load", "new.first_load"),
+            "last_load": F.greatest("last_load", "new.last_load"),
+        }
+    )
 
-    def find_touched_months() -> list[int]:
-        months = F.array(month_key(F.col("date_key")), month_key(F.col("was_date_key")))
-        return [month for (month,) in settled.select(F.explode(months)).dropna().distinct().collect()]
 
-    inserted, months = side_by_side(staged.sparkSession, number_new_sales, find_touched_months)
-    untouched = table.read(months, staged.schema).join(settled, "transaction_id", "anti")
-    changed = settled.where(F.col("sale_id").isNotNull()).unionByName(inserted)
-    rewritten = untouched.select(*_STORED_COLUMNS).union(changed.select(*_STORED_COLUMNS))
-    table.replace(months, star.by_month(rewritten))
+def _merge_facts(staged: DataFrame, facts: StoredTable, months: list[int], last_id: int) -> None:
+    stored = facts.read(months, if_missing=f"sale_id bigint, {staged.schema.toDDL()}")
+    new = not_stored(staged, stored, "transaction_id")
+    inserted = number_rows(new, ["line_no", "transaction_id"], "sale_id", last_id + 1)
+    merged = _corrected(stored, staged).select(_COLUMNS).union(inserted.select(_COLUMNS))
+    facts.replace(months, star.by_month(merged))
 
 
 def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) -> None:
@@ -79,17 +82,18 @@ def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) ->
         lambda: materialize(cleaning.priced(newest).drop("date_text", "store_city")),
         lambda: StoredTable(spark, f"{folder}/rejected_by_load", "load").replace([load], refused),
     )
-    members = dimensions.members_of(sales, raw, regions)
-    _, *stored = side_by_side(
+    members, facts = dimensions.members_of(sales, raw, regions), star.fact_table(spark, folder)
+    months, last_id, _, *extended = side_by_side(
         spark,
+        partial(_touched_months, sales, facts),
+        partial(_last_sale_id, facts),
         partial(_extend_calendar, sales, folder),
         *(partial(dimension.extend, rows, folder) for dimension, rows in members.items()),
     )
-    keyed = dimensions.resolve_keys(sales, dict(zip(members, stored, strict=True)))
-    staged = star.with_measures(keyed).withColumns(
-        {"sale_id": F.lit(None).cast("bigint"), "first_load": F.lit(load), "last_load": F.lit(load)}
-    )
-    _merge_facts(staged.select(*_STORED_COLUMNS), star.fact_table(spark, folder))
+    keyed = dimensions.resolve_keys(sales, dict(zip(members, extended, strict=True)))
+    staged = star.with_measures(keyed).withColumns(dict.fromkeys(_LOADS, F.lit(load)))
+    unnumbered = [name for name in _COLUMNS if name != "sale_id"]
+    _merge_facts(staged.select(unnumbered), facts, months, last_id)
 
 
 def describe_sales(schema: star.StarSchema) -> DataFrame:

@@ -21,7 +21,7 @@ def _mean_sale() -> Column:
 
 def monthly_category_revenue(sales: Rollups) -> DataFrame:
     """Revenue, units and the mean sale of each category, month by month and highest first."""
-    ordered = sales.by_month_and_category().orderBy("month", F.desc("revenue"), "category")
+    ordered = sales.by_category(monthly=True).orderBy("month", F.desc("revenue"), "category")
     return ordered.select(
         *_month_labels(),
         "category",
@@ -72,11 +72,9 @@ def month_over_month(sales: Rollups, *, restart_each_year: bool = False) -> Data
 
 def category_revenue(sales: Rollups) -> DataFrame:
     """Revenue and units of each category, highest first."""
-    return (
-        sales.by_month_and_category()
-        .groupBy("category")
-        .agg(F.sum("revenue").alias("gross_revenue"), F.sum("units").alias("total_units"))
-        .orderBy(F.desc("gross_revenue"), "category")
+    ordered = sales.by_category(monthly=False).orderBy(F.desc("revenue"), "category")
+    return ordered.select(
+        "category", F.col("revenue").alias("gross_revenue"), F.col("units").alias("total_units")
     )
 
 

@@ -35,8 +35,8 @@ class Rollups(Protocol):
     def by_month(self) -> DataFrame:
         """One row for each ``month``, given as its first day."""
 
-    def by_month_and_category(self) -> DataFrame:
-        """One row for each ``month`` and product ``category``."""
+    def by_category(self, *, monthly: bool) -> DataFrame:
+        """One row for each product ``category``, or for each ``month`` and category."""
 
     def by_store(self) -> DataFrame:
         """One row for each ``store_name``, with its ``city`` and ``region``."""
@@ -51,17 +51,18 @@ class StarRollups(Rollups):
 
     schema: StarSchema
 
-    def _monthly(self, *keys: str) -> DataFrame:
+    def _facts(self) -> DataFrame:
         first_day = F.make_date(F.floor(F.col(MONTH) / 100), F.col(MONTH) % 100, F.lit(1))
-        summed = self.schema.fact_sales.groupBy(MONTH, *keys).agg(*_of_sales())
-        return summed.withColumn("month", first_day)
+        return self.schema.fact_sales.withColumn("month", first_day)
 
     def by_month(self) -> DataFrame:
-        return self._monthly()
+        return self._facts().groupBy("month").agg(*_of_sales())
 
-    def by_month_and_category(self) -> DataFrame:
-        by_product = self._monthly("product_key").join(self.schema.dim_product, "product_key")
-        return by_product.groupBy("month", "category").agg(*_of_subtotals())
+    def by_category(self, *, monthly: bool) -> DataFrame:
+        period = ["month"] if monthly else []
+        summed = self._facts().groupBy("product_key", *period).agg(*_of_sales())
+        categorised = summed.join(self.schema.dim_product, "product_key")
+        return categorised.groupBy(*period, "category").agg(*_of_subtotals())
 
     def by_store(self) -> DataFrame:
         summed = self.schema.fact_sales.groupBy("store_key").agg(*_of_sales())
@@ -88,15 +89,16 @@ class ExportRollups(Rollups):
     def by_month(self) -> DataFrame:
         return self._sales().groupBy("month").agg(*_of_sales())
 
-    def by_month_and_category(self) -> DataFrame:
-        product_months = self._sales().groupBy("product_name", "month")
-        summed = product_months.agg(*_of_sales(), latest_sale("category").alias("latest"))
-        # A product has one row for each month here, however many sales it has.
+    def by_category(self, *, monthly: bool) -> DataFrame:
+        period = ["month"] if monthly else []
+        products = self._sales().groupBy("product_name", *period)
+        summed = products.agg(*_of_sales(), latest_sale("category").alias("latest"))
+        # A product has at most one row for each month here, however many sales it has.
         latest = F.max("latest").over(Window.partitionBy("product_name"))
         categorised = summed.withColumn("latest", latest).withColumn(
             "category", clean_category(F.col("latest.category"))
         )
-        return categorised.groupBy("month", "category").agg(*_of_subtotals())
+        return categorised.groupBy(*period, "category").agg(*_of_subtotals())
 
     def by_store(self) -> DataFrame:
         if self.regions is None:

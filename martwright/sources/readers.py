@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,15 @@ from martwright.sources.schemas import SCHEMAS
 _SEPARATORS = ",;\t|"
 _HEAD_BYTES = 1 << 16
 
+# How the values of each type are written. Unlike Spark's inference, this leaves 007 as text.
+_TYPE_SHAPES = {
+    "bigint": r"0|-?[1-9]\d*",
+    "double": r"-?(0|[1-9]\d{0,14})(\.\d+([eE][-+]?\d+)?)?",
+    "boolean": "true|false",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[-+]\d\d:\d\d)?",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the raw table ``name`` lies in a folder of Parquet inputs."""
@@ -28,15 +37,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), SCHEMAS[name])
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work when the input has fewer files than that.
-
-    Large inputs come in many files and pass through without a shuffle.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
-
-
 def _first_line(spark: SparkSession, path: str) -> str:
     line = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
     return line.value if line else ""
@@ -54,6 +54,27 @@ def _line_end(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def _detected_types(cells: DataFrame) -> list[str]:
+    """For each text column the first type that all of its values have, in one pass."""
+
+    def type_of(text: Column) -> Column:
+        def all_fit(name: str, shape: str) -> Column:
+            fits = text.rlike(rf"\A({shape})\z") & text.try_cast(name).isNotNull()
+            return F.every(F.when(text.isNotNull(), fits))
+
+        candidates = (F.when(all_fit(name, shape), name) for name, shape in _TYPE_SHAPES.items())
+        return F.coalesce(*candidates, F.lit("string"))
+
+    return list(cells.agg(*(type_of(cells[name]) for name in cells.columns)).first())
+
+
+def _with_detected_types(cells: DataFrame) -> DataFrame:
+    # Headers may hold dots and backticks, so the columns go by position meanwhile.
+    plain = cells.toDF(*(f"c{position}" for position in range(len(cells.columns))))
+    typed = zip(plain.columns, _detected_types(plain), strict=True)
+    return plain.select(*(plain[name].cast(to) for name, to in typed)).toDF(*cells.columns)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -63,6 +84,7 @@ def read_csv(
     header: bool = True,
     detect_types: bool = True,
     multi_line: bool = True,
+    keep_quoted_empty: bool = False,
 ) -> DataFrame:
     """CSV files with doubled quotes. Empty cells are null, and all other text survives exactly.
 
@@ -70,19 +92,21 @@ def read_csv(
     types are detected, at the price of one more pass. Files whose cells may hold line breaks cannot
     be split, so pass ``multi_line=False`` for very large files that have none.
     """
-    return spark.read.csv(
+    cells = spark.read.csv(
         path,
         schema=schema,
         sep=separator or max(_SEPARATORS, key=_first_line(spark, path).count),
         header=header,
         enforceSchema=False,
-        inferSchema=detect_types and schema is None,
-        dateFormat="yyyy-MM-dd",
         escape='"',
+        # Spark reads a quoted empty cell as text only if something else stands for null.
+        nullValue="\0" if keep_quoted_empty else None,
         multiLine=multi_line,
         # Left to find the line end by itself, Spark also rewrites the ones inside cells.
         lineSep=_line_end(spark, path) if multi_line else None,
     )
+    untyped = schema is None and cells.columns
+    return _with_detected_types(cells) if detect_types and untyped else cells
 
 
 def read_json(

@@ -1,7 +1,7 @@
 """Working folders in the cluster's shared checkpoint folder.
 
-Intermediate results are written there as Parquet instead of being cached, so that losing an
-executor never loses them.
+Intermediate results are written there instead of being cached, so that losing an executor never
+loses them.
 """
 
 from functools import cache
@@ -39,3 +39,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but row by row, which is much faster for rows that hold vectors."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

@@ -36,9 +36,28 @@ _LEAST_HISTORY = 5
 # in whole thousandths, so the sums do not depend on how the stream was cut.
 _LOG_UNIT = 1000
 
-
-def _scaled_log(column: str) -> Column:
-    return F.round(F.log(column) * _LOG_UNIT).cast("bigint")
+_SHOWN = (
+    "line_no",
+    "transaction_id",
+    "export_date",
+    "customer_id",
+    "store_name",
+    "total_sale_amount",
+)
+
+
+def _measured(sales: DataFrame) -> DataFrame:
+    def scaled_log(column: str) -> Column:
+        return F.rint(F.log(column) * _LOG_UNIT).cast("bigint")
+
+    return sales.select(
+        *_SHOWN,
+        "product_name",
+        F.lit(1).alias("sales"),
+        scaled_log("unit_price").alias("log_price"),
+        scaled_log("units_sold").alias("log_units"),
+        scaled_log("total_sale_amount").alias("log_amount"),
+    )
 
 
 def _signals() -> dict[str, Column]:
@@ -62,35 +81,40 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _with_past(daily: DataFrame, profile: KeyedTable) -> DataFrame:
-    """Add ``past_<measure>``: the key's stored total plus that of its earlier exports in ``daily``."""
-    measures = daily.drop("export_date", *profile.keys).columns
-    stored = profile.look_up(daily.drop("export_date"))
+def _by_export(rows: DataFrame, habits: KeyedTable, *summed: str, **others: Column) -> DataFrame:
+    """The measures of each key and export, and as ``past_<measure>`` their totals before it."""
+    measures = {name: F.sum(name) for name in ("sales", *summed)} | others
+    exports = rows.groupBy(*habits.keys, "export_date")
+    daily = exports.agg(*(measure.alias(name) for name, measure in measures.items()))
+    stored = habits.look_up(daily.drop("export_date"))
     # A key has one row for each export here. The stored total has no date and so sorts first.
-    earlier = Window.partitionBy(*profile.keys).orderBy("export_date")
+    earlier = Window.partitionBy(*habits.keys).orderBy("export_date")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     past = {f"past_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in measures}
     together = daily.unionByName(stored, allowMissingColumns=True)
-    return together.withColumns(past).where(F.col("export_date").isNotNull())
+    return materialize(together.withColumns(past).where(F.col("export_date").isNotNull()))
+
+
+def _learn(habits: KeyedTable, exports: DataFrame, batch: str) -> None:
+    own = [name for name in exports.columns if not name.startswith("past_")]
+    habits.update(habits.merge(exports.select(own).drop("export_date")), batch)
 
 
 def _score(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    described = sales
-    for name, key, days in (("product", "product_name", products), ("customer", "customer_id", customers)):
+    def describe(rows: DataFrame, exports: DataFrame, key: str, name: str) -> DataFrame:
         keys = [key, "export_date"]
-        profile = days.select(*keys, F.struct(*days.drop(*keys).columns).alias(name))
-        described = skew_join(described, profile, keys, counted_on=sales)
+        habits = exports.select(*keys, F.struct(*exports.drop(*keys).columns).alias(name))
+        return skew_join(rows, habits, keys, counted_on=sales)
+
+    described = describe(sales, products, "product_name", "product")
+    described = describe(described, customers, "customer_id", "customer")
     signals = _signals()
-    innocent = reduce(mul, (F.when(on, 1 - WEIGHTS[name]).otherwise(1.0) for name, on in signals.items()))
+    doubts = (F.when(raised, 1 - WEIGHTS[name]).otherwise(1.0) for name, raised in signals.items())
+    names = (F.when(raised, name) for name, raised in signals.items())
     return described.select(
-        "line_no",
-        "transaction_id",
-        "export_date",
-        "customer_id",
-        "store_name",
-        "total_sale_amount",
-        F.concat_ws(",", *(F.when(on, name) for name, on in signals.items())).alias("signals"),
-        F.round(1 - innocent, 4).alias("fraud_score"),
+        *_SHOWN,
+        F.concat_ws(",", *names).alias("signals"),
+        F.round(1 - reduce(mul, doubts), 4).alias("fraud_score"),
     ).withColumn("flagged", F.col("fraud_score") >= FLAG_FROM)
 
 
@@ -119,37 +143,24 @@ class FraudScores(StreamJob):
     def _score_and_learn(self, valid: DataFrame, batch: str) -> None:
         if not is_due(self.visits.table, batch):
             return
-        logs = {"log_price": "unit_price", "log_units": "units_sold", "log_amount": "total_sale_amount"}
-        sales = valid.withColumns({name: _scaled_log(column) for name, column in logs.items()})
-        sales = materialize(sales.drop("date_text", "store_city", "category").withColumn("sales", F.lit(1)))
-
-        def daily(rows: DataFrame, profile: KeyedTable, *summed: str, **counted: Column) -> DataFrame:
-            measures = {name: F.sum(name) for name in ("sales", *summed)} | counted
-            days = rows.groupBy(*profile.keys, "export_date")
-            totals = days.agg(*(measure.alias(name) for name, measure in measures.items()))
-            return materialize(_with_past(totals, profile))
-
+        sales = materialize(_measured(valid))
         products, visits = side_by_side(
             self.spark,
-            lambda: daily(sales, self.products, "log_price", "log_units"),
-            lambda: daily(sales, self.visits, "log_amount"),
+            lambda: _by_export(sales, self.products, "log_price", "log_units"),
+            lambda: _by_export(sales, self.visits, "log_amount"),
+        )
+        new_stores, days = F.count_if(F.col("past_sales") == 0), F.lit(1).cast("bigint")
+        customers = _by_export(
+            visits, self.customers, "log_amount", new_stores=new_stores, days=days
         )
-        new_stores = F.count_if(F.col("past_sales") == 0)
-        one_day = F.lit(1).cast("bigint")
-        customers = daily(visits, self.customers, "log_amount", new_stores=new_stores, days=one_day)
-
-        def learn(profile: KeyedTable, days: DataFrame) -> None:
-            own = [name for name in days.columns if not name.startswith("past_")]
-            profile.update(profile.merge(days.select(own).drop("export_date")), batch)
-
         # Whatever is computed from a table is written before that table takes the batch.
         append_once(self.scores, _score(sales, products, customers), batch)
         side_by_side(
             self.spark,
-            lambda: learn(self.products, products),
-            lambda: learn(self.customers, customers),
+            lambda: _learn(self.products, products, batch),
+            lambda: _learn(self.customers, customers, batch),
         )
-        learn(self.visits, visits)
+        _learn(self.visits, visits, batch)
 
     def result(self) -> DataFrame:
         return self.scores.read()

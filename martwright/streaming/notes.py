@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import not_stored
 from martwright.operators.ranking import first_per_key
 from martwright.plans.search import passages
 from martwright.plans.search.encoders import HASHED_WORDS, Encoder, require_same_encoder
@@ -30,7 +31,7 @@ class NoteIndex(StreamJob):
         dealt = rows.repartition(self.spark.sparkContext.defaultParallelism, "admission_id")
         notes = first_per_key(dealt, ["admission_id"], ["note_finalised_at", "note"])
         indexed = self.passages.read(if_missing="admission_id bigint, chunk_no int")
-        new = notes.join(indexed.where(F.col("chunk_no") == 0), "admission_id", "anti")
+        new = not_stored(notes, indexed.where(F.col("chunk_no") == 0), "admission_id")
         encoded = passages.encoded_passages(new, self.encoder)
         self.passages.append(encoded, batch=batch, encoder=self.encoder.name)
 

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import narrowed
 from martwright.plans.hospital import risk, vitals
 from martwright.plans.hospital.monitoring import admitted
 from martwright.plans.hospital.risk import GROUP, RECORD_FEATURES, RiskModel
@@ -49,7 +50,8 @@ class PatientState(_StayJob):
         return super().prepare(stream.where(F.col("metric").isin(*vitals.METRICS)))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.save(rows.join(self.records, "admission_id", "left"), batch)
+        records = narrowed(self.records, rows, ["admission_id"])
+        self.save(rows.join(records, "admission_id", "left"), batch)
 
 
 class LiveRisk(_StayJob):
@@ -60,6 +62,9 @@ class LiveRisk(_StayJob):
         self.admissions, self.live_from = admissions, live_from
         self.model_path = f"{folder}/model"
 
+    def is_trained(self) -> bool:
+        return self.table("model").exists()
+
     def train(self, past_readings: DataFrame) -> Self:
         """Save a model of the earlier monitored stays. It must exist before the stream starts."""
         earlier = admitted(self.admissions, before=self.live_from)

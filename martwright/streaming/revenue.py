@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import money_sum
+from martwright.functions.numbers import MONEY_TOTAL
 from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning
 from martwright.plans.warehouse.merge import VERSION
@@ -20,8 +20,8 @@ def _movements(sales: DataFrame, sign: int) -> DataFrame:
         "store_name",
         F.year("sale_date").cast("smallint").alias("year"),
         F.month("sale_date").cast("smallint").alias("month_number"),
-        (F.col("total_sale_amount") * sign).alias("amount"),
-        F.lit(sign).alias("count"),
+        (F.col("total_sale_amount") * sign).cast(MONEY_TOTAL).alias("total_revenue"),
+        F.lit(sign).alias("total_transactions"),
     )
 
 
@@ -49,17 +49,13 @@ class StoreRevenue(StreamJob):
     def _book(self, arrived: DataFrame, batch: str) -> None:
         if not is_due(self.sales.table, batch):
             return
-        stored = self.sales.look_up(arrived).select("transaction_id", F.struct(*_SALE).alias("was"))
+        arrived = materialize(self.sales.merge(arrived))
+        known = materialize(self.sales.look_up(arrived))
+        was = known.select("transaction_id", F.struct(*_SALE).alias("was"))
         newer = F.struct(*VERSION) > F.struct(*(f"was.{name}" for name in VERSION))
-        matched = self.sales.merge(arrived).join(stored, "transaction_id", "left")
-        changes = materialize(matched.where(F.col("was").isNull() | newer))
+        changes = arrived.join(was, "transaction_id", "left").where(F.col("was").isNull() | newer)
         replaced = changes.where(F.col("was").isNotNull()).select("was.*")
-        net = (
-            _movements(changes, 1)
-            .union(_movements(replaced, -1))
-            .groupBy(*_GROUP)
-            .agg(money_sum("amount").alias("total_revenue"), F.sum("count").alias("total_transactions"))
-        )
+        net = self.totals.merge(_movements(changes, 1).union(_movements(replaced, -1)))
         # Totals go first: until the sales have the batch too, a repeat finds the same changes.
         self.totals.update(net, batch)
         self.sales.update(changes.drop("was"), batch)

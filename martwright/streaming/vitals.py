@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import micros, micros_between, utc_date
+from martwright.operators.joins import not_stored
 from martwright.operators.screening import accepted, rejected, with_reason
 from martwright.plans.hospital import vitals
 from martwright.plans.hospital.vitals import DAY
@@ -31,12 +32,12 @@ class ReadingStore(StreamJob):
         def append_readings() -> None:
             dated = vitals.with_day(accepted(judged))
             days = partitions_of(vitals.with_day(vitals.complete(rows)), DAY)
-            new = dated.join(self.readings.read(days, dated.schema), "reading_id", "anti")
+            new = not_stored(dated, self.readings.read(days, dated.schema), "reading_id")
             append_once(self.readings, laid_out(new, DAY, "measured_at"), batch)
 
         def append_quarantine() -> None:
             known = self.quarantine.read(if_missing=judged.schema)
-            append_once(self.quarantine, rejected(judged).join(known, "reading_id", "anti"), batch)
+            append_once(self.quarantine, not_stored(rejected(judged), known, "reading_id"), batch)
 
         side_by_side(self.spark, append_readings, append_quarantine)
 

@@ -21,6 +21,8 @@ EXPECTED = {
     orders.extract_product_categories: orders_sql.PRODUCTS_WITH_CATEGORIES,
     orders.apply_master_entries: orders_sql.MASTER_ENTRY_CHANGES,
     orders.purge_old_orders: orders_sql.PURGED_ORDERS_BY_CUSTOMER,
+    orders.insert_orders_checked: orders_sql.INSERT_OUTCOMES,
+    orders.check_entity_rules: orders_sql.ENTITY_RULE_BREACHES,
     orders.city_customer_totals: orders_sql.CITY_CUSTOMER_TOTALS,
     orders.top_products_by_quantity: orders_sql.TOP_PRODUCTS_BY_QUANTITY,
     orders.rep_unique_customers: orders_sql.REP_UNIQUE_CUSTOMERS,
@@ -62,6 +64,7 @@ EXPECTED = {
     catalog.catalog_expiring_before: catalog_sql.EXPIRING_PRODUCTS,
     catalog.catalog_layout_by_category: catalog_sql.CATEGORY_SUMMARY,
     catalog.catalog_layout_by_category_price: catalog_sql.PRICE_LISTING,
+    catalog.catalog_price_range: catalog_sql.PRODUCTS_IN_PRICE_RANGE,
     catalog.catalog_effective_price: catalog_sql.STALE_PRICES,
     catalog.catalog_evolve_schema: catalog_sql.EVOLVED_FIELDS,
     catalog.catalog_field_profile: catalog_sql.FIELD_PROFILE,
