@@ -108,7 +108,7 @@ class CellIndex:
         listed = pa.table({CELL: np.arange(len(centres)), EMBEDDING: as_column(centres)})
         StoredTable(spark, f"{folder}/{name}").write(spark.createDataFrame(listed).coalesce(1))
         probes = probes_needed(filed, key, total, centres, k, recall)
-        table.write(laid_out(filed, CELL), key=key, centres=name, probes=probes, rows=total)
+        table.write(laid_out(filed, CELL), key=key, centres=name, probes=probes, size=total)
         return cls(table, centres)
 
     @classmethod
@@ -124,7 +124,7 @@ class CellIndex:
     ) -> DataFrame:
         """Each query's ``k`` best rows in its nearest cells, which are all that is read."""
         notes, queries = self.vectors.notes, queries.select(query_key, EMBEDDING)
-        key, k = notes["key"], max(min(k, notes["rows"]), 1)
+        key, k = notes["key"], max(min(k, notes["size"]), 1)
         routed = route(queries, self.centres, probes or notes["probes"])
         cells = [cell for (cell,) in routed.select(CELL).distinct().collect()]
         corpus = self.vectors.read()

@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from martwright.operators.matrices import EMBEDDING, as_matrix, best_matches, unit_rows
 from martwright.operators.ranking import top_per_key
-from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, in_one_cell, sides, tiles
+from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, sides, tiles
 from martwright.sources.scratch import checkpoint
 
 
@@ -47,14 +47,17 @@ def nearest_in_cells(
     k: int,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """As ``nearest``, but a query only sees the corpus rows of the cells in which it has a row."""
+    """As ``nearest``, but a query only sees the corpus rows of the cells in which it has a row.
+
+    The queries have no columns but their key, ``embedding`` and ``cell``.
+    """
 
     def search(tile: pa.Table) -> pa.Table:
         members, visitors = sides(tile)
         asked, directions = visitors.select([query_key]), unit_rows(as_matrix(visitors))
         return _candidates(members.drop_columns(query_key), keys, asked, directions, k)
 
-    visiting = queries.select(query_key, EMBEDDING, CELL, F.lit(True).alias(VISITOR))
+    visiting = queries.withColumn(VISITOR, F.lit(True))
     rows = corpus.withColumn(VISITOR, F.lit(False)).unionByName(visiting, allowMissingColumns=True)
     grouped = tiles(rows, [*keys, query_key], members_meet=False, block_rows=block_rows)
     candidates = grouped.applyInArrow(search, _candidate_schema(corpus, queries, query_key))
@@ -76,8 +79,8 @@ def nearest(
     """
     few = queries.select(query_key, EMBEDDING).limit(block_rows + 1).toArrow()
     if few.num_rows > block_rows:
-        many = in_one_cell(checkpoint(queries.select(query_key, EMBEDDING)))
-        return nearest_in_cells(in_one_cell(corpus), keys, many, query_key, k, block_rows)
+        many = checkpoint(queries.select(query_key, EMBEDDING))
+        return nearest_in_cells(corpus, keys, many, query_key, k, block_rows)
     asked, directions = few.select([query_key]), unit_rows(as_matrix(few))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ from martwright.operators.matrices import (
     rounded,
     unit_rows,
 )
-from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, in_one_cell, sides, tiles
+from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, sides, tiles
 from martwright.sources.scratch import checkpoint
 
 _MOST_CELLS = 1024
@@ -71,7 +71,7 @@ def score_matrix(
 
     The result is quadratic by definition, so this is for labelled sets and topic summaries.
     """
-    members = in_one_cell(vectors).withColumn(VISITOR, F.lit(False))
+    members = vectors.withColumn(VISITOR, F.lit(False))
     return _compare(members, key, -math.inf, normalise, block_rows)
 
 
@@ -127,7 +127,7 @@ def similar_pairs(
     centres = _separated_centres(vectors, key, distance) if minimum > 0 else []
     different = F.col("a")[key] != F.col("b")[key]
     if len(centres) < 2:
-        members = in_one_cell(vectors).withColumn(VISITOR, F.lit(False))
+        members = vectors.withColumn(VISITOR, F.lit(False))
         return _compare(members, key, minimum, True, block_rows).where(different)
     found = _compare(_with_visits(vectors, centres, distance), key, minimum, True, block_rows)
     # Two vectors that visit each other's cell are found in both.

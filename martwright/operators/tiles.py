@@ -20,30 +20,39 @@ BLOCK_ROWS = 4096
 CELL, VISITOR = "cell", "visitor"
 
 
+def _with_block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
+    visitor = F.col(VISITOR)
+    counts = [
+        F.ceil(F.count_if(~visitor) / block_rows).alias("_member_blocks"),
+        F.ceil(F.count_if(visitor) / block_rows).alias("_visitor_blocks"),
+    ]
+    if CELL in rows.columns:
+        return skew_join(rows, materialize(rows.groupBy(CELL).agg(*counts)), [CELL])
+    one_cell = {CELL: 0, **rows.agg(*counts).first().asDict()}
+    return rows.withColumns({name: F.lit(value) for name, value in one_cell.items()})
+
+
 def tiles(
     rows: DataFrame, keys: Sequence[str], *, members_meet: bool, block_rows: int = BLOCK_ROWS
 ) -> GroupedData:
     """Group rows, identified by ``keys``, so that every visitor meets every member exactly once.
 
-    With ``members_meet``, so do any two members of a cell. The rows are read twice, first to count
-    them.
+    With ``members_meet``, so do any two members of a cell. Rows without a ``cell`` column are all
+    in one. The rows are read twice, first to count them.
     """
     visitor, members, guests = F.col(VISITOR), F.col("_member_blocks"), F.col("_visitor_blocks")
-    sizes = rows.groupBy(CELL).agg(
-        F.ceil(F.count_if(~visitor) / block_rows).alias("_member_blocks"),
-        F.ceil(F.count_if(visitor) / block_rows).alias("_visitor_blocks"),
-    )
     dealt = F.xxhash64(*keys)
     block = F.when(visitor, members + F.pmod(dealt, guests)).otherwise(F.pmod(dealt, members))
     first = F.when(visitor | F.lit(members_meet), 0).otherwise(members)
     last = F.when(visitor, members).otherwise(members + guests) - 1
-    copies = skew_join(rows, materialize(sizes), [CELL]).select(
-        *rows.columns,
+    columns = [CELL, *rows.drop(CELL).columns]
+    copies = _with_block_counts(rows, block_rows).select(
+        *columns,
         block.alias("_block"),
         F.explode(F.when(first <= last, F.sequence(first, last))).alias("_partner"),
     )
     placed = copies.select(
-        *rows.columns,
+        *columns,
         F.least("_block", "_partner").alias("_low"),
         F.greatest("_block", "_partner").alias("_high"),
         (F.col("_block") > F.col("_partner")).alias("_in_high"),
@@ -55,8 +64,3 @@ def sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     """A tile's block of members and its other block, which is empty if it meets itself."""
     rows, high = tile.drop_columns([CELL, VISITOR, "_low", "_high", "_in_high"]), tile["_in_high"]
     return rows.filter(pc.invert(high)), rows.filter(high)
-
-
-def in_one_cell(rows: DataFrame) -> DataFrame:
-    """For comparisons that can rule nothing out."""
-    return rows.withColumn(CELL, F.lit(0))

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from martwright.operators.changes import conform
 from martwright.operators.numbering import number_rows
@@ -40,18 +41,19 @@ def read_export(
     if absent := [name for name in schema.names if name not in {*cells.columns, *defaults}]:
         raise ValueError(f"{path} lacks the columns {absent}")
 
-    misfits = [
-        F.when(
-            cells[field.name].isNotNull() & cells[field.name].try_cast(field.dataType).isNull(),
-            F.struct(F.lit(field.name).alias("column"), cells[field.name].alias("text")),
-        )
-        for field in schema
-        if field.name in cells.columns
-    ]
+    misfits = [_misfit(field) for field in schema if field.name in cells.columns]
     cells = cells.withColumn(UNREADABLE, F.array_compact(F.array(*misfits)))
     return conform(cells, schema.add(cells.schema[UNREADABLE]).toNullable(), defaults)
 
 
+def _misfit(field: StructField) -> Column:
+    text = F.col(field.name).cast("string")
+    return F.when(
+        text.isNotNull() & text.try_cast(field.dataType).isNull(),
+        F.struct(F.lit(field.name).alias("column"), text.alias("text")),
+    )
+
+
 def _in_file_order(cells: DataFrame, name: str) -> DataFrame:
     place = F.struct(
         "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()

@@ -1,9 +1,13 @@
 import os
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from martwright.session import build_session
+from martwright.sources.literals import no_rows
+from martwright.sources.locations import Location
+from martwright.sources.schemas import SCHEMAS
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -39,6 +43,14 @@ def tables(request, data_root) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name, schema in SCHEMAS.items():
+        no_rows(spark, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def at_scale(spark):
     """Make tiny inputs take the paths of huge ones: no broadcast joins, no merged partitions."""
@@ -51,3 +63,20 @@ def at_scale(spark):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Arrange that the job dies once, just before a write to the named table takes effect."""
+
+    def arrange(table: str, after_writes: int = 0) -> None:
+        create, writes = Location.create, count()
+
+        def failing_create(location: Location, content: bytes) -> None:
+            if f"/{table}/_versions/" in location.path and next(writes) == after_writes:
+                raise InterruptedError(f"stopped before publishing {table}")
+            create(location, content)
+
+        monkeypatch.setattr(Location, "create", failing_create)
+
+    return arrange

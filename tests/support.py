@@ -1,6 +1,7 @@
 """Helpers to build small tables and to compare results with DuckDB."""
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from pathlib import Path
 
@@ -40,6 +41,17 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def brute_force_psi(baseline, live) -> float:
+    ordered = sorted(baseline)
+    edges = sorted({ordered[-(-k * len(ordered) // 10) - 1] for k in range(1, 10)})
+
+    def shares(values):
+        bins = Counter(bisect_left(edges, value) for value in values)
+        return [max(bins[n] / len(values), 1e-6) for n in range(len(edges) + 1)]
+
+    return sum((a - e) * math.log(a / e) for a, e in zip(shares(live), shares(baseline)))
+
+
 def _sort_key(value):
     if isinstance(value, dict):
         return (1, [_sort_key(item) for item in value.values()])
