@@ -114,7 +114,7 @@ def _score(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataF
     return described.select(
         *_SHOWN,
         F.concat_ws(",", *names).alias("signals"),
-        F.round(1 - reduce(mul, doubts), 4).alias("fraud_score"),
+        F.round(1 - reduce(mul, doubts), 10).alias("fraud_score"),
     ).withColumn("flagged", F.col("fraud_score") >= FLAG_FROM)
 
 

@@ -53,6 +53,7 @@ class LiveStatistics(StreamJob):
     stream within ``disorder`` of the order of their ``received_at``.
     """
 
+    output_mode = "update"
     keeps_state = True
 
     def __init__(
@@ -69,9 +70,15 @@ class LiveStatistics(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         watched = vitals.measurable(stream).withWatermark("received_at", self.disorder)
-        return watched.dropDuplicates(["reading_id", "received_at"])
+        # ``dropDuplicates`` would shuffle every copy of a reading to one task, while an aggregation
+        # combines them first. The clock stands still during a batch, so a reading is new as long
+        # as all its deliveries have one time.
+        seen = watched.withColumn("seen", F.current_timestamp()).groupBy(*stream.columns)
+        return seen.agg((F.min("seen") == F.max("seen")).alias("new")).where("new").drop("new")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
+        if self.buckets.exists() and rows.isEmpty():
+            return
         late = micros_between(F.col("measured_at"), F.col("received_at")) > micros(self.late_after)
         side_by_side(
             self.spark,
