@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators.matrices import (
     EMBEDDING,
-    as_column,
     as_matrix,
     best_matches,
     sums_by_label,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.sources.scratch import materialize
-from martwright.sources.sizes import spark_would_broadcast
+from martwright.sources.sizes import is_large, spark_would_broadcast
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,18 +58,21 @@ def skew_join(
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
-def narrowed(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A large table cut down to a small batch's keys, or unchanged where that would not pay.
+def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table that have a key of the batch.
 
-    Spark cannot broadcast the left side of a left or anti join, and so would shuffle the whole
-    table for every batch. It can broadcast the batch for this semi join.
+    Spark can broadcast a small batch for this semi join, but not for a left or anti join, which
+    would shuffle the table. For a large table the batch's key range also reaches the scan, so that
+    most files are skipped where ids grow with time.
     """
     wanted = batch.select(*keys)
-    if spark_would_broadcast(wanted) and not spark_would_broadcast(stored):
-        return stored.join(wanted, list(keys), "semi")
-    return stored
+    if is_large(stored):
+        lowest, highest = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
+        stored = stored.where(F.col(keys[0]).between(lowest, highest))
+    return stored.join(wanted, list(keys), "semi")
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a batch, with one row for each key, whose key the table does not hold."""
-    return batch.join(narrowed(stored.select(key), batch, [key]), key, "anti")
+    held = stored.select(key)
+    return batch.join(matching(held, batch, [key]) if is_large(held) else held, key, "anti")

@@ -44,7 +44,7 @@ def rounded(scores: np.ndarray) -> np.ndarray:
 def product_slabs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """All dot products of left and right rows, in slabs of left rows with their first index."""
     step = max(_SCORES_AT_ONCE // max(len(right), 1), 1)
-    for start in range(0, len(left), step):
+    for start in range(0, len(left) if len(right) else 0, step):
         yield start, left[start : start + step] @ right.T
 
 

@@ -37,10 +37,9 @@ def _compare(
 ) -> DataFrame:
     """Structs ``a`` and ``b``, in key order, and the ``score`` of pairs that meet in a cell."""
 
-    def pairs_in(tile: pa.Table) -> Iterator[pa.RecordBatch]:
-        left, right = sides(tile)
-        alone = not right.num_rows
-        blocks = (left, left if alone else right)
+    def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = sides(pa.Table.from_batches(tile))
+        alone = blocks[0] is blocks[1]
         vectors = [unit_rows(as_matrix(b)) if normalise else as_matrix(b) for b in blocks]
         a, b = (rows.drop_columns(EMBEDDING).to_struct_array().combine_chunks() for rows in blocks)
         for start, scores in product_slabs(*vectors):
@@ -51,9 +50,6 @@ def _compare(
                 {"a": a.take(i[wanted]), "b": b.take(j[wanted]), "score": found[wanted]}
             )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from pairs_in(pa.Table.from_batches(batches))
-
     carried = placed.drop(EMBEDDING, CELL, VISITOR).schema.toNullable()
     schema = StructType().add("a", carried).add("b", carried).add("score", "double")
     grouped = tiles(placed, [key], members_meet=True, block_rows=block_rows)

@@ -61,6 +61,8 @@ def tiles(
 
 
 def sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
-    """A tile's block of members and its other block, which is empty if it meets itself."""
+    """A tile's block of members and its other block: the same object if it meets itself."""
     rows, high = tile.drop_columns([CELL, VISITOR, "_low", "_high", "_in_high"]), tile["_in_high"]
+    if tile["_low"][0] == tile["_high"][0]:
+        return rows, rows
     return rows.filter(pc.invert(high)), rows.filter(high)

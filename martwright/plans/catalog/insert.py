@@ -61,11 +61,15 @@ def _replay(claims: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(duplicates, claims.schema)
 
 
-def batch_stops(rows: DataFrame, few_claims: int = FEW_CLAIMS) -> DataFrame:
+def _batch_stops(rows: DataFrame, stored: DataFrame | None, few_claims: int) -> DataFrame:
     """``batch_id`` and ``stop_seq`` of every batch that meets a duplicate."""
-    contested = materialize(repeated_values(rows, "doc_id").select("doc_id"))
-    claims = materialize(skew_join(rows.select(*_CLAIM), contested, ["doc_id"], "semi"))
-    found = []
+    claims, found = rows.select(*_CLAIM), []
+    if stored is not None:
+        taken = skew_join(claims, stored.select("doc_id"), ["doc_id"], "semi")
+        found.append(materialize(_earliest(taken, "batch_id")))
+        claims = _before(claims, found[0])
+    contested = materialize(repeated_values(claims, "doc_id").select("doc_id"))
+    claims = materialize(skew_join(claims, contested, ["doc_id"], "semi"))
     while claims.count() > few_claims:
         duplicates, claims = _settle_certain_claims(claims)
         found.append(duplicates)
@@ -74,14 +78,16 @@ def batch_stops(rows: DataFrame, few_claims: int = FEW_CLAIMS) -> DataFrame:
     return materialize(duplicates.groupBy("batch_id").agg(F.min("seq").alias("stop_seq")))
 
 
-def insert_in_order(feed: DataFrame, few_claims: int = FEW_CLAIMS) -> DataFrame:
+def insert_in_order(
+    feed: DataFrame, stored: DataFrame | None = None, few_claims: int = FEW_CLAIMS
+) -> DataFrame:
     """Every feed row with its ``doc_id`` and the ``reason``, if any, why it is not inserted.
 
-    Batches go in by ``batch_id``, and their rows by ``seq``. A row that is no document is skipped
-    without stopping its batch.
+    Batches go in by ``batch_id`` after the documents already ``stored``, and their rows by ``seq``.
+    A row that is no document is skipped without stopping its batch.
     """
     rows = materialize(identified(feed).drop("document"))
-    stopped = skew_join(rows, batch_stops(rows, few_claims), ["batch_id"], "left")
+    stopped = skew_join(rows, _batch_stops(rows, stored, few_claims), ["batch_id"], "left")
     failures = {
         "not_a_document": F.col("doc_id").isNull(),
         "duplicate_id": F.col("seq") == F.col("stop_seq"),

@@ -35,10 +35,18 @@ def by_category(products: DataFrame) -> DataFrame:
     return laid_out(_shelved(products), SHELF)
 
 
+def _price_order() -> list[Column]:
+    return [F.desc_nulls_last("price.amount"), F.col("doc_id")]
+
+
+def dearest_first(products: DataFrame) -> DataFrame:
+    """Sort the products of each task for a collection, without moving any between tasks."""
+    return _shelved(products).sortWithinPartitions(SHELF, *_price_order())
+
+
 def by_category_and_price(products: DataFrame) -> DataFrame:
     """As ``by_category``, and each file holds its own price range, dearest first."""
-    order = [SHELF, F.desc_nulls_last("price.amount"), "doc_id"]
-    return _shelved(products).repartitionByRange(*order).sortWithinPartitions(*order)
+    return dearest_first(products.repartitionByRange("category", *_price_order()))
 
 
 def look_up(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.operators.constraints import UniqueKey, audit_keys, require_clean
 from martwright.operators.screening import accepted, rejected
 from martwright.plans.catalog import finds, layout
-from martwright.plans.catalog.insert import insert_in_order
+from martwright.plans.catalog.insert import batch_outcomes, insert_in_order
 from martwright.plans.catalog.model import DOCUMENT_COLUMNS, as_products
 from martwright.plans.catalog.update import Promotion, set_promotion
 from martwright.session import side_by_side
@@ -16,7 +16,7 @@ from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_parquet
 from martwright.sources.schemas import SCHEMAS
 from martwright.sources.sizes import spread
-from martwright.sources.stored import store, store_all
+from martwright.sources.stored import StoredTable, store, store_all
 
 
 class Watchlists(NamedTuple):
@@ -28,15 +28,21 @@ class Watchlists(NamedTuple):
     expiring_before: str = "2025-01-01"
 
 
-def inserted_documents(judged: DataFrame) -> DataFrame:
-    """The document rows that ``insert_in_order`` let in."""
+def _inserted(judged: DataFrame) -> DataFrame:
     return accepted(judged).select(*DOCUMENT_COLUMNS)
 
 
-def require_unique_ids(collection: DataFrame) -> None:
+def _require_unique_ids(collection: DataFrame) -> None:
     require_clean(audit_keys({"collection": collection}, [UniqueKey("collection", "doc_id")]))
 
 
+def append_documents(feed: DataFrame, table: StoredTable) -> DataFrame:
+    """Insert the feed's batches into a table of whole documents; return each batch's outcome."""
+    judged = insert_in_order(feed, table.read() if table.exists() else None)
+    _require_unique_ids(table.append(_inserted(judged)).read())
+    return batch_outcomes(judged)
+
+
 def load_catalog(
     spark: SparkSession,
     feed_path: str,
@@ -55,7 +61,7 @@ def load_catalog(
     judged = insert_in_order(spread(read_parquet(spark, feed_path, SCHEMAS["catalog_feed"]), "seq"))
     collection = layout.collection_at(spark, f"{folder}/products")
     # The full schema is applied after the shuffle, which needs just two fields and reads twice.
-    sortable = as_products(inserted_documents(judged), ["category", "price.amount"])
+    sortable = as_products(_inserted(judged), ["category", "price.amount"])
     products = collection.write(as_products(layout.by_category_and_price(sortable))).read()
 
     reports = {
@@ -72,7 +78,7 @@ def load_catalog(
         spark,
         products.count,
         lambda: set_promotion(collection, sku, promotion, now),
-        lambda: require_unique_ids(products),
+        lambda: _require_unique_ids(products),
         lambda: store_all(reports, folder),
     )
     summary = few_rows(

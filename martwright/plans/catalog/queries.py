@@ -6,11 +6,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.plans.catalog import evolve, finds, insert, layout, load, model, profile, update
+from martwright.plans.catalog import evolve, finds, layout, load, model, profile, update
 from martwright.sources.readers import read_table, table_path
 from martwright.sources.scratch import new_folder
 from martwright.sources.sizes import spread
-from martwright.sources.stored import StoredTable, store
+from martwright.sources.stored import StoredTable
 
 PROMOTED_SKU = "CLTH-JKT-00389"
 END_OF_SEASON = update.Promotion(
@@ -55,9 +55,8 @@ def catalog_load_and_update(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_insert_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """Store the batches in order, each up to its first duplicate; return every batch's outcome."""
-    judged = insert.insert_in_order(_feed(spark, folder))
-    load.require_unique_ids(store(load.inserted_documents(judged), new_folder(spark, "documents")))
-    return insert.batch_outcomes(judged)
+    table = StoredTable(spark, new_folder(spark, "documents"))
+    return load.append_documents(_feed(spark, folder), table)
 
 
 def catalog_above_price(

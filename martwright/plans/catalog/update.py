@@ -7,14 +7,12 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from martwright.functions.dates import instant_text
 from martwright.functions.documents import with_value
-from martwright.plans.catalog.layout import SHELF, by_category_and_price
+from martwright.plans.catalog.layout import SHELF, dearest_first
 from martwright.plans.catalog.model import DOCUMENT_COLUMNS, as_products, parsed
-from martwright.sources.scratch import materialize
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import FILE, StoredTable
 
 
 class Promotion(NamedTuple):
@@ -38,25 +36,26 @@ def update_one(
 ) -> UpdateResult:
     """Set ``values`` by dotted path on the matching product with the lowest id; never insert.
 
-    ``updated_at`` becomes ``now``, so a match always counts as modified. Only the folder of the
-    product's category is rewritten.
+    ``updated_at`` becomes ``now``, so a match always counts as modified. Only the file that holds
+    the product is rewritten.
     """
     if "_id" in values:
         raise ValueError("a document's _id cannot be changed")
-    stored = collection.read()
-    target = stored.where(match).select("doc_id", SHELF).orderBy("doc_id").first()
+    matches = collection.read_with_files().where(match)
+    target = matches.select("doc_id", FILE).orderBy("doc_id").first()
     if target is None:
         return UpdateResult(0, 0, None)
 
-    shelf, chosen = collection.read([target[SHELF]]).drop(SHELF), F.col("doc_id") == target.doc_id
-    edited = parsed(shelf.where(chosen).select(*DOCUMENT_COLUMNS))
+    files, chosen = [target[FILE]], F.col("doc_id") == target.doc_id
+    neighbours = collection.read_files(files).drop(SHELF)
+    edited = parsed(neighbours.where(chosen).select(*DOCUMENT_COLUMNS))
     for path, value in {**values, "updated_at": now or datetime.now(UTC)}.items():
         literal = F.parse_json(F.lit(json.dumps(value, default=instant_text)))
         edited = edited.withColumn("document", with_value(F.col("document"), path, literal))
-    typed = StructType([field for field in shelf.schema if field.name not in DOCUMENT_COLUMNS])
-    edited = materialize(as_products(edited.withColumn("doc", F.to_json("document")), schema=typed))
-    rewritten = shelf.where(~chosen).unionByName(edited)
-    collection.replace([target[SHELF]], by_category_and_price(rewritten))
+    typed = neighbours.drop(*DOCUMENT_COLUMNS).schema
+    edited = as_products(edited.withColumn("doc", F.to_json("document")), schema=typed)
+    rewritten = neighbours.where(~chosen).unionByName(edited)
+    collection.replace_files(files, dearest_first(rewritten))
     return UpdateResult(1, 1, target.doc_id)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from martwright.operators.changes import delete_where, patch
 from martwright.operators.constraints import audit_keys, require_clean
 from martwright.operators.entities import Entity, last_given
-from martwright.operators.joins import narrowed, skew_join
+from martwright.operators.joins import matching, skew_join
 from martwright.operators.screening import REASON, accepted, screen
 from martwright.plans.orders.model import (
     CUSTOMER,
@@ -84,7 +84,8 @@ def insert_orders(flat: DataFrame, folder: str) -> DataFrame:
     }
     offered = marked = flat.select("line_no", *holders, "quantity", "unit_price", "order_date")
     for key, table in holders.items():
-        held = narrowed(table.select(key, F.lit(True).alias(f"has_{key}")), offered, [key])
+        held = matching(table, offered.select(key).distinct(), [key])
+        held = held.select(key, F.lit(True).alias(f"has_{key}"))
         marked = skew_join(marked, held, [key], "left", counted_on=offered)
     failures = {
         **row_failures(),

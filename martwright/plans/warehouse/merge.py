@@ -5,16 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_key, month_key
 from martwright.operators.changes import update_where
-from martwright.operators.joins import not_stored, skew_join
+from martwright.operators.joins import matching, not_stored, skew_join
 from martwright.operators.numbering import number_rows
 from martwright.operators.ranking import first_per_key
 from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning, dimensions, star
 from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import FILE, StoredTable
 
 # Of several valid rows of one transaction, the greatest by these columns is the correct one.
 VERSION = ("export_date", "line_no")
@@ -28,16 +27,15 @@ def _extend_calendar(sales: DataFrame, folder: str) -> None:
     table.append(days.join(table.read(if_missing=days.schema), "date_key", "anti"))
 
 
-def _touched_months(sales: DataFrame, facts: StoredTable) -> list[int]:
-    """The months that the sales belong in, or are stored in so far.
+def _files_holding(sales: DataFrame, facts: StoredTable) -> list[str]:
+    """The fact files with an earlier version of any of the sales.
 
-    This is the only step that reads the whole history, and it reads only the ids.
+    Only this step may have to search the whole history, and it reads nothing but the ids.
     """
-    months = sales.select(month_key(date_key(F.col("sale_date"))))
-    if facts.exists():
-        known = facts.read().join(sales.select("transaction_id"), "transaction_id", "semi")
-        months = months.union(known.select(star.MONTH))
-    return [month for (month,) in months.distinct().collect()]
+    if not facts.exists():
+        return []
+    known = matching(facts.read_with_files(), sales, ["transaction_id"])
+    return [file for (file,) in known.select(FILE).distinct().collect()]
 
 
 def _last_sale_id(facts: StoredTable) -> int:
@@ -57,21 +55,27 @@ def _corrected(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def _merge_facts(staged: DataFrame, facts: StoredTable, months: list[int], last_id: int) -> None:
-    stored = facts.read(months, if_missing=f"sale_id bigint, {staged.schema.toDDL()}")
-    new = not_stored(staged, stored, "transaction_id")
-    inserted = number_rows(new, ["line_no", "transaction_id"], "sale_id", last_id + 1)
-    merged = _corrected(stored, staged).select(_COLUMNS).union(inserted.select(_COLUMNS))
-    facts.replace(months, star.by_month(merged))
+def _merge_facts(staged: DataFrame, facts: StoredTable, files: list[str], last_id: int) -> None:
+    def numbered(new: DataFrame) -> DataFrame:
+        order = ["line_no", "transaction_id"]
+        return number_rows(new, order, "sale_id", last_id + 1).select(_COLUMNS)
+
+    if files:
+        stored = facts.read_files(files)
+        inserted = numbered(not_stored(staged, stored, "transaction_id"))
+        merged = _corrected(stored, staged).select(_COLUMNS).union(inserted)
+    else:
+        merged = numbered(staged)
+    facts.replace_files(files, star.by_month(merged))
 
 
 def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) -> None:
     """Merge the raw rows of load number ``load`` into the warehouse at ``folder``.
 
     New and late sales are inserted and corrections replace older versions under the same
-    ``sale_id``. Invalid rows replace nothing and go to ``rejected_by_load``. Only the months that
-    gain or lose a sale are rewritten, all in one step and after the dimensions have grown, so a
-    merge can be stopped at any point and run again.
+    ``sale_id``. Invalid rows replace nothing and go to ``rejected_by_load``. The dimensions gain
+    their new members first. Then only the files with an older version are rewritten, in one step
+    with the inserts, so a merge can be stopped at any point and run again.
     """
     spark = raw.sparkSession
     judged = cleaning.judge_rows(raw)
@@ -83,9 +87,9 @@ def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) ->
         lambda: StoredTable(spark, f"{folder}/rejected_by_load", "load").replace([load], refused),
     )
     members, facts = dimensions.members_of(sales, raw, regions), star.fact_table(spark, folder)
-    months, last_id, _, *extended = side_by_side(
+    files, last_id, _, *extended = side_by_side(
         spark,
-        partial(_touched_months, sales, facts),
+        partial(_files_holding, sales, facts),
         partial(_last_sale_id, facts),
         partial(_extend_calendar, sales, folder),
         *(partial(dimension.extend, rows, folder) for dimension, rows in members.items()),
@@ -93,7 +97,7 @@ def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) ->
     keyed = dimensions.resolve_keys(sales, dict(zip(members, extended, strict=True)))
     staged = star.with_measures(keyed).withColumns(dict.fromkeys(_LOADS, F.lit(load)))
     unnumbered = [name for name in _COLUMNS if name != "sale_id"]
-    _merge_facts(staged.select(unnumbered), facts, months, last_id)
+    _merge_facts(staged.select(unnumbered), facts, files, last_id)
 
 
 def describe_sales(schema: star.StarSchema) -> DataFrame:

@@ -16,6 +16,11 @@ def spark_would_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether reading ``rows`` costs far more than starting one more job."""
+    return estimated_bytes(rows) > _SMALL_INPUT_BYTES
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Deal a small input to every core before costly per-row work.
 
@@ -23,6 +28,6 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     through unchanged, so this never shuffles much, however skewed ``key`` is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < cores and estimated_bytes(rows) <= _SMALL_INPUT_BYTES:
+    if not is_large(rows) and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, key)
     return rows

@@ -1,8 +1,8 @@
 """Parquet tables that a stopped job cannot damage.
 
 Overwriting Parquet in place deletes the old rows before the new ones are safe. Here every write
-goes to a new folder, and takes effect when a small numbered file names the folders that now make
-up the table::
+goes to a new folder, and takes effect when a small numbered file names the parts that now make up
+the table::
 
     fact_sales/write=w1f0c.../month_key=202301/part-*.parquet
     fact_sales/_versions/1.json
@@ -15,21 +15,24 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.session import side_by_side
 from martwright.sources.literals import no_rows
 from martwright.sources.locations import Location
 
+FILE = "_file"
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+
+def _partition_of(part: str) -> str:
+    return part.rpartition("=")[2].partition("/")[0]
 
 
 class StoredTable:
@@ -61,9 +64,9 @@ class StoredTable:
         return self._current()["notes"]
 
     @property
-    def folders(self) -> list[str]:
-        """The folders below ``path`` that hold the current rows; any other is history."""
-        return self._current()["folders"]
+    def parts(self) -> list[str]:
+        """The folders and files below ``path`` that hold the current rows; all else is history."""
+        return self._current()["parts"]
 
     def read(
         self, partitions: Iterable | None = None, if_missing: StructType | str | None = None
@@ -73,56 +76,75 @@ class StoredTable:
         A table that was never written reads as empty if ``if_missing`` gives its schema.
         """
         current = self._current()
-        if not current["version"]:
-            if if_missing is None:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
+        if not current["version"] and if_missing is not None:
             return no_rows(self.spark, if_missing)
-        schema, folders = StructType.fromJson(current["schema"]), current["folders"]
+        parts = current["parts"]
         if partitions is not None:
             wanted = {str(value) for value in partitions}
-            folders = [folder for folder in folders if _partition_of(folder) in wanted]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
+            parts = [part for part in parts if _partition_of(part) in wanted]
+        return self._load(current, parts)
+
+    def read_with_files(self) -> DataFrame:
+        """All rows, each with its ``_file`` for ``read_files`` and ``replace_files``."""
+        path = F.col("_metadata.file_path") if self.parts else F.lit("")
+        below = F.substring_index(path, "/write=", -1)
+        return self.read().withColumn(FILE, F.concat(F.lit("write="), below))
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        return self._load(self._current(), files)
 
     def write(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, self._current(), [], notes)
+        return self._publish(rows, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Add rows. They may bring new columns, which are null in the older rows."""
-        current = self._current()
-        return self._publish(rows, current, current["folders"], notes)
+        return self._publish(rows, self.parts, notes)
 
     def replace(self, partitions: Iterable, rows: DataFrame, **notes: Any) -> StoredTable:
         """Swap the named partitions for ``rows``. A partition without new rows ends up empty."""
-        current, replaced = self._current(), {str(value) for value in partitions}
-        kept = [folder for folder in current["folders"] if _partition_of(folder) not in replaced]
-        return self._publish(rows, current, kept, notes)
+        replaced = {str(value) for value in partitions}
+        kept = [part for part in self.parts if _partition_of(part) not in replaced]
+        return self._publish(rows, kept, notes)
+
+    def replace_files(self, files: Sequence[str], rows: DataFrame) -> StoredTable:
+        """Swap single files for ``rows``, so that changing a few rows rewrites little."""
+        parts = set(self.parts)
+        for folder in parts & {file.rpartition("/")[0] for file in files}:
+            parts.remove(folder)
+            parts.update(self._children(folder))
+        return self._publish(rows, sorted(parts - set(files)), {})
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number}.json")
 
+    def _children(self, folder: str) -> list[str]:
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
+
     def _current(self) -> dict[str, Any]:
         if number := self.version:
             return json.loads(self._version_file(number).read())
-        return {"version": 0, "folders": [], "notes": {}}
+        return {"version": 0, "parts": [], "notes": {}}
+
+    def _load(self, current: dict[str, Any], parts: Sequence[str]) -> DataFrame:
+        if not current["version"]:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        schema = StructType.fromJson(current["schema"])
+        if not parts:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{part}" for part in parts)).select(schema.names)
 
-    def _publish(self, rows: DataFrame, current: dict, kept: list[str], notes: dict) -> StoredTable:
-        if kept:
-            stored = no_rows(self.spark, StructType.fromJson(current["schema"]))
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-        folder = f"write=w{uuid4().hex}"
+    def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> StoredTable:
+        current, folder = self._current(), f"write=w{uuid4().hex}"
+        if kept and rows.schema.toNullable().jsonValue() != current["schema"]:
+            rows = self._load(current, []).unionByName(rows, allowMissingColumns=True)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        written = [folder]
-        if self.partition_by:
-            names = Location(self.spark, f"{self.path}/{folder}").names()
-            written = [f"{folder}/{name}" for name in names if "=" in name]
         version = {
             "version": current["version"] + 1,
             "schema": rows.schema.toNullable().jsonValue(),
-            "folders": kept + written,
+            "parts": kept + (self._children(folder) if self.partition_by else [folder]),
             "notes": current["notes"] | notes,
         }
         self._version_file(version["version"]).create(json.dumps(version).encode())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from martwright.operators.joins import matching
 from martwright.operators.ranking import first_per_key
 from martwright.sources.schemas import SCHEMAS
 from martwright.sources.scratch import materialize
@@ -46,7 +47,7 @@ class KeyedTable:
     """A table with one row for each key, which a batch updates by appending only its own rows.
 
     ``merge`` reduces the rows of each key to one. It runs on reading, and on every
-    ``compact_every``-th batch its result replaces the appended pieces.
+    ``compact_every``-th batch its result, sorted by key, replaces the appended pieces.
     """
 
     def __init__(
@@ -79,16 +80,16 @@ class KeyedTable:
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``rows``, which have the table's columns."""
-        stored = self.table.read(if_missing=rows.schema)
-        return self.merge(stored.join(rows.select(self.keys), self.keys, "semi"))
+        return self.merge(matching(self.table.read(if_missing=rows.schema), rows, self.keys))
 
     def update(self, rows: DataFrame, batch: str) -> None:
         if not is_due(self.table, batch):
             return
-        if len(self.table.folders) < self.compact_every:
+        if len(self.table.parts) < self.compact_every:
             self.table.append(rows, batch=batch)
         else:
-            self.table.write(self.merge(self.table.read().unionByName(rows)), batch=batch)
+            merged = self.merge(self.table.read().unionByName(rows))
+            self.table.write(merged.orderBy(self.keys), batch=batch)
 
 
 class StreamJob(ABC):

@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import narrowed
+from martwright.operators.joins import matching
 from martwright.plans.hospital import risk, vitals
 from martwright.plans.hospital.monitoring import admitted
 from martwright.plans.hospital.risk import GROUP, RECORD_FEATURES, RiskModel
@@ -50,7 +50,7 @@ class PatientState(_StayJob):
         return super().prepare(stream.where(F.col("metric").isin(*vitals.METRICS)))
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        records = narrowed(self.records, rows, ["admission_id"])
+        records = matching(self.records, rows, ["admission_id"])
         self.save(rows.join(records, "admission_id", "left"), batch)
 
 

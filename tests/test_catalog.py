@@ -45,10 +45,19 @@ def test_ordered_inserts_equal_inserting_one_by_one(spark, few_claims):
     ids = [None, *["hot"] * 10, *(f"id{n}" for n in range(150))]
     rows = [(chance.randrange(40), seq, chance.choice(ids)) for seq in range(1, 301)]
     feed = feed_of(spark, *(submission(doc_id, batch) for batch, _, doc_id in rows))
-    judged = insert.insert_in_order(feed, few_claims)
+    judged = insert.insert_in_order(feed, few_claims=few_claims)
     assert dict(tuples(judged, "seq", "reason")) == insert_one_by_one(rows)
 
 
+def test_later_feeds_stop_at_ids_that_are_already_stored(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    load.append_documents(feed_of(spark, submission("a")), table)
+    later = feed_of(spark, *map(submission, ["b", "a", "c", None]), submission("c", batch=2))
+    outcomes = sorted(tuples(load.append_documents(later, table)))
+    assert outcomes == [(1, 1, 2, 1, 2, "a"), (2, 1, 0, 0, None, None)]
+    assert sorted(tuples(table.read(), "doc_id")) == [("a",), ("b",), ("c",)]
+
+
 def test_cards_stay_nested_and_ignore_values_of_the_wrong_type(spark):
     def expiring(day):
         return {"category": "Food", "specifications": {"batch_info": {"expiry_date": day}}}
@@ -132,7 +141,7 @@ def test_any_category_gets_its_own_folder(spark, tmp_path):
     documents = documents_of(spark, *(submission(str(c), category=c) for c in categories))
     products = model.as_products(documents, layout.LOOKUP_FIELDS)
     collection = layout.collection_at(spark, str(tmp_path)).write(layout.by_category(products))
-    assert len(collection.folders) == len(categories)
+    assert len(collection.parts) == len(categories)
     for category in categories:
         found = layout.look_up(collection.read(), category)
         assert tuples(found, "category") == [(category,)]

@@ -57,8 +57,9 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, at_scale):
 
 
 def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark):
-    batch, table = few_rows(spark, [(5,), (-1,)], "id bigint"), spark.range(5_000_000)
-    assert "Exchange hashpartitioning" not in physical_plan(joins.narrowed(table, batch, ["id"]))
+    batch, table = few_rows(spark, [(5,), (-1,)], "id bigint"), spark.range(50_000_000)
+    plan = physical_plan(joins.matching(table, batch, ["id"]))
+    assert "<= 5" in plan and "Exchange hashpartitioning" not in plan
     assert tuples(joins.not_stored(batch, table, "id")) == [(-1,)]
 
 

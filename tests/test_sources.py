@@ -13,7 +13,7 @@ from martwright.sources import scratch
 from martwright.sources.exports import read_export
 from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_csv, read_json
-from martwright.sources.stored import StoredTable
+from martwright.sources.stored import FILE, StoredTable
 from tests.support import bag, tuples
 
 AWKWARD = ["a,b", 'say "hi"', "a\nb", "a\r\nb", "a\rb", " pad ", "back\\", '\\"', "#1", "जल"]
@@ -90,6 +90,15 @@ def test_a_table_appends_replaces_partitions_and_gains_columns(spark, tmp_path):
     assert (table.version, table.notes, first.count()) == (3, {"by": "me"}, 3)
 
 
+def test_replacing_one_file_keeps_its_siblings(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "a table"), "month")
+    table.write(spark.range(0, 6, 1, 3).withColumn("month", F.lit(1)))
+    for gone in (0, 2):
+        files = [table.read_with_files().where(F.col("id") == gone).first()[FILE]]
+        table.replace_files(files, table.read_files(files).where(F.col("id") != gone))
+    assert sorted(tuples(table.read([1]), "id")) == [(1,), (3,), (4,), (5,)]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, stop_before_publishing):
     table = StoredTable(spark, f"{tmp_path}/numbers").write(spark.range(2))
     stop_before_publishing("numbers")

@@ -56,7 +56,7 @@ def test_a_keyed_table_takes_each_batch_once_and_compacts(spark, tmp_path):
     totals.compact_every = 2
     for batch in "aabcd":
         totals.update(few_rows(spark, [("k", 1)], "key string, n bigint"), batch)
-    assert tuples(totals.read()) == [("k", 4)] and len(totals.table.folders) == 2
+    assert tuples(totals.read()) == [("k", 4)] and len(totals.table.parts) == 2
 
 
 @pytest.mark.parametrize("table", ["readings", "quarantine"])
