@@ -85,7 +85,7 @@ _COMMANDS: dict[Callable[..., DataFrame], dict[str, dict[str, Any]]] = {}
 
 _DAY = {"type": date.fromisoformat, "help": "a day as YYYY-MM-DD"}
 _ENCODER = {"type": sentence_transformer, "help": "a sentence-transformers model of 384 dimensions"}
-_EVERY = {"help": "keep running with this trigger interval, such as '10 seconds'"}
+_EVERY = {"help": "keep running with this trigger interval, such as '1 minute'"}
 
 
 def command(**arguments: dict[str, Any]) -> Callable:

@@ -62,6 +62,7 @@ def entity_table(
 
     def winner(name: str) -> Column:
         entry = F.col("_entry")
+        # The least struct wins: entered before not entered, then later, commoner and lower.
         standing = F.struct(entry.isNull(), F.bitwise_not(entry), -F.col("_votes"), name)
         return F.min(F.when(F.col(name).isNotNull(), standing))[name].alias(name)
 

@@ -107,7 +107,20 @@ def _with_visits(vectors: DataFrame, centres: np.ndarray, distance: float) -> Da
 
     schema = f"{vectors.schema.toDDL()}, _home bigint, _cells array<bigint>"
     placed = checkpoint(vectors.mapInArrow(place, schema)).withColumn(CELL, F.explode("_cells"))
-    return placed.select(*vectors.columns, CELL, (F.col(CELL) != F.col("_home")).alias(VISITOR))
+    visitor = (F.col(CELL) != F.col("_home")).alias(VISITOR)
+    tour = F.struct(CELL, "_home", "_cells").alias("_tour")
+    return placed.select(*vectors.columns, CELL, visitor, tour)
+
+
+def _once_each(found: DataFrame) -> DataFrame:
+    """Two vectors that visit each other's cell meet in both. Keep the meeting in the lower one."""
+    a, b = F.col("a._tour"), F.col("b._tour")
+    venues = (
+        F.when(F.array_contains(guest["_cells"], host["_home"]), host["_home"])
+        for host, guest in ((a, b), (b, a))
+    )
+    first = found.where(a[CELL] == F.least(*venues))
+    return first.withColumns({side: F.col(side).dropFields("_tour") for side in "ab"})
 
 
 def similar_pairs(
@@ -126,5 +139,4 @@ def similar_pairs(
         members = vectors.withColumn(VISITOR, F.lit(False))
         return _compare(members, key, minimum, True, block_rows).where(different)
     found = _compare(_with_visits(vectors, centres, distance), key, minimum, True, block_rows)
-    # Two vectors that visit each other's cell are found in both.
-    return found.where(different).groupBy("a", "b").agg(F.max("score").alias("score"))
+    return _once_each(found.where(different))

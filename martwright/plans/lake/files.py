@@ -11,7 +11,7 @@ from martwright.sources.schemas import SCHEMAS
 
 
 class Lake(NamedTuple):
-    """Raw rows with no promise of unique or matching ids."""
+    """Scans of raw files, with no promise of unique or matching ids."""
 
     customers: DataFrame
     orders: DataFrame

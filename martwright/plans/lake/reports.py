@@ -75,15 +75,24 @@ def city_products(lake: Lake, city: str) -> DataFrame:
     return distinct.orderBy(*map(F.asc_nulls_last, ("customer_name", "product_name", *_PRODUCT)))
 
 
+def _with_position(scanned: DataFrame, name: str) -> DataFrame:
+    """Tell copies of a row apart, so that joins and sorts can split even a flood of them.
+
+    In a file scan the position is the same on every attempt.
+    """
+    return scanned.withColumn(name, F.monotonically_increasing_id())
+
+
 def order_lines(lake: Lake) -> DataFrame:
     """Every line item with its order and customer, by date and then customer name."""
-    orders = lake.orders.select(
-        "order_id", "customer_id", "status", ISO_DATE.parse(F.col("order_date")).alias("order_date")
-    )
-    placed = skew_join(orders, _customers(lake), ["customer_id"]).drop("customer_id")
-    lines = skew_join(lake.line_items.drop("product_id"), placed, ["order_id"])
-    # The ids let the sort cut up a day on which one customer ordered a great deal.
-    order = ("order_date", "customer_name", "order_id", "line_item_id")
+    day = ISO_DATE.parse(F.col("order_date")).alias("order_date")
+    dated = lake.orders.select("order_id", "customer_id", "status", day)
+    orders = _with_position(dated, "order_at")
+    customers = _with_position(_customers(lake), "customer_at")
+    items = _with_position(lake.line_items.drop("line_item_id", "product_id"), "item_at")
+    placed = skew_join(orders, customers, ["customer_id"]).drop("customer_id")
+    lines = skew_join(items, placed, ["order_id"])
+    order = ("order_date", "customer_name", "customer_at", "order_at", "item_at")
     return lines.orderBy(*map(F.asc_nulls_last, order)).select(
         "customer_name",
         "order_date",

@@ -111,15 +111,17 @@ def clean(raw: DataFrame, folder: str) -> DataFrame:
     """
     dated = _dated(raw)
     unparsed = dated.where(F.col("sale_date").isNull()).drop("sale_date")
-    cities, _ = side_by_side(
+    spellings = raw.select("category").distinct()
+    cities, categories, _ = side_by_side(
         raw.sparkSession,
         lambda: materialize(store_cities(raw)),
+        lambda: materialize(spellings.withColumn("canonical", clean_category(F.col("category")))),
         lambda: store(unparsed, f"{folder}/unparsed_dates"),
     )
     store(cities.where(F.col("candidates") != 1), f"{folder}/stores_without_one_city")
     readable = dated.where(F.col("sale_date").isNotNull())
     filled = fill_blanks(readable, cities, "store_name", "store_city", "city_imputed")
-    return filled.select(
+    return skew_join(filled, categories, ["category"], "left", counted_on=raw).select(
         "line_no",
         "transaction_id",
         "sale_date",
@@ -127,7 +129,7 @@ def clean(raw: DataFrame, folder: str) -> DataFrame:
         "store_city",
         "city_imputed",
         "product_name",
-        clean_category(F.col("category")).alias("category"),
+        F.col("canonical").alias("category"),
         "units_sold",
         "unit_price",
         "customer_id",

@@ -116,7 +116,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, stream: DataFrame, every: str = "10 seconds") -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Follow the stream until the returned query is stopped."""
         return self._writer(stream).trigger(processingTime=every).start()
 
