@@ -1,8 +1,8 @@
 """Strict date parsing, integer date keys and UTC calendar arithmetic."""
 
+import re
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,38 +12,40 @@ _YEAR = r"(?!0000)\d{4}"
 # A UTC time as documents write it: 2025-03-01T00:00:00Z.
 INSTANT_SHAPE = rf"\A{_YEAR}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ\z"
 
+ISO_FORM = "YYYY-MM-DD"
 
-class DateForm(NamedTuple):
-    """One way of writing a date: its label, its exact shape and its Spark datetime pattern."""
+# The forms that tills write dates in. The month never comes first.
+TILL_FORMS = (ISO_FORM, "DD-MM-YYYY", "DD/MM/YYYY")
 
-    label: str
-    shape: str
-    pattern: str
 
-    def parse(self, text: Column) -> Column:
-        """The date, or null unless the whole text is a real date in this form."""
-        # Spark's parser signals a mismatch with an exception, so it only sees texts that fit.
-        return F.when(text.rlike(rf"\A{self.shape}\z"), F.try_to_date(text, self.pattern))
+def _read_as(text: Column, form: str, padded: bool) -> Column:
+    separator = form.lstrip("YMD")[0]
+    fields = form.split(separator)
+    small_number = r"\d\d" if padded else r"\d\d?"
+    shape = re.escape(separator).join(_YEAR if name == "YYYY" else small_number for name in fields)
 
+    def cut(value: Column, count: int) -> Column:
+        return F.substring_index(value, separator, count)
 
-ISO_DATE = DateForm("YYYY-MM-DD", rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd")
+    # Casting reordered text is faster than a datetime pattern and involves no time zone.
+    iso_text = text
+    if form != ISO_FORM:
+        parts = dict(zip(fields, (cut(text, 1), cut(cut(text, 2), -1), cut(text, -1))))
+        iso_text = F.concat_ws("-", parts["YYYY"], parts["MM"], parts["DD"])
+    return F.when(text.rlike(rf"\A{shape}\z"), iso_text.try_cast("date"))
 
-# The forms that tills write. Zero padding is optional, and the month never comes first.
-TILL_DATES = (
-    DateForm("YYYY-MM-DD", rf"{_YEAR}-\d\d?-\d\d?", "yyyy-M-d"),
-    DateForm("DD-MM-YYYY", rf"\d\d?-\d\d?-{_YEAR}", "d-M-yyyy"),
-    DateForm("DD/MM/YYYY", rf"\d\d?/\d\d?/{_YEAR}", "d/M/yyyy"),
-)
 
+def parse_date(text: Column, forms: Sequence[str] = TILL_FORMS, *, padded: bool = False) -> Column:
+    """The date by the first form in which the whole text is a real date, else null.
 
-def parse_date(text: Column, forms: Sequence[DateForm] = TILL_DATES) -> Column:
-    """The date by the first form that reads ``text``, else null."""
-    return F.coalesce(*(form.parse(text) for form in forms))
+    Years have four digits. Days and months may have one, unless they must be ``padded``.
+    """
+    return F.coalesce(*(_read_as(text, form, padded) for form in forms))
 
 
-def date_form(text: Column, forms: Sequence[DateForm] = TILL_DATES) -> Column:
-    """The label of the first form that reads ``text``, else null."""
-    return F.coalesce(*(F.when(form.parse(text).isNotNull(), form.label) for form in forms))
+def date_form(text: Column, forms: Sequence[str] = TILL_FORMS) -> Column:
+    """The first form in which ``text`` is a real date, else null."""
+    return F.coalesce(*(F.when(parse_date(text, [form]).isNotNull(), form) for form in forms))
 
 
 def instant_text(instant: datetime) -> str:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import ISO_DATE
+from martwright.functions.dates import ISO_FORM, parse_date
 from martwright.functions.numbers import money_or_zero, money_ratio, money_sum
 from martwright.operators.constraints import missing_parents
 from martwright.operators.joins import skew_join
@@ -85,7 +85,7 @@ def _with_position(scanned: DataFrame, name: str) -> DataFrame:
 
 def order_lines(lake: Lake) -> DataFrame:
     """Every line item with its order and customer, by date and then customer name."""
-    day = ISO_DATE.parse(F.col("order_date")).alias("order_date")
+    day = parse_date(F.col("order_date"), [ISO_FORM], padded=True).alias("order_date")
     dated = lake.orders.select("order_id", "customer_id", "status", day)
     orders = _with_position(dated, "order_at")
     customers = _with_position(_customers(lake), "customer_at")
