@@ -14,6 +14,27 @@ from martwright.sources.scratch import materialize
 _MEASURES = ["rows_checked", "determinant_values", "violating_values", "violating_rows"]
 
 
+def _value_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of rows for each ``value`` of column ``left`` with each one of ``right``.
+
+    A pair of values is counted once and then serves both directions.
+    """
+
+    def side(left: Column, right: Column, value: str, *more: Column) -> Column:
+        named = left.alias("left"), right.alias("right"), F.col(value).alias("value")
+        return F.struct(*named, *more)
+
+    cell_pairs = [
+        side(F.lit(i), F.lit(j), a, F.col(b).alias("partner"))
+        for (i, a), (j, b) in combinations(enumerate(columns), 2)
+    ]
+    texts = rows.select(*(F.col(name).cast("string") for name in columns))
+    pairs = texts.select(F.inline(F.array(*cell_pairs))).dropna()
+    left, right = F.col("left"), F.col("right")
+    both_ways = F.array(side(left, right, "value"), side(right, left, "partner"))
+    return pairs.groupBy(pairs.columns).count().select(F.inline(both_ways), "count")
+
+
 def measure_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, how far the first determines the second.
 
@@ -22,28 +43,18 @@ def measure_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for the dependency to hold.
     """
 
-    def pair(determinant: Column, dependent: Column, *values: Column) -> Column:
-        names = ("left", "right", "value", "partner")
-        return F.struct(*map(lambda c, n: c.alias(n), (determinant, dependent, *values), names))
+    def tally(right: int) -> Column:
+        count = F.when(F.col("right") == right, F.col("count"))
+        seen, agreeing = F.sum(count).alias("seen"), F.max(count).alias("agreeing")
+        return F.struct(F.lit(right).alias("right"), seen, agreeing)
 
-    texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    numbered = list(enumerate(columns))
-    cell_pairs = [
-        pair(F.lit(i), F.lit(j), F.col(a), F.col(b)) for (i, a), (j, b) in combinations(numbered, 2)
-    ]
-    # A pair of values is counted once and then serves both directions.
-    together = (
-        texts.select(F.inline(F.array(*cell_pairs)))
-        .dropna()
-        .groupBy("left", "right", "value", "partner")
-        .count()
-    )
-    left, right = F.col("left"), F.col("right")
-    both_ways = F.array(pair(left, right, F.col("value")), pair(right, left, F.col("partner")))
+    # A value is shuffled once with its tallies for all dependents, not once for each of them.
     measured = (
-        together.select(F.inline(both_ways), "count")
-        .groupBy("left", "right", "value")
-        .agg(F.sum("count").alias("seen"), F.max("count").alias("agreeing"))
+        _value_pairs(rows, columns)
+        .groupBy("left", "value")
+        .agg(F.array(*map(tally, range(len(columns)))).alias("tallies"))
+        .select("left", F.inline("tallies"))
+        .where(F.col("seen").isNotNull())
         .groupBy("left", "right")
         .agg(
             F.sum("seen").alias("rows_checked"),
@@ -54,7 +65,7 @@ def measure_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     asked = few_rows(
         rows.sparkSession,
-        [(i, j, a, b) for (i, a), (j, b) in permutations(numbered, 2)],
+        [(i, j, a, b) for (i, a), (j, b) in permutations(enumerate(columns), 2)],
         "left int, right int, determinant string, dependent string",
     )
     return (
