@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
 from martwright.sources.scratch import materialize
+from martwright.sources.sizes import spread
 
 REASON = "reason"
 
@@ -36,7 +37,8 @@ def screen(rows: DataFrame, failures: Mapping[str, Column], key: str, position:
         .drop("_copies")
     )
     duplicate = F.when(F.col(position) > F.col("_first"), "duplicate")
-    marked = skew_join(judged, materialize(repeated), [key], "left", counted_on=rows)
+    dealt = spread(judged, position)
+    marked = skew_join(dealt, materialize(repeated), [key], "left", counted_on=rows)
     return marked.select(*rows.columns, F.coalesce(REASON, duplicate).alias(REASON))
 
 
