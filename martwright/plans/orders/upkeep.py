@@ -21,7 +21,7 @@ from martwright.plans.orders.model import (
 )
 from martwright.plans.orders.normalize import as_orders, row_failures, split_categories
 from martwright.sources.scratch import materialize
-from martwright.sources.stored import StoredTable, store, store_all
+from martwright.sources.stored import StoredTable, files_of, store, store_all
 
 
 def _net_entries(entries: DataFrame, entity: Entity) -> DataFrame:
@@ -103,9 +103,11 @@ def purge_orders(spark: SparkSession, folder: str, keep_from: date) -> DataFrame
 
     Returns every customer with their numbers of deleted and of kept orders.
     """
-    before = OrderTables.open(spark, folder)
-    expired = F.col("order_date") < keep_from
-    after = before._replace(orders=store(delete_where(before.orders, expired), f"{folder}/orders"))
+    orders, expired = StoredTable(spark, f"{folder}/orders"), F.col("order_date") < keep_from
+    files = files_of(orders.read_with_files().where(expired))
+    affected = orders.read_files(files)
+    orders.replace_files(files, delete_where(affected, expired))
+    after = OrderTables.open(spark, folder)
     require_clean(audit_keys(after._asdict(), FOREIGN_KEYS))
 
     def tally(rows: DataFrame, deleted: int, kept: int) -> DataFrame:
@@ -113,7 +115,7 @@ def purge_orders(spark: SparkSession, folder: str, keep_from: date) -> DataFrame
 
     return (
         tally(after.customers, 0, 0)
-        .union(tally(before.orders.where(expired), 1, 0))
+        .union(tally(affected.where(expired), 1, 0))
         .union(tally(after.orders, 0, 1))
         .groupBy("customer_id")
         .agg(F.sum("gone").alias("orders_deleted"), F.sum("kept").alias("orders_kept"))

@@ -13,7 +13,7 @@ from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning, dimensions, star
 from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
-from martwright.sources.stored import FILE, StoredTable
+from martwright.sources.stored import StoredTable, files_of
 
 # Of several valid rows of one transaction, the greatest by these columns is the correct one.
 VERSION = ("export_date", "line_no")
@@ -34,8 +34,7 @@ def _files_holding(sales: DataFrame, facts: StoredTable) -> list[str]:
     """
     if not facts.exists():
         return []
-    known = matching(facts.read_with_files(), sales, ["transaction_id"])
-    return [file for (file,) in known.select(FILE).distinct().collect()]
+    return files_of(matching(facts.read_with_files(), sales, ["transaction_id"]))
 
 
 def _last_sale_id(facts: StoredTable) -> int:
@@ -45,7 +44,9 @@ def _last_sale_id(facts: StoredTable) -> int:
 def _corrected(stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The stored facts, each replaced by its staged version if that is the newer one."""
     offered = staged.select("transaction_id", F.struct(*staged.columns).alias("new"))
-    newer = F.struct(*(f"new.{name}" for name in VERSION)) > F.struct(*VERSION)
+    # Line numbers start afresh in every file, so of two exports on one day the later load wins.
+    age = ("export_date", "last_load", "line_no")
+    newer = F.struct(*(f"new.{name}" for name in age)) > F.struct(*age)
     values = {name: F.col(f"new.{name}") for name in staged.columns if name not in _LOADS}
     return update_where(stored.join(offered, "transaction_id", "left"), newer, values).withColumns(
         {

@@ -38,8 +38,8 @@ def _partition_of(part: str) -> str:
 class StoredTable:
     """A table at ``path``. Values of ``partition_by`` must be non-null numbers, dates or slugs.
 
-    Keyword arguments of the writing methods are saved with the rows in the same step, and come
-    back as ``notes``.
+    The table remembers its layout. Keyword arguments of the writing methods are saved with the rows
+    in the same step, and come back as ``notes``.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
@@ -95,25 +95,26 @@ class StoredTable:
 
     def write(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
-        return self._publish(rows, [], notes)
+        return self._publish(rows, self._current(), [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Add rows. They may bring new columns, which are null in the older rows."""
-        return self._publish(rows, self.parts, notes)
+        return self.replace([], rows, **notes)
 
     def replace(self, partitions: Iterable, rows: DataFrame, **notes: Any) -> StoredTable:
         """Swap the named partitions for ``rows``. A partition without new rows ends up empty."""
-        replaced = {str(value) for value in partitions}
-        kept = [part for part in self.parts if _partition_of(part) not in replaced]
-        return self._publish(rows, kept, notes)
+        current, replaced = self._current(), {str(value) for value in partitions}
+        kept = [part for part in current["parts"] if _partition_of(part) not in replaced]
+        return self._publish(rows, current, kept, notes)
 
     def replace_files(self, files: Sequence[str], rows: DataFrame) -> StoredTable:
         """Swap single files for ``rows``, so that changing a few rows rewrites little."""
-        parts = set(self.parts)
+        current = self._current()
+        parts = set(current["parts"])
         for folder in parts & {file.rpartition("/")[0] for file in files}:
             parts.remove(folder)
             parts.update(self._children(folder))
-        return self._publish(rows, sorted(parts - set(files)), {})
+        return self._publish(rows, current, sorted(parts - set(files)), {})
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number}.json")
@@ -125,7 +126,7 @@ class StoredTable:
     def _current(self) -> dict[str, Any]:
         if number := self.version:
             return json.loads(self._version_file(number).read())
-        return {"version": 0, "parts": [], "notes": {}}
+        return {"version": 0, "partition_by": None, "parts": [], "notes": {}}
 
     def _load(self, current: dict[str, Any], parts: Sequence[str]) -> DataFrame:
         if not current["version"]:
@@ -136,21 +137,29 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{part}" for part in parts)).select(schema.names)
 
-    def _publish(self, rows: DataFrame, kept: list[str], notes: dict[str, Any]) -> StoredTable:
-        current, folder = self._current(), f"write=w{uuid4().hex}"
+    def _publish(self, rows: DataFrame, current: dict, kept: list[str], notes: dict) -> StoredTable:
+        folder, partition_by = f"write=w{uuid4().hex}", self.partition_by or current["partition_by"]
+        if kept and partition_by != current["partition_by"]:
+            raise ValueError(f"only a write of all rows can change the layout of {self.path}")
         if kept and rows.schema.toNullable().jsonValue() != current["schema"]:
             rows = self._load(current, []).unionByName(rows, allowMissingColumns=True)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         version = {
             "version": current["version"] + 1,
             "schema": rows.schema.toNullable().jsonValue(),
-            "parts": kept + (self._children(folder) if self.partition_by else [folder]),
+            "partition_by": partition_by,
+            "parts": kept + (self._children(folder) if partition_by else [folder]),
             "notes": current["notes"] | notes,
         }
         self._version_file(version["version"]).create(json.dumps(version).encode())
         return self
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that some rows of ``read_with_files`` lie in."""
+    return [file for (file,) in rows.select(FILE).distinct().collect()]
+
+
 def store(rows: DataFrame, path: str, **notes: Any) -> DataFrame:
     """Write ``rows`` as the table at ``path`` and read them back."""
     return StoredTable(rows.sparkSession, path).write(rows, **notes).read()

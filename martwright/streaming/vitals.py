@@ -50,7 +50,8 @@ class LiveStatistics(StreamJob):
 
     A reading is late by its own two timestamps, so the result does not depend on how the stream is
     cut. The watermark only bounds the memory of delivered ids: first deliveries must reach the
-    stream within ``disorder`` of the order of their ``received_at``.
+    stream within ``disorder`` of the order of their ``received_at``. With ``None`` any order will
+    do, and every id is remembered.
     """
 
     output_mode = "update"
@@ -62,14 +63,16 @@ class LiveStatistics(StreamJob):
         folder: str,
         width: timedelta = vitals.HOUR,
         late_after: timedelta = timedelta(minutes=10),
-        disorder: str = "1 day",
+        disorder: str | None = "1 day",
     ):
         super().__init__(spark, folder)
         self.width, self.late_after, self.disorder = width, late_after, disorder
         self.buckets, self.late_readings = self.table("buckets", DAY), self.table("late_readings")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        watched = vitals.measurable(stream).withWatermark("received_at", self.disorder)
+        watched = vitals.measurable(stream)
+        if self.disorder:
+            watched = watched.withWatermark("received_at", self.disorder)
         # ``dropDuplicates`` would shuffle every copy of a reading to one task, while an aggregation
         # combines them first. The clock stands still during a batch, so a reading is new as long
         # as all its deliveries have one time.

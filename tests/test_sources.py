@@ -88,6 +88,8 @@ def test_a_table_appends_replaces_partitions_and_gains_columns(spark, tmp_path):
     assert sorted(tuples(table.read())) == [(1, "A", None), (3, "c", None), (3, "d", True)]
     assert tuples(table.read([1, 2])) == [(1, "A", None)]
     assert (table.version, table.notes, first.count()) == (3, {"by": "me"}, 3)
+    folded = StoredTable(spark, table.path).write(table.read())
+    assert len(folded.parts) == 2 and folded.read([3]).count() == 2
 
 
 def test_replacing_one_file_keeps_its_siblings(spark, tmp_path):

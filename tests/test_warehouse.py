@@ -139,6 +139,7 @@ def test_a_merge_corrects_sales_keeps_keys_and_survives_a_stop(
     before = load_into(spark, inputs, tmp_path)
     later, earlier = {"export_date": date(2024, 2, 1)}, {"export_date": date(2020, 1, 1)}
     export = [
+        sale("T5", "2023-03-06", "6"),
         sale("T1", "2023-03-09", "7", **later),
         sale("T2", price="0", **later),
         sale("T3", price="1", **earlier),
@@ -162,7 +163,7 @@ def test_a_merge_corrects_sales_keeps_keys_and_survives_a_stop(
         (2, "T2", date(2023, 1, 1), Decimal("0.01"), 0, 0),
         (3, "T3", date(2023, 1, 2), Decimal("149.98"), 0, 1),
         (4, "T4", date(2023, 3, 5), Decimal("249.99"), 0, 0),
-        (5, "T5", date(2023, 3, 6), 5, 0, 0),
+        (5, "T5", date(2023, 3, 6), 6, 0, 1),
         (6, "N1", date(2021, 1, 1), 10, 1, 1),
     ]
     new_store = (4, "STR004", "Airport", "Northport", "Upland", "North")
