@@ -39,10 +39,14 @@ def field_profile(documents: DataFrame) -> DataFrame:
     Objects are listed and entered; arrays are listed only.
     """
     # The category travels in a struct, so that the null category joins like any other.
-    walk = parsed(documents).select(
-        F.struct(strictly("document", "category", StringType()).alias("category")).alias("group"),
+    group = F.struct(strictly("document", "category", StringType()).alias("category"))
+    # Documents come in few shapes, and one example of each stands for all of them.
+    shapes = parsed(documents).groupBy(group.alias("group"), F.schema_of_variant("document"))
+    walk = shapes.agg(F.count("*").alias("count"), F.first("document").alias("example")).select(
+        "group",
+        "count",
         F.array().cast("array<struct<path: string, json_type: string>>").alias("found"),
-        _fields_of(F.col("document"), F.lit("")).alias("level"),
+        _fields_of(F.col("example"), F.lit("")).alias("level"),
     )
     descend = _one_level_down()
     while True:
@@ -52,11 +56,9 @@ def field_profile(documents: DataFrame) -> DataFrame:
         if walk.where(F.size("level") > 0).isEmpty():
             break
 
-    # Documents come in few shapes, so equal lists of fields are counted before they are opened.
-    shapes = walk.groupBy("group", "found").count()
-    fields = shapes.select("group", F.inline(F.array_distinct("found")), "count")
+    fields = walk.select("group", F.inline(F.array_distinct("found")), "count")
     counted = fields.groupBy("group", "path", "json_type").agg(F.sum("count").alias("documents"))
-    sizes = walk.groupBy("group").agg(F.count("*").alias("category_documents"))
+    sizes = walk.groupBy("group").agg(F.sum("count").alias("category_documents"))
     return skew_join(counted, sizes, ["group"]).select(
         "group.category", "path", "json_type", "documents", "category_documents"
     )

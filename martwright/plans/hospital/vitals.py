@@ -48,9 +48,14 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn(DAY, utc_date(F.col("measured_at")))
 
 
+def in_time_order(dated: DataFrame) -> DataFrame:
+    """Arrange readings for their store."""
+    return laid_out(dated, DAY, "measured_at")
+
+
 def store_series(readings: DataFrame, series: StoredTable) -> StoredTable:
     """Write every complete reading once, in time order."""
-    return series.write(laid_out(with_day(complete(readings).distinct()), DAY, "measured_at"))
+    return series.write(in_time_order(with_day(complete(readings).distinct())))
 
 
 def time_range(series: StoredTable, start: datetime, end: datetime) -> DataFrame:

@@ -107,14 +107,14 @@ class StoredTable:
         kept = [part for part in current["parts"] if _partition_of(part) not in replaced]
         return self._publish(rows, current, kept, notes)
 
-    def replace_files(self, files: Sequence[str], rows: DataFrame) -> StoredTable:
-        """Swap single files for ``rows``, so that changing a few rows rewrites little."""
+    def replace_files(self, files: Sequence[str], rows: DataFrame, **notes: Any) -> StoredTable:
+        """Swap single files or parts for ``rows``, so that changing a few rows rewrites little."""
         current = self._current()
         parts = set(current["parts"])
         for folder in parts & {file.rpartition("/")[0] for file in files}:
             parts.remove(folder)
             parts.update(self._children(folder))
-        return self._publish(rows, current, sorted(parts - set(files)), {})
+        return self._publish(rows, current, sorted(parts - set(files)), notes)
 
     def _version_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/_versions/{number}.json")

@@ -7,7 +7,8 @@ from martwright.operators.screening import accepted, rejected, with_reason
 from martwright.plans.catalog.model import as_products, identified
 from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
-from martwright.streaming.job import KeyedTable, StreamJob, append_once
+from martwright.streaming.job import StreamJob
+from martwright.streaming.sinks import KeyedTable, append_once
 
 _TYPED_FIELDS = ("sku", "category", "stock.quantity", "updated_at")
 

@@ -17,7 +17,8 @@ from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning
 from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
-from martwright.streaming.job import KeyedTable, StreamJob, append_once, is_due
+from martwright.streaming.job import StreamJob
+from martwright.streaming.sinks import KeyedTable, append_once, is_due
 
 # How strongly each signal alone points to fraud. It takes two to reach the flag.
 WEIGHTS = {

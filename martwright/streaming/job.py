@@ -1,16 +1,11 @@
-"""What all streaming jobs share: the source, the checkpoint and writing each batch once."""
+"""What all streaming jobs share: the source, the checkpoint and the triggers."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from martwright.operators.joins import matching
-from martwright.operators.ranking import first_per_key
 from martwright.sources.schemas import SCHEMAS
 from martwright.sources.scratch import materialize
 from martwright.sources.stored import StoredTable
@@ -24,74 +19,6 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def is_due(table: StoredTable, batch: str) -> bool:
-    """Whether the table still lacks the batch.
-
-    After a stop Spark repeats the last batch. Each table notes the last batch that it took, in the
-    same step as the rows, so it can tell a repeat.
-    """
-    return table.notes.get("batch") != batch
-
-
-def append_once(table: StoredTable, rows: DataFrame, batch: str) -> None:
-    if is_due(table, batch):
-        table.append(rows, batch=batch)
-
-
-def partitions_of(rows: DataFrame, column: str) -> list:
-    """The days or months that a batch touches."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
-
-
-class KeyedTable:
-    """A table with one row for each key, which a batch updates by appending only its own rows.
-
-    ``merge`` reduces the rows of each key to one. It runs on reading, and on every
-    ``compact_every``-th batch its result, sorted by key, replaces the appended pieces.
-    """
-
-    def __init__(
-        self,
-        table: StoredTable,
-        keys: Sequence[str],
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 32,
-    ):
-        self.table, self.keys, self.merge = table, list(keys), merge
-        self.compact_every = compact_every
-
-    @classmethod
-    def of_newest(cls, table: StoredTable, keys: Sequence[str], version: Sequence[str]) -> Self:
-        """The row with the greatest ``version`` wins, null being oldest."""
-        order = [F.desc_nulls_last(name) for name in version]
-        return cls(table, keys, lambda rows: first_per_key(rows, keys, order))
-
-    @classmethod
-    def of_sums(cls, table: StoredTable, keys: Sequence[str]) -> Self:
-        """All columns but the keys add up."""
-
-        def sums(rows: DataFrame) -> list[Column]:
-            return [F.sum(name).alias(name) for name in rows.columns if name not in keys]
-
-        return cls(table, keys, lambda rows: rows.groupBy(*keys).agg(*sums(rows)))
-
-    def read(self, if_missing: StructType | str | None = None) -> DataFrame:
-        return self.merge(self.table.read(if_missing=if_missing))
-
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``, which have the table's columns."""
-        return self.merge(matching(self.table.read(if_missing=rows.schema), rows, self.keys))
-
-    def update(self, rows: DataFrame, batch: str) -> None:
-        if not is_due(self.table, batch):
-            return
-        if len(self.table.parts) < self.compact_every:
-            self.table.append(rows, batch=batch)
-        else:
-            merged = self.merge(self.table.read().unionByName(rows))
-            self.table.write(merged.orderBy(self.keys), batch=batch)
-
-
 class StreamJob(ABC):
     """A stream's checkpoint and tables in one ``folder``."""
 

@@ -7,7 +7,8 @@ from martwright.operators.joins import not_stored
 from martwright.operators.ranking import first_per_key
 from martwright.plans.search import passages
 from martwright.plans.search.encoders import HASHED_WORDS, Encoder, require_same_encoder
-from martwright.streaming.job import StreamJob, is_due
+from martwright.streaming.job import StreamJob
+from martwright.streaming.sinks import append_once
 
 
 class NoteIndex(StreamJob):
@@ -25,15 +26,13 @@ class NoteIndex(StreamJob):
         return passages.finalised_notes(stream)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if not is_due(self.passages, batch):
-            return
         # Encoding costs far more than reading, so the notes are dealt to every core.
         dealt = rows.repartition(self.spark.sparkContext.defaultParallelism, "admission_id")
         notes = first_per_key(dealt, ["admission_id"], ["note_finalised_at", "note"])
         indexed = self.passages.read(if_missing="admission_id bigint, chunk_no int")
         new = not_stored(notes, indexed.where(F.col("chunk_no") == 0), "admission_id")
         encoded = passages.encoded_passages(new, self.encoder)
-        self.passages.append(encoded, batch=batch, encoder=self.encoder.name)
+        append_once(self.passages, encoded, batch, encoder=self.encoder.name)
 
     def result(self) -> DataFrame:
         """For each indexed note, its stored passages and their words, overlaps included."""

@@ -12,7 +12,8 @@ from martwright.plans.hospital import risk, vitals
 from martwright.plans.hospital.monitoring import admitted
 from martwright.plans.hospital.risk import GROUP, RECORD_FEATURES, RiskModel
 from martwright.sources.scratch import materialize
-from martwright.streaming.job import KeyedTable, StreamJob
+from martwright.streaming.job import StreamJob
+from martwright.streaming.sinks import KeyedTable
 
 
 class _StayJob(StreamJob):

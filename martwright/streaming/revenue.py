@@ -9,7 +9,8 @@ from martwright.plans.warehouse import cleaning
 from martwright.plans.warehouse.merge import VERSION
 from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
-from martwright.streaming.job import KeyedTable, StreamJob, append_once, is_due
+from martwright.streaming.job import StreamJob
+from martwright.streaming.sinks import KeyedTable, append_once, is_due
 
 _SALE = ("transaction_id", *VERSION, "store_name", "sale_date", "total_sale_amount")
 _GROUP = ("store_name", "year", "month_number")

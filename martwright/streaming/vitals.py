@@ -12,7 +12,8 @@ from martwright.plans.hospital import vitals
 from martwright.plans.hospital.vitals import DAY
 from martwright.session import side_by_side
 from martwright.sources.stored import laid_out
-from martwright.streaming.job import StreamJob, append_once, is_due, partitions_of
+from martwright.streaming.job import StreamJob
+from martwright.streaming.sinks import append_once, is_due, partitions_of
 
 
 class ReadingStore(StreamJob):
@@ -33,7 +34,7 @@ class ReadingStore(StreamJob):
             dated = vitals.with_day(accepted(judged))
             days = partitions_of(vitals.with_day(vitals.complete(rows)), DAY)
             new = not_stored(dated, self.readings.read(days, dated.schema), "reading_id")
-            append_once(self.readings, laid_out(new, DAY, "measured_at"), batch)
+            append_once(self.readings, vitals.in_time_order(new), batch, vitals.in_time_order)
 
         def append_quarantine() -> None:
             known = self.quarantine.read(if_missing=judged.schema)

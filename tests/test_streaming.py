@@ -11,9 +11,10 @@ from pyspark.errors import StreamingQueryException
 from martwright.plans.hospital import vitals
 from martwright.sources.literals import few_rows
 from martwright.sources.stored import StoredTable
+from martwright.streaming import sinks
 from martwright.streaming.catalog import LiveCatalog
 from martwright.streaming.fraud import FraudScores
-from martwright.streaming.job import KeyedTable, read_arrivals
+from martwright.streaming.job import read_arrivals
 from martwright.streaming.notes import NoteIndex
 from martwright.streaming.patients import LiveRisk, PatientState
 from martwright.streaming.revenue import StoreRevenue
@@ -30,9 +31,10 @@ def arrive(spark, tmp_path):
     def deliver(table, *batches, folder="arrivals"):
         (tmp_path / folder).mkdir(exist_ok=True)
         for rows, second in zip(batches, clock):
-            file = tmp_path / folder / f"{second}.parquet"
+            file = tmp_path / folder / ".arriving"
             pq.write_table(raw_table(spark, table, rows).toArrow(), file)
             os.utime(file, (second, second))
+            file.rename(file.with_name(f"{second}.parquet"))
         return read_arrivals(spark, str(tmp_path / folder), table, files_per_batch=1)
 
     return deliver
@@ -51,12 +53,34 @@ def run_with_a_stop(stop_before_publishing):
     return run
 
 
-def test_a_keyed_table_takes_each_batch_once_and_compacts(spark, tmp_path):
-    totals = KeyedTable.of_sums(StoredTable(spark, str(tmp_path)), ["key"])
-    totals.compact_every = 2
+def test_a_keyed_table_takes_each_batch_once_and_stays_compact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MOST_PARTS", 2)
+    totals = sinks.KeyedTable.of_sums(StoredTable(spark, str(tmp_path)), ["key"])
     for batch in "aabcd":
         totals.update(few_rows(spark, [("k", 1)], "key string, n bigint"), batch)
-    assert tuples(totals.read()) == [("k", 4)] and len(totals.table.parts) == 2
+    assert tuples(totals.read()) == [("k", 4)] and len(totals.table.parts) <= 2
+
+
+def test_folding_spares_large_parts_and_quiet_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MOST_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path), "day")
+    history = set(table.write(spark.range(50_000).selectExpr("id", "id % 2 AS day")).parts)
+    for batch in "abcde":
+        sinks.append_once(table, few_rows(spark, [(-1, 1)], "id bigint, day bigint"), batch)
+    assert history < set(table.parts) and len(table.parts) <= 4
+    assert table.read().count() == 50_005
+
+
+def test_a_started_job_follows_new_files(spark, tmp_path, arrive):
+    job = ReadingStore(spark, str(tmp_path))
+    query = job.start(arrive("icu_vitals", [reading(1)]), every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        arrive("icu_vitals", [reading(1), reading(2)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.result().count() == 2
 
 
 @pytest.mark.parametrize("table", ["readings", "quarantine"])
