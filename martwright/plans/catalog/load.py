@@ -15,6 +15,7 @@ from martwright.session import side_by_side
 from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_parquet
 from martwright.sources.schemas import SCHEMAS
+from martwright.sources.scratch import discarding_steps
 from martwright.sources.sizes import spread
 from martwright.sources.stored import StoredTable, store, store_all
 
@@ -43,6 +44,7 @@ def append_documents(feed: DataFrame, table: StoredTable) -> DataFrame:
     return batch_outcomes(judged)
 
 
+@discarding_steps()
 def load_catalog(
     spark: SparkSession,
     feed_path: str,

@@ -12,6 +12,7 @@ from martwright.sources.scratch import new_folder
 from martwright.sources.sizes import spread
 from martwright.sources.stored import StoredTable
 
+# The product and the promotion that the catalog jobs apply unless they are given others.
 PROMOTED_SKU = "CLTH-JKT-00389"
 END_OF_SEASON = update.Promotion(
     discount_percent=55,

@@ -16,7 +16,7 @@ from martwright.plans.orders import model
 from martwright.plans.orders.model import CUSTOMER, PRODUCT, SALES_REP, OrderTables
 from martwright.session import side_by_side
 from martwright.sources.exports import read_export
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import discarding_steps, materialize
 from martwright.sources.stored import store_all
 
 _REQUIRED = (
@@ -107,6 +107,7 @@ def entity_findings(tables: OrderTables) -> DataFrame:
     return reduce(DataFrame.union, (findings_of(*pair) for pair in members.items()))
 
 
+@discarding_steps()
 def normalize_orders(
     spark: SparkSession, flat_path: str, entries_path: str | None, folder: str
 ) -> OrderTables:

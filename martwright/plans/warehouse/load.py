@@ -13,7 +13,7 @@ from martwright.plans.warehouse import cleaning, dimensions, star
 from martwright.plans.warehouse.star import StarSchema
 from martwright.session import side_by_side
 from martwright.sources.exports import read_export
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import discarding_steps, materialize
 from martwright.sources.stored import store, store_all
 
 # The load number of facts from a full load. Merges count on from 1.
@@ -45,6 +45,7 @@ def audit_load(
     return reduce(DataFrame.union, audits)
 
 
+@discarding_steps()
 def load_warehouse(
     spark: SparkSession, transactions_path: str, regions_path: str, folder: str
 ) -> StarSchema:

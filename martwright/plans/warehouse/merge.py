@@ -12,7 +12,7 @@ from martwright.operators.ranking import first_per_key
 from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning, dimensions, star
 from martwright.session import side_by_side
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import discarding_steps, materialize
 from martwright.sources.stored import StoredTable, files_of
 
 # Of several valid rows of one transaction, the greatest by these columns is the correct one.
@@ -70,6 +70,7 @@ def _merge_facts(staged: DataFrame, facts: StoredTable, files: list[str], last_i
     facts.replace_files(files, star.by_month(merged))
 
 
+@discarding_steps()
 def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) -> None:
     """Merge the raw rows of load number ``load`` into the warehouse at ``folder``.
 

@@ -4,14 +4,21 @@ Intermediate results are written there instead of being cached, so that losing a
 loses them.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.sources.locations import Location
+
 SETTING = "spark.checkpoint.dir"
 
+_OWN_STEPS: ContextVar[list[Location] | None] = ContextVar("own_steps", default=None)
+
 
 @cache
 def _folder_of_this_process() -> TemporaryDirectory:
@@ -37,10 +44,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back, with their lineage cut and their size known."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    if (steps := _OWN_STEPS.get()) is not None:
+        steps.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Afterwards remove the folders that ``materialize`` itself created meanwhile, and no others.
+
+    It suits a job, or a stream's batch, whose results all end up in stored tables.
+    """
+    steps: list[Location] = []
+    scope = _OWN_STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _OWN_STEPS.reset(scope)
+        for step in steps:
+            step.file_system.delete(step.handle, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but row by row, which is much faster for rows that hold vectors."""
     context = rows.sparkSession.sparkContext

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.sources.schemas import SCHEMAS
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import discarding_steps, materialize
 from martwright.sources.stored import StoredTable
 
 
@@ -53,6 +53,7 @@ class StreamJob(ABC):
         return self
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        @discarding_steps()
         def apply(rows: DataFrame, number: int) -> None:
             query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # State is saved while a batch is computed, which must therefore happen exactly once.

@@ -9,9 +9,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.session import side_by_side
 from martwright.sources import scratch
 from martwright.sources.exports import read_export
 from martwright.sources.literals import few_rows
+from martwright.sources.locations import Location
 from martwright.sources.readers import read_csv, read_json
 from martwright.sources.stored import FILE, StoredTable
 from tests.support import bag, tuples
@@ -115,6 +117,15 @@ def test_reading_a_table_that_was_never_written_fails(spark, tmp_path):
         StoredTable(spark, str(tmp_path)).read()
 
 
+def test_a_job_discards_its_own_steps_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(1))
+    with scratch.discarding_steps():
+        (own,) = side_by_side(spark, lambda: scratch.materialize(earlier))
+        file = Location(spark, own.inputFiles()[0])
+        assert file.exists()
+    assert not file.exists() and earlier.count() == 1
+
+
 def session_like(master: str, settings: dict):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
