@@ -20,7 +20,7 @@ from martwright.plans.orders import normalize, upkeep
 from martwright.plans.orders import queries as order_queries
 from martwright.plans.search import answers, passages
 from martwright.plans.search import queries as search_queries
-from martwright.plans.search.encoders import HASHED_WORDS, Encoder, sentence_transformer
+from martwright.plans.search.encoders import HASHED_WORDS, Encoder, onnx_encoder
 from martwright.plans.warehouse import load as warehouse_load
 from martwright.plans.warehouse import merge
 from martwright.plans.warehouse import queries as warehouse_queries
@@ -84,7 +84,7 @@ STREAMS = {
 _COMMANDS: dict[Callable[..., DataFrame], dict[str, dict[str, Any]]] = {}
 
 _DAY = {"type": date.fromisoformat, "help": "a day as YYYY-MM-DD"}
-_ENCODER = {"type": sentence_transformer, "help": "a sentence-transformers model of 384 dimensions"}
+_ENCODER = {"type": onnx_encoder, "help": "the folder of an ONNX sentence model of 384 dimensions"}
 _EVERY = {"help": "keep running with this trigger interval, such as '1 minute'"}
 
 

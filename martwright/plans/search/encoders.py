@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from hashlib import shake_128
+from pathlib import PurePath
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,13 @@ _FUNCTION_WORDS = frozenset(
     that the this to was we were what when which who with""".split()
 )
 
+# The inputs that an exported transformer may take, and what the tokenizer calls them.
+_NETWORK_INPUTS = {
+    "input_ids": "ids",
+    "attention_mask": "attention_mask",
+    "token_type_ids": "type_ids",
+}
+
 
 class Encoder(NamedTuple):
     """A named model. ``load`` runs once in each task and gives a function from texts to rows."""
@@ -53,15 +61,39 @@ def _load_hashed_words() -> Model:
 HASHED_WORDS = Encoder("hashed-words-1", _load_hashed_words)
 
 
-def sentence_transformer(model: str, dimensions: int = DIMENSIONS) -> Encoder:
-    """A neural encoder. The executors need the ``sentence-transformers`` package and the model."""
-
-    def load() -> Model:
-        from sentence_transformers import SentenceTransformer
+def onnx_encoder(folder: str, dimensions: int = DIMENSIONS, window: int = 256) -> Encoder:
+    """A neural sentence model: ``model.onnx`` and ``tokenizer.json`` in a folder on every executor.
 
-        return SentenceTransformer(model).encode
+    A text's direction is the mean of its token vectors. One with more than ``window`` tokens is
+    read in several windows, not cut off. It needs the ``onnxruntime`` and ``tokenizers`` packages.
+    """
 
-    return Encoder(model, load, dimensions)
+    def load() -> Model:
+        from onnxruntime import InferenceSession, SessionOptions
+        from tokenizers import Encoding, Tokenizer
+
+        tokenizer = Tokenizer.from_file(f"{folder}/tokenizer.json")
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        options = SessionOptions()
+        # Spark already runs one task on every core.
+        options.intra_op_num_threads = 1
+        network = InferenceSession(f"{folder}/model.onnx", options)
+        fields = {given.name: _NETWORK_INPUTS[given.name] for given in network.get_inputs()}
+
+        def token_sum(piece: Encoding) -> np.ndarray:
+            inputs = {name: np.int64([getattr(piece, field)]) for name, field in fields.items()}
+            return network.run(None, inputs)[0][0].sum(axis=0)
+
+        def encode(text: str) -> np.ndarray:
+            tokens = tokenizer.encode(text, add_special_tokens=False)
+            tokens.truncate(window - tokenizer.num_special_tokens_to_add(False))
+            first = tokenizer.post_process(tokens)
+            return sum(map(token_sum, (first, *first.overflowing)))
+
+        return lambda texts: np.array([encode(text) for text in texts])
+
+    return Encoder(PurePath(folder).name, load, dimensions)
 
 
 def embed(rows: DataFrame, text: str, encoder: Encoder) -> DataFrame:

@@ -1,18 +1,16 @@
 """All notes in these tests are made up."""
 
-import sys
-from types import SimpleNamespace
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans.search import answers, keywords, passages, queries, sentences, similarity
-from martwright.plans.search.encoders import HASHED_WORDS, Encoder, embed, sentence_transformer
+from martwright.plans.search.encoders import HASHED_WORDS, Encoder, embed, onnx_encoder
 from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_table
 from martwright.sources.stored import StoredTable
 from tests.support import bag, tuples
+from tests.toy_model import write_toy_model
 
 
 def notes_of(spark, *texts):
@@ -74,11 +72,13 @@ def test_a_model_with_the_wrong_width_is_refused(spark):
         embed(notes_of(spark, "text"), "note", narrow).collect()
 
 
-def test_a_sentence_transformer_is_loaded_only_when_it_is_used(monkeypatch):
-    encoder = sentence_transformer("some-model")
-    package = SimpleNamespace(SentenceTransformer=lambda name: SimpleNamespace(encode=name))
-    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
-    assert encoder.load() == encoder.name == "some-model"
+def test_an_onnx_model_finds_synonyms_and_reads_long_texts_whole(spark, tmp_path):
+    write_toy_model(tmp_path, {"fever": [1, 0], "pyrexia": [1, 0], "cough": [0, 1]})
+    encoder = onnx_encoder(str(tmp_path), dimensions=2, window=4)
+    table = StoredTable(spark, f"{tmp_path}/passages")
+    passages.ingest(notes_of(spark, "cough", "and " * 20 + "pyrexia"), table, encoder)
+    found = passages.retrieve(table, questions_of(spark, "fever"), encoder, 2)
+    assert sorted(tuples(found, "rank", "admission_id", "score")) == [(1, 1, 1.0), (2, 0, 0.0)]
 
 
 def test_another_encoder_can_be_used_but_not_mixed(spark, tmp_path):
