@@ -12,10 +12,14 @@ from martwright.sources.sizes import is_large, spark_would_broadcast
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition, and how many pieces each needs.
 
-    There cannot be more of them than twice the number of shuffle partitions.
+    There cannot be more of them than twice the number of shuffle partitions. In a large input their
+    shares are estimated from one row in a hundred, which affects the pieces but no join's result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    counted = rows.select(*keys)
+    if is_large(counted):
+        counted = counted.sample(0.01, seed=0)
+    counts = counted.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     pieces = F.ceil(share * 8 * partitions).cast("int")
     sized = counts.select(F.struct(*keys).alias("_hot"), pieces.alias("_pieces"))

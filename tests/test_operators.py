@@ -56,6 +56,11 @@ def test_a_salted_join_spreads_hot_and_null_keys(spark, skewed, at_scale):
     assert max(bag(joined.select(F.spark_partition_id())).values()) < 1200 / 4
 
 
+def test_the_hot_key_of_a_large_input_is_found(spark):
+    rows = spark.range(40_000_000).selectExpr("if(id % 3 = 0, -1, id) AS key")
+    assert tuples(joins.hot_keys(rows, ["key"])) == [({"key": -1}, 22)]
+
+
 def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark):
     batch, table = few_rows(spark, [(5,), (-1,)], "id bigint"), spark.range(50_000_000)
     plan = physical_plan(joins.matching(table, batch, ["id"]))
