@@ -273,6 +273,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or write its result."""
     arguments = vars(_parser().parse_args(argv))
     run, output, full = (arguments.pop(name) for name in ("run", "output", "full"))
     result = run(SparkSession.getActiveSession() or build_session(), **arguments)

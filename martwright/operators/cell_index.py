@@ -113,6 +113,7 @@ class CellIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> CellIndex:
+        """The index that was last built in ``folder``."""
         table = StoredTable(spark, f"{folder}/vectors", CELL)
         if not table.exists():
             raise FileNotFoundError(f"no index has been built at {folder}")

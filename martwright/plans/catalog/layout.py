@@ -23,6 +23,7 @@ def shelf_of(category: Column) -> Column:
 
 
 def collection_at(spark: SparkSession, path: str) -> StoredTable:
+    """A table of products with one folder for each category."""
     return StoredTable(spark, path, SHELF)
 
 

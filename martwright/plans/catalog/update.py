@@ -26,6 +26,8 @@ class Promotion(NamedTuple):
 
 
 class UpdateResult(NamedTuple):
+    """How many documents an update found and changed, and which one."""
+
     matched_count: int
     modified_count: int
     doc_id: str | None

@@ -113,9 +113,11 @@ class ModelRegistry:
         return self._decisions.notes.get("model_version", 1)
 
     def decisions(self) -> DataFrame:
+        """One row for each checked week, with its drifted features and the resulting version."""
         return self._decisions.read(if_missing=_DECISION_SCHEMA)
 
     def model(self, version: int) -> RiskModel:
+        """A saved version, in force or not."""
         return RiskModel.load(self.spark, self._part(version, "model").path)
 
     def start(self, admissions: DataFrame, before: date) -> None:

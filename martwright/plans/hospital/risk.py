@@ -54,6 +54,7 @@ class Term(NamedTuple):
         return F.when(number.between(self.low, self.high), F.log(number) if self.log else number)
 
     def value(self) -> Column:
+        """The prepared value, never null."""
         return F.coalesce(self.observed(), F.lit(self.fill))
 
 
@@ -80,6 +81,8 @@ RECORD_FEATURES = tuple(term.column for term in RECORD_TERMS)
 
 
 class RiskModel(NamedTuple):
+    """A fitted model, complete with the preparation of its inputs."""
+
     terms: tuple[Term, ...]
     intercept: float
     training_rows: int
@@ -90,6 +93,7 @@ class RiskModel(NamedTuple):
         return (1 / (1 + F.exp(-logit))).alias("risk")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Write the terms as a table."""
         numbered = [(position, *term) for position, term in enumerate(self.terms)]
         terms = few_rows(spark, numbered, _TERM_SCHEMA).coalesce(1)
         table = StoredTable(spark, path)
@@ -97,12 +101,14 @@ class RiskModel(NamedTuple):
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
+        """The model that ``save`` wrote at ``path``."""
         table = StoredTable(spark, path)
         terms = tuple(Term(*fields) for _, *fields in sorted(table.read().collect()))
         return cls(terms, table.notes["intercept"], table.notes["training_rows"])
 
 
 def labelled(stays: DataFrame) -> DataFrame:
+    """The stays whose outcome is known."""
     return stays.where(F.col(LABEL).isNotNull())
 
 

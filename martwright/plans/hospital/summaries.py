@@ -37,6 +37,7 @@ def daily_summary(admissions: DataFrame) -> DataFrame:
 
 
 def summary_at(spark: SparkSession, path: str) -> StoredTable:
+    """The summary table, with one folder for each day."""
     return StoredTable(spark, path, "discharge_date")
 
 

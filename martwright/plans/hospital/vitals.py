@@ -45,6 +45,7 @@ def series_at(spark: SparkSession, path: str) -> StoredTable:
 
 
 def with_day(readings: DataFrame) -> DataFrame:
+    """Add ``measured_date``, the UTC day of measurement."""
     return readings.withColumn(DAY, utc_date(F.col("measured_at")))
 
 

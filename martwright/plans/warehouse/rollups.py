@@ -32,6 +32,8 @@ def _of_subtotals() -> list[Column]:
 
 
 class Rollups(Protocol):
+    """A source of sales that the reports can run on."""
+
     def by_month(self) -> DataFrame:
         """One row for each ``month``, given as its first day."""
 

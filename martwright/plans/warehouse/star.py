@@ -61,6 +61,7 @@ class StarSchema(NamedTuple):
 
 
 def fact_table(spark: SparkSession, folder: str) -> StoredTable:
+    """The fact table of the warehouse at ``folder``, with one folder for each month."""
     return StoredTable(spark, f"{folder}/fact_sales", MONTH)
 
 

@@ -61,6 +61,7 @@ class StoredTable:
 
     @property
     def notes(self) -> dict[str, Any]:
+        """The latest value of everything that writes have noted."""
         return self._current()["notes"]
 
     @property
@@ -91,6 +92,7 @@ class StoredTable:
         return self.read().withColumn(FILE, F.concat(F.lit("write="), below))
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some files or parts, named relative to ``path``."""
         return self._load(self._current(), files)
 
     def write(self, rows: DataFrame, **notes: Any) -> StoredTable:

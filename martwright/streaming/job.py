@@ -29,6 +29,7 @@ class StreamJob(ABC):
         self.spark, self.folder = spark, folder
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
+        """One of the job's tables."""
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:

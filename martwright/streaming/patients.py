@@ -33,6 +33,7 @@ class _StayJob(StreamJob):
         return vitals.latest_vitals(stream)
 
     def save(self, stays: DataFrame, batch: str) -> None:
+        """Store the changed stays as newer than everything before."""
         revision = F.lit(self.stays.table.version).cast("bigint")
         self.stays.update(stays.withColumn("revision", revision), batch)
 
@@ -76,6 +77,7 @@ class LiveRisk(_StayJob):
 
     @cached_property
     def model(self) -> RiskModel:
+        """The saved model, read once for the whole run."""
         return RiskModel.load(self.spark, self.model_path)
 
     def apply(self, rows: DataFrame, batch: str) -> None:

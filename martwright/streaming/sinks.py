@@ -90,6 +90,7 @@ class KeyedTable:
         return cls(table, keys, lambda rows: rows.groupBy(*keys).agg(*sums(rows)))
 
     def read(self, if_missing: StructType | str | None = None) -> DataFrame:
+        """The current row of every key."""
         return self.merge(self.table.read(if_missing=if_missing))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
@@ -97,4 +98,5 @@ class KeyedTable:
         return self.merge(matching(self.table.read(if_missing=rows.schema), rows, self.keys))
 
     def update(self, rows: DataFrame, batch: str) -> None:
+        """Take in a batch's rows, unless that has happened."""
         append_once(self.table, rows, batch, lambda parts: self.merge(parts).orderBy(self.keys))
