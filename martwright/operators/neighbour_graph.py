@@ -44,15 +44,19 @@ def _meeting_places(
     Once there are too many rows for the centres that can be broadcast, each cell is divided again
     around some of its own members, the *leaders*. These stay in a DataFrame.
     """
+    two_levels = total > most_cells * cell_rows
+    if two_levels:
+        recall = math.sqrt(recall)
     centres = cell_index.train_centres(corpus, key, total, most_cells)
     filed = cell_index.route(corpus, centres, 1)
     probes = cell_index.probes_needed(filed, key, total, centres, k, recall)
     visits = cell_index.route(askers, centres, probes)
-    if total <= most_cells * cell_rows:
+    if not two_levels:
         return filed, visits
 
     per_cell = min(math.isqrt(total // len(centres)), _MOST_LEADERS)
-    drawn = top_per_key(filed, [CELL], [F.xxhash64(key), key], per_cell)
+    # Trial queries are drawn by another hash. Were they the leaders, they would have it too easy.
+    drawn = top_per_key(filed, [CELL], [F.hash(key), key], per_cell)
     leaders = checkpoint(drawn.select(F.col(key).alias(_LEADER), EMBEDDING, CELL))
     filed = _follow(leaders, filed, key, 1)
 
