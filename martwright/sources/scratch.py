@@ -40,12 +40,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back, with their lineage cut and their size known."""
+def materialize(
+    rows: DataFrame, *, lasting: bool = False, compression: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once and read them back, with their lineage cut and their size known.
+
+    A ``lasting`` result outlives the ``discarding_steps`` block that it is made in.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder, mode="errorifexists")
-    if (steps := _OWN_STEPS.get()) is not None:
+    rows.write.parquet(folder, mode="errorifexists", compression=compression)
+    if not lasting and (steps := _OWN_STEPS.get()) is not None:
         steps.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
