@@ -204,6 +204,7 @@ class Network:
             np.multiply(renewed, kept, out=own[:size])
             np.multiply(renewed, 1 - candidate * candidate, out=own[2 * size :])
             np.multiply(own[2 * size :] * recalled, shut[size:], out=own[size : 2 * size])
+            own[: 2 * size] *= 2
             of_echo = own.copy()
             of_echo[2 * size :] *= gates[size:]
             gradient.from_state[:] += of_echo @ before.T
