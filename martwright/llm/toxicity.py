@@ -3,6 +3,7 @@
 A few words make a text toxic, and hundreds say what it is about. Over all words, its neighbours
 would merely share its subject. So the vectors span only the terms that the labels tie to toxicity
 (Yang and Pedersen, 1997). A term is a word, or a word's beginning, which catches its inflections.
+One more term stands for any word at all, so that a stray match in a long text weighs little.
 
 The nearest examples vote with weights that fall with their distance, and a sigmoid fitted to
 leave-one-out votes turns the vote into a probability (Platt, 1999). They are also the evidence.
@@ -26,6 +27,7 @@ from martwright.sources.sizes import spread
 
 _STEM_BYTES = (4, 5, 6, 7)
 _FEWEST_EXAMPLES = 3
+_LEAST_ODDS_RATIO = 8
 _COPY_SHINGLE_WORDS = 8
 _VOTE_POWER = 2
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()}))
@@ -46,14 +48,16 @@ def _term_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def term_counts(texts: pa.Array, vocabulary: HashLookup) -> list[SparseRow]:
-    """For each text, the numbers of the known terms that it holds, and how often."""
+    """For each text, the numbers of its known terms and their counts; the last is for any word."""
     words, size = Words.folded(texts), len(vocabulary.keys) + 1
-    rows, found = owners(words.counts), []
+    rows = owners(words.counts)
+    found = [np.flatnonzero(words.counts) * size + size - 1]
     for holders, hashes in _term_hashes(words):
         at, terms = vocabulary.find(hashes)
         found.append(rows[holders[at]] * size + terms)
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
     terms, bounds = cells % size, np.searchsorted(cells, np.arange(len(texts) + 1) * size)
+    counts[terms == size - 1] = words.counts[words.counts > 0]
     return [(terms[start:end], counts[start:end]) for start, end in pairwise(bounds)]
 
 
@@ -108,9 +112,8 @@ def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
         F.coalesce(seen * F.log(seen / (holders * chance)), F.lit(0.0))
         for seen, chance in ((toxic, base_rate), (holders - toxic, 1 - base_rate))
     )
-    telling = tried.where(
-        (toxic / holders >= (1 + base_rate) / 2) & (surprise >= math.log(tried.count() + 1))
-    )
+    leaning = toxic * (1 - base_rate) >= _LEAST_ODDS_RATIO * (holders - toxic) * base_rate
+    telling = tried.where(leaning & (surprise >= math.log(tried.count() + 1)))
     chosen = telling.orderBy(surprise.desc(), "term").limit(most).select("term").toArrow()
     return np.sort(chosen["term"].to_numpy().view(np.uint64))
 
@@ -137,18 +140,21 @@ class Examples:
     def __init__(self, rows: list[dict], vocabulary: HashLookup, idf: np.ndarray, neighbours: int):
         self.vocabulary, self.idf, self.neighbours = vocabulary, idf, neighbours
         # Examples with the same terms lie in the same blocks, which keeps the bounds tight.
-        rows = sorted(rows, key=lambda r: (not r["terms"], r["terms"], r["counts"], r["doc_id"]))
-        self.ids, self.labels = (np.array([r[key] for r in rows], int) for key in ("doc_id", "label"))
+        rows = sorted(rows, key=lambda row: (not row["terms"], row["terms"], row["doc_id"]))
+        self.ids = np.array([row["doc_id"] for row in rows], int)
+        self.labels = np.array([row["label"] for row in rows], int)
+        # Those without a telling term come last and all tie, so only the first few can be found.
+        telling = sum(len(row["terms"]) > 1 for row in rows)
         vectors = [
-            self.vector(np.array(row["terms"], int), np.array(row["counts"])) for row in rows
+            self.vector(np.array(row["terms"], int), np.array(row["counts"]))
+            for row in rows[: telling + neighbours]
         ]
-        nothing = np.empty(0, int), np.empty(0)
-        terms, weights = map(np.concatenate, zip(nothing, *vectors))
+        terms, weights = map(np.concatenate, zip((np.empty(0, int), np.empty(0)), *vectors))
         holders = owners(np.array([len(held) for held, _ in vectors], int))
         self.index = BlockMaxIndex(holders, terms, weights, len(idf))
 
         votes = np.zeros(len(rows))
-        for own in distinct(holders):
+        for own in range(telling):
             found, cosines = self.index.search(*vectors[own], neighbours + 1)
             others = np.flatnonzero(found != own)[:neighbours]
             votes[own] = self._vote(found[others], cosines[others])
@@ -168,7 +174,7 @@ class Examples:
         for slab in slabs(batches):
             votes, evidence = np.zeros(len(slab)), [[]] * len(slab)
             for at, (terms, counts) in enumerate(term_counts(slab["text"], self.vocabulary)):
-                if len(terms):
+                if len(terms) > 1:
                     found, cosines = self.index.search(*self.vector(terms, counts), self.neighbours)
                     votes[at] = self._vote(found, cosines)
                     columns = self.ids[found], self.labels[found], cosines
@@ -179,7 +185,7 @@ class Examples:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: HashLookup) -> np.ndarray:
-    size = len(vocabulary.keys)
+    size = len(vocabulary.keys) + 1
 
     def frequencies(batches: Batches) -> Iterator[np.ndarray]:
         for slab in slabs(batches):

@@ -60,10 +60,11 @@ def test_insults_count_anywhere_and_in_any_form_and_come_with_evidence(spark, mo
         (1, f"{LONG_TEXT} GRUBNIK, Zibbet."),
         (2, "snarfles and plonkards"),
         (3, "an innocent bystander"),
+        (4, rude(104)),
     ]
     found = {row.doc_id: row for row in model.score(corpus(spark, rows)).collect()}
     assert found[1].score > 0.9 and found[2].score > 0.5 > found[3].score
-    cosines = [each.cosine for each in found[1].evidence]
+    cosines = [each.cosine for each in found[4].evidence]
     assert len(cosines) == 10 and cosines == sorted(cosines, reverse=True)
     assert cosines[0] == pytest.approx(1)
     assert all(each.label == 1 and each.doc_id % 8 == 0 for each in found[1].evidence)
