@@ -165,7 +165,8 @@ class TokenFiles:
             Location(spark, f"{folder}/ranks.bin").create(id_of.tobytes())
             rank_of = np.argsort(id_of).astype(_ID)
             sizes = dict(staged.groupBy("part").sum("n_tokens").collect())
-            part_starts = bounds_of(np.array([sizes.get(part, 0) for part in range(parts)]))
+            in_order = [sizes.get(part, 0) for part in range(max(sizes, default=0))]
+            part_starts = bounds_of(np.array(in_order))
 
             def runs(batches: Batches) -> Iterator[tuple[int, Block]]:
                 """Blocks, each with the start of the unbroken run of one part that it lies in."""
