@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.sources.locations import Location
+from martwright.sources.sizes import in_few_tasks
 
 SETTING = "spark.checkpoint.dir"
 
@@ -49,7 +50,7 @@ def materialize(
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder, mode="errorifexists", compression=compression)
+    in_few_tasks(rows).write.parquet(folder, mode="errorifexists", compression=compression)
     if not lasting and (steps := _OWN_STEPS.get()) is not None:
         steps.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)

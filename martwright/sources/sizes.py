@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 _SMALL_INPUT_BYTES = 256 << 20
+_LEAST_TASK_BYTES = 2 << 20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -31,3 +32,14 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     if not is_large(rows) and len(rows.inputFiles()) < cores:
         return rows.repartition(cores, key)
     return rows
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in one task for each core, or as many more as their inputs can keep busy.
+
+    A session that is tuned for the largest table would write a small one as thousands of files.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    return rows if size > _SMALL_INPUT_BYTES else rows.coalesce(tasks)
