@@ -15,6 +15,7 @@ from martwright.sources.scratch import materialize
 
 UNREADABLE = "unreadable_cells"
 
+_PLACE = "_place"
 _POSITIONS = ("line_no", "entry_no")
 _HEADER_ALIASES = {"date": "date_text"}
 
@@ -33,10 +34,10 @@ def read_export(
         return read_parquet(spark, path, SCHEMAS[table])
 
     schema, defaults = as_struct(SCHEMAS[table]), defaults or {}
-    cells = read_csv(spark, path, detect_types=False)
+    cells = read_csv(spark, path, detect_types=False, place=_PLACE)
     for position in _POSITIONS:
         if position in schema.names and position not in cells.columns:
-            cells = _in_file_order(cells, position)
+            cells = number_rows(materialize(cells), [_PLACE], position)
     cells = cells.withColumnsRenamed(_HEADER_ALIASES)
     if absent := [name for name in schema.names if name not in {*cells.columns, *defaults}]:
         raise ValueError(f"{path} lacks the columns {absent}")
@@ -52,11 +53,3 @@ def _misfit(field: StructField) -> Column:
         text.isNotNull() & text.try_cast(field.dataType).isNull(),
         F.struct(F.lit(field.name).alias("column"), text.alias("text")),
     )
-
-
-def _in_file_order(cells: DataFrame, name: str) -> DataFrame:
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    placed = materialize(cells.withColumn("_place", place))
-    return number_rows(placed, ["_place"], name).drop("_place")

@@ -18,16 +18,22 @@ class Location:
     def exists(self) -> bool:
         return self.file_system.exists(self.handle)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self.file_system.getFileStatus(self.handle).isDirectory()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
-        entries = self.file_system.listStatus(self.handle)
-        return sorted(entry.getPath().getName() for entry in entries)
-
-    def read(self, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first ``limit`` bytes of any file."""
+        jvm, entries = self.spark._jvm, self.file_system.listStatus(self.handle)
+        # Joined on the Java side, since every call across the gateway is a round trip.
+        paths = jvm.__getattr__("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = jvm.__getattr__("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+
+    def read(self) -> bytes:
+        """The content of a small file."""
         stream = self.file_system.open(self.handle)
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

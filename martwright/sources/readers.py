@@ -1,25 +1,17 @@
 """Read Parquet, CSV and JSON files where they lie."""
 
-from urllib.parse import unquote
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
+from martwright.sources.dialects import csv_dialects, json_forms
 from martwright.sources.locations import Location
 from martwright.sources.schemas import SCHEMAS
 
-_SEPARATORS = ",;\t|"
-_HEAD_BYTES = 1 << 16
-
-# How the values of each type are written. Unlike Spark's inference, this leaves 007 as text.
-_TYPE_SHAPES = {
-    "bigint": r"0|-?[1-9]\d*",
-    "double": r"-?(0|[1-9]\d{0,14})(\.\d+([eE][-+]?\d+)?)?",
-    "boolean": "true|false",
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[-+]\d\d:\d\d)?",
-}
+_DETECTED_TYPES = ("bigint", "decimal(18,2)", "double", "boolean", "date", "timestamp")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -37,33 +29,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), SCHEMAS[name])
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    line = spark.read.text(path).where(F.col("value").rlike(r"\S")).first()
-    return line.value if line else ""
-
-
-def _line_end(spark: SparkSession, path: str) -> str | None:
-    """How the first line of the first file ends; None if that is unclear, as when compressed."""
-    for file in sorted(spark.read.text(path).inputFiles()):
-        if head := Location(spark, unquote(file)).read(_HEAD_BYTES):
-            outside_quotes = b"".join(head.split(b'"')[::2])
-            line, found, _ = outside_quotes.partition(b"\n")
-            if not found or b"\0" in head[:64]:
-                return None
-            return "\r\n" if line.endswith(b"\r") else "\n"
-    return None
-
-
 def _detected_types(cells: DataFrame) -> list[str]:
-    """For each text column the first type that all of its values have, in one pass."""
+    """For each text column the first type that gives all of its values back as they are written."""
 
     def type_of(text: Column) -> Column:
-        def all_fit(name: str, shape: str) -> Column:
-            fits = text.rlike(rf"\A({shape})\z") & text.try_cast(name).isNotNull()
-            return F.every(F.when(text.isNotNull(), fits))
+        def all_survive(name: str) -> Column:
+            back = text.try_cast(name).cast("string")
+            return F.every(F.when(text.isNotNull(), back.eqNullSafe(text)))
 
-        candidates = (F.when(all_fit(name, shape), name) for name, shape in _TYPE_SHAPES.items())
-        return F.coalesce(*candidates, F.lit("string"))
+        return F.coalesce(*(F.when(all_survive(t), t) for t in _DETECTED_TYPES), F.lit("string"))
 
     return list(cells.agg(*(type_of(cells[name]) for name in cells.columns)).first())
 
@@ -71,8 +45,21 @@ def _detected_types(cells: DataFrame) -> list[str]:
 def _with_detected_types(cells: DataFrame) -> DataFrame:
     # Headers may hold dots and backticks, so the columns go by position meanwhile.
     plain = cells.toDF(*(f"c{position}" for position in range(len(cells.columns))))
-    typed = zip(plain.columns, _detected_types(plain), strict=True)
-    return plain.select(*(plain[name].cast(to) for name, to in typed)).toDF(*cells.columns)
+    texts = [name for name, kind in plain.dtypes if kind == "string"]
+    typed = zip(texts, _detected_types(plain.select(texts)), strict=True)
+    casts = {name: plain[name].cast(to) for name, to in typed}
+    return plain.withColumns(casts).toDF(*cells.columns)
+
+
+def _sources(groups: dict[tuple, list[str]], path: str, default: tuple) -> dict[tuple, list[str]]:
+    """What to read in each dialect: the path itself, unless its files differ."""
+    return groups if len(groups) > 1 else {next(iter(groups), default): [path]}
+
+
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that finds the partition columns of ``path`` even when given single files of it."""
+    folder = Location(spark, path)
+    return spark.read.option("basePath", path) if folder.is_folder() else spark.read
 
 
 def read_csv(
@@ -85,30 +72,57 @@ def read_csv(
     detect_types: bool = True,
     multi_line: bool = True,
     keep_quoted_empty: bool = False,
+    place: str | None = None,
 ) -> DataFrame:
     """CSV files with doubled quotes. Empty cells are null, and all other text survives exactly.
 
-    The separator is taken from the first line unless it is given. Without ``schema`` the column
-    types are detected, at the price of one more pass. Files whose cells may hold line breaks cannot
-    be split, so pass ``multi_line=False`` for very large files that have none.
+    A first scan finds each file's separator and line end, and whether its cells hold line breaks;
+    files without any are split among tasks. Giving the ``separator`` and ``multi_line=False`` saves
+    that scan. Without ``schema`` another pass detects the column types, and ``007``, or ``1.50``
+    beside ``2``, stays text. ``place`` names an added column that sorts the rows in file order.
     """
-    cells = spark.read.csv(
-        path,
-        schema=schema,
-        sep=separator or max(_SEPARATORS, key=_first_line(spark, path).count),
-        header=header,
-        enforceSchema=False,
-        escape='"',
-        # Spark reads a quoted empty cell as text only if something else stands for null.
-        nullValue="\0" if keep_quoted_empty else None,
-        multiLine=multi_line,
-        # Left to find the line end by itself, Spark also rewrites the ones inside cells.
-        lineSep=_line_end(spark, path) if multi_line else None,
-    )
+    found = csv_dialects(spark, path) if multi_line or not separator else {}
+
+    def read(files: list[str], own_separator: str, line_end: str | None) -> DataFrame:
+        cells = _reader(spark, path).csv(
+            files,
+            schema=schema,
+            sep=separator or own_separator,
+            header=header,
+            enforceSchema=False,
+            escape='"',
+            # Spark reads a quoted empty cell as text only if something else stands for null.
+            nullValue="\0" if keep_quoted_empty else None,
+            multiLine=multi_line and line_end is not None,
+            # Left to find the line end by itself, Spark also rewrites the ones inside cells.
+            lineSep=line_end,
+        )
+        start = "_metadata.file_path", "_metadata.file_block_start"
+        position = F.struct(*start, F.monotonically_increasing_id())
+        return cells.withColumn(place, position) if place else cells
+
+    sources = _sources(found, path, (",", None))
+    cells = reduce(DataFrame.unionByName, (read(files, *kind) for kind, files in sources.items()))
     untyped = schema is None and cells.columns
     return _with_detected_types(cells) if detect_types and untyped else cells
 
 
+def _common_type(one: T.DataType, other: T.DataType) -> T.DataType:
+    """The type that Spark would infer for a JSON field that it had seen with both of these."""
+    match one, other:
+        case T.StructType(), T.StructType():
+            fields = {field.name: field.dataType for field in one}
+            for field in other:
+                known = fields.get(field.name, field.dataType)
+                fields[field.name] = _common_type(known, field.dataType)
+            return StructType([T.StructField(name, fields[name]) for name in sorted(fields)])
+        case T.ArrayType(), T.ArrayType():
+            return T.ArrayType(_common_type(one.elementType, other.elementType))
+        case T.NumericType(), T.NumericType() if one != other:
+            return T.DoubleType()
+    return one if one == other else T.StringType()
+
+
 def read_json(
     spark: SparkSession,
     path: str,
@@ -116,12 +130,25 @@ def read_json(
     *,
     arrays: bool | None = None,
 ) -> DataFrame:
-    """JSON files that all hold one array of objects, or all hold one object per line.
+    """JSON files that each hold one array of objects, or one object per line.
 
-    The first character tells which, unless ``arrays`` does. An array file is read by one task, so
-    large data should come in many files or in lines. A malformed file fails the read, since a
-    lenient one would turn all of its rows into a single row of nulls.
+    A first scan tells which for each file, unless ``arrays`` does for all. An array file is read by
+    one task, so large data should come in many files or in lines. A malformed file fails the read,
+    since a lenient one would turn all of its rows into a single row of nulls.
     """
-    if arrays is None:
-        arrays = _first_line(spark, path).lstrip().startswith("[")
-    return spark.read.json(path, schema=schema, multiLine=arrays, mode="FAILFAST")
+    sources = _sources(json_forms(spark, path) if arrays is None else {}, path, (bool(arrays),))
+
+    def read(**options) -> list[DataFrame]:
+        return [
+            _reader(spark, path).json(files, multiLine=spanning, mode="FAILFAST", **options)
+            for (spanning,), files in sources.items()
+        ]
+
+    if schema is None and len(sources) > 1:
+        # A field that is always null in some files must take its type from the others.
+        typed, every = (
+            reduce(_common_type, (part.schema for part in read(dropFieldIfAllNull=drop)))
+            for drop in (True, False)
+        )
+        schema = StructType([typed[f.name] if f.name in typed.names else f for f in every])
+    return reduce(DataFrame.unionByName, read(schema=schema))

@@ -32,12 +32,47 @@ def test_csv_text_survives_exactly(spark, tmp_path, separator, line_end):
 
 
 def test_csv_types_are_detected_without_loss(spark, tmp_path):
-    lines = "n,x.y,zip,day,bad_day,ok,none\n1,1.5,007,2023-01-31,2023-02-30,true,\n,2,8,,,false,\n"
+    lines = "n,x.y,zip,day,bad_day,ok,none\n"
+    lines += "1,1.5,007,2023-01-31,2023-02-30,true,\n,2.25,8,,,false,\n"
     (tmp_path / "typed.csv.gz").write_bytes(gzip.compress(lines.encode()))
     table = read_csv(spark, str(tmp_path))
     assert tuples(table)[0] == (1, 1.5, "007", date(2023, 1, 31), "2023-02-30", True, None)
 
 
+def test_a_number_that_would_be_rewritten_stays_text(spark, tmp_path):
+    (tmp_path / "ids.csv").write_text("id,price\n1.50,1.50\n2,20.00\n")
+    assert tuples(read_csv(spark, str(tmp_path))) == [("1.50", Decimal("1.50")), ("2", 20)]
+
+
+def test_each_csv_file_is_read_in_its_own_dialect(spark, tmp_path):
+    files = {
+        "day=1/windows 1.csv": 'a,b\r\n"x\ny",1\r\n',
+        "day=1/unix.csv": 'a;b\n"x\r\ny";2\n',
+        "day=2/old mac.csv": "a|b\rx|3\r",
+        "day=2/mixed [1].csv": "a,b\r\nx,4\ny,5\r\n",
+        "day=2/empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, newline="")
+    expected = [("x\ny", 1, 1), ("x\r\ny", 2, 1), ("x", 3, 2), ("x", 4, 2), ("y", 5, 2)]
+    assert bag(read_csv(spark, str(tmp_path))) == Counter(expected)
+
+
+def test_a_header_may_hold_a_line_break(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,"b\nc"\r\nx,y\r\n', newline="")
+    table = read_csv(spark, str(tmp_path))
+    assert (table.columns, tuples(table)) == (["a", "b\nc"], [("x", "y")])
+
+
+def test_a_large_csv_file_is_split_unless_a_cell_holds_a_line_break(spark, tmp_path):
+    lines = "n,text\n" + "".join(f"{n},{'x' * 1000}\n" for n in range(10_000))
+    for name, last, tasks in (("plain.csv", "0,end", 3), ("broken.csv", '0,"the\nend"', 1)):
+        (tmp_path / name).write_text(lines + last)
+        table = read_csv(spark, str(tmp_path / name), "n int, text string")
+        assert (table.rdd.getNumPartitions(), table.count()) == (tasks, 10_001)
+
+
 def test_csv_without_header_and_with_quoted_empty_cells(spark, tmp_path):
     (tmp_path / "bare.csv").write_text('""|1\n|2\n')
     options = {"schema": "a string, b int", "header": False, "separator": "|"}
@@ -57,6 +92,15 @@ def test_json_is_read_from_arrays_or_lines(spark, tmp_path, as_array):
     assert bag(read_json(spark, str(tmp_path), "day string, n bigint")) == expected
 
 
+def test_each_json_file_is_read_in_its_own_form(spark, tmp_path):
+    (tmp_path / "a.json").write_text(json.dumps([{"n": 1, "late": None}] * 20, indent=1))
+    (tmp_path / "b.json").write_text('{"n": 2.5, "late": 7}\n' * 10)
+    (tmp_path / "c.json").write_text('[{"n": 3}, {"n": 3}]\n' * 2)
+    expected = {(None, 1): 20, (7, 2.5): 10, (None, 3): 4}
+    assert bag(read_json(spark, str(tmp_path))) == expected
+    assert bag(read_json(spark, str(tmp_path), "late bigint, n double")) == expected
+
+
 def test_a_cut_off_json_file_fails_the_read(spark, tmp_path):
     # Deliberately corrupted, made up for this test.
     (tmp_path / "cut.json").write_text('[{"n": 1},\n{"n":')
