@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,10 +12,15 @@ from martwright.functions.planning import let
 _MEMBERS = "map<string,variant>"
 
 
+def let_last_key_win(spark: SparkSession) -> None:
+    """Read ``{"a": 1, "a": 2}`` as ``{"a": 2}``. Spark has only a session setting for that."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_document(text: Column) -> Column:
     """The text as a variant, or null unless all of it is one well-formed JSON value.
 
-    Whether an object may repeat a key is up to ``spark.sql.variant.allowDuplicateKeys``.
+    An object that repeats a key needs ``let_last_key_win``.
     """
     # Spark ignores whatever follows the first value. Inside an object that is a syntax error, and
     # the checksum shows that the object did not end early.

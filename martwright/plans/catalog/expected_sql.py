@@ -6,14 +6,22 @@ def text_at(path: str, source: str = "j") -> str:
     return f"CASE WHEN json_type({source}, '$.{path}') = 'VARCHAR' THEN {source} ->> '$.{path}' END"
 
 
-def _number_at(path: str) -> str:
-    return f"""CASE WHEN json_type(j, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-        THEN (j ->> '$.{path}')::DOUBLE END"""
+def _number_at(path: str, source: str = "j") -> str:
+    return f"""CASE WHEN json_type({source}, '$.{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN ({source} ->> '$.{path}')::DOUBLE END"""
 
 
-def whole_at(path: str) -> str:
+def whole_at(path: str, source: str = "j") -> str:
     """SQL for the whole number at a dotted path, null for anything else."""
-    return f"CASE WHEN {_number_at(path)} % 1 = 0 THEN try_cast(j ->> '$.{path}' AS BIGINT) END"
+    return f"""CASE WHEN {_number_at(path, source)} % 1 = 0
+        THEN try_cast({source} ->> '$.{path}' AS BIGINT) END"""
+
+
+def _objects_at(rows: str, path: str, source: str = "j") -> str:
+    return f"""(SELECT holder.*, item.key::INT AS place, item.value AS object
+        FROM (SELECT * FROM {rows} WHERE json_type({source}, '$.{path}') = 'ARRAY') holder,
+             json_each({source}, '$.{path}') item
+        WHERE item.type = 'OBJECT')"""
 
 
 def _flag_at(path: str) -> str:
@@ -143,3 +151,19 @@ SELECT doc_id, item.key::INT + 1 AS item_no,
 FROM (SELECT * FROM collection WHERE json_type(j, '$.certifications') = 'ARRAY'),
      json_each(j, '$.certifications') item
 WHERE item.type IN ('VARCHAR', 'OBJECT')"""
+
+VARIANT_STOCK = f"""{_COLLECTION}, variants AS (
+    SELECT doc_id, place AS variant_no, object AS v,
+           coalesce({whole_at("stock.quantity")}, {whole_at("stock.qty")}) AS stated
+    FROM {_objects_at("collection", "variants")}
+), offers AS (
+    SELECT doc_id, variant_no, place AS size_no, {text_at("color", "v")} AS color,
+           {text_at("size", "object")} AS size, {whole_at("quantity", "object")} AS quantity, stated
+    FROM {_objects_at("variants", "sizes_available", "v")}
+), chart AS (
+    SELECT doc_id, {text_at("size", "object")} AS size, arg_min(object, place) AS c
+    FROM {_objects_at("collection", "size_guide.chart")} GROUP BY ALL)
+SELECT offers.* EXCLUDE (stated), {_number_at("chest", "c")} AS chest,
+       {_number_at("waist", "c")} AS waist, {_number_at("length", "c")} AS length,
+       (stated - coalesce(sum(quantity) OVER (PARTITION BY doc_id), 0))::BIGINT AS stock_difference
+FROM offers LEFT JOIN chart USING (doc_id, size)"""

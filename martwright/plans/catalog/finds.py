@@ -88,3 +88,39 @@ def certifications(listed: DataFrame) -> DataFrame:
         licence_number.alias("licence_number"),
         standard.alias("standard"),
     )
+
+
+VARIANT_STOCK_SCHEMA = """
+    stock struct<quantity: bigint, qty: bigint>,
+    variants array<struct<
+        color: string, sizes_available: array<struct<size: string, quantity: bigint>>>>,
+    size_guide struct<
+        chart: array<struct<size: string, chest: double, waist: double, length: double>>>"""
+
+
+def variant_stock(products: DataFrame) -> DataFrame:
+    """One row for each size of each colour, with its measurements from the product's size chart.
+
+    ``stock_difference`` is the product's stated stock less what all its sizes add up to. That sum
+    is taken inside the document, so nothing is shuffled.
+    """
+    offers = F.flatten(F.array_compact(F.col("variants")["sizes_available"]))
+    zero = F.lit(0).cast("decimal(38,0)")
+    listed = F.aggregate(F.array_compact(offers["quantity"]), zero, lambda total, one: total + one)
+    difference = (F.coalesce("stock.quantity", "stock.qty") - listed).try_cast("bigint")
+    sizes = (
+        products.select("doc_id", "size_guide.chart", "variants", difference.alias("difference"))
+        .select("doc_id", "chart", "difference", F.posexplode("variants").alias("variant_no", "v"))
+        .select("*", F.posexplode("v.sizes_available").alias("size_no", "offer"))
+        .where(F.col("offer").isNotNull())
+    )
+    measured = F.get(F.filter("chart", lambda row: row["size"] == F.col("offer.size")), 0)
+    return sizes.select(
+        "doc_id",
+        "variant_no",
+        "size_no",
+        "v.color",
+        "offer.*",
+        *(measured[name].alias(name) for name in ("chest", "waist", "length")),
+        F.col("difference").alias("stock_difference"),
+    )

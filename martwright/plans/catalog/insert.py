@@ -2,92 +2,101 @@
 
 A stop frees the ids behind it for later batches, so batches depend on one another. Only ids that
 occur more than once can cause a stop, and only their rows, the *claims*, take part in the search.
+Most claims are settled at once, because nothing can stop a batch before the id's first claim. The
+others tie batches into sets that share no open id, and each set is replayed by itself, in order.
 """
 
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.constraints import repeated_values
+from martwright.operators.components import connected_components
 from martwright.operators.joins import skew_join
+from martwright.operators.ranking import top_per_key
 from martwright.operators.screening import REASON, with_reason
-from martwright.plans.catalog.model import identified
+from martwright.plans.catalog.model import as_products, identified
 from martwright.sources.scratch import materialize
 
-# So few undecided claims are a few megabytes, and one task settles them faster than more passes.
-FEW_CLAIMS = 200_000
-
 _CLAIM = ("batch_id", "seq", "doc_id")
 
 
-def _earliest(claims: DataFrame, key: str) -> DataFrame:
-    return claims.groupBy(key).agg(F.min(F.struct(*_CLAIM)).alias("claim")).select("claim.*")
+def _stops(duplicates: DataFrame) -> DataFrame:
+    """``batch_id`` and ``seq`` of each batch's first duplicate."""
+    return materialize(duplicates.groupBy("batch_id").agg(F.min("seq").alias("seq")))
 
 
-def _before(claims: DataFrame, limits: DataFrame) -> DataFrame:
-    """The claims that precede their batch's row in ``limits``, if it has one."""
-    limit = F.col("limit")
-    limits = limits.select("batch_id", F.col("seq").alias("limit"))
-    limited = skew_join(claims, limits, ["batch_id"], "left")
-    return limited.where(limit.isNull() | (F.col("seq") < limit)).select(*_CLAIM)
+def _before(claims: DataFrame, stops: DataFrame) -> DataFrame:
+    limited = skew_join(claims, stops.toDF("batch_id", "limit"), ["batch_id"], "left")
+    return limited.where(F.col("limit").isNull() | (F.col("seq") < F.col("limit"))).drop("limit")
 
 
-def _settle_certain_claims(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One parallel pass. Returns the duplicates that it proved and the claims still undecided.
+def _contested(documents: DataFrame) -> DataFrame:
+    """The claims, each with the first one on its id and whether that is ``sure`` to be stored."""
+    first = F.min(F.struct("batch_id", "seq")).alias("first")
+    ids = documents.groupBy("doc_id").agg(first, F.count("*").alias("claims")).where("claims > 1")
+    firsts = materialize(ids.select("doc_id", "first.*").toDF("doc_id", "first_batch", "first_seq"))
+    claims = materialize(skew_join(documents, firsts, ["doc_id"]))
+    doubts = _stops(claims.where("seq != first_seq")).toDF("first_batch", "doubt")
+    sure = F.col("doubt").isNull() | (F.col("first_seq") < F.col("doubt"))
+    return skew_join(claims, doubts, ["first_batch"], "left").withColumn("sure", sure)
 
-    The earliest claim on an id wins, if no claim before it in its batch has an earlier rival.
-    Every other claim on that id is then a duplicate, and rules out the rest of its batch.
-    """
-    leading = materialize(_earliest(claims, "doc_id"))
-    doubts = _earliest(claims.join(leading, "seq", "anti"), "batch_id")
-    won = materialize(_before(leading, doubts).select("doc_id", F.col("seq").alias("winner")))
-    decided = materialize(skew_join(claims, won, ["doc_id"], "left"))
-    duplicates = materialize(_earliest(decided.where(F.col("seq") != F.col("winner")), "batch_id"))
-    return duplicates, materialize(_before(decided.where(F.col("winner").isNull()), duplicates))
-
-
-def _replay(claims: pa.Table) -> pa.Table:
-    """The duplicates among a few claims, found by inserting them one by one."""
-    stored, stopped, duplicates = set(), set(), []
-    for claim in claims.sort_by([("batch_id", "ascending"), ("seq", "ascending")]).to_pylist():
-        if claim["batch_id"] in stopped:
-            continue
-        if claim["doc_id"] in stored:
-            stopped.add(claim["batch_id"])
-            duplicates.append(claim)
-        stored.add(claim["doc_id"])
-    return pa.Table.from_pylist(duplicates, claims.schema)
-
-
-def _batch_stops(rows: DataFrame, stored: DataFrame | None, few_claims: int) -> DataFrame:
+
+def _replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The duplicates among claims that come set by set, and within a set in order of insertion."""
+    current = stopped = None
+    stored: set[str] = set()
+    for claims in batches:
+        duplicates = []
+        columns = (claims[name].to_pylist() for name in ("set", "batch_id", "doc_id"))
+        for row, (own_set, batch_id, doc_id) in enumerate(zip(*columns)):
+            if own_set != current:
+                current, stored = own_set, set()
+            if batch_id != stopped:
+                if doc_id in stored:
+                    stopped = batch_id
+                    duplicates.append(row)
+                stored.add(doc_id)
+        yield claims.select(["batch_id", "seq"]).take(pa.array(duplicates, pa.int64()))
+
+
+def _replayed_stops(claims: DataFrame) -> DataFrame:
+    sets = connected_components(claims.select("batch_id", "first_batch")).toDF("batch_id", "set")
+    placed = skew_join(claims.select(*_CLAIM), sets, ["batch_id"], "left")
+    placed = placed.withColumn("set", F.coalesce("set", "batch_id")).repartition("set")
+    in_order = placed.sortWithinPartitions("set", "batch_id", "seq")
+    return in_order.mapInArrow(_replay, "batch_id bigint, seq bigint")
+
+
+def _batch_stops(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
     """``batch_id`` and ``stop_seq`` of every batch that meets a duplicate."""
-    claims, found = rows.select(*_CLAIM), []
+    documents, found = rows.select(*_CLAIM).dropna(), []
     if stored is not None:
-        taken = skew_join(claims, stored.select("doc_id"), ["doc_id"], "semi")
-        found.append(materialize(_earliest(taken, "batch_id")))
-        claims = _before(claims, found[0])
-    contested = materialize(repeated_values(claims, "doc_id").select("doc_id"))
-    claims = materialize(skew_join(claims, contested, ["doc_id"], "semi"))
-    while claims.count() > few_claims:
-        duplicates, claims = _settle_certain_claims(claims)
-        found.append(duplicates)
-    found.append(claims.groupBy().applyInArrow(_replay, claims.schema))
-    duplicates = reduce(DataFrame.unionByName, found)
-    return materialize(duplicates.groupBy("batch_id").agg(F.min("seq").alias("stop_seq")))
+        found.append(_stops(skew_join(documents, stored.select("doc_id"), ["doc_id"], "semi")))
+        documents = _before(documents, found[-1])
+    claims = _contested(documents)
+    found.append(_stops(claims.where("sure AND seq != first_seq")))
+    # A batch stops at its second claim on an id at the latest, so a flood of them is two.
+    unsure = _before(claims.where("NOT sure"), found[-1])
+    unsure = materialize(top_per_key(unsure, ["batch_id", "doc_id"], ["seq"], 2))
+    if not unsure.isEmpty():
+        found.append(_replayed_stops(unsure))
+    return _stops(reduce(DataFrame.union, found)).toDF("batch_id", "stop_seq")
 
 
 def insert_in_order(
-    feed: DataFrame, stored: DataFrame | None = None, few_claims: int = FEW_CLAIMS
+    feed: DataFrame, stored: DataFrame | None = None, fields: Sequence[str] = ()
 ) -> DataFrame:
     """Every feed row with its ``doc_id`` and the ``reason``, if any, why it is not inserted.
 
     Batches go in by ``batch_id`` after the documents already ``stored``, and their rows by ``seq``.
-    A row that is no document is skipped without stopping its batch.
+    A row that is no document is skipped without stopping its batch. The typed ``fields`` are taken
+    along from the parse that finds the ids.
     """
-    rows = materialize(identified(feed).drop("document"))
-    stopped = skew_join(rows, _batch_stops(rows, stored, few_claims), ["batch_id"], "left")
+    rows = materialize(as_products(identified(feed), fields))
+    stopped = skew_join(rows, _batch_stops(rows, stored), ["batch_id"], "left")
     failures = {
         "not_a_document": F.col("doc_id").isNull(),
         "duplicate_id": F.col("seq") == F.col("stop_seq"),

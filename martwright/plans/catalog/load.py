@@ -29,10 +29,6 @@ class Watchlists(NamedTuple):
     expiring_before: str = "2025-01-01"
 
 
-def _inserted(judged: DataFrame) -> DataFrame:
-    return accepted(judged).select(*DOCUMENT_COLUMNS)
-
-
 def _require_unique_ids(collection: DataFrame) -> None:
     require_clean(audit_keys({"collection": collection}, [UniqueKey("collection", "doc_id")]))
 
@@ -40,7 +36,7 @@ def _require_unique_ids(collection: DataFrame) -> None:
 def append_documents(feed: DataFrame, table: StoredTable) -> DataFrame:
     """Insert the feed's batches into a table of whole documents; return each batch's outcome."""
     judged = insert_in_order(feed, table.read() if table.exists() else None)
-    _require_unique_ids(table.append(_inserted(judged)).read())
+    _require_unique_ids(table.append(accepted(judged).select(*DOCUMENT_COLUMNS)).read())
     return batch_outcomes(judged)
 
 
@@ -60,19 +56,21 @@ def load_catalog(
     ``rejected_documents``, ``premium_products``, ``expiring_products`` and ``load_summary``. Every
     run builds the collection anew, so a rerun stores no document twice.
     """
-    judged = insert_in_order(spread(read_parquet(spark, feed_path, SCHEMAS["catalog_feed"]), "seq"))
+    feed = spread(read_parquet(spark, feed_path, SCHEMAS["catalog_feed"]), "seq")
+    judged = insert_in_order(feed, fields=["category", "price.amount"])
     collection = layout.collection_at(spark, f"{folder}/products")
-    # The full schema is applied after the shuffle, which needs just two fields and reads twice.
-    sortable = as_products(_inserted(judged), ["category", "price.amount"])
+    # The full schema is applied after the shuffle, which then carries each document only as text.
+    sortable = accepted(judged).select(*DOCUMENT_COLUMNS, "category", "price")
     products = collection.write(as_products(layout.by_category_and_price(sortable))).read()
 
+    premium, perishable = watch.premium_category, watch.perishable_category
     reports = {
-        "rejected_documents": rejected(judged),
+        "rejected_documents": rejected(judged).drop("category", "price"),
         "premium_products": finds.above_price(
-            products, watch.premium_category, watch.premium_above
+            layout.look_up(products, premium), premium, watch.premium_above
         ),
         "expiring_products": finds.expiring_before(
-            products, watch.perishable_category, watch.expiring_before
+            layout.look_up(products, perishable), perishable, watch.expiring_before
         ),
     }
     # ``products`` stays the collection as inserted, so the update need not wait for its readers.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from martwright.functions.documents import parse_document, pruned, strictly
+from martwright.functions.documents import let_last_key_win, parse_document, pruned, strictly
 from martwright.functions.planning import computed_once
 from martwright.operators.ranking import first_per_key
 from martwright.sources.literals import as_struct
@@ -84,9 +84,10 @@ DOCUMENT_COLUMNS = ("doc_id", "seq", "doc")
 
 
 def parsed(rows: DataFrame) -> DataFrame:
-    """Add the variant column ``document``, unless the rows have it."""
+    """Add the variant column ``document``, unless the rows have it. Of equal keys the last wins."""
     if "document" in rows.columns:
         return rows
+    let_last_key_win(rows.sparkSession)
     return rows.withColumn("document", computed_once(parse_document(F.col("doc"))))
 
 

@@ -151,3 +151,9 @@ def catalog_certifications(spark: SparkSession, folder: str) -> DataFrame:
     """All certifications as one uniform table."""
     listed = finds.with_certification_list(_documents(spark, folder))
     return finds.certifications(model.first_versions(listed))
+
+
+def catalog_variant_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """The stock of every colour and size, checked against each product's stated stock."""
+    products = model.as_products(_documents(spark, folder), schema=finds.VARIANT_STOCK_SCHEMA)
+    return finds.variant_stock(model.first_versions(products))

@@ -39,14 +39,48 @@ def insert_one_by_one(rows) -> dict:
     return reasons
 
 
-@pytest.mark.parametrize("few_claims", [0, 40, insert.FEW_CLAIMS])
-def test_ordered_inserts_equal_inserting_one_by_one(spark, few_claims):
-    chance = random.Random(few_claims)
+def random_batches(chance):
     ids = [None, *["hot"] * 10, *(f"id{n}" for n in range(150))]
-    rows = [(chance.randrange(40), seq, chance.choice(ids)) for seq in range(1, 301)]
+    return [(chance.randrange(40), chance.choice(ids)) for _ in range(300)]
+
+
+def chained_batches(chance):
+    """Whether a batch stops depends on the batch before it, and a third of the rows are one id."""
+    links = [(batch, f"id{batch + step}") for batch in range(1000) for step in (0, 1)]
+    return links + [(chance.randrange(1, 1000), "hot") for _ in range(1000)]
+
+
+@pytest.mark.parametrize("batches", [random_batches, chained_batches])
+def test_ordered_inserts_equal_inserting_one_by_one(spark, batches):
+    claims = batches(random.Random(0))
+    rows = [(batch, seq, doc_id) for seq, (batch, doc_id) in enumerate(claims, 1)]
     feed = feed_of(spark, *(submission(doc_id, batch) for batch, _, doc_id in rows))
-    judged = insert.insert_in_order(feed, few_claims=few_claims)
-    assert dict(tuples(judged, "seq", "reason")) == insert_one_by_one(rows)
+    assert dict(tuples(insert.insert_in_order(feed), "seq", "reason")) == insert_one_by_one(rows)
+
+
+def test_the_last_of_two_equal_keys_wins_on_a_fresh_session(spark):
+    repeating = {"batch_id": 1, "doc": '{"_id": "a", "sku": "old", "sku": "new"}'}
+    products = model.as_products(documents_of(spark.newSession(), repeating), ["sku"])
+    assert tuples(products, "doc_id", "sku") == [("a", "new")]
+
+
+def test_variant_stock_keeps_positions_and_takes_the_first_fitting_chart_row(spark):
+    sizes = [{"size": "M", "quantity": 2}, "junk", {"size": None, "quantity": "3"}, {"size": "M"}]
+    variants = [7, {"color": "red", "sizes_available": sizes}, {"sizes_available": {}}]
+    chart = [None, {"chest": 1}, {"size": "M", "chest": 96.5, "waist": "80"}]
+    chart.append({"size": "M", "waist": 1})
+    documents = documents_of(
+        spark,
+        submission("a", variants=variants, size_guide={"chart": chart}, stock={"qty": 5}),
+        submission("b", variants=[{"sizes_available": [{}]}]),
+    )
+    stock = finds.variant_stock(model.as_products(documents, schema=finds.VARIANT_STOCK_SCHEMA))
+    assert sorted(tuples(stock)) == [
+        ("a", 1, 0, "red", "M", 2, 96.5, None, None, 3),
+        ("a", 1, 2, "red", None, None, None, None, None, 3),
+        ("a", 1, 3, "red", "M", None, 96.5, None, None, 3),
+        ("b", 0, 0, *[None] * 7),
+    ]
 
 
 def test_later_feeds_stop_at_ids_that_are_already_stored(spark, tmp_path):
