@@ -12,10 +12,10 @@ from martwright.operators.dependencies import measure_dependencies
 from martwright.operators.joins import skew_join
 from martwright.plans.orders import model, normalize, reports, upkeep
 from martwright.plans.orders.model import CUSTOMER, ENTITIES, PRODUCT, SALES_REP
+from martwright.sources.outputs import write_all, write_once
 from martwright.sources.readers import read_table, table_path
 from martwright.sources.scratch import new_folder
 from martwright.sources.sizes import spread
-from martwright.sources.stored import store, store_all
 
 RETENTION_START = date(2023, 1, 1)
 
@@ -46,7 +46,7 @@ def extract_product_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Write numbered categories and the products that point to them; return them joined."""
     categories, products = normalize.split_categories(_members(spark, folder, PRODUCT))
     tables = {"categories": categories, "products": products}
-    stored = store_all(tables, new_folder(spark, "orders"))
+    stored = write_all(tables, new_folder(spark, "orders"))
     return skew_join(stored["products"], stored["categories"], ["category_id"], "left").select(
         "product_id", "product_name", "category_id", "category_name", "unit_price"
     )
@@ -120,7 +120,7 @@ def never_ordered_products(spark: SparkSession, folder: str) -> DataFrame:
 def approx_rep_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly customer sketches and merge them into an estimate per representative."""
     sketches = reports.monthly_customer_sketches(_orders(spark, folder))
-    return reports.estimate_rep_customers(store(sketches, new_folder(spark, "rep_months")))
+    return reports.estimate_rep_customers(write_once(sketches, new_folder(spark, "rep_months")))
 
 
 def canonical_entity_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from martwright.plans.orders.model import (
     OrderTables,
 )
 from martwright.plans.orders.normalize import as_orders, row_failures, split_categories
+from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
 from martwright.sources.stored import StoredTable, files_of, store, store_all
 
@@ -98,9 +99,23 @@ def insert_orders(flat: DataFrame, folder: str) -> DataFrame:
     return judged
 
 
+def superseded_files(table: StoredTable) -> DataFrame:
+    """The ``path`` and ``length`` of every file of the table that no longer holds current rows."""
+
+    def listed(*paths: str) -> DataFrame:
+        reader = table.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(list(paths)).select("path", "length")
+
+    current = listed(*(f"{table.data}/{part}" for part in table.parts))
+    return listed(f"{table.data}/*").join(current, "path", "anti")
+
+
 def purge_orders(spark: SparkSession, folder: str, keep_from: date) -> DataFrame:
     """Take the orders dated before ``keep_from`` out of the orders table, and nothing else.
 
+    The purged rows still lie in the files that the table has let go of. These are listed in
+    ``superseded_files``, for whoever expires them once no reader needs them.
+
     Returns every customer with their numbers of deleted and of kept orders.
     """
     orders, expired = StoredTable(spark, f"{folder}/orders"), F.col("order_date") < keep_from
@@ -108,7 +123,11 @@ def purge_orders(spark: SparkSession, folder: str, keep_from: date) -> DataFrame
     affected = orders.read_files(files)
     orders.replace_files(files, delete_where(affected, expired))
     after = OrderTables.open(spark, folder)
-    require_clean(audit_keys(after._asdict(), FOREIGN_KEYS))
+    side_by_side(
+        spark,
+        lambda: store(superseded_files(orders), f"{folder}/superseded_files"),
+        lambda: require_clean(audit_keys(after._asdict(), FOREIGN_KEYS)),
+    )
 
     def tally(rows: DataFrame, deleted: int, kept: int) -> DataFrame:
         return rows.select("customer_id", F.lit(deleted).alias("gone"), F.lit(kept).alias("kept"))

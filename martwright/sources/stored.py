@@ -4,11 +4,11 @@ Overwriting Parquet in place deletes the old rows before the new ones are safe.
 goes to a new folder, and takes effect when a small numbered file names the parts that now make up
 the table::
 
-    fact_sales/write=w1f0c.../month_key=202301/part-*.parquet
+    fact_sales/_data/write=w1f0c.../month_key=202301/part-*.parquet
     fact_sales/_versions/1.json
 
-Nothing is overwritten or deleted, so a job may read the table that it replaces. A table must have
-one writer at a time.
+Nothing is overwritten or deleted, so a job may read the table that it replaces. The underscore
+hides the files from a plain read, which would mix old rows with new. Only one job may write.
 """
 
 from __future__ import annotations
@@ -44,6 +44,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark, self.path, self.partition_by = spark, path.rstrip("/"), partition_by
+        self.data = f"{self.path}/_data"
 
     def exists(self) -> bool:
         return self._version_file(1).exists()
@@ -66,7 +67,7 @@ class StoredTable:
 
     @property
     def parts(self) -> list[str]:
-        """The folders and files below ``path`` that hold the current rows; all else is history."""
+        """The folders and files below ``data`` that hold the current rows; all else is history."""
         return self._current()["parts"]
 
     def read(
@@ -92,7 +93,7 @@ class StoredTable:
         return self.read().withColumn(FILE, F.concat(F.lit("write="), below))
 
     def read_files(self, files: Sequence[str]) -> DataFrame:
-        """The rows of some files or parts, named relative to ``path``."""
+        """The rows of some files or parts, named relative to ``data``."""
         return self._load(self._current(), files)
 
     def write(self, rows: DataFrame, **notes: Any) -> StoredTable:
@@ -122,7 +123,7 @@ class StoredTable:
         return Location(self.spark, f"{self.path}/_versions/{number}.json")
 
     def _children(self, folder: str) -> list[str]:
-        names = Location(self.spark, f"{self.path}/{folder}").names()
+        names = Location(self.spark, f"{self.data}/{folder}").names()
         return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]
 
     def _current(self) -> dict[str, Any]:
@@ -136,8 +137,8 @@ class StoredTable:
         schema = StructType.fromJson(current["schema"])
         if not parts:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part}" for part in parts)).select(schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self.data)
+        return reader.parquet(*(f"{self.data}/{part}" for part in parts)).select(schema.names)
 
     def _publish(self, rows: DataFrame, current: dict, kept: list[str], notes: dict) -> StoredTable:
         folder, partition_by = f"write=w{uuid4().hex}", self.partition_by or current["partition_by"]
@@ -145,7 +146,7 @@ class StoredTable:
             raise ValueError(f"only a write of all rows can change the layout of {self.path}")
         if kept and rows.schema.toNullable().jsonValue() != current["schema"]:
             rows = self._load(current, []).unionByName(rows, allowMissingColumns=True)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
+        rows.write.parquet(f"{self.data}/{folder}", partitionBy=partition_by)
         version = {
             "version": current["version"] + 1,
             "schema": rows.schema.toNullable().jsonValue(),

@@ -3,6 +3,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from martwright.plans.orders import normalize, queries, reports, upkeep
 from martwright.plans.orders.model import OrderTables
@@ -147,6 +148,16 @@ def test_a_purge_survives_a_stop_and_keeps_every_customer(spark, copy, stop_befo
     assert purge() == [("C1", 0, 0), ("C2", 0, 2), ("C3", 0, 0)]
 
 
+def test_purged_rows_are_hidden_from_a_plain_read_and_their_files_are_listed(spark, copy):
+    upkeep.purge_orders(spark, copy, date(2023, 1, 1))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(f"{copy}/orders")
+    listed = [path for path, _ in tuples(StoredTable(spark, f"{copy}/superseded_files").read())]
+    superseded, current = spark.read.parquet(*listed), OrderTables.open(spark, copy).orders
+    assert ("O1",) in tuples(superseded, "order_id")
+    assert not set(superseded.inputFiles()) & set(current.inputFiles())
+
+
 def test_customer_estimates_are_exact_for_small_representatives(spark, tables):
     orders = normalize.orders_of(read_table(spark, tables, "orders_flat"))
     exact = orders.select("sales_rep_id", "customer_id").distinct().groupBy("sales_rep_id").count()
