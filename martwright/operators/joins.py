@@ -1,13 +1,19 @@
 """Equi-joins with hot keys, and joins of a small batch to a large table."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from martwright.sources.scratch import materialize
 from martwright.sources.sizes import is_large, spark_would_broadcast
 
+_MOST_STRETCHES = 128
+_LONGEST_HEAD = 24
+
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition, and how many pieces each needs.
@@ -62,17 +68,36 @@ def skew_join(
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
+def _near_keys(batch: DataFrame, key: str) -> Column:
+    """A test for the few stretches in which the batch's keys lie, simple enough to reach a scan.
+
+    Keys are grouped by their leading bits or characters, as finely as ``_MOST_STRETCHES`` allows. A
+    stray old key thus gets a stretch of its own and does not drag in everything up to the new ones.
+    """
+    match batch.schema[key].dataType:
+        case IntegralType():
+            heads = [F.shiftright(F.col(key).cast("long"), bits) for bits in range(0, 64, 4)]
+        case StringType():
+            heads = [F.substring(key, 1, length) for length in range(_LONGEST_HEAD, -1, -1)]
+        case _:
+            heads = [F.lit("")]
+    levels = batch.select(F.posexplode(F.array(*heads))).groupBy("pos")
+    counts = levels.agg(F.approx_count_distinct("col")).collect()
+    finest = min((level for level, count in counts if count <= _MOST_STRETCHES), default=0)
+    stretches = batch.groupBy(heads[finest]).agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (F.col(key).between(low, high) for _, low, high in stretches), F.lit(False))
+
+
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table that have a key of the batch.
 
     Spark can broadcast a small batch for this semi join, but not for a left or anti join, which
-    would shuffle the table. For a large table the batch's key range also reaches the scan, so that
-    most files are skipped where ids grow with time.
+    would shuffle the table. For a large table the stretches of the batch's keys also reach the
+    scan, which skips all other pages if the table is sorted by its first key.
     """
     wanted = batch.select(*keys)
     if is_large(stored):
-        lowest, highest = wanted.agg(F.min(keys[0]), F.max(keys[0])).first()
-        stored = stored.where(F.col(keys[0]).between(lowest, highest))
+        stored = stored.where(_near_keys(wanted, keys[0]))
     return stored.join(wanted, list(keys), "semi")
 
 

@@ -20,6 +20,9 @@ from martwright.sources.stored import StoredTable, store
 # Category spellings that mean another category. The commoner spelling is not always the right one.
 CATEGORY_SYNONYMS = {"Grocery": "Groceries"}
 
+# Of several valid rows of one transaction, the greatest by these columns is the correct one.
+VERSION = ("export_date", "line_no")
+
 AMOUNT = "decimal(14,2)"
 _AMOUNT_LIMIT = 10**12
 
@@ -72,6 +75,12 @@ def sales_of(raw: DataFrame) -> DataFrame:
     return priced(first_per_key(valid, ["transaction_id"], ["line_no"]))
 
 
+def settled_sales(raw: DataFrame) -> DataFrame:
+    """As ``sales_of``, but each transaction in its newest version, after all corrections."""
+    valid = screening.passing(_dated(raw), _failures())
+    return priced(first_per_key(valid, ["transaction_id"], [F.desc(name) for name in VERSION]))
+
+
 def store_cities(raw: DataFrame) -> DataFrame:
     """Each store's ``store_city`` if its rows name exactly one, and the number of candidates."""
     return sole_values(raw, "store_name", "store_city")

@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, month_name
+from martwright.operators.changes import update_where
 from martwright.operators.joins import not_stored, skew_join
 from martwright.operators.numbering import number_rows
 from martwright.plans.warehouse.cleaning import clean_category, store_cities
+from martwright.sources.scratch import materialize
 from martwright.sources.stored import StoredTable
 
 
@@ -31,18 +33,48 @@ class Dimension(NamedTuple):
         codes = [F.format_string(self.code_format, self.key).alias(self.code)] if self.code else []
         return numbered.select(self.key, *codes, *members.columns)
 
+    def stored_at(self, spark: SparkSession, folder: str) -> StoredTable:
+        """This dimension's table in the warehouse at ``folder``. It notes its ``last_key``."""
+        return StoredTable(spark, f"{folder}/{self.table}")
+
+    def write(self, members: DataFrame, folder: str) -> DataFrame:
+        """Make the members the whole stored dimension, numbered from 1, and return it."""
+        table, numbered = self.stored_at(members.sparkSession, folder), self.number(members)
+        return table.write(numbered, last_key=numbered.count()).read()
+
+    def _newcomers(self, members: DataFrame, table: StoredTable) -> tuple[DataFrame | None, int]:
+        """The numbered members that the table lacks, if any, and the highest key after them."""
+        last = table.notes["last_key"]
+        new = materialize(not_stored(members, table.read(), self.natural_key))
+        count = new.count()
+        return (self.number(new, last + 1) if count else None), last + count
+
     def extend(self, members: DataFrame, folder: str) -> DataFrame:
         """Append the members that the stored dimension lacks and return all of it.
 
-        Stored keys never change, and offering the same members again adds nothing.
+        Stored keys never change, and offering the same members again writes nothing.
         """
-        table = StoredTable(members.sparkSession, f"{folder}/{self.table}")
-        last = 0
-        if table.exists():
-            stored = table.read()
-            members = not_stored(members, stored, self.natural_key)
-            last = stored.agg(F.max(self.key)).first()[0] or 0
-        return table.append(self.number(members, last + 1)).read()
+        table = self.stored_at(members.sparkSession, folder)
+        if not table.exists():
+            return self.write(members, folder)
+        new, last = self._newcomers(members, table)
+        return (table if new is None else table.append(new, last_key=last)).read()
+
+    def refresh(self, members: DataFrame, folder: str) -> DataFrame:
+        """As ``extend``, and stored members take the offered attributes under their old keys."""
+        table = self.stored_at(members.sparkSession, folder)
+        if not table.exists():
+            return self.write(members, folder)
+        stored, members = table.read(), materialize(members)
+        attributes = members.drop(self.natural_key).columns
+        offered = members.select(self.natural_key, F.struct(*attributes).alias("offered"))
+        rows = update_where(
+            stored.join(offered, self.natural_key, "left"),
+            F.col("offered").isNotNull(),
+            {name: F.col("offered")[name] for name in attributes},
+        ).select(stored.columns)
+        new, last = self._newcomers(members, table)
+        return table.write(rows if new is None else rows.unionByName(new), last_key=last).read()
 
 
 STORE = Dimension("dim_store", "store_key", "store_name", "store_id", "STR%03d")
@@ -110,15 +142,6 @@ def customer_members(sales: DataFrame) -> DataFrame:
     return sales.select("customer_id").distinct()
 
 
-def members_of(sales: DataFrame, raw: DataFrame, regions: DataFrame) -> dict[Dimension, DataFrame]:
-    """The members that these sales need in each numbered dimension."""
-    return {
-        STORE: store_members(sales, raw, regions),
-        PRODUCT: product_members(sales),
-        CUSTOMER: customer_members(sales),
-    }
-
-
 def resolve_keys(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add ``date_key`` and each dimension's key, which is null for an unknown member."""
     keyed = sales.withColumn("date_key", date_key(F.col("sale_date")))

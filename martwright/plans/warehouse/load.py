@@ -1,6 +1,6 @@
 """The full load: from raw till exports to a verified star schema."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from martwright.operators.constraints import audit_balance, audit_keys, count_vi
 from martwright.operators.numbering import number_rows
 from martwright.operators.screening import accepted, rejected
 from martwright.plans.warehouse import cleaning, dimensions, star
+from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, STORE
+from martwright.plans.warehouse.evidence import Evidence, cities_named, latest_of, months_of
 from martwright.plans.warehouse.star import StarSchema
 from martwright.session import side_by_side
 from martwright.sources.exports import read_export
@@ -52,34 +54,43 @@ def load_warehouse(
     """Build the warehouse at ``folder`` from the whole history of exports.
 
     Beside the star schema it writes ``rejected_transactions`` with their raw values and a reason,
-    ``unplaced_stores`` and the ``audit``, which must be clean.
+    ``unplaced_stores``, the ``Evidence`` for later merges and the ``audit``, which must be clean.
     """
     raw = read_transactions(spark, transactions_path)
     regions = read_export(spark, regions_path, "city_regions")
     screened = materialize(cleaning.screen_rows(raw))
     sales = cleaning.priced(accepted(screened))
-    members = dimensions.members_of(sales, raw, regions)
+    evidence = Evidence(spark, folder)
 
-    def store_dimension(dimension: dimensions.Dimension) -> DataFrame:
-        return store(dimension.number(members[dimension]), f"{folder}/{dimension.table}")
+    def write_stores() -> DataFrame:
+        cities = evidence.store_cities.write(cities_named(raw)).read()
+        return STORE.write(dimensions.store_members(sales, cities, regions), folder)
 
-    lean_sales = sales.drop("date_text", "store_city", "category")
-    numbered, refused, dim_date, *stored = side_by_side(
+    def write_products() -> DataFrame:
+        latest = evidence.latest_sales.write(latest_of(sales)).read()
+        return PRODUCT.write(dimensions.product_members(latest), folder)
+
+    lean_sales = sales.drop("date_text", "store_city")
+    lean_sales = lean_sales.withColumnRenamed("category", "category_as_given")
+    numbered, refused, _, dim_date, *stored = side_by_side(
         spark,
         lambda: number_rows(lean_sales, ["line_no"], "sale_id"),
         lambda: store(rejected(screened).drop("sale_date"), f"{folder}/rejected_transactions"),
+        lambda: evidence.sale_months.write(months_of(sales)),
         lambda: store(dimensions.calendar(sales), f"{folder}/dim_date"),
-        *(partial(store_dimension, dimension) for dimension in members),
+        write_stores,
+        write_products,
+        lambda: CUSTOMER.write(dimensions.customer_members(sales), folder),
     )
-    keyed = dimensions.resolve_keys(numbered, dict(zip(members, stored, strict=True)))
+    keyed = dimensions.resolve_keys(numbered, dict(zip((STORE, PRODUCT, CUSTOMER), stored)))
     facts = (
         star.with_measures(keyed)
         .withColumns({"first_load": F.lit(FULL_LOAD), "last_load": F.lit(FULL_LOAD)})
         .select(*star.FACT_COLUMNS, *star.LINEAGE_COLUMNS)
     )
-    fact_sales = star.fact_table(spark, folder).write(star.by_month(facts)).read()
+    table = star.fact_table(spark, folder).write(star.by_month(facts), last_key=numbered.count())
 
-    schema = StarSchema(dim_date, *stored, fact_sales)
+    schema = StarSchema(dim_date, *stored, table.read())
     reports = {
         "unplaced_stores": dimensions.unplaced_stores(schema.dim_store),
         "audit": audit_load(schema, raw, sales, refused),

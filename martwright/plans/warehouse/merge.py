@@ -1,105 +1,129 @@
 """The incremental load: merge a staged export into the stored star schema."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.changes import update_where
-from martwright.operators.joins import matching, not_stored, skew_join
+from martwright.operators.joins import matching, skew_join
 from martwright.operators.numbering import number_rows
-from martwright.operators.ranking import first_per_key
-from martwright.operators.screening import accepted, rejected
+from martwright.operators.screening import rejected
 from martwright.plans.warehouse import cleaning, dimensions, star
+from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, STORE
+from martwright.plans.warehouse.evidence import Evidence, months_of
 from martwright.session import side_by_side
 from martwright.sources.scratch import discarding_steps, materialize
 from martwright.sources.stored import StoredTable, files_of
 
-# Of several valid rows of one transaction, the greatest by these columns is the correct one.
-VERSION = ("export_date", "line_no")
-
 _COLUMNS = [*star.FACT_COLUMNS, *star.LINEAGE_COLUMNS]
 _LOADS = ("first_load", "last_load")
 
+# Line numbers start afresh in every file, so of two exports on one day the later load wins.
+_AGE = ("export_date", "last_load", "line_no")
+
 
 def _extend_calendar(sales: DataFrame, folder: str) -> None:
     table, days = StoredTable(sales.sparkSession, f"{folder}/dim_date"), dimensions.calendar(sales)
     table.append(days.join(table.read(if_missing=days.schema), "date_key", "anti"))
 
 
-def _files_holding(sales: DataFrame, facts: StoredTable) -> list[str]:
-    """The fact files with an earlier version of any of the sales.
+def _refresh_stores(
+    sales: DataFrame, cities: DataFrame, regions: DataFrame, folder: str
+) -> DataFrame:
+    known = STORE.stored_at(sales.sparkSession, folder).read(if_missing="store_name string")
+    names = known.select("store_name").union(sales.select("store_name"))
+    return STORE.refresh(dimensions.store_members(names, cities, regions), folder)
 
-    Only this step may have to search the whole history, and it reads nothing but the ids.
-    """
-    if not facts.exists():
+
+def _refresh_products(sales: DataFrame, evidence: Evidence, folder: str) -> DataFrame:
+    return PRODUCT.refresh(dimensions.product_members(evidence.add_sales(sales)), folder)
+
+
+def files_holding(sales: DataFrame, facts: StoredTable, months: list[int]) -> list[str]:
+    """The fact files with an earlier version of any of the sales. Only ``months`` are opened."""
+    if not months:
         return []
-    return files_of(matching(facts.read_with_files(), sales, ["transaction_id"]))
+    searched = facts.read_with_files().where(F.col(star.MONTH).isin(months))
+    return files_of(matching(searched, sales, ["transaction_id"]))
 
 
-def _last_sale_id(facts: StoredTable) -> int:
-    return (facts.exists() and facts.read().agg(F.max("sale_id")).first()[0]) or 0
+def _compared(sales: DataFrame, facts: StoredTable, files: list[str]) -> DataFrame:
+    """Add whether each sale is ``new``, and whether it ``counts``: is new or a newer version."""
+    if not files:
+        return sales.withColumns(dict.fromkeys(("new", "counts"), F.lit(True)))
+    held = matching(facts.read_files(files), sales, ["transaction_id"])
+    ages = held.select("transaction_id", F.struct(*_AGE).alias("stored"))
+    new = F.col("stored").isNull()
+    verdicts = {"new": new, "counts": new | (F.struct(*_AGE) > F.col("stored"))}
+    return materialize(sales.join(ages, "transaction_id", "left").withColumns(verdicts))
 
 
 def _corrected(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The stored facts, each replaced by its staged version if that is the newer one."""
-    offered = staged.select("transaction_id", F.struct(*staged.columns).alias("new"))
-    # Line numbers start afresh in every file, so of two exports on one day the later load wins.
-    age = ("export_date", "last_load", "line_no")
-    newer = F.struct(*(f"new.{name}" for name in age)) > F.struct(*age)
-    values = {name: F.col(f"new.{name}") for name in staged.columns if name not in _LOADS}
-    return update_where(stored.join(offered, "transaction_id", "left"), newer, values).withColumns(
+    """The stored facts, each replaced by its staged version if that counts."""
+    offered = staged.select("transaction_id", F.struct(*staged.columns).alias("staged"))
+    kept = ("sale_id", *_LOADS)
+    values = {name: F.col(f"staged.{name}") for name in _COLUMNS if name not in kept}
+    paired = stored.join(offered, "transaction_id", "left")
+    return update_where(paired, F.col("staged.counts"), values).withColumns(
         {
-            "first_load": F.least("first_load", "new.first_load"),
-            "last_load": F.greatest("last_load", "new.last_load"),
+            "first_load": F.least("first_load", "staged.first_load"),
+            "last_load": F.greatest("last_load", "staged.last_load"),
         }
     )
 
 
-def _merge_facts(staged: DataFrame, facts: StoredTable, files: list[str], last_id: int) -> None:
-    def numbered(new: DataFrame) -> DataFrame:
-        order = ["line_no", "transaction_id"]
-        return number_rows(new, order, "sale_id", last_id + 1).select(_COLUMNS)
-
-    if files:
-        stored = facts.read_files(files)
-        inserted = numbered(not_stored(staged, stored, "transaction_id"))
-        merged = _corrected(stored, staged).select(_COLUMNS).union(inserted)
-    else:
-        merged = numbered(staged)
-    facts.replace_files(files, star.by_month(merged))
-
-
 @discarding_steps()
 def merge_export(raw: DataFrame, regions: DataFrame, folder: str, load: int) -> None:
     """Merge the raw rows of load number ``load`` into the warehouse at ``folder``.
 
     New and late sales are inserted and corrections replace older versions under the same
     ``sale_id``. Invalid rows replace nothing and go to ``rejected_by_load``. The dimensions gain
-    their new members first. Then only the files with an older version are rewritten, in one step
-    with the inserts, so a merge can be stopped at any point and run again.
+    their new members first, and stores and products take on their present city, category and price
+    under unchanged keys. Then only the files with an older version are rewritten, in one step with
+    the inserts, so a merge can be stopped at any point and run again.
     """
     spark = raw.sparkSession
-    judged = cleaning.judge_rows(raw)
-    newest = first_per_key(accepted(judged), ["transaction_id"], [F.desc(name) for name in VERSION])
-    refused = rejected(judged).drop("sale_date").withColumn("load", F.lit(load))
-    sales, _ = side_by_side(
+    evidence, facts = Evidence(spark, folder), star.fact_table(spark, folder)
+    settled = cleaning.settled_sales(raw).drop("date_text", "store_city")
+    refused = rejected(cleaning.judge_rows(raw)).drop("sale_date").withColumn("load", F.lit(load))
+    sales, cities, _ = side_by_side(
         spark,
-        lambda: materialize(cleaning.priced(newest).drop("date_text", "store_city")),
+        lambda: materialize(settled.withColumns(dict.fromkeys(_LOADS, F.lit(load)))),
+        lambda: evidence.add_cities(raw),
         lambda: StoredTable(spark, f"{folder}/rejected_by_load", "load").replace([load], refused),
     )
-    members, facts = dimensions.members_of(sales, raw, regions), star.fact_table(spark, folder)
-    files, last_id, _, *extended = side_by_side(
+    last_key = facts.notes.get("last_key", 0)
+
+    def stage() -> list:
+        files = files_holding(sales, facts, evidence.months_holding(sales))
+        compared = _compared(sales, facts, files)
+        new, counting = compared.where("new"), compared.where("counts")
+        done = side_by_side(
+            spark,
+            lambda: number_rows(new, ["line_no", "transaction_id"], "sale_id", last_key + 1),
+            new.count,
+            lambda: _refresh_products(counting, evidence, folder),
+            lambda: evidence.sale_months.append(months_of(counting)),
+        )
+        return [files, compared.where("NOT new"), *done]
+
+    (files, repeated, numbered, inserted, products, _), stores, customers, _ = side_by_side(
         spark,
-        partial(_files_holding, sales, facts),
-        partial(_last_sale_id, facts),
-        partial(_extend_calendar, sales, folder),
-        *(partial(dimension.extend, rows, folder) for dimension, rows in members.items()),
+        stage,
+        lambda: _refresh_stores(sales, cities, regions, folder),
+        lambda: CUSTOMER.extend(dimensions.customer_members(sales), folder),
+        lambda: _extend_calendar(sales, folder),
     )
-    keyed = dimensions.resolve_keys(sales, dict(zip(members, extended, strict=True)))
-    staged = star.with_measures(keyed).withColumns(dict.fromkeys(_LOADS, F.lit(load)))
-    unnumbered = [name for name in _COLUMNS if name != "sale_id"]
-    _merge_facts(staged.select(unnumbered), facts, files, last_id)
+
+    def as_facts(rows: DataFrame) -> DataFrame:
+        members = {STORE: stores, PRODUCT: products, CUSTOMER: customers}
+        keyed = dimensions.resolve_keys(rows, members)
+        return star.with_measures(keyed).withColumnRenamed("category", "category_as_given")
+
+    merged = as_facts(numbered).select(_COLUMNS)
+    if files:
+        corrected = _corrected(facts.read_files(files), as_facts(repeated))
+        merged = corrected.select(_COLUMNS).union(merged)
+    facts.replace_files(files, star.by_month(merged), last_key=last_key + inserted)
 
 
 def describe_sales(schema: star.StarSchema) -> DataFrame:

@@ -12,9 +12,9 @@ from martwright.plans.warehouse import cleaning, dimensions, load, merge, report
 from martwright.plans.warehouse.dimensions import CUSTOMER, PRODUCT, STORE
 from martwright.plans.warehouse.rollups import ExportRollups
 from martwright.session import side_by_side
+from martwright.sources.outputs import write_once
 from martwright.sources.readers import read_table, table_path
 from martwright.sources.scratch import materialize, new_folder
-from martwright.sources.stored import store
 
 # The export dates with which the second and the third incremental load begin.
 LOAD_STARTS = (date(2024, 1, 1), date(2024, 4, 1))
@@ -77,7 +77,7 @@ def build_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """The store dimension. Stores without one city or a region are also written as a report."""
     raw, regions = _raw(spark, folder), _regions(spark, folder)
     stores = STORE.number(dimensions.store_members(cleaning.sales_of(raw), raw, regions))
-    store(dimensions.unplaced_stores(stores), new_folder(spark, "unplaced_stores"))
+    write_once(dimensions.unplaced_stores(stores), new_folder(spark, "unplaced_stores"))
     return stores
 
 
@@ -118,7 +118,7 @@ def lookup_surrogate_keys(
     keyed = dimensions.resolve_keys(staged, existing)
     keyed = keyed.withColumn("unresolved", dimensions.unresolved_keys(existing))
     keyed = keyed.withColumn("rejected", F.size("unresolved") > 0)
-    store(keyed.where("rejected"), new_folder(spark, "unresolved_sales"))
+    write_once(keyed.where("rejected"), new_folder(spark, "unresolved_sales"))
     return keyed.select("transaction_id", "date_key", *(d.key for d in numbered), "rejected")
 
 

@@ -28,8 +28,9 @@ FACT_COLUMNS = (
     "net_sale_amount",
 )
 
-# Where a fact came from. A merge needs this to tell a correction from a stale resend.
-LINEAGE_COLUMNS = ("export_date", "line_no", "first_load", "last_load")
+# Where a fact came from. A merge needs this to tell a correction from a stale resend, and to
+# describe a product anew when its latest sale is corrected away.
+LINEAGE_COLUMNS = ("export_date", "line_no", "first_load", "last_load", "category_as_given")
 
 KEYS = (
     UniqueKey("dim_date", "date_key"),

@@ -68,6 +68,14 @@ def test_a_small_batch_narrows_a_large_table_without_shuffling_it(spark):
     assert tuples(joins.not_stored(batch, table, "id")) == [(-1,)]
 
 
+def test_a_stray_old_key_does_not_drag_in_the_keys_up_to_the_new_ones(spark):
+    def ids(numbers):
+        return numbers.selectExpr("format_string('TXN%09d', id) AS id")
+
+    batch = ids(spark.range(90_000, 100_000).union(spark.range(17, 18)))
+    assert ids(spark.range(100_000)).where(joins._near_keys(batch, "id")).count() == 10_001
+
+
 def test_first_per_key_limits_rows_before_the_shuffle(skewed):
     firsts = ranking.first_per_key(skewed, ["key"], ["n"])
     assert {("hot", 0), (None, 1), ("k2", 2)} <= set(tuples(firsts, "key", "n"))

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from martwright.plans.warehouse import cleaning, dimensions, load, merge, reports, star
+from martwright.plans.warehouse.evidence import Evidence
 from martwright.plans.warehouse.rollups import ExportRollups, StarRollups
 from martwright.plans.warehouse.star import StarSchema
 from martwright.sources.literals import few_rows
@@ -169,3 +170,35 @@ def test_a_merge_corrects_sales_keeps_keys_and_survives_a_stop(
     new_store = (4, "STR004", "Airport", "Northport", "Upland", "North")
     assert sorted(tuples(after.dim_store)) == [*sorted(tuples(before.dim_store)), new_store]
     assert list(map(bag, run_merge())) == list(map(bag, after))
+
+
+def test_later_loads_update_products_and_stores_under_their_keys(spark, inputs, tmp_path):
+    def merged(number, *sales) -> StarSchema:
+        raw = raw_table(spark, "retail_transactions", numbered(sales))
+        merge.merge_export(raw, read_table(spark, inputs, "city_regions"), str(tmp_path), number)
+        return StarSchema.open(spark, str(tmp_path))
+
+    first = merged(1, sale("T1", "2023-01-10", "5", category="toys", store_city=None))
+    assert tuples(first.dim_store) == [(1, "STR001", "Harbour", None, None, None)]
+
+    second = merged(2, sale("T2", "2023-06-01", "8"), sale("T3", "2022-01-01", "3"))
+    assert tuples(second.dim_store) == [(1, "STR001", "Harbour", "Northport", "Upland", "North")]
+    assert tuples(second.dim_product) == [(1, "PRD001", "Kettle", "Electronics", 8)]
+    assert tuples(reports.category_revenue(StarRollups(second))) == [("Electronics", 16, 3)]
+
+    # The latest sale turns out to be of another product, and an invalid row names a second city.
+    corrected = sale("T2", "2023-06-01", "8", product_name="Iron")
+    third = merged(3, corrected, sale(None, store_city="Southbay"))
+    assert sorted(tuples(third.dim_product)) == [
+        (1, "PRD001", "Kettle", "Toys", 5),
+        (2, "PRD002", "Iron", "Electronics", 8),
+    ]
+    assert tuples(third.dim_store, "store_key", "region") == [(1, None)]
+
+
+def test_an_old_correction_opens_only_the_month_of_its_sale(spark, inputs, warehouse):
+    folder = f"{inputs}/warehouse"
+    staged = few_rows(spark, [("T1",), ("T99",)], "transaction_id string")
+    months = Evidence(spark, folder).months_holding(staged)
+    (file,) = merge.files_holding(staged, star.fact_table(spark, folder), months)
+    assert months == [202212] and "month_key=202212" in file
