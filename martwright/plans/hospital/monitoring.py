@@ -57,7 +57,7 @@ def _train_and_reload(stays: DataFrame, path: str) -> RiskModel:
 def train_and_score(admissions: DataFrame, live_from: date, folder: str) -> DataFrame:
     """Save a ``model`` of the earlier stays, score the later ones and write its ``quality``."""
     model = _train_and_reload(admitted(admissions, before=live_from), f"{folder}/model")
-    scored = admitted(admissions, live_from).select("admission_id", model.risk(), LABEL)
+    scored = model.scored(admitted(admissions, live_from)).select("admission_id", "risk", LABEL)
     store(risk.quality(scored), f"{folder}/quality")
     return scored.drop(LABEL)
 
@@ -87,7 +87,7 @@ def monitor_scores(admissions: DataFrame, live_from: date, folder: str) -> DataF
     ``folder`` also receives all ``scores``, the ``score_baseline`` and the ``score_drift`` report.
     """
     model = _train_and_reload(admitted(admissions, before=live_from), f"{folder}/model")
-    scores = admissions.select("admission_id", "admitted_at", LABEL, model.risk())
+    scores = model.scored(admissions).select("admission_id", "admitted_at", LABEL, "risk")
     scores = store(scores, f"{folder}/scores")
     training = risk.labelled(admitted(scores, before=live_from))
     baseline = store(decile_baseline(training, ["risk"]), f"{folder}/score_baseline")
@@ -169,10 +169,10 @@ def retrain_on_drift(admissions: DataFrame, live_from: date, folder: str) -> Dat
     registry.start(admissions, live_from)
     decision = registry.check_week(admissions, run_day).first()
     model = registry.model(decision.model_version)
-    return admitted(admissions, run_day).select(
+    return model.scored(admitted(admissions, run_day)).select(
         "admission_id",
         F.lit(decision.max_psi).cast("double").alias("max_psi"),
         F.lit(decision.model_version).alias("model_version"),
-        F.lit(model.training_rows).cast("bigint").alias("training_rows"),
-        model.risk(),
+        F.lit(model.regression.training_rows).cast("bigint").alias("training_rows"),
+        "risk",
     )

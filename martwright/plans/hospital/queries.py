@@ -5,9 +5,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.hospital import monitoring, summaries, vitals
+from martwright.sources.outputs import write_once
 from martwright.sources.readers import read_table
 from martwright.sources.scratch import new_folder
-from martwright.sources.stored import store
 
 # Stays that began before this UTC day are the history that models learn from.
 LIVE_FROM = date(2024, 1, 1)
@@ -37,7 +37,8 @@ def downsample_vitals(
     spark: SparkSession, folder: str, width: timedelta = vitals.HOUR
 ) -> DataFrame:
     """Write the hourly statistics of every stay and metric."""
-    return store(vitals.downsample(_readings(spark, folder), width), new_folder(spark, "hourly"))
+    hourly = vitals.downsample(_readings(spark, folder), width)
+    return write_once(hourly, new_folder(spark, "hourly"))
 
 
 def approx_baseline_deciles(

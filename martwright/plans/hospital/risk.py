@@ -1,66 +1,29 @@
 """A logistic model of readmission within 30 days.
 
-MLlib fits the weights. The saved model is a small table of terms, and scoring is a plain column
-expression, so the same model serves batches and streams without leaving the JVM.
+Every diagnosis group has an effect of its own. The effects are a table that is joined to the
+stays, so there may be any number of groups.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import side_by_side
-from martwright.sources.literals import few_rows
+from martwright.operators.joins import skew_join
+from martwright.operators.logistic import LogisticModel, Term, ranking_quality
+from martwright.sources.scratch import materialize
 from martwright.sources.stored import StoredTable
 
 LABEL = "readmitted_30d"
 GROUP = "diagnosis_group"
 
-_MOST_GROUPS = 100
-_PENALTY = 2.0
-_PLACES = 6
-_RISK_STEPS = 10_000
+# A group's rate is pulled toward the overall one as if it had this many more stays.
+_PRIOR_STAYS = 20
 
-
-class Term(NamedTuple):
-    """One input of the model, with its preparation and its weight.
-
-    With ``equals`` it tests a text column. Otherwise it is a number, on a log scale if ``log``. A
-    number that is missing or outside ``low`` to ``high``, as when it has the wrong unit, counts as
-    ``fill``.
-    """
-
-    column: str
-    low: float | None = None
-    high: float | None = None
-    log: bool = False
-    equals: str | None = None
-    fill: float = 0.0
-    weight: float = 0.0
-
-    def observed(self) -> Column:
-        """The prepared value, null if it is missing."""
-        if self.equals is not None:
-            return (F.col(self.column) == self.equals).cast("double")
-        number = F.col(self.column).cast("double")
-        return F.when(number.between(self.low, self.high), F.log(number) if self.log else number)
-
-    def value(self) -> Column:
-        """The prepared value, never null."""
-        return F.coalesce(self.observed(), F.lit(self.fill))
-
-
-_TERM_SCHEMA = """
-    position int, column string, low double, high double, log boolean, equals string, fill double,
-    weight double"""
+_GROUP_TERM = Term("group_effect", -50.0, 50.0)
 
 RECORD_TERMS = (
     Term("age", 0.0, 120.0),
@@ -81,30 +44,26 @@ RECORD_FEATURES = tuple(term.column for term in RECORD_TERMS)
 
 
 class RiskModel(NamedTuple):
-    """A fitted model, complete with the preparation of its inputs."""
+    """The regression, and each group's log-odds of readmission above the overall ones."""
 
-    terms: tuple[Term, ...]
-    intercept: float
-    training_rows: int
+    regression: LogisticModel
+    groups: DataFrame
 
-    def risk(self) -> Column:
-        """The probability of readmission. It is never null, and an unseen group adds nothing."""
-        logit = reduce(add, (t.value() * t.weight for t in self.terms), F.lit(self.intercept))
-        return (1 / (1 + F.exp(-logit))).alias("risk")
+    def scored(self, stays: DataFrame) -> DataFrame:
+        """Add ``risk``. It is never null, and an unseen group counts as an average one."""
+        joined = skew_join(stays, self.groups, [GROUP], "left")
+        return joined.select(*stays.columns, self.regression.probability().alias("risk"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the terms as a table."""
-        numbered = [(position, *term) for position, term in enumerate(self.terms)]
-        terms = few_rows(spark, numbered, _TERM_SCHEMA).coalesce(1)
-        table = StoredTable(spark, path)
-        table.write(terms, intercept=self.intercept, training_rows=self.training_rows)
+        """Write the groups as a table, with the regression in its notes."""
+        StoredTable(spark, path).write(self.groups, regression=self.regression)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RiskModel:
         """The model that ``save`` wrote at ``path``."""
         table = StoredTable(spark, path)
-        terms = tuple(Term(*fields) for _, *fields in sorted(table.read().collect()))
-        return cls(terms, table.notes["intercept"], table.notes["training_rows"])
+        groups = table.read()
+        return cls(LogisticModel.from_json(table.notes["regression"]), groups)
 
 
 def labelled(stays: DataFrame) -> DataFrame:
@@ -112,51 +71,25 @@ def labelled(stays: DataFrame) -> DataFrame:
     return stays.where(F.col(LABEL).isNotNull())
 
 
-def train(stays: DataFrame, numbers: Sequence[Term] = RECORD_TERMS) -> RiskModel:
-    """Fit the labelled stays from ``numbers`` and their commonest diagnosis groups.
-
-    Rarer groups share the baseline. Learned values keep six places, so that the order in which
-    tasks add up does not show in the scores.
-    """
-    stays = labelled(stays)
-    summary = stays.agg(F.count("*"), F.count_if(LABEL), *(F.avg(t.observed()) for t in numbers))
-    groups = stays.where(F.col(GROUP).isNotNull()).groupBy(GROUP).count()
-    commonest = groups.orderBy(F.desc("count"), GROUP).limit(_MOST_GROUPS)
-    (rows, readmitted, *means), groups = side_by_side(
-        stays.sparkSession, summary.first, commonest.collect
-    )
-    if readmitted in (0, rows):
-        return RiskModel((), math.log((readmitted + 0.5) / (rows - readmitted + 0.5)), rows)
-
-    terms = [t._replace(fill=round(mean or 0.0, _PLACES)) for t, mean in zip(numbers, means)]
-    terms += [Term(GROUP, equals=group[GROUP]) for group in groups]
-    examples = stays.select(
-        array_to_vector(F.array(*(term.value() for term in terms))).alias("features"),
-        F.col(LABEL).cast("double").alias("label"),
+def _group_effects(stays: DataFrame) -> DataFrame:
+    yes, no = F.col("yes"), F.col("no")
+    counts = stays.groupBy(GROUP).agg(
+        F.count_if(LABEL).alias("yes"), F.count_if(~F.col(LABEL)).alias("no")
     )
-    fitted = LogisticRegression(regParam=_PENALTY / rows).fit(examples)
-    weights = (round(float(weight), _PLACES) for weight in fitted.coefficients.toArray())
-    weighted = (term._replace(weight=weight) for term, weight in zip(terms, weights, strict=True))
-    return RiskModel(tuple(weighted), round(fitted.intercept, _PLACES), rows)
+    rate = counts.agg((F.sum(yes) + 0.5) / (F.sum(yes + no) + 1)).scalar()
+    effect = F.log((yes / rate + _PRIOR_STAYS) / (no / (1 - rate) + _PRIOR_STAYS))
+    return counts.where(F.col(GROUP).isNotNull()).select(GROUP, effect.alias(_GROUP_TERM.column))
+
+
+def train(stays: DataFrame, numbers: Sequence[Term] = RECORD_TERMS) -> RiskModel:
+    """Fit the labelled stays from ``numbers`` and their diagnosis groups."""
+    stays = labelled(stays).select("admission_id", GROUP, LABEL, *(t.column for t in numbers))
+    groups = materialize(_group_effects(stays))
+    examples = skew_join(stays, groups, [GROUP], "left")
+    return RiskModel(LogisticModel.fit(examples, LABEL, [*numbers, _GROUP_TERM]), groups)
 
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row on the labelled stays: the area under the ROC curve, mean risk and the true rate."""
-    steps = (
-        labelled(scored)
-        .groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step"))
-        .agg(
-            F.count_if(LABEL).alias("yes"),
-            F.count_if(~F.col(LABEL)).alias("no"),
-            F.sum("risk").alias("risk"),
-        )
-    )
-    # The window sees one row for each of the ten thousand steps of risk.
-    beaten = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
-    yes, no = F.sum("yes").cast("double"), F.sum("no").cast("double")
-    return steps.withColumn("beaten", beaten).agg(
-        F.coalesce(F.sum("yes") + F.sum("no"), F.lit(0)).alias("labelled_rows"),
-        F.try_divide(F.sum(F.col("yes") * F.col("beaten")), yes * no).alias("area_under_roc"),
-        (F.sum("risk") / (yes + no)).alias("mean_risk"),
-        (yes / (yes + no)).alias("readmission_rate"),
-    )
+    names = {"mean_score": "mean_risk", "true_rate": "readmission_rate"}
+    return ranking_quality(scored, "risk", LABEL).withColumnsRenamed(names)

@@ -82,4 +82,5 @@ class LiveRisk(_StayJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         stays = rows.join(admitted(self.admissions, self.live_from), "admission_id")
-        self.save(stays.select("admission_id", "last_measured_at", self.model.risk()), batch)
+        scored = self.model.scored(stays)
+        self.save(scored.select("admission_id", "last_measured_at", "risk"), batch)

@@ -80,15 +80,23 @@ def test_the_model_learns_and_scores_any_stay(spark, tmp_path):
 
 def test_one_sided_labels_give_a_constant_risk(spark):
     stays = raw_table(spark, "admissions", [stay(1, readmitted_30d=False), stay(2)])
-    assert bag(stays.select(F.round(risk.train(stays).risk(), 6))) == {(0.25,): 2}
+    assert bag(risk.train(stays).scored(stays), F.round("risk", 6)) == {(0.25,): 2}
+
+
+def test_every_one_of_many_diagnosis_groups_affects_the_risk(spark):
+    rows = [stay(n, diagnosis_group=f"g{n % 200}", readmitted_30d=n % 2 == 0) for n in range(2000)]
+    stays = raw_table(spark, "admissions", rows)
+    scored = risk.train(stays).scored(stays)
+    assert bag(scored, "readmitted_30d", F.round("risk", 1)) == {(True, 1): 1000, (False, 0): 1000}
 
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
     scored = [(0.1, False), (0.4, False), (0.4, True), (0.7, False), (0.9, True), (0.5, None)]
+    scored += [(0.20000001, False), (0.20000002, True)]
     yes, no = ([score for score, label in scored if label is side] for side in (True, False))
     expected = np.mean([(a > b) + (a == b) / 2 for a, b in product(yes, no)])
     quality = risk.quality(few_rows(spark, scored, "risk double, readmitted_30d boolean"))
-    assert tuples(quality, "labelled_rows", "area_under_roc") == [(5, pytest.approx(expected))]
+    assert tuples(quality, "labelled_rows", "area_under_roc") == [(7, pytest.approx(expected))]
 
 
 def test_held_out_quality_on_the_shared_tables(spark, tables):
