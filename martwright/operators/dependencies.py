@@ -1,7 +1,7 @@
 """Functional dependencies: measure them, list their exceptions and use them to fill gaps."""
 
 from collections.abc import Sequence
-from itertools import combinations, permutations
+from itertools import combinations, count, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +14,43 @@ from martwright.sources.scratch import materialize
 _MEASURES = ["rows_checked", "determinant_values", "violating_values", "violating_rows"]
 
 
+def _coded(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct rows and their number ``_rows``, with an integer for the value of each cell.
+
+    The integer is a hash that ends in the column's position. Should two values of a column share
+    one, which is checked, all are hashed anew.
+    """
+    spare = len(columns).bit_length()
+    texts = [F.col(name).cast("string") for name in columns]
+    for seed in count():
+        codes = [
+            F.when(text.isNotNull(), F.shiftleft(F.xxhash64(F.lit(seed), text), spare) + position)
+            for position, text in enumerate(texts)
+        ]
+        cells = (F.struct(c.alias("code"), t.alias("text")) for c, t in zip(codes, texts))
+        values = rows.select(F.inline(F.array(*cells))).distinct()
+        if values.groupBy("code").count().where("count > 1").isEmpty():
+            coded = rows.select(codes).toDF(*columns)
+            return coded.groupBy(*columns).agg(F.count("*").alias("_rows"))
+
+
 def _value_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``count`` of rows for each ``value`` of column ``left`` with each one of ``right``.
 
     A pair of values is counted once and then serves both directions.
     """
 
-    def side(left: Column, right: Column, value: str, *more: Column) -> Column:
-        named = left.alias("left"), right.alias("right"), F.col(value).alias("value")
-        return F.struct(*named, *more)
-
-    cell_pairs = [
-        side(F.lit(i), F.lit(j), a, F.col(b).alias("partner"))
-        for (i, a), (j, b) in combinations(enumerate(columns), 2)
-    ]
-    texts = rows.select(*(F.col(name).cast("string") for name in columns))
-    pairs = texts.select(F.inline(F.array(*cell_pairs))).dropna()
-    left, right = F.col("left"), F.col("right")
-    both_ways = F.array(side(left, right, "value"), side(right, left, "partner"))
-    return pairs.groupBy(pairs.columns).count().select(F.inline(both_ways), "count")
+    def pair(value: str, partner: str) -> Column:
+        return F.struct(F.col(value).alias("value"), F.col(partner).alias("partner"))
+
+    def column_of(code: str) -> Column:
+        return F.pmod(code, F.lit(1 << len(columns).bit_length())).cast("int")
+
+    each_two = F.inline(F.array(*(pair(a, b) for a, b in combinations(columns, 2))))
+    pairs = _coded(rows, columns).select(each_two, "_rows").dropna().groupBy("value", "partner")
+    both_ways = F.inline(F.array(pair("value", "partner"), pair("partner", "value")))
+    counted = pairs.agg(F.sum("_rows").alias("count")).select(both_ways, "count")
+    return counted.withColumns({"left": column_of("value"), "right": column_of("partner")})
 
 
 def measure_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

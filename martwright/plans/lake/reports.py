@@ -68,9 +68,12 @@ def top_customers_with_ties(lake: Lake, places: int) -> DataFrame:
 def city_products(lake: Lake, city: str) -> DataFrame:
     """The distinct products and prices that each customer name of a city has bought."""
     residents = _customers(lake).where(F.col("city") == city).distinct()
-    orders = skew_join(lake.orders.select("order_id", "customer_id"), residents, ["customer_id"])
+    # No salt can part equal rows, so they are reduced to one before each join.
+    placed = lake.orders.select("order_id", "customer_id").distinct()
+    orders = skew_join(placed, residents, ["customer_id"], counted_on=lake.orders)
     buyers = orders.select("order_id", "customer_name", "city").distinct()
-    bought = skew_join(lake.line_items.select("order_id", *_PRODUCT), buyers, ["order_id"])
+    items = lake.line_items.select("order_id", *_PRODUCT).distinct()
+    bought = skew_join(items, buyers, ["order_id"], counted_on=lake.line_items)
     distinct = bought.select("customer_name", "city", *_PRODUCT).distinct()
     return distinct.orderBy(*map(F.asc_nulls_last, ("customer_name", "product_name", *_PRODUCT)))
 
