@@ -6,72 +6,24 @@ cosine that it reports is the true one.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from functools import partial
+from typing import Any
+from uuid import uuid4
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.clustering import draw, fit_clusters, nearest_centres
-from martwright.operators.matrices import EMBEDDING, as_column, as_matrix, unit_rows
+from martwright.operators.cell_tree import FAN_OUT, TURN, CellTree
+from martwright.operators.joins import matching, skew_join
+from martwright.operators.matrices import EMBEDDING
 from martwright.operators.nearest import nearest, nearest_in_cells
 from martwright.operators.tiles import CELL
+from martwright.session import side_by_side
+from martwright.sources.folding import append_folding
 from martwright.sources.scratch import checkpoint, materialize
 from martwright.sources.stored import StoredTable, laid_out
 
-# The centres travel to every task; this many are 12 MB at 384 dimensions.
-MOST_CELLS = 4096
-
-ASKER = "_asker"
-
-_TRIAL_QUERIES = 256
-
-
-def train_centres(vectors: DataFrame, key: str, total: int, most: int = MOST_CELLS) -> np.ndarray:
-    """About as many centres as each of them will have rows."""
-    cells = min(max(math.isqrt(total), 1), most)
-    return fit_clusters(vectors, key, cells, max_iterations=1, total=total).centres
-
-
-def route(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """One row for each of a vector's ``count`` nearest cells."""
-
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches if len(centres) else ():
-            cells = nearest_centres(unit_rows(as_matrix(batch)), centres, count)
-            yield batch.append_column("_cells", as_column(cells))
-
-    routed = vectors.mapInArrow(add_cells, f"{vectors.schema.toDDL()}, _cells array<int>")
-    return checkpoint(routed).select(*vectors.columns, F.explode("_cells").alias(CELL))
-
-
-def trial_search(filed: DataFrame, key: str, total: int, k: int) -> tuple[pa.Table, list[tuple]]:
-    """Search exactly for a few of the filed vectors, to learn where true neighbours lie.
-
-    Returns these askers, and a pair of asker and cell for each of their ``k`` neighbours.
-    """
-    askers = draw(filed, key, _TRIAL_QUERIES, total).withColumnRenamed(key, ASKER).toArrow()
-    corpus = filed.select(key, EMBEDDING, F.col(CELL).alias("_home"))
-    found = nearest(corpus, [key], filed.sparkSession.createDataFrame(askers), ASKER, k + 1)
-    return askers, found.where(F.col(key) != F.col(ASKER)).select(ASKER, "_home").collect()
-
-
-def enough_probes(turns: list[int], recall: float) -> int:
-    """The number of cells that reaches ``recall``, given the turn at which each neighbour shows."""
-    return int(np.quantile(turns, recall, method="higher")) if turns else 1
-
-
-def probes_needed(
-    filed: DataFrame, key: str, total: int, centres: np.ndarray, k: int, recall: float
-) -> int:
-    """How many of the nearest cells hold ``recall`` of the ``k`` true neighbours."""
-    askers, homes = trial_search(filed, key, total, k)
-    tours = nearest_centres(unit_rows(as_matrix(askers)), centres, len(centres))
-    turn = dict(zip(askers[ASKER].to_pylist(), tours.argsort(axis=1) + 1, strict=True))
-    return enough_probes([turn[asker][cell] for asker, cell in homes], recall)
+_BRANCH = "branch"
 
 
 def topped_up(
@@ -87,57 +39,111 @@ def topped_up(
     return found.join(served, query_key, "semi").unionByName(exact)
 
 
-@dataclass(frozen=True)
 class CellIndex:
-    """A stored index of non-zero vectors: ``centres``, and ``vectors`` with a folder per cell."""
-
-    vectors: StoredTable
-    centres: np.ndarray
-
-    @classmethod
-    def build(
-        cls, vectors: DataFrame, key: str, folder: str, k: int = 10, recall: float = 0.99
-    ) -> CellIndex:
-        """Write an index that is tuned to find ``recall`` of the ``k`` nearest rows."""
-        spark, total = vectors.sparkSession, vectors.count()
-        centres = train_centres(vectors, key, total)
-        filed = route(vectors.select(key, EMBEDDING), centres, 1)
-        table = StoredTable(spark, f"{folder}/vectors", CELL)
-        # Each build has its own centres and the vectors name them, so the two never disagree.
-        name = f"centres/build_{table.version + 1}"
-        listed = pa.table({CELL: np.arange(len(centres)), EMBEDDING: as_column(centres)})
-        StoredTable(spark, f"{folder}/{name}").write(spark.createDataFrame(listed).coalesce(1))
-        probes = probes_needed(filed, key, total, centres, k, recall)
-        table.write(laid_out(filed, CELL), key=key, centres=name, probes=probes, size=total)
-        return cls(table, centres)
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> CellIndex:
-        """The index that was last built in ``folder``."""
-        table = StoredTable(spark, f"{folder}/vectors", CELL)
-        if not table.exists():
-            raise FileNotFoundError(f"no index has been built at {folder}")
-        listed = StoredTable(spark, f"{folder}/{table.notes['centres']}").read()
-        return cls(table, as_matrix(listed.toArrow().sort_by(CELL)))
+    """Vectors in ``folder``, with a folder for each branch of their tree and sorted by cell.
+
+    Each row has a ``key`` and an ``embedding``, and may have other columns, which a search reads
+    for its winners only. The index is tuned to find ``recall`` of a vector's ``k`` nearest.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: str,
+        k: int = 10,
+        recall: float = 0.99,
+        fan_out: int = FAN_OUT,
+    ):
+        self.spark, self.folder, self.key = spark, folder, key
+        self.k, self.recall, self.fan_out = k, recall, fan_out
+        self.vectors = StoredTable(spark, f"{folder}/vectors", _BRANCH)
+        self._trees: dict[str, CellTree] = {}
+
+    @property
+    def size(self) -> int:
+        return self.vectors.notes.get("size", 0)
+
+    @property
+    def tree(self) -> CellTree:
+        """Each build saves a tree of its own and the vectors name it, so the two never disagree."""
+        if not (notes := self.vectors.notes):
+            raise FileNotFoundError(f"no index has been built at {self.folder}")
+        if (name := notes["tree"]) not in self._trees:
+            loaded = CellTree.load(self.spark, f"{self.folder}/{name}", notes["levels"])
+            self._trees = {name: loaded}
+        return self._trees[name]
+
+    def build(self, vectors: DataFrame, **notes: Any) -> CellIndex:
+        """Make ``vectors``, which are read several times, the whole index."""
+        total, name = vectors.count(), f"trees/{uuid4().hex}"
+        tree, filed = CellTree.grow(vectors, self.key, total, self.fan_out)
+        probes, _ = side_by_side(
+            self.spark,
+            lambda: tree.probes_needed(filed, self.key, total, self.k, self.recall),
+            lambda: tree.save(self.spark, f"{self.folder}/{name}"),
+        )
+        built = {"tree": name, "levels": len(tree.levels), "probes": probes, "built_for": total}
+        self.vectors.write(self._arranged(filed, tree), size=total, **built, **notes)
+        self._trees = {name: tree}
+        return self
+
+    def add(self, vectors: DataFrame, **notes: Any) -> CellIndex:
+        """File more vectors in one step, which a stop leaves either done or undone.
+
+        Whenever the index has doubled, its cells are drawn anew from the stored vectors. So they
+        keep growing in number, while all rebuilds together file each vector at most twice more.
+        """
+        vectors, count = checkpoint(vectors), self.size
+        if not count:
+            return self.build(vectors, **notes)
+        count += vectors.count()
+        if count > 2 * self.vectors.notes["built_for"]:
+            stored = self.vectors.read().select(vectors.columns)
+            return self.build(checkpoint(stored.union(vectors)), **notes)
+        arrange = partial(self._arranged, tree=self.tree)
+        filed = self.tree.route(vectors, self.key, 1).drop(TURN)
+        append_folding(self.vectors, arrange(filed), arrange, size=count, **notes)
+        return self
+
+    @staticmethod
+    def _arranged(filed: DataFrame, tree: CellTree) -> DataFrame:
+        return laid_out(filed.withColumn(_BRANCH, tree.branch(F.col(CELL))), _BRANCH, CELL)
+
+    def _read_cells(self, stored: DataFrame, cells: DataFrame) -> DataFrame:
+        tree, cells = self.tree, cells.select(CELL).distinct()
+        branches = cells.select(tree.branch(F.col(CELL))).distinct().collect()
+        opened = stored.where(F.col(_BRANCH).isin([branch for (branch,) in branches]))
+        return matching(opened, cells, [CELL]) if tree.levels else opened
 
     def search(
         self, queries: DataFrame, query_key: str, k: int, probes: int | None = None
     ) -> DataFrame:
         """Each query's ``k`` best rows in its nearest cells, which are all that is read."""
-        notes, queries = self.vectors.notes, queries.select(query_key, EMBEDDING)
-        key, k = notes["key"], max(min(k, notes["size"]), 1)
-        routed = route(queries, self.centres, probes or notes["probes"])
-        cells = [cell for (cell,) in routed.select(CELL).distinct().collect()]
-        corpus = self.vectors.read()
-        found = nearest_in_cells(corpus.where(F.col(CELL).isin(cells)), [key], routed, query_key, k)
-        return topped_up(found, corpus, key, queries, query_key, k)
-
-
-def recall_by_query(found: DataFrame, exact: DataFrame, query_key: str) -> DataFrame:
-    """For each query, how many of the rows ``found`` are as good as its worst ``exact`` one."""
-    truth = exact.groupBy(query_key).agg(F.count("*").alias("wanted"), F.min("cosine").alias("bar"))
-    compared = truth.join(found.select(query_key, "cosine"), query_key, "left")
-    good = F.count_if(F.col("cosine") >= F.col("bar"))
-    return compared.groupBy(query_key, "wanted").agg(
-        good.alias("found"), (good / F.col("wanted")).alias("recall")
-    )
+        key, k, asked = self.key, max(min(k, self.size), 1), (query_key, EMBEDDING)
+        probes = probes or self.vectors.notes["probes"]
+        routed = self.tree.route(queries.select(*asked), query_key, probes)
+        stored, searched = self.vectors.read(), (key, EMBEDDING, CELL, F.col(CELL).alias("_home"))
+        probed = self._read_cells(stored, routed).select(*searched)
+        found = nearest_in_cells(probed, [key], routed.drop(TURN), query_key, k)
+        once = routed.where(F.col(TURN) == 1).select(*asked)
+        found = topped_up(found, stored.select(*searched), key, once, query_key, k)
+        if others := stored.drop(key, EMBEDDING, CELL, _BRANCH).columns:
+            homes = self._read_cells(stored, found.select(F.col("_home").alias(CELL)))
+            winners = homes.select(key, *others).join(found.select(key).distinct(), key, "semi")
+            found = skew_join(found, materialize(winners), [key])
+        return found.drop("_home")
+
+    def recall_of(self, found: DataFrame, queries: DataFrame, query_key: str, k: int) -> DataFrame:
+        """For each query, how many of the rows ``found`` are as good as its ``k``-th true nearest.
+
+        This searches the whole index exactly, so it is a stage of its own, for trial queries.
+        """
+        corpus = self.vectors.read().select(self.key, EMBEDDING)
+        exact = nearest(corpus, [self.key], queries, query_key, k).groupBy(query_key)
+        truth = exact.agg(F.count("*").alias("wanted"), F.min("cosine").alias("bar"))
+        compared = truth.join(found.select(query_key, "cosine"), query_key, "left")
+        good = F.count_if(F.col("cosine") >= F.col("bar"))
+        return compared.groupBy(query_key, "wanted").agg(
+            good.alias("found"), (good / F.col("wanted")).alias("recall")
+        )

@@ -4,7 +4,7 @@ Spark interprets array expressions value by value. Comparing many vectors with m
 matrix product, which is faster by two orders of magnitude.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,11 @@ EMBEDDING = "embedding"
 # Cosines are reported and ranked to six places.
 PLACES = 6
 
+# What a pair scores that may not match; lower than any cosine.
+BARRED = -2.0
+
 _SCORES_AT_ONCE = 1 << 22
+_ENTRIES_AT_ONCE = 2048
 
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -49,16 +53,24 @@ def product_slabs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, np
 
 
 def best_matches(
-    left: np.ndarray, right: np.ndarray, k: int, places: int = PLACES
+    left: np.ndarray,
+    right: np.ndarray,
+    k: int,
+    places: int = PLACES,
+    barred: Sequence[tuple[np.ndarray, np.ndarray]] = (),
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each left row the ``k`` right rows of highest rounded product, and those products.
 
-    They come best first, and ties go to the earlier right row.
+    They come best first, and ties go to the earlier right row. Each entry of ``barred`` names left
+    and right rows, all of whose pairs score ``BARRED``.
     """
     count, scale = len(right), 10.0**places
     k = min(k, count)
     best = np.empty((len(left), k), dtype=np.int64)
     for start, scores in product_slabs(left, right):
+        for rows, columns in barred:
+            in_slab = rows[(rows >= start) & (rows < start + len(scores))] - start
+            scores[np.ix_(in_slab, columns)] = BARRED
         # One integer holds the score and the position, so one selection settles both.
         order = np.rint(scores * -scale).astype(np.int64) * count + np.arange(count)
         best[start : start + len(order)] = np.sort(np.partition(order, k - 1)[:, :k])
@@ -73,3 +85,25 @@ def sums_by_label(matrix: np.ndarray, labels: np.ndarray, count: int) -> np.ndar
     for label, rows in zip(present, np.split(order, starts[1:])):
         sums[label] = matrix[rows].sum(axis=0)
     return sums
+
+
+def sparse_product(
+    rows: np.ndarray,
+    columns: np.ndarray,
+    weights: np.ndarray | float,
+    dense: np.ndarray,
+    count: int,
+) -> np.ndarray:
+    """A sparse matrix of ``count`` rows, given by its entries, times a dense one.
+
+    A few rows at a time are spread out over just the columns that they use, and multiplied as one.
+    """
+    order, weights = np.argsort(rows, kind="stable"), np.broadcast_to(weights, len(rows))
+    product = np.zeros((count, dense.shape[1]))
+    for start in range(0, len(order), _ENTRIES_AT_ONCE):
+        some = order[start : start + _ENTRIES_AT_ONCE]
+        down, i = np.unique(rows[some], return_inverse=True)
+        across, j = np.unique(columns[some], return_inverse=True)
+        block = np.bincount(i * len(across) + j, weights[some], len(down) * len(across))
+        product[down] += block.reshape(len(down), -1) @ dense[across].astype(np.float64)
+    return product

@@ -4,33 +4,56 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from martwright.operators.matrices import EMBEDDING, as_matrix, best_matches, unit_rows
+from martwright.operators.matrices import BARRED, EMBEDDING, as_matrix, best_matches, unit_rows
 from martwright.operators.ranking import top_per_key
 from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, sides, tiles
 from martwright.sources.scratch import checkpoint
 
+# If both sides have an array column of this name, a query never finds a row that shares an element.
+AVOID = "avoid"
+
+
+def _holders(rows: pa.Table, wanted: pa.ChunkedArray) -> dict:
+    """The numbers of the rows that hold each of the ``wanted`` elements."""
+    lists = rows[AVOID].combine_chunks()
+    pairs = pa.table({"element": lists.flatten(), "row": pc.list_parent_indices(lists)})
+    pairs = pairs.filter(pc.is_in(pairs["element"], wanted))
+    grouped = pairs.group_by("element").aggregate([("row", "list")]).to_pylist()
+    return {group["element"]: np.array(group["row_list"]) for group in grouped}
+
 
 def _candidates(
     corpus: pa.Table, keys: Sequence[str], asked: pa.Table, directions: np.ndarray, k: int
 ) -> pa.Table:
     """The best rows of one piece of the corpus for each row of ``asked``, which holds its key."""
-    corpus = corpus.sort_by([(key, "ascending") for key in keys])
-    chosen, cosines = best_matches(directions, unit_rows(as_matrix(corpus)), k)
+    corpus, barred = corpus.sort_by([(key, "ascending") for key in keys]), []
+    if AVOID in asked.column_names:
+        askers = _holders(asked, pc.list_flatten(corpus[AVOID]))
+        holders = _holders(corpus, pc.list_flatten(asked[AVOID]))
+        barred, corpus = [(askers[e], holders[e]) for e in askers], corpus.drop_columns(AVOID)
+    chosen, cosines = best_matches(directions, unit_rows(as_matrix(corpus)), k, barred=barred)
     askers = np.repeat(np.arange(len(chosen)), chosen.shape[1])
     return (
         corpus.drop_columns(EMBEDDING)
         .take(chosen.ravel())
-        .append_column(asked.column_names[0], asked.column(0).take(askers))
+        .append_column(asked.schema.field(0), asked.column(0).take(askers))
         .append_column("cosine", pa.array(cosines.ravel()))
+        .filter(cosines.ravel() > BARRED)
     )
 
 
+def _asked(queries: pa.Table, query_key: str) -> tuple[pa.Table, np.ndarray]:
+    own = [name for name in (query_key, AVOID) if name in queries.column_names]
+    return queries.select(own), unit_rows(as_matrix(queries))
+
+
 def _candidate_schema(corpus: DataFrame, queries: DataFrame, query_key: str) -> StructType:
-    carried = corpus.drop(EMBEDDING, CELL).schema.fields
+    carried = corpus.drop(EMBEDDING, CELL, AVOID).schema.fields
     fields = [*carried, queries.schema[query_key], StructField("cosine", DoubleType())]
     return StructType(fields).toNullable()
 
@@ -54,7 +77,7 @@ def nearest_in_cells(
 
     def search(tile: pa.Table) -> pa.Table:
         members, visitors = sides(tile)
-        asked, directions = visitors.select([query_key]), unit_rows(as_matrix(visitors))
+        asked, directions = _asked(visitors, query_key)
         return _candidates(members.drop_columns(query_key), keys, asked, directions, k)
 
     visiting = queries.withColumn(VISITOR, F.lit(True))
@@ -77,11 +100,11 @@ def nearest(
     Both sides have an ``embedding``, and the other corpus columns are carried along. Up to one
     block of queries travels to the corpus, which is then not shuffled. More meet it in tiles.
     """
-    few = queries.select(query_key, EMBEDDING).limit(block_rows + 1).toArrow()
+    queries = queries.select(query_key, EMBEDDING, *{AVOID}.intersection(queries.columns))
+    few = queries.limit(block_rows + 1).toArrow()
     if few.num_rows > block_rows:
-        many = checkpoint(queries.select(query_key, EMBEDDING))
-        return nearest_in_cells(corpus, keys, many, query_key, k, block_rows)
-    asked, directions = few.select([query_key]), unit_rows(as_matrix(few))
+        return nearest_in_cells(corpus, keys, checkpoint(queries), query_key, k, block_rows)
+    asked, directions = _asked(few, query_key)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

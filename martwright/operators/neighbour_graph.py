@@ -1,81 +1,22 @@
 """Every vector's nearest others, approximately."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.vectors import fingerprint
-from martwright.operators import cell_index
-from martwright.operators.cell_index import ASKER, MOST_CELLS
+from martwright.operators.cell_index import topped_up
+from martwright.operators.cell_tree import FAN_OUT, TURN, CellTree
 from martwright.operators.joins import skew_join
 from martwright.operators.matrices import EMBEDDING
 from martwright.operators.nearest import nearest_in_cells
 from martwright.operators.ranking import top_per_key
-from martwright.operators.tiles import BLOCK_ROWS, CELL
 from martwright.sources.scratch import checkpoint
 
-_PRINT, _LEADER = "_print", "_leader"
-
-# Spark only limits ranks before the shuffle up to this many rows for each key.
-_MOST_LEADERS = 1000
-_MOST_LEADER_PROBES = 256
-
-
-def _follow(leaders: DataFrame, visits: DataFrame, key: str, count: int) -> DataFrame:
-    """Move each vector from the cells that it visits to its ``count`` nearest leaders in them."""
-    chosen = nearest_in_cells(leaders, [_LEADER], visits, key, count)
-    vectors = visits.select(key, EMBEDDING).dropDuplicates([key])
-    return checkpoint(vectors.join(chosen.select(key, F.col(_LEADER).alias(CELL)), key))
-
-
-def _meeting_places(
-    corpus: DataFrame,
-    key: str,
-    askers: DataFrame,
-    total: int,
-    k: int,
-    recall: float,
-    most_cells: int,
-    cell_rows: int,
-) -> tuple[DataFrame, DataFrame]:
-    """The corpus filed into cells, and the askers in as many cells as ``recall`` takes.
-
-    Once there are too many rows for the centres that can be broadcast, each cell is divided again
-    around some of its own members, the *leaders*. These stay in a DataFrame.
-    """
-    two_levels = total > most_cells * cell_rows
-    if two_levels:
-        recall = math.sqrt(recall)
-    centres = cell_index.train_centres(corpus, key, total, most_cells)
-    filed = cell_index.route(corpus, centres, 1)
-    probes = cell_index.probes_needed(filed, key, total, centres, k, recall)
-    visits = cell_index.route(askers, centres, probes)
-    if not two_levels:
-        return filed, visits
-
-    per_cell = min(math.isqrt(total // len(centres)), _MOST_LEADERS)
-    # Trial queries are drawn by another hash. Were they the leaders, they would have it too easy.
-    drawn = top_per_key(filed, [CELL], [F.hash(key), key], per_cell)
-    leaders = checkpoint(drawn.select(F.col(key).alias(_LEADER), EMBEDDING, CELL))
-    filed = _follow(leaders, filed, key, 1)
-
-    trial, homes = cell_index.trial_search(filed, key, total, k)
-    trial_visits = cell_index.route(corpus.sparkSession.createDataFrame(trial), centres, probes)
-    tours = nearest_in_cells(leaders, [_LEADER], trial_visits, ASKER, _MOST_LEADER_PROBES)
-    turn = {(row[ASKER], row[_LEADER]): row["rank"] for row in tours.collect()}
-    turns = [turn[asker, home] for asker, home in homes if (asker, home) in turn]
-    return filed, _follow(leaders, visits, _PRINT, cell_index.enough_probes(turns, recall))
+_PRINT = "_print"
 
 
 def neighbour_graph(
-    vectors: DataFrame,
-    key: str,
-    k: int,
-    recall: float = 0.95,
-    *,
-    most_cells: int = MOST_CELLS,
-    cell_rows: int = BLOCK_ROWS,
+    vectors: DataFrame, key: str, k: int, recall: float = 0.95, *, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """For each non-zero vector its ``k`` nearest others: ``rank``, ``neighbour_id`` and ``cosine``.
 
@@ -88,9 +29,10 @@ def neighbour_graph(
     corpus, total = offered.select(key, EMBEDDING), offered.count()
     wanted = max(min(k + 1, total), 1)
 
-    filed, visits = _meeting_places(corpus, key, askers, total, k, recall, most_cells, cell_rows)
+    tree, filed = CellTree.grow(corpus, key, total, fan_out)
+    visits = tree.route(askers, _PRINT, tree.probes_needed(filed, key, total, k, recall)).drop(TURN)
     found = nearest_in_cells(filed, [key], visits, _PRINT, wanted)
-    found = cell_index.topped_up(found, corpus, key, askers, _PRINT, wanted)
+    found = topped_up(found, corpus, key, askers, _PRINT, wanted)
     entry = F.struct("rank", F.col(key).alias("neighbour_id"), "cosine")
     shortlists = found.groupBy(_PRINT).agg(F.sort_array(F.collect_list(entry)).alias("_best"))
 

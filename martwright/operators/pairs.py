@@ -4,6 +4,9 @@ Space is cut into cells around well-separated centres. Two unit vectors within d
 each other either share a cell, or one of them lies within ``d / 2`` of the plane between their two
 cells. So a vector is compared with its own cell and only visits the cells that it is that close to.
 The centres decide the cost, never the result.
+
+Within a cell, the first half of two vectors and the lengths of their other halves bound their
+cosine from above. Only the pairs that this leaves possible have their cosine computed.
 """
 
 import math
@@ -30,6 +33,28 @@ from martwright.sources.scratch import checkpoint
 _MOST_CELLS = 1024
 _LEAST_CELL_SEEDS = 4
 _ROUNDING_SLACK = 10.0**-PLACES
+# More than single precision can lose in a product of unit vectors.
+_BOUND_SLACK = 1e-3
+
+
+def _outline(vectors: np.ndarray) -> np.ndarray:
+    """Shorter vectors whose products are no less than those of the whole ones."""
+    head, tail = np.hsplit(vectors, [vectors.shape[1] // 2])
+    return np.column_stack([head, np.linalg.norm(tail, axis=1)]).astype(np.float32)
+
+
+def possible_pairs(
+    left: np.ndarray, right: np.ndarray, minimum: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The row numbers and the product of the pairs whose bound reaches ``minimum``."""
+    for start, bounds in product_slabs(_outline(left), _outline(right)):
+        i, j = np.nonzero(bounds >= minimum - _BOUND_SLACK)
+        some = left[start : start + len(bounds)]
+        # Picking pairs out only pays while there are few of them.
+        if len(i) * left.shape[1] < bounds.size:
+            yield i + start, j, np.einsum("ij,ij->i", some[i], right[j])
+        else:
+            yield i + start, j, (some @ right.T)[i, j]
 
 
 def _compare(
@@ -42,9 +67,8 @@ def _compare(
         alone = blocks[0] is blocks[1]
         vectors = [unit_rows(as_matrix(b)) if normalise else as_matrix(b) for b in blocks]
         a, b = (rows.drop_columns(EMBEDDING).to_struct_array().combine_chunks() for rows in blocks)
-        for start, scores in product_slabs(*vectors):
-            i, j = np.nonzero(scores >= minimum - _ROUNDING_SLACK)
-            found, i = rounded(scores[i, j]), i + start
+        for i, j, scores in possible_pairs(*vectors, minimum):
+            found = rounded(scores)
             wanted = (found >= minimum) & ((i <= j) | (not alone))
             yield pa.record_batch(
                 {"a": a.take(i[wanted]), "b": b.take(j[wanted]), "score": found[wanted]}

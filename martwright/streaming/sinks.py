@@ -1,8 +1,7 @@
 """Write each batch of a stream to a stored table once, at a cost in proportion to the batch."""
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,10 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.joins import matching
 from martwright.operators.ranking import first_per_key
-from martwright.sources.sizes import estimated_bytes
+from martwright.sources.folding import append_folding
 from martwright.sources.stored import StoredTable
 
-# When a table or partition has gathered this many parts, the next batch folds the small ones in.
-MOST_PARTS = 32
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def is_due(table: StoredTable, batch: str) -> bool:
@@ -31,36 +29,16 @@ def partitions_of(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
-def _parts_to_fold(table: StoredTable) -> list[str]:
-    """A part is spared while it outweighs all smaller ones, so old rows are seldom rewritten."""
-    partitions, folded = defaultdict(list), []
-    for part in table.parts:
-        partitions[part.partition("/")[2]].append(part)
-    for parts in partitions.values():
-        if len(parts) >= MOST_PARTS:
-            sized = sorted((estimated_bytes(table.read_files([part])), part) for part in parts)
-            while len(sized) > 1 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
-                sized.pop()
-            folded += [part for _, part in sized]
-    return folded
-
-
 def _rebalanced(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
 def append_once(
-    table: StoredTable,
-    rows: DataFrame,
-    batch: str,
-    fold: Callable[[DataFrame], DataFrame] = _rebalanced,
-    **notes: Any,
+    table: StoredTable, rows: DataFrame, batch: str, fold: Arrangement = _rebalanced
 ) -> None:
     """Append the batch unless the table has it. ``fold`` arranges it together with small parts."""
     if is_due(table, batch):
-        if small := _parts_to_fold(table):
-            rows = fold(table.read_files(small).unionByName(rows))
-        table.replace_files(small, rows, batch=batch, **notes)
+        append_folding(table, rows, fold, batch=batch)
 
 
 class KeyedTable:
@@ -69,9 +47,7 @@ class KeyedTable:
     ``merge`` reduces the rows of each key to one. It runs on reading, and when parts are folded.
     """
 
-    def __init__(
-        self, table: StoredTable, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
-    ):
+    def __init__(self, table: StoredTable, keys: Sequence[str], merge: Arrangement):
         self.table, self.keys, self.merge = table, list(keys), merge
 
     @classmethod
@@ -98,5 +74,6 @@ class KeyedTable:
         return self.merge(matching(self.table.read(if_missing=rows.schema), rows, self.keys))
 
     def update(self, rows: DataFrame, batch: str) -> None:
-        """Take in a batch's rows, unless that has happened."""
+        """Take in a batch's rows, unless that has happened. Sorted, they can be looked up."""
+        rows = rows.sortWithinPartitions(self.keys)
         append_once(self.table, rows, batch, lambda parts: self.merge(parts).orderBy(self.keys))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators import clustering, pairs, tiles
 from martwright.operators.cell_index import CellIndex
+from martwright.operators.cell_tree import FAN_OUT, CellTree
 from martwright.operators.nearest import nearest
 from martwright.operators.neighbour_graph import neighbour_graph
 from martwright.sources.literals import few_rows
@@ -42,6 +43,14 @@ def test_nearest_is_exact_and_ties_go_to_the_lowest_key(spark, awkward, block_ro
     assert sorted(tuples(found, "q", "rank", "id", "cosine")) == expected
 
 
+@pytest.mark.parametrize("block_rows", [16, tiles.BLOCK_ROWS], ids=["tiles", "few queries"])
+def test_a_query_never_finds_a_row_that_it_must_avoid(spark, awkward, block_rows):
+    corpus = frame(spark, awkward[:30]).withColumn("avoid", F.expr("array(id % 2, id + 10)"))
+    queries = frame(spark, awkward[:20], "q").withColumn("avoid", F.expr("array(0, q)"))
+    found = dict(tuples(nearest(corpus, ["id"], queries, "q", 1, block_rows), "q", "id"))
+    assert found == {q: 3 if q == 11 else 1 for q in range(20) if q != 1}
+
+
 @pytest.mark.parametrize("minimum", [0.0, 0.8, 1.0])
 def test_no_similar_pair_is_missed_or_repeated(spark, awkward, minimum):
     scores = cosines(awkward, awkward)
@@ -73,11 +82,15 @@ def test_clusters_settle_and_do_not_depend_on_partitioning(spark):
     assert len(set(labels[:50])) == 1 and list(np.bincount(labels)) == list(fitted.sizes)
 
 
-def test_a_reopened_index_finds_the_true_neighbours_and_always_enough(spark, tmp_path):
+@pytest.mark.parametrize(("fan_out", "levels"), [(FAN_OUT, 0), (8, 1)])
+def test_a_reopened_index_finds_the_true_neighbours_and_always_enough(
+    spark, tmp_path, fan_out, levels
+):
     corpus, queries = clustered_vectors(2000, topics=8), clustered_vectors(60, topics=8, seed=1)
-    CellIndex.build(frame(spark, corpus), "id", str(tmp_path))
-    index = CellIndex.open(spark, str(tmp_path))
-    assert index.vectors.notes["probes"] < len(index.centres) / 3
+    CellIndex(spark, str(tmp_path), "id", fan_out=fan_out).build(frame(spark, corpus))
+    index = CellIndex(spark, str(tmp_path), "id")
+    assert len(index.tree.levels) == levels
+    assert index.vectors.notes["probes"] < index.tree.leaves(spark).count() / 3
 
     scores = cosines(queries, corpus)
     found = tuples(index.search(frame(spark, queries, "q"), "q", 10), "q", "id", "cosine")
@@ -87,9 +100,28 @@ def test_a_reopened_index_finds_the_true_neighbours_and_always_enough(spark, tmp
     assert bag(too_many_for_a_cell, "q") == {(0,): 500, (1,): 500}
 
 
-@pytest.mark.parametrize(
-    "limits", [{}, {"most_cells": 3, "cell_rows": 50}], ids=["one level", "two levels"]
-)
+def test_an_index_appends_until_it_has_doubled_and_then_gains_cells(spark, tmp_path):
+    rows, index = frame(spark, clustered_vectors(900)), CellIndex(spark, str(tmp_path), "id")
+    cells = [len(index.add(rows.where(f"id div 300 = {load}")).tree.centres) for load in range(3)]
+    assert cells == [17, 17, 30]
+    assert sorted(tuples(index.vectors.read(), "id")) == list(zip(range(900)))
+
+
+def test_a_neighbour_that_the_descent_does_not_reach_counts_as_missed(spark):
+    vectors = np.random.default_rng(0).normal(size=(400, 24))
+    tree, filed = CellTree.grow(frame(spark, vectors), "id", 400, fan_out=5)
+    assert filed.count() == 400
+    assert tree.probes_needed(filed, "id", 400, k=5, recall=0.95) > len(tree.centres)
+
+
+def test_the_bound_spares_most_pairs_of_a_cluster():
+    vectors = clustered_vectors(500, topics=1, dimensions=384).astype(np.float64)
+    vectors[:, 0] /= 2
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert sum(len(i) for i, _, _ in pairs.possible_pairs(vectors, vectors, 0.8)) < 1000
+
+
+@pytest.mark.parametrize("limits", [{}, {"fan_out": 6}], ids=["one level", "two levels"])
 def test_the_neighbour_graph_holds_with_a_third_of_the_rows_equal(spark, limits):
     vectors = clustered_vectors(1500)
     vectors[::3] = vectors[0]
