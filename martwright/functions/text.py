@@ -42,6 +42,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
+def sentences_of(text: Column) -> Column:
+    """The text cut after every full stop, question mark or exclamation mark before white space."""
+    return F.split(text, r"(?<=[.!?])\s")
+
+
 def tokens(text: Column) -> Column:
     """The runs of letters and digits in lower case, with accents and repeats kept."""
     found = F.regexp_extract_all(text, F.lit(_TOKEN), 0)

@@ -3,11 +3,11 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.text import tokens
-from martwright.operators.ranking import first_per_key, top_per_key
+from martwright.functions.text import sentences_of, tokens
+from martwright.operators.ranking import first_per_key
 from martwright.plans.search.keywords import keywords
 from martwright.plans.search.passages import CITATION
 
@@ -15,6 +15,7 @@ from martwright.plans.search.passages import CITATION
 LanguageModel = Callable[[], Callable[[Sequence[str]], Sequence[str]]]
 
 NO_ANSWER = "The retrieved notes do not mention this."
+PARTIAL_ANSWER = "No retrieved note covers the whole question. The closest lacks: %s. "
 
 _PROMPT = (
     "Answer the question from the numbered quotes alone, and cite each claim by its number.\n"
@@ -22,23 +23,34 @@ _PROMPT = (
 )
 
 
-def _evidence(retrieved: DataFrame, questions: DataFrame, quotes: int) -> DataFrame:
-    """The sentences of each question's passages that hold most of its keywords."""
-    asked = questions.select(
-        "question_id", F.col("text").alias("question"), keywords(F.col("text")).alias("keywords")
-    )
+def _evidence(retrieved: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each question, admission and keyword, the sentence with it that holds most keywords."""
     sentences = (
         retrieved.withColumnRenamed("rank", "passage_rank")
         .join(asked, "question_id")
-        .select("*", F.posexplode(F.split("passage", r"(?<=[.!?]) ")).alias("place", "quote"))
+        .select("*", F.posexplode(sentences_of(F.col("passage"))).alias("place", "quote"))
         .withColumn("matched", F.array_intersect("keywords", tokens(F.col("quote"))))
+        .withColumn("keyword", F.explode_outer("matched"))
         .drop("passage")
         # A question has only its few retrieved passages, so all further steps share this shuffle.
         .repartition("question_id")
     )
     order = [F.size("matched").desc(), "passage_rank", "place"]
-    distinct = first_per_key(sentences, ["question_id", "admission_id", "quote"], order)
-    return top_per_key(distinct, ["question_id"], order, quotes, "number")
+    return first_per_key(sentences, ["question_id", "admission_id", "keyword"], order)
+
+
+def _best_admissions(evidence: DataFrame) -> DataFrame:
+    """The admissions whose own notes hold all keywords, or else the one that comes closest."""
+    quoted = F.struct("passage_rank", "place", *CITATION, "quote")
+    admissions = evidence.groupBy("question_id", "question", "keywords", "admission_id").agg(
+        F.array_except("keywords", F.collect_set("keyword")).alias("missing_keywords"),
+        F.sort_array(F.collect_set(F.when(F.col("keyword").isNotNull(), quoted))).alias("quotes"),
+        F.min("passage_rank").alias("nearest"),
+    )
+    lacking = F.size("missing_keywords")
+    standing = F.row_number().over(Window.partitionBy("question_id").orderBy(lacking, "nearest"))
+    ranked = admissions.withColumn("standing", standing)
+    return ranked.where((lacking == 0) | (F.col("standing") == 1))
 
 
 def _generated(prompt: Column, model: LanguageModel) -> Column:
@@ -54,23 +66,28 @@ def _generated(prompt: Column, model: LanguageModel) -> Column:
 
 
 def answer(
-    retrieved: DataFrame, questions: DataFrame, quotes: int = 3, model: LanguageModel | None = None
+    retrieved: DataFrame, questions: DataFrame, model: LanguageModel | None = None
 ) -> DataFrame:
     """One answer for each question with passages, and the ``citations`` behind its [n] marks.
 
-    The answer is the best ``quotes`` sentences word for word, or what ``model`` makes of them.
-    Without a sentence that holds a keyword it says so instead of guessing. ``keyword_coverage`` is
-    the share of the question's keywords that the quotes hold.
+    Each admission is judged by its own note, so two patients never add up to one answer. ``match``
+    is ``full`` if every admission named holds all keywords of the question. If it is ``partial``,
+    the answer says what the closest admission lacks; if ``none``, it does not guess. The answer
+    quotes sentences word for word, or is what ``model`` makes of them.
     """
-    citation = F.when(F.size("matched") > 0, F.struct("number", *CITATION, "quote"))
-    covered = F.size(F.array_distinct(F.flatten(F.collect_list("matched"))))
+    asked = questions.select(
+        "question_id", F.col("text").alias("question"), keywords(F.col("text")).alias("keywords")
+    )
+    quotes = F.flatten(F.sort_array(F.collect_list(F.struct("standing", "quotes")))["quotes"])
+
+    def cited(quote: Column, index: Column) -> Column:
+        source = (quote[name].alias(name) for name in (*CITATION, "quote"))
+        return F.struct((index + 1).alias("number"), *source)
+
     gathered = (
-        _evidence(retrieved, questions, quotes)
-        .groupBy("question_id", "question")
-        .agg(
-            F.sort_array(F.collect_list(citation)).alias("citations"),
-            (covered / F.greatest(F.max(F.size("keywords")), F.lit(1))).alias("keyword_coverage"),
-        )
+        _best_admissions(_evidence(retrieved, asked))
+        .groupBy("question_id", "question", "keywords", "missing_keywords")
+        .agg(F.transform(quotes, cited).alias("citations"))
     )
     statements = F.transform(
         "citations",
@@ -80,10 +97,16 @@ def answer(
     if model:
         prompt = F.when(text.isNotNull(), F.format_string(_PROMPT, text, "question"))
         text = _generated(prompt, model)
+    lacking, wanted = F.size("missing_keywords"), F.size("keywords")
+    caveat = F.format_string(PARTIAL_ANSWER, F.array_join("missing_keywords", ", "))
+    text = F.concat(F.when(lacking > 0, caveat).otherwise(""), text)
+    match = F.when(F.size("citations") == 0, "none").when(lacking > 0, "partial").otherwise("full")
     return gathered.select(
         "question_id",
         "question",
         F.coalesce(text, F.lit(NO_ANSWER)).alias("answer"),
         "citations",
-        "keyword_coverage",
+        ((wanted - lacking) / F.greatest(wanted, F.lit(1))).alias("keyword_coverage"),
+        match.alias("match"),
+        "missing_keywords",
     )

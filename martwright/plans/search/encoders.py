@@ -1,28 +1,27 @@
 """Turn text into vectors with a replaceable model."""
 
-import re
-from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
 from hashlib import shake_128
+from itertools import groupby
 from pathlib import PurePath
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.vectors import DIMENSIONS
-from martwright.operators.matrices import EMBEDDING, as_column, unit_rows
-from martwright.sources.stored import StoredTable
+from martwright.operators.matrices import EMBEDDING, as_column, sparse_product, unit_rows
 
 Model = Callable[[Sequence[str]], np.ndarray]
 
-_FUNCTION_WORDS = frozenset(
-    """a about after an and are as at be before by for from had has have in is it of on or our so
+_FUNCTION_WORDS = """
+    a about after an and are as at be before by for from had has have in is it of on or our so
     that the this to was we were what when which who with""".split()
-)
+
+_WINDOWS_AT_ONCE = 64
 
 # The inputs that an exported transformer may take, and what the tokenizer calls them.
 _NETWORK_INPUTS = {
@@ -32,6 +31,15 @@ _NETWORK_INPUTS = {
 }
 
 
+class TextEncoder(Protocol):
+    """What the search jobs need of a model. Vectors of different names are never compared."""
+
+    name: str
+
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Set ``embedding`` to the unit vector of the column ``text``."""
+
+
 class Encoder(NamedTuple):
     """A named model. ``load`` runs once in each task and gives a function from texts to rows."""
 
@@ -39,26 +47,44 @@ class Encoder(NamedTuple):
     load: Callable[[], Model]
     dimensions: int = DIMENSIONS
 
-
-def _load_hashed_words() -> Model:
-    @lru_cache(maxsize=1 << 16)
-    def signs(word: str) -> bytes:
-        digest = shake_128(word.encode()).digest(DIMENSIONS // 8)
-        return (np.unpackbits(np.frombuffer(digest, np.uint8)).astype(np.int8) * 2 - 1).tobytes()
-
-    def encode(text: str) -> np.ndarray:
-        counts = Counter(re.findall(r"[^\W_]+", text.lower()))
-        # Whole weights keep the sum exact, so a text gets the same vector in any batch.
-        weights = [1 if w in _FUNCTION_WORDS else 4 + 4 * n.bit_length() for w, n in counts.items()]
-        directions = np.frombuffer(b"".join(map(signs, counts)), np.int8).reshape(-1, DIMENSIONS)
-        return np.array(weights, dtype=np.float64) @ directions.astype(np.float64)
-
-    return lambda texts: np.array([encode(text) for text in texts])
+    def embed(self, rows: DataFrame, text: str) -> DataFrame:
+        """Set ``embedding`` to the unit vector of the column ``text``."""
+        name, load, dimensions = self
+
+        @F.arrow_udf("array<float>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = load()
+            for batch in batches:
+                texts = batch.fill_null("").dictionary_encode()
+                vectors = np.asarray(model(texts.dictionary.to_pylist()), dtype=np.float64)
+                expected = (len(texts.dictionary), dimensions)
+                if vectors.shape != expected or not np.isfinite(vectors).all():
+                    raise ValueError(f"{name} must give finite values of shape {expected}")
+                yield as_column(unit_rows(vectors).astype(np.float32)[texts.indices.to_numpy()])
+
+        return rows.withColumn(EMBEDDING, encode(text))
+
+
+def _hashed_words(texts: Sequence[str]) -> np.ndarray:
+    split = pc.split_pattern_regex(pc.utf8_lower(pa.array(texts, pa.string())), r"[^\pL\pN]+")
+    words = split.flatten().dictionary_encode()
+    kinds, size = words.dictionary, len(words.dictionary)
+    cells = pc.list_parent_indices(split).to_numpy() * size + words.indices.to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    holders, held = np.divmod(cells, size)
+
+    digests = b"".join(shake_128(w.encode()).digest(DIMENSIONS // 8) for w in kinds.to_pylist())
+    signs = np.unpackbits(np.frombuffer(digests, np.uint8)).view(np.int8).reshape(size, -1) * 2 - 1
+    signs[np.asarray(pc.equal(kinds, ""))] = 0
+    minor = np.asarray(pc.is_in(kinds, pa.array(_FUNCTION_WORDS)))
+    # Whole weights keep the sum exact, so a text gets the same vector in any batch.
+    weights = np.where(minor[held], 1, 4 + 4 * np.frexp(counts)[1])
+    return sparse_product(holders, held, weights, signs, len(texts))
 
 
 # The default needs no download. Each word has a fixed pseudo-random direction and a text is the
 # weighted sum of its words, so it finds shared vocabulary but knows no synonyms.
-HASHED_WORDS = Encoder("hashed-words-1", _load_hashed_words)
+HASHED_WORDS = Encoder("hashed-words-1", lambda: _hashed_words)
 
 
 def onnx_encoder(folder: str, dimensions: int = DIMENSIONS, window: int = 256) -> Encoder:
@@ -81,40 +107,34 @@ def onnx_encoder(folder: str, dimensions: int = DIMENSIONS, window: int = 256) -
         network = InferenceSession(f"{folder}/model.onnx", options)
         fields = {given.name: _NETWORK_INPUTS[given.name] for given in network.get_inputs()}
 
-        def token_sum(piece: Encoding) -> np.ndarray:
-            inputs = {name: np.int64([getattr(piece, field)]) for name, field in fields.items()}
-            return network.run(None, inputs)[0][0].sum(axis=0)
-
-        def encode(text: str) -> np.ndarray:
-            tokens = tokenizer.encode(text, add_special_tokens=False)
-            tokens.truncate(window - tokenizer.num_special_tokens_to_add(False))
-            first = tokenizer.post_process(tokens)
-            return sum(map(token_sum, (first, *first.overflowing)))
-
-        return lambda texts: np.array([encode(text) for text in texts])
+        def token_sums(pieces: Sequence[Encoding]) -> np.ndarray:
+            for piece in pieces:
+                piece.pad(max(len(pieces[-1]), 1))
+            inputs = {
+                name: np.int64([getattr(piece, field) for piece in pieces])
+                for name, field in fields.items()
+            }
+            mask = np.float32([piece.attention_mask for piece in pieces])
+            return np.einsum("pt,ptd->pd", mask, network.run(None, inputs)[0])
+
+        def windows(texts: Sequence[str]) -> Iterator[tuple[int, Encoding]]:
+            for row, tokens in enumerate(tokenizer.encode_batch(texts, add_special_tokens=False)):
+                tokens.truncate(window - tokenizer.num_special_tokens_to_add(False))
+                first = tokenizer.post_process(tokens)
+                yield from ((row, piece) for piece in (first, *first.overflowing))
+
+        def encode(texts: Sequence[str]) -> np.ndarray:
+            sums = np.zeros((len(texts), dimensions))
+            by_length = sorted(windows(texts), key=lambda each: len(each[1]))
+            # A network without a mask would read the padding, so it gets equal lengths only.
+            masked = "attention_mask" in fields
+            for _, run in groupby(by_length, lambda each: masked or len(each[1])):
+                rows, pieces = zip(*run)
+                for start in range(0, len(rows), _WINDOWS_AT_ONCE):
+                    some = slice(start, start + _WINDOWS_AT_ONCE)
+                    np.add.at(sums, list(rows[some]), token_sums(pieces[some]))
+            return sums
+
+        return encode
 
     return Encoder(PurePath(folder).name, load, dimensions)
-
-
-def embed(rows: DataFrame, text: str, encoder: Encoder) -> DataFrame:
-    """Set ``embedding`` to the unit vector of the column ``text``."""
-
-    @F.arrow_udf("array<float>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = encoder.load()
-        for batch in batches:
-            texts = batch.fill_null("").dictionary_encode()
-            vectors = np.asarray(model(texts.dictionary.to_pylist()), dtype=np.float64)
-            expected = (len(texts.dictionary), encoder.dimensions)
-            if vectors.shape != expected or not np.isfinite(vectors).all():
-                raise ValueError(f"{encoder.name} must give finite values of shape {expected}")
-            yield as_column(unit_rows(vectors).astype(np.float32)[texts.indices.to_numpy()])
-
-    return rows.withColumn(EMBEDDING, encode(text))
-
-
-def require_same_encoder(table: StoredTable, encoder: Encoder) -> None:
-    """Raise if the table holds vectors of another model; cosines between the two mean nothing."""
-    used = table.notes.get("encoder", encoder.name)
-    if used != encoder.name:
-        raise ValueError(f"{table.path} was encoded by {used}, not by {encoder.name}")

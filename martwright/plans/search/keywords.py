@@ -7,6 +7,8 @@ from martwright.functions.text import tokens
 from martwright.operators.joins import skew_join
 from martwright.operators.matrices import EMBEDDING
 from martwright.operators.nearest import nearest
+from martwright.operators.ranking import first_per_key
+from martwright.sources.scratch import materialize
 
 # The words of a question that only frame it.
 STOP_WORDS = ("a", "about", "and", "are", "for", "had", "the", "what", "who")
@@ -20,25 +22,19 @@ def keywords(question: Column) -> Column:
 def keyword_matches(texts: DataFrame, key: str, text: str, questions: DataFrame) -> DataFrame:
     """The texts that hold all keywords of a question, and their ``hits``, repeats included.
 
-    Texts and questions meet by token, so a text never sees a question that it shares no word with.
+    A question meets only the texts that hold its rarest keyword, so a common word costs nothing.
     """
-    wanted = keywords(F.col("text"))
-    asked = questions.select(
-        "question_id", F.size(wanted).alias("needed"), F.explode(wanted).alias("token")
-    )
-    # A text lists its distinct tokens and then all of them, so one aggregation counts both.
+    asked = questions.select("question_id", keywords(F.col("text")).alias("wanted"))
+    each = materialize(asked.withColumn("token", F.explode("wanted")))
     listed = texts.select(key, tokens(F.col(text)).alias("all"))
-    listed = listed.withColumn("kinds", F.array_distinct("all")).withColumn("n", F.size("kinds"))
-    occurrences = listed.select(
-        key, "n", F.posexplode(F.concat("kinds", "all")).alias("place", "token")
-    ).select(key, "token", (F.col("place") < F.col("n")).alias("is_kind"))
-    return (
-        skew_join(occurrences, asked, ["token"])
-        .groupBy("question_id", key, "needed")
-        .agg(F.count_if(~F.col("is_kind")).alias("hits"), F.count_if("is_kind").alias("found"))
-        .where(F.col("found") == F.col("needed"))
-        .select("question_id", key, "hits")
-    )
+    held = listed.select(key, F.explode(F.array_distinct("all")).alias("token"))
+    held = materialize(skew_join(held, each.select("token").distinct(), ["token"], "semi"))
+    counted = skew_join(each, held.groupBy("token").count(), ["token"], "left")
+    rarest = first_per_key(counted, ["question_id"], [F.asc_nulls_first("count"), "token"])
+    candidates = skew_join(held, materialize(rarest), ["token"]).join(listed, key)
+    hits = F.size(F.filter("all", lambda token: F.array_contains("wanted", token))).cast("bigint")
+    complete = candidates.where(F.size(F.array_except("wanted", "all")) == 0)
+    return complete.select("question_id", key, hits.alias("hits"))
 
 
 def keyword_misses(sentences: DataFrame, questions: DataFrame, k: int) -> DataFrame:

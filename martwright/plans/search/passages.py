@@ -1,13 +1,19 @@
-"""Cut clinical notes into passages, store them with their vectors, and retrieve them."""
+"""Cut clinical notes into passages, index their vectors, and retrieve them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.text import words
+from martwright.functions.vectors import has_direction
+from martwright.operators.cell_index import CellIndex
+from martwright.operators.joins import not_stored
 from martwright.operators.matrices import EMBEDDING
-from martwright.operators.nearest import nearest
-from martwright.plans.search.encoders import Encoder, embed, require_same_encoder
+from martwright.operators.ranking import first_per_key
+from martwright.plans.search.encoders import HASHED_WORDS, TextEncoder
 from martwright.plans.search.sentences import encode_texts
+from martwright.sources.folding import append_folding
+from martwright.sources.scratch import materialize
+from martwright.sources.sizes import spread
 from martwright.sources.stored import StoredTable
 
 PASSAGE_WORDS = 250
@@ -47,19 +53,69 @@ def chunk(
     return passages.where(F.col("word_count") > 0)
 
 
-def encoded_passages(notes: DataFrame, encoder: Encoder) -> DataFrame:
+def encoded_passages(notes: DataFrame, encoder: TextEncoder) -> DataFrame:
     """The passages of the notes with their ``embedding``."""
-    return embed(chunk(notes, "note"), "passage", encoder)
+    return encoder.embed(chunk(notes, "note"), "passage")
 
 
-def ingest(notes: DataFrame, table: StoredTable, encoder: Encoder) -> DataFrame:
-    """Write the notes' passages and vectors, with the name of the model, and read them back."""
-    return table.write(encoded_passages(notes, encoder), encoder=encoder.name).read()
+class PassageIndex:
+    """One vector index over the passages of all notes that have been added to ``folder``.
 
+    With ``directed_only``, passages and questions that the encoder knows nothing of are left out.
+    """
 
-def retrieve(table: StoredTable, questions: DataFrame, encoder: Encoder, k: int) -> DataFrame:
-    """Each question's ``k`` nearest stored passages, cited by admission and word offset."""
-    require_same_encoder(table, encoder)
-    corpus = table.read().select(*CITATION, "passage", EMBEDDING)
-    found = nearest(corpus, CITATION, encode_texts(questions, encoder), "question_id", k)
-    return found.select("question_id", "rank", *CITATION, "passage", F.col("cosine").alias("score"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        encoder: TextEncoder = HASHED_WORDS,
+        *,
+        directed_only: bool = False,
+    ):
+        self.encoder, self.directed_only = encoder, directed_only
+        self.cells = CellIndex(spark, folder, "citation")
+        self._admissions = StoredTable(spark, f"{folder}/admissions")
+        used = self.cells.vectors.notes.get("encoder", encoder.name)
+        if used != encoder.name:
+            raise ValueError(f"{folder} was encoded by {used}, not by {encoder.name}")
+
+    def _usable(self, vectors: DataFrame) -> DataFrame:
+        return vectors.where(has_direction(F.col(EMBEDDING))) if self.directed_only else vectors
+
+    def add(self, notes: DataFrame) -> "PassageIndex":
+        """Encode and index the ``finalised_notes`` of the admissions that are not indexed yet.
+
+        A sorted list of admissions tells which those are. It is written first, with the version of
+        the index that is to hold them, so what a stopped load left in it can be struck out.
+        """
+        listed, version = self._admissions, self.cells.vectors.version
+        if listed.notes.get("version", 0) > version:
+            listed.write(listed.read().where(F.col("version") <= version), version=version)
+        once = first_per_key(notes, ["admission_id"], notes.columns)
+        known = listed.read(if_missing="admission_id bigint")
+        new = materialize(not_stored(once, known, "admission_id"))
+        if version and new.isEmpty():
+            return self
+        ids = new.select("admission_id", F.lit(version + 1).alias("version"))
+        ids = ids.sortWithinPartitions("admission_id")
+        append_folding(listed, ids, lambda rows: rows.orderBy("admission_id"), version=version + 1)
+        encoded = self._usable(encoded_passages(spread(new, "admission_id"), self.encoder))
+        keyed = encoded.withColumn("citation", F.struct(*CITATION)).drop(*CITATION)
+        self.cells.add(keyed, encoder=self.encoder.name)
+        return self
+
+    def passages(self) -> DataFrame:
+        """Everything that is indexed."""
+        return self.cells.vectors.read().select("citation.*", "*").drop("citation")
+
+    def _asked(self, questions: DataFrame) -> DataFrame:
+        return self._usable(encode_texts(questions, self.encoder))
+
+    def retrieve(self, questions: DataFrame, k: int) -> DataFrame:
+        """Each question's ``k`` nearest passages, cited by admission and word offset."""
+        found = self.cells.search(self._asked(questions), "question_id", k)
+        return found.select("question_id", "rank", "citation.*", "passage", "cosine")
+
+    def recall_of(self, retrieved: DataFrame, questions: DataFrame, k: int) -> DataFrame:
+        """How much of what an exact search finds was ``retrieved``, for each question."""
+        return self.cells.recall_of(retrieved, self._asked(questions), "question_id", k)

@@ -3,18 +3,26 @@
 Rows whose stored embedding is not 384 finite numbers take no part in the jobs that use it.
 """
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.vectors import has_direction, is_vector
 from martwright.operators.matrices import EMBEDDING
 from martwright.operators.neighbour_graph import neighbour_graph
-from martwright.plans.search import answers, keywords, passages, sentences, similarity
-from martwright.plans.search.encoders import HASHED_WORDS, Encoder
+from martwright.plans.search import answers, keywords, passages, sentences, similarity, word_vectors
+from martwright.plans.search.encoders import HASHED_WORDS, TextEncoder
+from martwright.plans.search.passages import PassageIndex
+from martwright.sources.outputs import write_once
 from martwright.sources.readers import read_table
 from martwright.sources.scratch import new_folder
 from martwright.sources.sizes import spread
-from martwright.sources.stored import StoredTable
+
+# The moments at which the second and the third load of notes begin.
+LOAD_STARTS = (datetime(2024, 1, 1, tzinfo=UTC), datetime(2024, 7, 1, tzinfo=UTC))
 
 
 def _sentences(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +79,7 @@ def similarity_ranking(
 
 
 def semantic_search_from_text(
-    spark: SparkSession, folder: str, encoder: Encoder = HASHED_WORDS, k: int = 2
+    spark: SparkSession, folder: str, encoder: TextEncoder = HASHED_WORDS, k: int = 2
 ) -> DataFrame:
     """Encode sentences and questions anew, summarise the topics and find the best matches."""
     corpus = spread(read_table(spark, folder, "topic_sentences").drop(EMBEDDING), "sentence_id")
@@ -79,10 +87,16 @@ def semantic_search_from_text(
     return sentences.search_from_text(corpus, questions, encoder, new_folder(spark, "search"), k)
 
 
-def ann_search(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Index the sentences and find each question's nearest ones approximately."""
-    corpus, questions = _directed(_sentences(spark, folder)), _directed(_questions(spark, folder))
-    return sentences.index_and_search(corpus, questions, new_folder(spark, "index"), k)
+def ann_search(
+    spark: SparkSession, folder: str, k: int = 10, *, report_recall: bool = True
+) -> DataFrame:
+    """Index the sentences, find each question's nearest ones approximately, then check on that."""
+    target, questions = new_folder(spark, "index"), _directed(_questions(spark, folder))
+    index = sentences.build_index(_directed(_sentences(spark, folder)), target, k)
+    found = index.search(questions, "question_id", k)
+    if report_recall:
+        write_once(index.recall_of(found, questions, "question_id", k), f"{target}/recall")
+    return found.select("question_id", "rank", "sentence_id", "cosine")
 
 
 def ann_neighbour_graph(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
@@ -105,31 +119,71 @@ def chunk_notes(
     return passages.chunk(_notes(spark, folder).drop("note_finalised_at"), "note", size, overlap)
 
 
-def embed_passages(spark: SparkSession, folder: str, encoder: Encoder = HASHED_WORDS) -> DataFrame:
-    """Encode and store every passage of the finalised notes."""
-    table = StoredTable(spark, new_folder(spark, "passages"))
-    stored = passages.ingest(_notes(spark, folder), table, encoder)
-    return stored.select(*passages.CITATION, "word_count", EMBEDDING)
+def embed_passages(
+    spark: SparkSession, folder: str, encoder: TextEncoder = HASHED_WORDS
+) -> DataFrame:
+    """Encode every passage of the finalised notes, and write it with the name of the model."""
+    encoded = passages.encoded_passages(_notes(spark, folder), encoder)
+    named = encoded.withColumn("encoder", F.lit(encoder.name))
+    written = write_once(named, new_folder(spark, "passages"))
+    return written.select(*passages.CITATION, "word_count", EMBEDDING)
 
 
 def retrieve_passages(
-    spark: SparkSession, folder: str, encoder: Encoder = HASHED_WORDS, k: int = 5
+    spark: SparkSession, folder: str, encoder: TextEncoder = HASHED_WORDS, k: int = 5
 ) -> DataFrame:
-    """Store the notes' passages, then retrieve the nearest ones for each question."""
-    table = StoredTable(spark, new_folder(spark, "passages"))
-    passages.ingest(_notes(spark, folder), table, encoder)
-    return passages.retrieve(table, read_table(spark, folder, "search_questions"), encoder, k)
+    """Index the notes' passages, then retrieve the nearest ones for each question."""
+    index = PassageIndex(spark, new_folder(spark, "passages"), encoder).add(_notes(spark, folder))
+    found = index.retrieve(read_table(spark, folder, "search_questions"), k)
+    return found.withColumnRenamed("cosine", "score")
+
+
+def grow_passage_index(
+    spark: SparkSession,
+    folder: str,
+    encoder: TextEncoder | None = None,
+    load_starts: Sequence[datetime] = LOAD_STARTS,
+    k: int = 5,
+    *,
+    report_recall: bool = True,
+) -> DataFrame:
+    """Extend one passage index load by load, and retrieve through it after each.
+
+    Without an ``encoder``, one is distilled from the stored embeddings of the sentences.
+    """
+    target, questions = new_folder(spark, "passages"), read_table(spark, folder, "search_questions")
+    encoder = encoder or word_vectors.distil(_sentences(spark, folder), f"{target}/encoder")
+    index, results = PassageIndex(spark, target, encoder, directed_only=True), []
+    begun = ((F.col("note_finalised_at") >= start).cast("int") for start in load_starts)
+    load = sum(begun, F.lit(1))
+    for number in range(1, len(load_starts) + 2):
+        found = index.add(_notes(spark, folder).where(load == number)).retrieve(questions, k)
+        if report_recall:
+            write_once(index.recall_of(found, questions, k), f"{target}/recall/load_no={number}")
+        size = F.lit(index.cells.size).cast("bigint").alias("indexed_passages")
+        results.append(found.select(F.lit(number).alias("load_no"), "*", size))
+    return reduce(DataFrame.union, results)
+
+
+def learn_paraphrase_encoder(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Learn an encoder from all texts, and find what each question asks said in other words."""
+    corpus = spread(read_table(spark, folder, "topic_sentences").drop(EMBEDDING), "sentence_id")
+    texts = corpus.select("text").union(_notes(spark, folder).select("note"))
+    encoder = word_vectors.learn(texts, new_folder(spark, "encoder"))
+    questions = read_table(spark, folder, "search_questions")
+    return sentences.paraphrases_of(questions, corpus, encoder, k)
 
 
 def answer_questions_with_citations(
     spark: SparkSession,
     folder: str,
-    encoder: Encoder = HASHED_WORDS,
+    encoder: TextEncoder = HASHED_WORDS,
     model: answers.LanguageModel | None = None,
+    k: int = 20,
 ) -> DataFrame:
-    """Answer each question with cited sentences from its retrieved passages."""
+    """Name the admissions that answer each question, citing its ``k`` retrieved passages."""
     questions = read_table(spark, folder, "search_questions")
-    return answers.answer(retrieve_passages(spark, folder, encoder), questions, model=model)
+    return answers.answer(retrieve_passages(spark, folder, encoder, k), questions, model)
 
 
 def keyword_search(spark: SparkSession, folder: str) -> DataFrame:

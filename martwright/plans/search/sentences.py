@@ -5,18 +5,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import has_token
-from martwright.operators.cell_index import CellIndex, recall_by_query
+from martwright.functions.text import has_token, tokens
+from martwright.operators.cell_index import CellIndex
 from martwright.operators.clustering import assign_clusters, fit_clusters
 from martwright.operators.matrices import EMBEDDING, as_column
-from martwright.operators.nearest import nearest
+from martwright.operators.nearest import AVOID, nearest
 from martwright.plans.search import similarity
-from martwright.plans.search.encoders import Encoder, embed
+from martwright.plans.search.encoders import TextEncoder
+from martwright.plans.search.keywords import keywords
 from martwright.session import side_by_side
 from martwright.sources.literals import few_rows
+from martwright.sources.outputs import write_all, write_once
 from martwright.sources.scratch import checkpoint, materialize
 from martwright.sources.sizes import spread
-from martwright.sources.stored import store, store_all
 
 _KEY = "sentence_id"
 
@@ -25,25 +26,25 @@ def _for_many_passes(sentences: DataFrame) -> DataFrame:
     return checkpoint(spread(sentences.select(_KEY, EMBEDDING), _KEY))
 
 
-def encode_texts(rows: DataFrame, encoder: Encoder) -> DataFrame:
+def encode_texts(rows: DataFrame, encoder: TextEncoder) -> DataFrame:
     """The rows whose ``text`` holds a letter or digit, with a fresh ``embedding``."""
-    return embed(rows.drop(EMBEDDING).where(has_token(F.col("text"))), "text", encoder)
+    return encoder.embed(rows.drop(EMBEDDING).where(has_token(F.col("text"))), "text")
 
 
 def search_from_text(
-    sentences: DataFrame, questions: DataFrame, encoder: Encoder, folder: str, k: int
+    sentences: DataFrame, questions: DataFrame, encoder: TextEncoder, folder: str, k: int
 ) -> DataFrame:
     """Encode both sides with one model and return each question's ``k`` best sentences.
 
-    ``folder`` receives ``sentence_vectors``, ``within_topics`` and ``across_topics``.
+    A new ``folder`` receives ``sentence_vectors``, ``within_topics`` and ``across_topics``.
     """
-    encoded = encode_texts(sentences, encoder)
-    vectors = store(encoded, f"{folder}/sentence_vectors", encoder=encoder.name)
+    encoded = encode_texts(sentences, encoder).withColumn("encoder", F.lit(encoder.name))
+    vectors = write_once(encoded, f"{folder}/sentence_vectors")
 
     def summarise_topics() -> None:
         means = materialize(similarity.topic_means(vectors))
         within, across = similarity.within_topics(means), similarity.across_topics(means)
-        store_all({"within_topics": within, "across_topics": across}, folder)
+        write_all({"within_topics": within, "across_topics": across}, folder)
 
     best, _ = side_by_side(
         sentences.sparkSession,
@@ -53,16 +54,20 @@ def search_from_text(
     return best
 
 
-def index_and_search(sentences: DataFrame, questions: DataFrame, folder: str, k: int) -> DataFrame:
-    """Build an index in ``folder`` and search it; write each question's ``recall`` beside it."""
-    vectors = _for_many_passes(sentences)
-    found, exact = side_by_side(
-        sentences.sparkSession,
-        lambda: CellIndex.build(vectors, _KEY, folder, k).search(questions, "question_id", k),
-        lambda: materialize(nearest(vectors, [_KEY], questions, "question_id", k)),
-    )
-    store(recall_by_query(found, exact, "question_id"), f"{folder}/recall")
-    return found.select("question_id", "rank", _KEY, "cosine")
+def paraphrases_of(
+    questions: DataFrame, sentences: DataFrame, encoder: TextEncoder, k: int
+) -> DataFrame:
+    """For each question with keywords, the ``k`` nearest sentences that hold none of them."""
+    corpus = encode_texts(sentences.select(_KEY, "text"), encoder)
+    corpus = corpus.withColumn(AVOID, tokens(F.col("text")))
+    worded = questions.withColumn(AVOID, keywords(F.col("text"))).where(F.size(AVOID) > 0)
+    found = nearest(corpus, [_KEY], encode_texts(worded, encoder), "question_id", k)
+    return found.select("question_id", "rank", _KEY, "cosine", "text")
+
+
+def build_index(sentences: DataFrame, folder: str, k: int) -> CellIndex:
+    """An index in ``folder`` that is tuned to find a vector's ``k`` nearest sentences."""
+    return CellIndex(sentences.sparkSession, folder, _KEY, k).build(_for_many_passes(sentences))
 
 
 def cluster(sentences: DataFrame, folder: str, k: int) -> DataFrame:
@@ -81,5 +86,5 @@ def cluster(sentences: DataFrame, folder: str, k: int) -> DataFrame:
         "clusters": spark.createDataFrame(clusters).where(F.col("sentences") > 0),
         "convergence": few_rows(spark, outcome, "iterations int, converged boolean"),
     }
-    store_all(reports, folder)
+    write_all(reports, folder)
     return assign_clusters(vectors, _KEY, fitted)

@@ -3,38 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import not_stored
-from martwright.operators.ranking import first_per_key
-from martwright.plans.search import passages
-from martwright.plans.search.encoders import HASHED_WORDS, Encoder, require_same_encoder
+from martwright.plans.search.encoders import HASHED_WORDS, TextEncoder
+from martwright.plans.search.passages import PassageIndex, finalised_notes
 from martwright.streaming.job import StreamJob
-from martwright.streaming.sinks import append_once
 
 
 class NoteIndex(StreamJob):
-    """Appends each admission's finalised note once to ``passages``, which ``retrieve`` searches.
+    """Adds each admission's finalised note once to the ``PassageIndex`` in ``passages``.
 
-    An admission may pass by as a draft first, and again after it was indexed.
+    An admission may pass by as a draft first, and again after it was indexed. Batch loads can
+    extend the same index while the stream is not running.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, encoder: Encoder = HASHED_WORDS):
+    def __init__(self, spark: SparkSession, folder: str, encoder: TextEncoder = HASHED_WORDS):
         super().__init__(spark, folder)
-        self.passages, self.encoder = self.table("passages"), encoder
-        require_same_encoder(self.passages, encoder)
+        self.index = PassageIndex(spark, f"{folder}/passages", encoder)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return passages.finalised_notes(stream)
+        return finalised_notes(stream)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        # Encoding costs far more than reading, so the notes are dealt to every core.
-        dealt = rows.repartition(self.spark.sparkContext.defaultParallelism, "admission_id")
-        notes = first_per_key(dealt, ["admission_id"], ["note_finalised_at", "note"])
-        indexed = self.passages.read(if_missing="admission_id bigint, chunk_no int")
-        new = not_stored(notes, indexed.where(F.col("chunk_no") == 0), "admission_id")
-        encoded = passages.encoded_passages(new, self.encoder)
-        append_once(self.passages, encoded, batch, encoder=self.encoder.name)
+        self.index.add(rows)
 
     def result(self) -> DataFrame:
         """For each indexed note, its stored passages and their words, overlaps included."""
-        notes = self.passages.read().groupBy("admission_id", "note_finalised_at")
+        notes = self.index.passages().groupBy("admission_id", "note_finalised_at")
         return notes.agg(F.count("*").alias("passages"), F.sum("word_count").alias("stored_words"))

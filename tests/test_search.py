@@ -1,14 +1,15 @@
 """All notes in these tests are made up."""
 
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.plans.search import answers, keywords, passages, queries, sentences, similarity
-from martwright.plans.search.encoders import HASHED_WORDS, Encoder, embed, onnx_encoder
+from martwright.plans.search.encoders import HASHED_WORDS, Encoder, onnx_encoder
+from martwright.plans.search.passages import PassageIndex
 from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_table
-from martwright.sources.stored import StoredTable
 from tests.support import bag, tuples
 from tests.toy_model import write_toy_model
 
@@ -58,7 +59,7 @@ def test_keywords_match_whole_tokens_in_any_order(spark, at_scale):
 def test_equal_texts_get_equal_unit_vectors_in_any_batch(spark):
     texts = notes_of(spark, "dry cough", "the", "?!", "COUGH, dry", "dry cough")
     first, second = (
-        np.array([v for _, v in sorted(tuples(embed(rows, "note", HASHED_WORDS).drop("note")))])
+        np.array([v for _, v in sorted(tuples(HASHED_WORDS.embed(rows, "note").drop("note")))])
         for rows in (texts, texts.coalesce(1))
     )
     assert first.shape == (5, 384) and np.array_equal(first, second)
@@ -69,16 +70,26 @@ def test_equal_texts_get_equal_unit_vectors_in_any_batch(spark):
 def test_a_model_with_the_wrong_width_is_refused(spark):
     narrow = Encoder("narrow", lambda: lambda texts: np.ones((len(texts), 3)))
     with pytest.raises(Exception, match="narrow must give"):
-        embed(notes_of(spark, "text"), "note", narrow).collect()
+        narrow.embed(notes_of(spark, "text"), "note").collect()
 
 
 def test_an_onnx_model_finds_synonyms_and_reads_long_texts_whole(spark, tmp_path):
     write_toy_model(tmp_path, {"fever": [1, 0], "pyrexia": [1, 0], "cough": [0, 1]})
     encoder = onnx_encoder(str(tmp_path), dimensions=2, window=4)
-    table = StoredTable(spark, f"{tmp_path}/passages")
-    passages.ingest(notes_of(spark, "cough", "and " * 20 + "pyrexia"), table, encoder)
-    found = passages.retrieve(table, questions_of(spark, "fever"), encoder, 2)
-    assert sorted(tuples(found, "rank", "admission_id", "score")) == [(1, 1, 1.0), (2, 0, 0.0)]
+    index = PassageIndex(spark, f"{tmp_path}/passages", encoder)
+    index.add(notes_of(spark, "cough", "and " * 20 + "pyrexia"))
+    found = index.retrieve(questions_of(spark, "fever"), 2)
+    assert sorted(tuples(found, "rank", "admission_id", "cosine")) == [(1, 1, 1.0), (2, 0, 0.0)]
+
+
+@pytest.mark.parametrize(("masked", "calls"), [(True, 1), (False, 2)])
+def test_the_network_is_called_for_many_texts_at_once(tmp_path, monkeypatch, masked, calls):
+    write_toy_model(tmp_path, {"[UNK]": [9, 9], "fever": [1, 0], "cough": [0, 1]}, masked)
+    run, made = onnxruntime.InferenceSession.run, []
+    monkeypatch.setattr(onnxruntime.InferenceSession, "run", lambda *a: made.append(1) or run(*a))
+    model = onnx_encoder(str(tmp_path), dimensions=2).load()
+    assert model(["fever cough cough", "fever"] * 20).tolist() == [[1, 2], [1, 0]] * 20
+    assert len(made) == calls
 
 
 def test_another_encoder_can_be_used_but_not_mixed(spark, tmp_path):
@@ -86,12 +97,21 @@ def test_another_encoder_can_be_used_but_not_mixed(spark, tmp_path):
         return [[text.count("a"), text.count("b")] for text in texts]
 
     letters = Encoder("letters", lambda: count_letters, dimensions=2)
-    table, asked = StoredTable(spark, str(tmp_path)), questions_of(spark, "b", "...")
-    passages.ingest(notes_of(spark, "aa", "bb", "ab"), table, letters)
-    found = passages.retrieve(table, asked, letters, 5)
+    index = PassageIndex(spark, str(tmp_path), letters).add(notes_of(spark, "aa", "bb", "ab"))
+    found = index.retrieve(questions_of(spark, "b", "..."), 5)
     assert sorted(tuples(found, "rank", "passage")) == [(1, "bb"), (2, "ab"), (3, "aa")]
     with pytest.raises(ValueError, match="encoded by letters"):
-        passages.retrieve(table, asked, HASHED_WORDS, 5)
+        PassageIndex(spark, str(tmp_path))
+
+
+def test_a_stopped_or_repeated_load_leaves_each_note_once(spark, tmp_path, stop_before_publishing):
+    notes, index = notes_of(spark, *"abcdef"), PassageIndex(spark, str(tmp_path))
+    index.add(notes.where("admission_id < 4"))
+    stop_before_publishing("vectors")
+    with pytest.raises(InterruptedError):
+        index.add(notes.where("admission_id = 4"))
+    index.add(notes.where("admission_id = 5")).add(notes).add(notes)
+    assert sorted(tuples(index.passages(), "admission_id", "passage")) == list(enumerate("abcdef"))
 
 
 def test_search_from_text_writes_vectors_and_topic_summaries(spark, tmp_path):
@@ -103,25 +123,29 @@ def test_search_from_text_writes_vectors_and_topic_summaries(spark, tmp_path):
     (first, score), (second, _) = tuples(best.orderBy("rank"), "sentence_id", "cosine")
     assert (first, score, second) == (2, 1.0, 1)
     for name, rows in {"sentence_vectors": 3, "within_topics": 2, "across_topics": 1}.items():
-        assert StoredTable(spark, f"{tmp_path}/{name}").read().count() == rows
+        assert spark.read.parquet(f"{tmp_path}/{name}").count() == rows
 
 
-def test_answers_quote_their_sources_or_abstain(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    asked = questions_of(spark, "Who had dry cough?", "gout")
-    notes = notes_of(spark, "Slept well. Dry cough at 37.2 degrees. Ate.", "Cough. Cough.")
-    passages.ingest(notes, table, HASHED_WORDS)
-    retrieved = passages.retrieve(table, asked, HASHED_WORDS, 5)
-    quoted = 'Admission 0: "Dry cough at 37.2 degrees." [1] Admission 1: "Cough." [2]'
-    found = tuples(answers.answer(retrieved, asked), "answer", "keyword_coverage")
-    assert sorted(found) == [(quoted, 1.0), (answers.NO_ANSWER, 0.0)]
+def test_each_admission_answers_by_its_own_note_or_is_marked_as_partial(spark):
+    asked = questions_of(spark, "Who had dry cough?", "cough and rash", "gout", "the")
+    notes = notes_of(spark, "Slept well. Dry cough at 37.2 degrees. Ate.", "Rash.", "Cough. Dry.")
+    retrieved = passages.chunk(notes, "note").withColumns(
+        {"rank": F.col("admission_id") + 1, "question_id": F.explode(F.lit([0, 1, 2, 3]))}
+    )
+    first = 'Admission 0: "Dry cough at 37.2 degrees." [1]'
+    found = answers.answer(retrieved, asked).orderBy("question_id")
+    assert tuples(found, "match", "answer", "keyword_coverage") == [
+        ("full", f'{first} Admission 2: "Cough." [2] Admission 2: "Dry." [3]', 1.0),
+        ("partial", answers.PARTIAL_ANSWER % "rash" + first, 0.5),
+        *[("none", answers.NO_ANSWER, 0.0)] * 2,
+    ]
 
     def shout(prompts):
         return [prompt.upper() for prompt in prompts]
 
     generated = answers.answer(retrieved, asked, model=lambda: shout)
     said = dict(tuples(generated, "question_id", "answer"))
-    assert quoted.upper() in said[0] and said[1] == answers.NO_ANSWER
+    assert first.upper() in said[0] and said[2] == answers.NO_ANSWER
 
 
 def test_text_search_finds_the_topic_of_the_question(spark, tables):

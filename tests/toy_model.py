@@ -26,7 +26,7 @@ def _port(name: bytes, element_type: int) -> bytes:
     return _message((1, name), (2, _message((1, _message((1, element_type))))))
 
 
-def write_toy_model(folder: Path, vectors: dict[str, list[float]]) -> None:
+def write_toy_model(folder: Path, vectors: dict[str, list[float]], masked: bool = False) -> None:
     vectors = {"[UNK]": [0, 0], "[CLS]": [0, 0], **vectors}
     tokenizer = Tokenizer(models.WordLevel({word: n for n, word in enumerate(vectors)}, "[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
@@ -37,6 +37,8 @@ def write_toy_model(folder: Path, vectors: dict[str, list[float]]) -> None:
     table = _message((1, len(vectors)), (1, 2), (2, FLOAT), (8, b"table"), (9, values))
     lookup = _message((1, b"table"), (1, b"input_ids"), (2, b"vectors"), (4, b"Gather"))
     ports = (11, _port(b"input_ids", INT64)), (12, _port(b"vectors", FLOAT))
+    if masked:
+        ports += ((11, _port(b"attention_mask", INT64)),)
     graph = _message((1, lookup), (2, b"toy"), (5, table), *ports)
     format_version, operator_set = (1, 8), (8, _message((2, 13)))
     (folder / "model.onnx").write_bytes(_message(format_version, (7, graph), operator_set))
