@@ -36,4 +36,6 @@ SCHEMAS = {
     "icu_vitals": """
         reading_id bigint, admission_id bigint, metric string, reading double,
         measured_at timestamp, received_at timestamp""",
+    "customer_identifiers": "link_id bigint, customer_id string, kind string, identifier_id bigint",
+    "fraud_reviews": "review_id bigint, transaction_id string, reviewed_on date, is_fraud boolean",
 }

@@ -1,167 +1,68 @@
-"""Score arriving sales for fraud against what earlier exports have shown.
+"""Keep a fraud score for every sale while the till exports arrive."""
 
-There are no fraud labels to learn from, so the score combines signals that an analyst can read.
-Pattern signals compare a sale with its product's and its customer's habits. The relationship signal
-looks at the customer's new edges in the graph of who shops where.
-"""
-
-import math
-from functools import reduce
-from operator import mul
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
-from martwright.operators.screening import accepted, rejected
-from martwright.plans.warehouse import cleaning
-from martwright.session import side_by_side
+from martwright.operators.ranking import first_per_key
+from martwright.plans.fraud.scoring import DAYS_BEFORE, SALE, FraudModel
 from martwright.sources.scratch import materialize
-from martwright.streaming.job import StreamJob
-from martwright.streaming.sinks import KeyedTable, append_once, is_due
-
-# How strongly each signal alone points to fraud. It takes two to reach the flag.
-WEIGHTS = {
-    "odd_price": 0.45,
-    "bulk_quantity": 0.40,
-    "spend_spike": 0.30,
-    "burst": 0.30,
-    "store_hopping": 0.35,
-}
-FLAG_FROM = 0.5
-
-# A habit needs this many earlier sales.
-_LEAST_HISTORY = 5
-
-# Habits are geometric means, which a single absurd sale cannot drag far. Their logarithms are kept
-# in whole thousandths, so the sums do not depend on how the stream was cut.
-_LOG_UNIT = 1000
-
-_SHOWN = (
-    "line_no",
-    "transaction_id",
-    "export_date",
-    "customer_id",
-    "store_name",
-    "total_sale_amount",
-)
-
-
-def _measured(sales: DataFrame) -> DataFrame:
-    def scaled_log(column: str) -> Column:
-        return F.rint(F.log(column) * _LOG_UNIT).cast("bigint")
-
-    return sales.select(
-        *_SHOWN,
-        "product_name",
-        F.lit(1).alias("sales"),
-        scaled_log("unit_price").alias("log_price"),
-        scaled_log("units_sold").alias("log_units"),
-        scaled_log("total_sale_amount").alias("log_amount"),
-    )
-
-
-def _signals() -> dict[str, Column]:
-    product, customer = F.col("product"), F.col("customer")
-    known_product = product["past_sales"] >= _LEAST_HISTORY
-    known_customer = customer["past_sales"] >= _LEAST_HISTORY
-
-    def above_habit(measure: str, profile: Column) -> Column:
-        habit = F.try_divide(profile[f"past_{measure}"], profile["past_sales"])
-        return (F.col(measure) - habit) / _LOG_UNIT
-
-    return {
-        "odd_price": known_product & (F.abs(above_habit("log_price", product)) > math.log(2)),
-        "bulk_quantity": known_product & (above_habit("log_units", product) > math.log(5)),
-        "spend_spike": known_customer & (above_habit("log_amount", customer) > math.log(50)),
-        "burst": known_customer
-        & (customer["sales"] * customer["past_days"] >= 3 * customer["past_sales"]),
-        "store_hopping": known_customer
-        & (customer["new_stores"] >= 2)
-        & (customer["new_stores"] * customer["past_days"] >= 3 * customer["past_new_stores"]),
-    }
-
-
-def _by_export(rows: DataFrame, habits: KeyedTable, *summed: str, **others: Column) -> DataFrame:
-    """The measures of each key and export, and as ``past_<measure>`` their totals before it."""
-    measures = {name: F.sum(name) for name in ("sales", *summed)} | others
-    exports = rows.groupBy(*habits.keys, "export_date")
-    daily = exports.agg(*(measure.alias(name) for name, measure in measures.items()))
-    stored = habits.look_up(daily.drop("export_date"))
-    # A key has one row for each export here. The stored total has no date and so sorts first.
-    earlier = Window.partitionBy(*habits.keys).orderBy("export_date")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    past = {f"past_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in measures}
-    together = daily.unionByName(stored, allowMissingColumns=True)
-    return materialize(together.withColumns(past).where(F.col("export_date").isNotNull()))
-
-
-def _learn(habits: KeyedTable, exports: DataFrame, batch: str) -> None:
-    own = [name for name in exports.columns if not name.startswith("past_")]
-    habits.update(habits.merge(exports.select(own).drop("export_date")), batch)
-
-
-def _score(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    def describe(rows: DataFrame, exports: DataFrame, key: str, name: str) -> DataFrame:
-        keys = [key, "export_date"]
-        habits = exports.select(*keys, F.struct(*exports.drop(*keys).columns).alias(name))
-        return skew_join(rows, habits, keys, counted_on=sales)
-
-    described = describe(sales, products, "product_name", "product")
-    described = describe(described, customers, "customer_id", "customer")
-    signals = _signals()
-    doubts = (F.when(raised, 1 - WEIGHTS[name]).otherwise(1.0) for name, raised in signals.items())
-    names = (F.when(raised, name) for name, raised in signals.items())
-    return described.select(
-        *_SHOWN,
-        F.concat_ws(",", *names).alias("signals"),
-        F.round(1 - reduce(mul, doubts), 10).alias("fraud_score"),
-    ).withColumn("flagged", F.col("fraud_score") >= FLAG_FROM)
-
-
-class FraudScores(StreamJob):
-    """Appends a score for every valid row to ``scores``; invalid rows go to ``quarantine``.
-
-    A row is judged by its own export and the ones before it, never by later ones. If exports arrive
-    whole and in order, the scores do not depend on how the stream is cut.
+from martwright.sources.stored import laid_out
+from martwright.streaming.sales import SalesJob
+from martwright.streaming.sinks import append_once, is_due, partitions_of
+
+_MONTH = "sale_month"
+
+
+def _month(days_later: int = 0) -> Column:
+    return F.trunc(F.date_add("sale_date", days_later), "month")
+
+
+def _in_force(entries: DataFrame) -> DataFrame:
+    """The latest entry of each sale, unless it withdraws the sale from its customer and day."""
+    place = ["transaction_id", "customer_id", "sale_date"]
+    return first_per_key(entries, place, [F.desc("revision"), F.desc("counts")]).where("counts")
+
+
+def _by_month(entries: DataFrame) -> DataFrame:
+    return laid_out(entries.withColumn(_MONTH, _month()), _MONTH, "sale_date")
+
+
+class FraudScores(SalesJob):
+    """Appends to ``scores`` the sales of each batch, and again those whose week the batch changed.
+
+    The latest scores equal those of one batch run over all sales, however the stream was cut or
+    ordered. A batch reads only the months that it touches, and of them only its own customers.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    sale_columns = SALE
+
+    def __init__(self, spark: SparkSession, folder: str, model: FraudModel | None = None):
         super().__init__(spark, folder)
-        self.scores, self.quarantine = self.table("scores"), self.table("quarantine")
-        self.products = KeyedTable.of_sums(self.table("product_habits"), ["product_name"])
-        self.customers = KeyedTable.of_sums(self.table("customer_habits"), ["customer_id"])
-        self.visits = KeyedTable.of_sums(self.table("visits"), ["customer_id", "store_name"])
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        judged = cleaning.judge_rows(rows)
-        side_by_side(
-            self.spark,
-            lambda: self._score_and_learn(cleaning.priced(accepted(judged)), batch),
-            lambda: append_once(self.quarantine, rejected(judged).drop("sale_date"), batch),
-        )
-
-    def _score_and_learn(self, valid: DataFrame, batch: str) -> None:
-        if not is_due(self.visits.table, batch):
+        self.scores, self.model = self.table("scores", _MONTH), model or FraudModel.untrained(spark)
+
+    def book(self, added: DataFrame, replaced: DataFrame, batch: str) -> None:
+        if not is_due(self.scores, batch):
             return
-        sales = materialize(_measured(valid))
-        products, visits = side_by_side(
-            self.spark,
-            lambda: _by_export(sales, self.products, "log_price", "log_units"),
-            lambda: _by_export(sales, self.visits, "log_amount"),
-        )
-        new_stores, days = F.count_if(F.col("past_sales") == 0), F.lit(1).cast("bigint")
-        customers = _by_export(
-            visits, self.customers, "log_amount", new_stores=new_stores, days=days
-        )
-        # Whatever is computed from a table is written before that table takes the batch.
-        append_once(self.scores, _score(sales, products, customers), batch)
-        side_by_side(
-            self.spark,
-            lambda: _learn(self.products, products, batch),
-            lambda: _learn(self.customers, customers, batch),
-        )
-        _learn(self.visits, visits, batch)
+        revision = self.scores.version
+
+        def entries(sales: DataFrame, counts: bool) -> DataFrame:
+            return sales.withColumns({"revision": F.lit(revision), "counts": F.lit(counts)})
+
+        withdrawn = entries(replaced.select(*SALE), False)
+        moves = materialize(entries(added.select(*SALE), True).union(withdrawn))
+        nearby = F.explode(F.array(_month(-DAYS_BEFORE), _month(DAYS_BEFORE))).alias(_MONTH)
+        stored = self.scores.read(partitions_of(moves.select(nearby), _MONTH), moves.schema)
+        buyers = moves.select("customer_id").distinct()
+        own = skew_join(stored.select(moves.columns), buyers, ["customer_id"], "semi")
+        history = materialize(_in_force(moves.unionByName(own)))
+
+        week_after = F.sequence("sale_date", F.date_add("sale_date", DAYS_BEFORE))
+        stirred = moves.select("customer_id", F.explode(week_after).alias("sale_date")).distinct()
+        changed = skew_join(history, stirred, stirred.columns, "semi")
+        scored = entries(self.model.scored(changed, history), True)
+        rows = scored.unionByName(moves.where(~F.col("counts")), allowMissingColumns=True)
+        append_once(self.scores, _by_month(rows), batch, _by_month)
 
     def result(self) -> DataFrame:
-        return self.scores.read()
+        return _in_force(self.scores.read()).drop("revision", "counts", _MONTH)

@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import MONEY_TOTAL
-from martwright.operators.screening import accepted, rejected
-from martwright.plans.warehouse import cleaning
-from martwright.plans.warehouse.merge import VERSION
-from martwright.session import side_by_side
-from martwright.sources.scratch import materialize
-from martwright.streaming.job import StreamJob
-from martwright.streaming.sinks import KeyedTable, append_once, is_due
+from martwright.streaming.sales import SalesJob
+from martwright.streaming.sinks import KeyedTable
 
-_SALE = ("transaction_id", *VERSION, "store_name", "sale_date", "total_sale_amount")
 _GROUP = ("store_name", "year", "month_number")
 
 
@@ -26,40 +20,22 @@ def _movements(sales: DataFrame, sign: int) -> DataFrame:
     )
 
 
-class StoreRevenue(StreamJob):
-    """Keeps each transaction's newest valid row in ``sales``, and their ``totals``.
+class StoreRevenue(SalesJob):
+    """Keeps the ``totals`` of the settled sales.
 
     A newer version adds its own amount and takes back that of the version it replaces, whichever
-    month or store that was in. Invalid rows go to ``quarantine``.
+    month or store that was in.
     """
 
+    sale_columns = ("transaction_id", "store_name", "sale_date", "total_sale_amount")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.sales = KeyedTable.of_newest(self.table("sales"), ["transaction_id"], VERSION)
         self.totals = KeyedTable.of_sums(self.table("totals"), _GROUP)
-        self.quarantine = self.table("quarantine")
-
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        judged = cleaning.judge_rows(rows)
-        side_by_side(
-            self.spark,
-            lambda: self._book(cleaning.priced(accepted(judged)).select(*_SALE), batch),
-            lambda: append_once(self.quarantine, rejected(judged).drop("sale_date"), batch),
-        )
 
-    def _book(self, arrived: DataFrame, batch: str) -> None:
-        if not is_due(self.sales.table, batch):
-            return
-        arrived = materialize(self.sales.merge(arrived))
-        known = materialize(self.sales.look_up(arrived))
-        was = known.select("transaction_id", F.struct(*_SALE).alias("was"))
-        newer = F.struct(*VERSION) > F.struct(*(f"was.{name}" for name in VERSION))
-        changes = arrived.join(was, "transaction_id", "left").where(F.col("was").isNull() | newer)
-        replaced = changes.where(F.col("was").isNotNull()).select("was.*")
-        net = self.totals.merge(_movements(changes, 1).union(_movements(replaced, -1)))
-        # Totals go first: until the sales have the batch too, a repeat finds the same changes.
-        self.totals.update(net, batch)
-        self.sales.update(changes.drop("was"), batch)
+    def book(self, added: DataFrame, replaced: DataFrame, batch: str) -> None:
+        movements = _movements(added, 1).union(_movements(replaced, -1))
+        self.totals.update(self.totals.merge(movements), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read().where(F.col("total_transactions") > 0)
