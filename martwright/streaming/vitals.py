@@ -1,20 +1,24 @@
 """Jobs on the stream of bedside readings."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import micros, micros_between, utc_date
+from martwright.functions.dates import micros, micros_between, utc_date, utc_week_start
 from martwright.operators.joins import not_stored
 from martwright.operators.screening import accepted, rejected, with_reason
 from martwright.plans.hospital import vitals
 from martwright.plans.hospital.vitals import DAY
 from martwright.session import side_by_side
+from martwright.sources.scratch import materialize
 from martwright.sources.stored import laid_out
 from martwright.streaming.job import StreamJob
 from martwright.streaming.sinks import append_once, is_due, partitions_of
 
+_WEEK = "measured_week"
+
 
 class ReadingStore(StreamJob):
     """Appends each reading once to ``readings``, by day, however late or often it is delivered.
@@ -28,11 +32,11 @@ class ReadingStore(StreamJob):
         self.readings, self.quarantine = self.table("readings", DAY), self.table("quarantine")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        judged = with_reason(rows.distinct(), vitals.incomplete())
+        judged = materialize(with_reason(rows.distinct(), vitals.incomplete()))
 
         def append_readings() -> None:
             dated = vitals.with_day(accepted(judged))
-            days = partitions_of(vitals.with_day(vitals.complete(rows)), DAY)
+            days = partitions_of(dated, DAY)
             new = not_stored(dated, self.readings.read(days, dated.schema), "reading_id")
             append_once(self.readings, vitals.in_time_order(new), batch, vitals.in_time_order)
 
@@ -49,46 +53,38 @@ class ReadingStore(StreamJob):
 class LiveStatistics(StreamJob):
     """Keeps ``buckets`` of statistics current, and sets ``late_readings`` aside.
 
-    A reading is late by its own two timestamps, so the result does not depend on how the stream is
-    cut. The watermark only bounds the memory of delivered ids: first deliveries must reach the
-    stream within ``disorder`` of the order of their ``received_at``. With ``None`` any order will
-    do, and every id is remembered.
+    A reading is late by its own two timestamps, and copies are looked for among the ``counted`` ids
+    of the batch's weeks. So the result depends neither on how the stream is cut nor on the order in
+    which its files come, and no reading is ever too old to count.
     """
 
-    output_mode = "update"
-    keeps_state = True
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         width: timedelta = vitals.HOUR,
         late_after: timedelta = timedelta(minutes=10),
-        disorder: str | None = "1 day",
     ):
         super().__init__(spark, folder)
-        self.width, self.late_after, self.disorder = width, late_after, disorder
+        self.width, self.late_after = width, late_after
         self.buckets, self.late_readings = self.table("buckets", DAY), self.table("late_readings")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        watched = vitals.measurable(stream)
-        if self.disorder:
-            watched = watched.withWatermark("received_at", self.disorder)
-        # ``dropDuplicates`` would shuffle every copy of a reading to one task, while an aggregation
-        # combines them first. The clock stands still during a batch, so a reading is new as long
-        # as all its deliveries have one time.
-        seen = watched.withColumn("seen", F.current_timestamp()).groupBy(*stream.columns)
-        return seen.agg((F.min("seen") == F.max("seen")).alias("new")).where("new").drop("new")
+        self.counted = self.table("counted", _WEEK)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if self.buckets.exists() and rows.isEmpty():
+        if not is_due(self.counted, batch):
             return
+        dated = vitals.measurable(rows).withColumn(_WEEK, utc_week_start(F.col("measured_at")))
+        known = self.counted.read(partitions_of(dated, _WEEK), dated.schema)
+        new = materialize(not_stored(dated.distinct(), known, "reading_id"))
         late = micros_between(F.col("measured_at"), F.col("received_at")) > micros(self.late_after)
         side_by_side(
             self.spark,
-            lambda: self._add_to_buckets(rows.where(~late), batch),
-            lambda: append_once(self.late_readings, rows.where(late), batch),
+            lambda: self._add_to_buckets(new.where(~late), batch),
+            lambda: append_once(self.late_readings, new.where(late).drop(_WEEK), batch),
         )
+        # The ids go last: until they have the batch, a repeat finds the same new readings.
+        in_order = partial(laid_out, partition_by=_WEEK)
+        append_once(self.counted, in_order(new.select("reading_id", _WEEK)), batch, in_order)
 
     def _add_to_buckets(self, readings: DataFrame, batch: str) -> None:
         if not is_due(self.buckets, batch):

@@ -8,7 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martwright.plans.fraud.rings import ring_members, shared_identifiers
+from martwright.plans.fraud.scoring import FraudModel
 from martwright.plans.hospital import vitals
+from martwright.plans.warehouse.cleaning import settled_sales
+from martwright.sources import folding
 from martwright.sources.literals import few_rows
 from martwright.sources.stored import StoredTable
 from martwright.streaming import sinks
@@ -54,7 +58,7 @@ def run_with_a_stop(stop_before_publishing):
 
 
 def test_a_keyed_table_takes_each_batch_once_and_stays_compact(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MOST_PARTS", 2)
+    monkeypatch.setattr(folding, "MOST_PARTS", 2)
     totals = sinks.KeyedTable.of_sums(StoredTable(spark, str(tmp_path)), ["key"])
     for batch in "aabcd":
         totals.update(few_rows(spark, [("k", 1)], "key string, n bigint"), batch)
@@ -62,7 +66,7 @@ def test_a_keyed_table_takes_each_batch_once_and_stays_compact(spark, tmp_path,
 
 
 def test_folding_spares_large_parts_and_quiet_partitions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MOST_PARTS", 3)
+    monkeypatch.setattr(folding, "MOST_PARTS", 3)
     table = StoredTable(spark, str(tmp_path), "day")
     history = set(table.write(spark.range(50_000).selectExpr("id", "id % 2 AS day")).parts)
     for batch in "abcde":
@@ -94,7 +98,7 @@ def test_each_reading_is_stored_once(spark, tmp_path, arrive, run_with_a_stop, t
     assert tuples(job.quarantine.read(), "reading_id", "reason") == [(9, "missing_metric")]
 
 
-@pytest.mark.parametrize("table", ["buckets", "late_readings"])
+@pytest.mark.parametrize("table", ["buckets", "counted"])
 def test_buckets_skip_copies_and_late_readings(spark, tmp_path, arrive, run_with_a_stop, table):
     first = [reading(1, 60), reading(2, 70, 1)]
     second = [reading(2, 70, 1), reading(3, 110, 2, delay=10), reading(4, 0, 3, delay=11)]
@@ -107,6 +111,14 @@ def test_buckets_skip_copies_and_late_readings(spark, tmp_path, arrive, run_with
     assert tuples(job.late_readings.read(), "reading_id") == [(4,)]
 
 
+def test_an_on_time_reading_counts_once_when_its_file_comes_days_late(spark, tmp_path, arrive):
+    held_back = reading(3, 70, minute=1)
+    files = [reading(1, 60)], [reading(2, minute=20_000)], [reading(4, minute=20_001)]
+    job = LiveStatistics(spark, str(tmp_path))
+    job.run(arrive("icu_vitals", *files, [held_back, held_back, reading(1, 60)]))
+    assert min(tuples(job.result())) == (1, "heart_rate", NOON, 2, 60, 70, 65)
+
+
 def test_an_older_reading_never_replaces_a_newer_one(spark, tmp_path, arrive, run_with_a_stop):
     first = [reading(5, 90, 10), reading(6, 97, 1, metric="spo2"), reading(7, admission_id=404)]
     second = [reading(8, 60, 5), reading(4, 70, 10), reading(9, 1, 99, metric="weight")]
@@ -127,8 +139,9 @@ def test_live_risk_equals_batch_scoring(spark, tmp_path, arrive, run_with_a_stop
     run_with_a_stop(job, arrive("icu_vitals", first, second), "scores")
     since_july = admissions.where("admission_id >= 182")
     live = vitals.latest_vitals(readings).join(since_july, "admission_id")
-    assert bag(job.result()) == bag(live, "admission_id", "last_measured_at", job.model.risk())
-    assert {term.column: term.weight for term in job.model.terms}["heart_rate"] > 0
+    scored = job.model.scored(live)
+    assert bag(job.result()) == bag(scored, "admission_id", "last_measured_at", "risk")
+    assert {term.column: term.weight for term in job.model.regression.terms}["heart_rate"] > 0
 
 
 def test_a_note_is_indexed_once_when_it_is_finalised(spark, tmp_path, arrive, run_with_a_stop):
@@ -136,8 +149,10 @@ def test_a_note_is_indexed_once_when_it_is_finalised(spark, tmp_path, arrive, ru
     first = [long_note, stay(2, note="draft"), stay(3, note=" ", note_finalised_at=NOON)]
     second = [long_note, *[stay(2, note="now final", note_finalised_at=NOON)] * 2]
     stream = arrive("admissions", first, second)
-    job = run_with_a_stop(NoteIndex(spark, str(tmp_path)), stream, "passages")
+    job = run_with_a_stop(NoteIndex(spark, str(tmp_path)), stream, "vectors")
     assert sorted(tuples(job.result())) == [(1, NOON, 2, 301), (2, NOON, 1, 2)]
+    asked = few_rows(spark, [(1, "final")], "question_id bigint, text string")
+    assert tuples(job.index.retrieve(asked, 1), "passage") == [("now final",)]
 
 
 def test_the_newest_document_wins_in_any_order(spark, tmp_path, arrive, run_with_a_stop):
@@ -177,21 +192,29 @@ def test_a_correction_moves_revenue(spark, tmp_path, arrive, run_with_a_stop, ta
     assert tuples(job.quarantine.read(), "line_no", "reason") == [(5, "not_positive")]
 
 
-def test_fraud_is_flagged_however_the_stream_is_cut(spark, tmp_path, arrive, run_with_a_stop):
-    def on(day, name, **changes):
-        return sale(name, export_date=date(2024, 1, day), **changes)
-
-    habits = [on(day, f"{who}{day}", customer_id=who) for day in range(1, 9) for who in "AB"]
-    underpriced = on(9, "underpriced bulk", price="1", units_sold=40, customer_id="A")
-    spree = [on(9, f"spree {store}", customer_id="B", store_name=store) for store in "XYZ"]
-    rows = numbered([*habits, underpriced, *spree, on(9, "newcomer"), on(9, "void", units_sold=0)])
-
-    stream = arrive("retail_transactions", rows[:6], rows[6:12], rows[12:])
-    job = run_with_a_stop(FraudScores(spark, f"{tmp_path}/cut"), stream, "visits")
-    assert dict(tuples(job.result().where("fraud_score > 0"), "transaction_id", "signals")) == {
-        "underpriced bulk": "odd_price,bulk_quantity",
-        **{f"spree {store}": "burst,store_hopping" for store in "XYZ"},
+def test_fraud_scores_ignore_resends_and_how_the_stream_is_cut(
+    spark, tmp_path, arrive, run_with_a_stop
+):
+    def bought(name, who, day, price="1000", **changes):
+        return sale(name, f"2024-{day}", price, customer_id=who, **changes)
+
+    backlog = [bought(f"backlog {month}", "A", f"{month}-15") for month in range(1, 5)]
+    resends = [{**backlog[0], "export_date": date(2024, 6, 1)}] * 3
+    spree = [bought(f"spree {n}", "B", "01-31") for n in range(3)]
+    wrong, moved = bought("moved", "B", "01-30"), bought("moved", "C", "05-01")
+    others = [bought("days later", "B", "02-06"), bought("in a ring", "R0", "03-03", "90000")]
+    rows = numbered([*others, wrong, *backlog, *spree, *resends, moved])
+    cards = [{"customer_id": f"R{n + m}", "identifier_id": n} for n in range(9) for m in (0, 1)]
+    rings = ring_members(shared_identifiers(raw_table(spark, "customer_identifiers", cards)))
+    model = FraudModel.untrained(spark, rings)
+
+    stream = arrive("retail_transactions", rows[:8], rows[9:], rows[8:9])
+    job = run_with_a_stop(FraudScores(spark, str(tmp_path), model), stream, "sales")
+    assert dict(tuples(job.result().where("signals != ''"), "transaction_id", "signals")) == {
+        **{f"spree {n}": "burst,busy_week" for n in range(3)},
+        "days later": "busy_week",
+        "in a ring": "large_amount,ring",
     }
-    assert bag(job.result(), "flagged") == {(True,): 4, (False,): 17}
-    at_once = arrive("retail_transactions", rows, folder="at_once")
-    assert bag(FraudScores(spark, f"{tmp_path}/whole").run(at_once).result()) == bag(job.result())
+    assert tuples(job.result().where("flagged"), "transaction_id") == [("in a ring",)]
+    settled = settled_sales(raw_table(spark, "retail_transactions", rows))
+    assert bag(job.result()) == bag(model.scored(settled, settled))
