@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.catalog import load as catalog_load
 from martwright.plans.catalog import queries as catalog_queries
+from martwright.plans.fraud import queries as fraud_queries
+from martwright.plans.fraud import rings
+from martwright.plans.fraud.scoring import FraudModel
 from martwright.plans.hospital import monitoring, summaries
 from martwright.plans.hospital import queries as hospital_queries
 from martwright.plans.lake import queries as lake_queries
@@ -18,19 +21,20 @@ from martwright.plans.lake import reports as lake_reports
 from martwright.plans.lake.files import Lake
 from martwright.plans.orders import normalize, upkeep
 from martwright.plans.orders import queries as order_queries
-from martwright.plans.search import answers, passages
+from martwright.plans.search import answers, passages, word_vectors
 from martwright.plans.search import queries as search_queries
-from martwright.plans.search.encoders import HASHED_WORDS, Encoder, onnx_encoder
+from martwright.plans.search.encoders import HASHED_WORDS, TextEncoder, onnx_encoder
 from martwright.plans.warehouse import load as warehouse_load
 from martwright.plans.warehouse import merge
 from martwright.plans.warehouse import queries as warehouse_queries
 from martwright.plans.warehouse import reports as sales_reports
+from martwright.plans.warehouse.cleaning import settled_sales
 from martwright.plans.warehouse.rollups import StarRollups
 from martwright.plans.warehouse.star import StarSchema
 from martwright.session import build_session
 from martwright.sources.exports import read_export
 from martwright.sources.literals import few_rows
-from martwright.sources.stored import StoredTable
+from martwright.sources.locations import Location
 from martwright.streaming.catalog import LiveCatalog
 from martwright.streaming.fraud import FraudScores
 from martwright.streaming.job import StreamJob, read_arrivals
@@ -48,6 +52,7 @@ QUERIES = {
         lake_queries,
         search_queries,
         hospital_queries,
+        fraud_queries,
     )
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
@@ -84,7 +89,7 @@ STREAMS = {
 _COMMANDS: dict[Callable[..., DataFrame], dict[str, dict[str, Any]]] = {}
 
 _DAY = {"type": date.fromisoformat, "help": "a day as YYYY-MM-DD"}
-_ENCODER = {"type": onnx_encoder, "help": "the folder of an ONNX sentence model of 384 dimensions"}
+_ENCODER = {"help": "the folder of a learned encoder, or of an ONNX model of 384 dimensions"}
 _EVERY = {"help": "keep running with this trigger interval, such as '1 minute'"}
 
 
@@ -169,22 +174,48 @@ def lake_report(
     return LAKE_REPORTS[name](Lake.open(spark, customers_csv, orders_json, items_parquet))
 
 
+def _passage_index(spark: SparkSession, folder: str, encoder: str | None) -> passages.PassageIndex:
+    return passages.PassageIndex(spark, folder, _encoder(spark, encoder))
+
+
+def _encoder(spark: SparkSession, folder: str | None) -> TextEncoder:
+    if folder and Location(spark, f"{folder}/identity").exists():
+        return word_vectors.WordVectors.load(spark, folder)
+    return onnx_encoder(folder) if folder else HASHED_WORDS
+
+
+@command()
+def learn_encoder(spark: SparkSession, admissions: str, encoder: str) -> DataFrame:
+    """Learn from the finalised notes which words mean alike, and save that in a new folder."""
+    notes = passages.finalised_notes(read_export(spark, admissions, "admissions"))
+    return word_vectors.learn(notes.withColumnRenamed("note", "text"), encoder).words
+
+
 @command(encoder=_ENCODER)
 def index_notes(
-    spark: SparkSession, admissions: str, store: str, encoder: Encoder = HASHED_WORDS
+    spark: SparkSession, admissions: str, index: str, encoder: str | None = None
 ) -> DataFrame:
-    """Cut the finalised notes into passages and store them with their vectors."""
+    """Add the passages of the finalised notes to an index."""
     notes = passages.finalised_notes(read_export(spark, admissions, "admissions"))
-    return passages.ingest(notes, StoredTable(spark, store), encoder)
+    return _passage_index(spark, index, encoder).add(notes).passages()
 
 
 @command(encoder=_ENCODER)
-def ask(
-    spark: SparkSession, store: str, question: str, encoder: Encoder = HASHED_WORDS
-) -> DataFrame:
-    """Answer a question from the stored passages, with citations."""
+def ask(spark: SparkSession, index: str, question: str, encoder: str | None = None) -> DataFrame:
+    """Answer a question from the indexed passages, with citations."""
     asked = few_rows(spark, [(1, question)], "question_id bigint, text string")
-    return answers.answer(passages.retrieve(StoredTable(spark, store), asked, encoder, 5), asked)
+    return answers.answer(_passage_index(spark, index, encoder).retrieve(asked, 20), asked)
+
+
+@command()
+def train_fraud_model(
+    spark: SparkSession, exports: str, identifiers: str, reviews: str, model: str
+) -> DataFrame:
+    """Find the customers' rings, learn the fraud signals' weights from reviews, and save both."""
+    shared = rings.shared_identifiers(read_export(spark, identifiers, "customer_identifiers"))
+    sales = settled_sales(warehouse_load.read_transactions(spark, exports))
+    verdicts = read_export(spark, reviews, "fraud_reviews")
+    return FraudModel.train(sales, verdicts, rings.ring_members(shared)).save(model).rings
 
 
 @command(first_day=_DAY, last_day=_DAY)
@@ -225,13 +256,26 @@ def _follow(job: StreamJob, arrivals: str, table: str, every: str | None) -> Dat
     return job.result()
 
 
-@command(name={"choices": STREAMS}, every=_EVERY)
+@command(
+    name={"choices": STREAMS},
+    every=_EVERY,
+    model={"help": "the saved encoder for note-index, or the saved model for fraud-scores"},
+)
 def stream(
-    spark: SparkSession, name: str, arrivals: str, folder: str, every: str | None = None
+    spark: SparkSession,
+    name: str,
+    arrivals: str,
+    folder: str,
+    every: str | None = None,
+    model: str | None = None,
 ) -> DataFrame:
     """Run a streaming job on the Parquet files that have arrived in a folder."""
     job, table = STREAMS[name]
-    return _follow(job(spark, folder), arrivals, table, every)
+    loaders = {NoteIndex: _encoder, FraudScores: FraudModel.load}
+    if model and job not in loaders:
+        raise ValueError(f"{name} takes no model")
+    models = [loaders[job](spark, model)] if model else []
+    return _follow(job(spark, folder, *models), arrivals, table, every)
 
 
 @command(score_from=_DAY, every=_EVERY)

@@ -4,6 +4,8 @@ import pytest
 
 from martwright.plans.catalog import expected_sql as catalog_sql
 from martwright.plans.catalog import queries as catalog
+from martwright.plans.fraud import expected_sql as fraud_sql
+from martwright.plans.fraud import queries as fraud
 from martwright.plans.hospital import expected_sql as hospital_sql
 from martwright.plans.hospital import queries as hospital
 from martwright.plans.lake import expected_sql as lake_sql
@@ -69,6 +71,8 @@ EXPECTED = {
     catalog.catalog_evolve_schema: catalog_sql.EVOLVED_FIELDS,
     catalog.catalog_field_profile: catalog_sql.FIELD_PROFILE,
     catalog.catalog_certifications: catalog_sql.CERTIFICATIONS,
+    catalog.catalog_variant_stock: catalog_sql.VARIANT_STOCK,
+    fraud.find_fraud_rings: fraud_sql.RINGS_WITH_FRAUD,
     lake.lake_customer_order_counts: lake_sql.CUSTOMER_ORDER_COUNTS,
     lake.lake_top_customers: lake_sql.TOP_CUSTOMERS,
     lake.lake_top_customers_with_ties: lake_sql.TOP_CUSTOMERS_WITH_TIES,
