@@ -95,10 +95,7 @@ def downsample(readings: DataFrame, width: timedelta = HOUR) -> DataFrame:
 
 
 def latest_vitals(readings: DataFrame) -> DataFrame:
-    """Each stay's newest value of every metric, and the time of its last reading of any kind.
-
-    It works on a stream as well, with one row of state for each stay.
-    """
+    """Each stay's newest value of every metric, and the time of its last reading of any kind."""
 
     def newest(metric: str) -> Column:
         moment = F.when(F.col("metric") == metric, F.struct("measured_at", "reading_id"))

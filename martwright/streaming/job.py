@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martwright.sources.schemas import SCHEMAS
-from martwright.sources.scratch import discarding_steps, materialize
+from martwright.sources.scratch import discarding_steps
 from martwright.sources.stored import StoredTable
 
 
@@ -22,9 +22,6 @@ def read_arrivals(
 class StreamJob(ABC):
     """A stream's checkpoint and tables in one ``folder``."""
 
-    output_mode = "append"
-    keeps_state = False
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -33,7 +30,7 @@ class StreamJob(ABC):
         return StoredTable(self.spark, f"{self.folder}/{name}", partition_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps that run in the streaming plan itself, where they can keep state."""
+        """The steps that run in the streaming plan itself."""
         return stream
 
     @abstractmethod
@@ -57,8 +54,7 @@ class StreamJob(ABC):
         @discarding_steps()
         def apply(rows: DataFrame, number: int) -> None:
             query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            # State is saved while a batch is computed, which must therefore happen exactly once.
-            self.apply(materialize(rows) if self.keeps_state else rows, f"{query}/{number}")
+            self.apply(rows, f"{query}/{number}")
 
-        writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply)
+        writer = self.prepare(stream).writeStream.foreachBatch(apply)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint")

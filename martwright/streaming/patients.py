@@ -1,5 +1,6 @@
 """Each stay's current state, from its live vitals and its record, and the risk that follows."""
 
+from abc import abstractmethod
 from datetime import date
 from functools import cached_property
 from typing import Self
@@ -11,31 +12,43 @@ from martwright.operators.joins import matching
 from martwright.plans.hospital import risk, vitals
 from martwright.plans.hospital.monitoring import admitted
 from martwright.plans.hospital.risk import GROUP, RECORD_FEATURES, RiskModel
+from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
 from martwright.streaming.job import StreamJob
 from martwright.streaming.sinks import KeyedTable
 
 
 class _StayJob(StreamJob):
-    """Spark keeps every stay's latest vitals and passes on the stays that a batch has changed.
+    """Keeps each stay's ``latest_readings``, and describes anew the stays that a batch touches.
 
-    There is no watermark, because a reading counts however late it comes.
+    A reading counts however late it comes. The readings lie in a table that is sorted by stay, so
+    the stays of long ago cost a batch neither memory nor time.
     """
 
-    output_mode = "update"
-    keeps_state = True
-
     def __init__(self, spark: SparkSession, folder: str, table: str):
         super().__init__(spark, folder)
+        series, moment = ["admission_id", "metric"], ["measured_at", "reading_id"]
+        self.latest = KeyedTable.of_newest(self.table("latest_readings"), series, moment)
         self.stays = KeyedTable.of_newest(self.table(table), ["admission_id"], ["revision"])
 
+    @abstractmethod
+    def describe(self, stays: DataFrame) -> DataFrame:
+        """The rows to store for these rows of ``latest_vitals``."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return vitals.latest_vitals(stream)
+        return vitals.measurable(stream)
 
-    def save(self, stays: DataFrame, batch: str) -> None:
-        """Store the changed stays as newer than everything before."""
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        arrived = materialize(self.latest.merge(rows))
+        stored = self.latest.table.read(if_missing=arrived.schema)
+        known = arrived.unionByName(matching(stored, arrived, ["admission_id"]))
+        stays = self.describe(materialize(vitals.latest_vitals(known)))
         revision = F.lit(self.stays.table.version).cast("bigint")
-        self.stays.update(stays.withColumn("revision", revision), batch)
+        side_by_side(
+            self.spark,
+            lambda: self.stays.update(stays.withColumn("revision", revision), batch),
+            lambda: self.latest.update(arrived, batch),
+        )
 
     def result(self) -> DataFrame:
         return self.stays.read().drop("revision")
@@ -51,9 +64,8 @@ class PatientState(_StayJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.where(F.col("metric").isin(*vitals.METRICS)))
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        records = matching(self.records, rows, ["admission_id"])
-        self.save(rows.join(records, "admission_id", "left"), batch)
+    def describe(self, stays: DataFrame) -> DataFrame:
+        return stays.join(matching(self.records, stays, ["admission_id"]), "admission_id", "left")
 
 
 class LiveRisk(_StayJob):
@@ -80,7 +92,7 @@ class LiveRisk(_StayJob):
         """The saved model, read once for the whole run."""
         return RiskModel.load(self.spark, self.model_path)
 
-    def apply(self, rows: DataFrame, batch: str) -> None:
-        stays = rows.join(admitted(self.admissions, self.live_from), "admission_id")
-        scored = self.model.scored(stays)
-        self.save(scored.select("admission_id", "last_measured_at", "risk"), batch)
+    def describe(self, stays: DataFrame) -> DataFrame:
+        records = matching(admitted(self.admissions, self.live_from), stays, ["admission_id"])
+        scored = self.model.scored(stays.join(records, "admission_id"))
+        return scored.select("admission_id", "last_measured_at", "risk")
