@@ -11,10 +11,16 @@ from pyspark.sql.types import IntegralType, StringType
 from martwright.sources.scratch import materialize
 from martwright.sources.sizes import is_large, spark_would_broadcast
 
+_COUNTED_SHARE = 0.01
 _MOST_STRETCHES = 128
 _LONGEST_HEAD = 24
 
 
+def for_counting(rows: DataFrame) -> DataFrame:
+    """Rows with the same hot keys, so that a chain of joins counts them in one pass."""
+    return materialize(rows.sample(_COUNTED_SHARE, seed=0)) if is_large(rows) else rows
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would fill over half a shuffle partition, and how many pieces each needs.
 
@@ -24,7 +30,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = rows.select(*keys)
     if is_large(counted):
-        counted = counted.sample(0.01, seed=0)
+        counted = counted.sample(_COUNTED_SHARE, seed=0)
     counts = counted.groupBy(*keys).agg(F.count("*").alias("_rows"))
     share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
     pieces = F.ceil(share * 8 * partitions).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import date_key, month_name
 from martwright.operators.changes import update_where
-from martwright.operators.joins import not_stored, skew_join
+from martwright.operators.joins import for_counting, not_stored, skew_join
 from martwright.operators.numbering import number_rows
 from martwright.plans.warehouse.cleaning import clean_category, store_cities
 from martwright.sources.scratch import materialize
@@ -145,9 +145,11 @@ def customer_members(sales: DataFrame) -> DataFrame:
 def resolve_keys(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> DataFrame:
     """Add ``date_key`` and each dimension's key, which is null for an unknown member."""
     keyed = sales.withColumn("date_key", date_key(F.col("sale_date")))
+    names = [dimension.natural_key for dimension in dimensions]
+    counted = for_counting(sales.select(names)) if len(names) > 1 else sales
     for dimension, members in dimensions.items():
         keys = members.select(dimension.natural_key, dimension.key)
-        keyed = skew_join(keyed, keys, [dimension.natural_key], "left", counted_on=sales)
+        keyed = skew_join(keyed, keys, [dimension.natural_key], "left", counted_on=counted)
     return keyed
 
 
