@@ -78,8 +78,8 @@ def test_paraphrases_share_no_keyword_and_beat_the_median_of_their_topic(spark,
     assert np.mean(on_topic) >= 0.8 and np.mean(close) >= 0.8
 
 
-def test_the_growing_index_recalls_the_exact_search_after_every_load(spark, tables):
-    holders = defaultdict(list)
+def test_the_growing_index_recalls_the_exact_search_after_every_load(spark, data_root):
+    tables, holders = str(data_root / "sf0.01"), defaultdict(list)
     for row in (counted := with_vectors(tables, "topic_sentences")):
         for token in set(tokens_of(row["text"])):
             holders[token].append(row["embedding"])
