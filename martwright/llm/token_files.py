@@ -7,7 +7,7 @@ byte of the ``varint`` coding. A folder holds:
 - ``tokens-START.bin``: a run of documents that begins at token START of the corpus. It is a
   sequence of blocks, each of a header (mark, start, documents, data bytes), the documents' ids and
   token counts as 64-bit integers, the control bytes and the data bytes.
-- ``manifest``: a Parquet list of the token files. It is written last, and only what it lists counts.
+- ``manifest``: a Parquet list of the token files. It comes last, and only what it lists counts.
 
 All numbers are little-endian. A file takes its name only when complete, and a repeated task writes
 the same bytes, so lost executors leave nothing half done.
@@ -86,7 +86,7 @@ def _write_file(folder: str, blocks: Iterator[Block], rank_of: np.ndarray) -> di
 
 
 def read_blocks(folder: str, name: str) -> Iterator[Block]:
-    """The blocks of one token file, with the tokenizer's own ids. A trainer needs no Spark for it."""
+    """The blocks of one token file, with the tokenizer's own ids. It needs no Spark."""
     files, path = _file_system(folder)
     with files.open_input_stream(f"{path}/ranks.bin") as source:
         id_of = np.frombuffer(source.read(), _ID)
@@ -108,9 +108,11 @@ def _tokenized(texts: DataFrame, definition: str, end_id: int, dtype: np.dtype)
 
     def tokenize(batches: Batches) -> Batches:
         if "tokenizer" not in shared.value:
+            # Spark already runs one task on every core.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["tokenizer"] = BatchTokenizer(shared.value["definition"])
         offset = 0
-        for slab in slabs(batches, size=4 << 20):
+        for slab in slabs(batches):
             ids, bounds = shared.value["tokenizer"].encode(slab["text"])
             ids = np.insert(ids.astype(dtype), bounds[1:], end_id)
             bounds = bounds + np.arange(len(bounds))
@@ -151,7 +153,8 @@ class TokenFiles:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         id_count = max(BatchTokenizer(definition).id_count, end_id + 1)
         dtype = np.min_scalar_type(id_count - 1)
-        parts = max(math.ceil(text_bytes(texts) / part_bytes), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        parts = max(math.ceil(text_bytes(texts) / part_bytes), cores)
         ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
 
         def frequencies(batches: Batches) -> Iterator[np.ndarray]:
@@ -195,7 +198,7 @@ class TokenFiles:
         return self.spark.read.schema(_MANIFEST).parquet(f"{self.folder}/manifest")
 
     def read(self) -> DataFrame:
-        """``(doc_id, start, n_tokens, ids)``, with the ids as little-endian unsigned 32-bit bytes."""
+        """``(doc_id, start, n_tokens, ids)``; ``ids`` holds little-endian 32-bit integers."""
         folder = self.folder
 
         def documents(batches: Batches) -> Batches:

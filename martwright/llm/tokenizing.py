@@ -1,65 +1,137 @@
 """Token ids of a batch of texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import string
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from martwright.llm.words import Words, bounds_of
+from martwright.llm.words import Words, bounds_of, mixed, ranges
 
 # The tokenizer's own record of a text is a hundred times its size, so few are made at once.
-_WORDS_AT_ONCE, _TEXTS_AT_ONCE = 2048, 16
-_REMEMBERED_WORDS = 1 << 19
+_WORDS_AT_ONCE, _TEXTS_AT_ONCE, _WORDS_IN_A_LINE = 2048, 16, 128
 
-_PROBE = " It's  two\twords,\n\nnot 12 -- é́ 日本\r\nend. "
+_SLOT_BITS, _POOL_IDS, _KEY_BYTES = 21, 1 << 23, 23
+
+_PROBE = " It's  two\twords,\n\nnot 12 -- é 日本\r\nend. "
+_MARKS = ".,;:!?"
+_IS_LETTER = np.array([chr(byte) in string.ascii_letters for byte in range(256)])
+
+
+class _WordMemory:
+    """The ids of recent words, in a fixed number of slots.
+
+    A slot holds a word's bytes and its length, so a hit is never a mere collision, and where its
+    ids lie in ``pool``. Words of more than ``_KEY_BYTES`` are not kept.
+    """
+
+    def __init__(self):
+        self._slots = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
+        self.pool, self._used = np.zeros(_POOL_IDS, np.uint32), 0
+
+    def places(
+        self, words: Words, encode: Callable[[pa.Array], pa.LargeListArray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ids start in ``pool``, and their number; ``encode`` gives new ones."""
+        if self._used > _POOL_IDS * 0.9:
+            self._slots[:], self._used = 0, 0
+        lengths = words.ends - words.starts
+        last = words.ends - 1
+        keys = [words.load(np.minimum(words.starts + at, last), lengths - at) for at in (0, 8, 16)]
+        keys[2] |= lengths.view(np.uint64) << 56
+        slots = (mixed(mixed(keys[0] + keys[2]) + keys[1]) >> (64 - _SLOT_BITS)).view(np.int64)
+        *held, places = self._slots.take(slots, axis=0).T
+        differs = (held[0] != keys[0]) | (held[1] != keys[1]) | (held[2] != keys[2])
+        missed = np.flatnonzero(differs | (lengths > _KEY_BYTES))
+
+        new = words.strings(missed).dictionary_encode()
+        places[missed] = self._keep(encode(new.dictionary))[new.indices.to_numpy()]
+        kept = missed[lengths[missed] <= _KEY_BYTES]
+        self._slots[slots[kept]] = np.column_stack([each[kept] for each in (*keys, places)])
+        return (places >> 32).view(np.int64), (places & 0xFFFFFFFF).view(np.int64)
+
+    def _keep(self, encoded: pa.LargeListArray) -> np.ndarray:
+        ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy() + self._used
+        if bounds[-1] >= len(self.pool):
+            self.pool = np.resize(self.pool, bounds[-1] + 1)
+        self.pool[self._used : bounds[-1]], self._used = ids, bounds[-1]
+        return bounds[:-1] << 32 | np.diff(bounds)
 
 
 class BatchTokenizer:
     """Encodes whole texts, without adding special tokens.
 
-    Many tokenizers discard white space, so that a text's ids are those of its words. Each
-    different word then goes through the tokenizer once, and the first-met words, which are the
-    frequent ones, are remembered from batch to batch.
+    Many tokenizers discard white space, so that a text's ids are those of its words. Then only the
+    words that have not been met lately go through the tokenizer. Whether that holds, and whether a
+    mark after a letter is a token of its own, is tried out on the tokenizer itself.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
-        spaced = any(
-            len(token.content.split()) != 1 or token.content != token.content.strip()
-            for token in self._tokenizer.get_added_tokens_decoder().values()
-        )
-        whole, by_word = (self._each(pa.array(t), 1).values for t in ([_PROBE], _PROBE.split()))
-        self.by_word = whole.equals(by_word) and not spaced
-
-    @property
-    def id_count(self) -> int:
-        return max(self._tokenizer.get_vocab().values()) + 1
-
-    def _each(self, texts: pa.Array, at_once: int) -> pa.LargeListArray:
+        self._memory = _WordMemory()
+
+        vocabulary = self._tokenizer.get_vocab()
+        self.id_count = max(vocabulary.values()) + 1
+        self._ends_word = np.zeros(self.id_count, bool)
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+        added = set("".join(map(str, self._tokenizer.get_added_tokens_decoder().values())))
+        self.by_word = added.isdisjoint(string.whitespace) and self._splits(*_PROBE.split(), _PROBE)
+        self._mark_ids = np.full(256, -1)
+        for mark in set(_MARKS) - added:
+            alone = self._each([mark], 1).values
+            ends = (f"end{letter}" for letter in string.ascii_letters)
+            if len(alone) == 1 and all(self._splits(end, mark, end + mark) for end in ends):
+                self._mark_ids[ord(mark)] = alone[0].as_py()
+
+    def _splits(self, *texts: str) -> bool:
+        """Whether the last text has the ids of the others in a row."""
+        return self._each(texts[:-1], 1).values.equals(self._each(texts[-1:], 1).values)
+
+    def _each(self, texts: Sequence[str], at_once: int) -> pa.LargeListArray:
         ids, counts = [np.empty(0, np.uint32)], []
         for start in range(0, len(texts), at_once):
-            some = texts.slice(start, at_once).to_numpy(zero_copy_only=False).tolist()
+            some = list(texts[start : start + at_once])
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists = [each.ids for each in encoded]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             counts.extend(map(len, lists))
         return pa.LargeListArray.from_arrays(bounds_of(np.array(counts)), np.concatenate(ids))
 
+    def _in_lines(self, words: np.ndarray) -> pa.LargeListArray:
+        """Encode many words as one text, which is faster, if word-end tokens part them again."""
+        starts = range(0, len(words), _WORDS_IN_A_LINE)
+        lines = [" ".join(words[start : start + _WORDS_IN_A_LINE]) for start in starts]
+        ids = self._each(lines, _TEXTS_AT_ONCE).values
+        ends = np.flatnonzero(self._ends_word[ids.to_numpy()]) + 1
+        if len(ends) != len(words):
+            return self._each(words, _WORDS_AT_ONCE)
+        return pa.LargeListArray.from_arrays(np.append(0, ends), ids)
+
+    def _of_words(self, words: pa.Array) -> pa.LargeListArray:
+        texts = words.to_numpy(zero_copy_only=False)
+        plain = pc.match_substring_regex(words, r"\A\p{Latin}+\z").to_numpy(zero_copy_only=False)
+        plain = plain & self._ends_word.any()
+        both = [self._each(texts[~plain], _WORDS_AT_ONCE), self._in_lines(texts[plain])]
+        return pa.concat_arrays(both).take(np.argsort(np.argsort(plain, kind="stable")))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds between the texts."""
         if not self.by_word:
-            encoded = self._each(texts, _TEXTS_AT_ONCE)
+            encoded = self._each(texts.to_pylist(), _TEXTS_AT_ONCE)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words, known = Words(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        new_ids = self._each(coded.dictionary[known:], _WORDS_AT_ONCE)
-        word_ids = pa.concat_arrays([self._word_ids, new_ids])
-        self._words = coded.dictionary[:_REMEMBERED_WORDS]
-        self._word_ids = word_ids[:_REMEMBERED_WORDS]
-        encoded = word_ids.take(coded.indices[known:])
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[words.bounds]
+        words = Words(texts)
+        mark_ids = self._mark_ids.take(words.data.take(words.ends - 1))
+        marked = (mark_ids >= 0) & _IS_LETTER.take(words.data.take(words.ends - 2))
+        words.ends -= marked
+        starts, counts = self._memory.places(words, self._of_words)
+        counts = counts + marked
+        ids, bounds = self._memory.pool.take(ranges(starts, counts)), bounds_of(counts)
+        ids[bounds[1:][marked] - 1] = mark_ids[marked]
+        return ids, bounds[words.bounds]

@@ -130,14 +130,14 @@ class Words:
         hashes[long] += np.add.reduceat(rest, bounds_of(pieces)[:-1])
         return mixed(hashes)
 
-    def strings(self) -> pa.Array:
-        """The words themselves."""
+    def strings(self, chosen: np.ndarray | None = None) -> pa.Array:
+        """The words themselves, or only those with the ``chosen`` numbers."""
         if not len(self._edges):
             return pa.array([], pa.large_string())
         words_and_gaps = pa.LargeStringArray.from_buffers(
             len(self._edges) - 1, pa.py_buffer(self._edges), pa.py_buffer(self.data)
         )
-        return words_and_gaps.take(np.arange(0, len(self._edges), 2))
+        return words_and_gaps.take(2 * (np.arange(len(self.starts)) if chosen is None else chosen))
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all runs of ``width`` words in text order, and how many each text has.

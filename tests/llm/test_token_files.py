@@ -61,6 +61,16 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizers, texts):
     assert [each.tolist() for each in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_a_full_or_crowded_word_memory_changes_no_id(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLOT_BITS", 4)
+    monkeypatch.setattr(tokenizing, "_POOL_IDS", 300)
+    plain, batched = tokenizers[0], tokenizing.BatchTokenizer(tokenizers[0].to_str())
+    for length in range(1, 40):
+        text = f"{prose(length, 5 * length, 30)} {'z' * length}, {'z' * 30}{length} zz\0 zz"
+        expected = plain.encode(text, add_special_tokens=False).ids
+        assert batched.encode(pa.array([text]))[0].tolist() == expected
+
+
 @pytest.mark.parametrize("name, end_id", [(queries.TOKENIZER, 1), ("byte_bpe_50k.json", 70_000)])
 def test_odd_rows_come_back_from_the_files_in_order(spark, tmp_path, name, end_id):
     more = [(1000 - number, prose(number, number)) for number in range(200)]
