@@ -27,7 +27,8 @@ from martwright.llm.words import slabs
 from martwright.sources.literals import as_struct
 
 PART = """struct<
-    type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int>"""
+    type: string, text: string, uri: string, width: int, height: int,
+    seconds: double, pages: int>"""
 
 TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>\n"
 

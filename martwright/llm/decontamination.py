@@ -34,7 +34,7 @@ from martwright.operators.numbering import running_total
 from martwright.sources.scratch import materialize
 from martwright.sources.sizes import spread
 
-# The smallest partition takes the items of up to this many shingles, each further one twice as many.
+# The smallest partition takes items of up to this many shingles, and each next one twice as many.
 _SMALLEST_PARTITION = 16
 _MATCHES = "doc_id long, item_id long, containment double"
 
@@ -79,7 +79,8 @@ class _ItemIndex:
             members = np.flatnonzero(limits == limit)
             count = hashes_needed(sizes[members].min(), 2 * limit, threshold, miss_rate)
             factors = _permutations(count)
-            minima = [np.outer(factors, self.sets[i].astype(np.uint32)).min(axis=1) for i in members]
+            narrow = (self.sets[item].astype(np.uint32) for item in members)
+            minima = [np.outer(factors, shingles).min(axis=1) for shingles in narrow]
             keys = _keys(np.array(minima), np.arange(count)).ravel()
             order = np.argsort(keys)
             partition = _Partition(limit, count, HashLookup(keys[order]), members[order // count])

@@ -157,7 +157,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each target's log-probability, 0 where idle; with ``gradient``, also that of the states."""
+        """Each target's log-probability, 0 where idle, and if learning the states' gradient."""
         size, weights, learning = self.shape.hidden, self.weights, gradient is not None
         classes = (targets.ravel() // self.shape.class_size).astype(np.int16)
         order = np.argsort(classes, kind="stable")[np.count_nonzero(classes < 0) :]
@@ -172,7 +172,8 @@ class Network:
         for layer, run in zip(weights.to_member, runs):
             np.matmul(layer, seen[run].T, out=of_member[:, run])
         scores = np.zeros(targets.size, seen.dtype)
-        scores[order] = _softmax(of_class, classes, learning) + _softmax(of_member, members, learning)
+        scores[order] = _softmax(of_class, classes, learning)
+        scores[order] += _softmax(of_member, members, learning)
         if not learning:
             return scores, None
 
@@ -237,7 +238,7 @@ class Network:
             self.flat -= rate * (1 - (done - 1) / updates) * unbiased * drift / (np.sqrt(scale) + 1)
 
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray, steps: int) -> np.ndarray:
-        """The natural logarithm of each whole sequence's probability. ``steps`` does not alter it."""
+        """The natural logarithm of each whole sequence's probability, whatever ``steps`` is."""
         lanes = Lanes(symbols, lengths, _lane_count(lengths, 512, 1), self.shape.symbols)
         state, scores = np.zeros((self.shape.hidden, lanes.count), self.flat.dtype), []
         for window in lanes.windows(steps):

@@ -134,7 +134,8 @@ class Similarity:
 
         def seated() -> Iterator[tuple]:
             for slab in slabs(batches):
-                for seat, shingles in zip(_rows([slab], "tile", "doc_id", "label"), self._sets(slab)):
+                seats = _rows([slab], "tile", "doc_id", "label")
+                for seat, shingles in zip(seats, self._sets(slab)):
                     if len(shingles):
                         yield *seat, shingles
 

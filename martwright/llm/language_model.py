@@ -80,7 +80,9 @@ class _Block:
         self.words = pc.split_pattern(rows["words"][at], " ").values
 
 
-def tokenized(docs: DataFrame, trains: Column | None = None, block_bytes: int = 16 << 20) -> DataFrame:
+def tokenized(
+    docs: DataFrame, trains: Column | None = None, block_bytes: int = 16 << 20
+) -> DataFrame:
     """``docs`` in blocks of tokens, for ``LanguageModel`` to learn from and to score.
 
     Tokens are the words between ASCII white space, with A to Z in lower case, and then one end.

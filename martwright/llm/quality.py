@@ -12,7 +12,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martwright.llm.corpus import Batches, known_labels, texts_of
 from martwright.llm.words import Words, changes, mixed, owners, slabs

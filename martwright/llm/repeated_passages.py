@@ -41,7 +41,7 @@ Message = tuple[int, int, np.ndarray]
 
 
 def _packed(messages: Iterator[Message]) -> pa.Table:
-    """Integer arrays as rows, compressed byte plane by byte plane so that small values are cheap."""
+    """Integer arrays as rows, compressed by byte plane so that small values are cheap."""
     rows = []
     for block, shard, values in messages:
         planes = values.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T.tobytes()

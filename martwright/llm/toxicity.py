@@ -86,7 +86,7 @@ def _tally_terms(batches: Batches) -> Batches:
 
 
 def _drawn_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` labelled texts. Of near copies one is kept, lest all their words look toxic."""
+    """Up to ``most`` labelled texts. Of near copies one stays, lest all their words look toxic."""
     drawn = labels.join(texts, "doc_id", "semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     sample = texts.join(F.broadcast(materialize(drawn)), "doc_id")
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -166,7 +166,7 @@ class Examples:
         return terms, weights / (math.sqrt(weights @ weights) or 1)
 
     def _vote(self, found: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the weights, with one clean vote added so that far ones prove little."""
+        """The toxic share of the weights, with a clean vote added so far ones prove little."""
         weights = cosines**_VOTE_POWER
         return weights @ self.labels[found] / (weights.sum() + 1)
 
@@ -204,7 +204,8 @@ def _counted(examples: DataFrame, vocabulary: HashLookup) -> DataFrame:
             names = ["doc_id", "label", "terms", "counts"]
             yield pa.record_batch([slab["doc_id"], slab["label"], *lists], names)
 
-    return examples.mapInArrow(count, "doc_id long, label int, terms array<long>, counts array<long>")
+    schema = "doc_id long, label int, terms array<long>, counts array<long>"
+    return examples.mapInArrow(count, schema)
 
 
 @dataclass(frozen=True)

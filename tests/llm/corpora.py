@@ -13,7 +13,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for columns of their own.
 CLASHING = """
     band block bytes component copies count digest item_id key label leader mass n_shingles node
-    origin page part prefix row score shard size slot statistics target tile trains weight""".split()
+    origin page part prefix row score shard size slot statistics target tile trains
+    weight""".split()
 
 
 def prose(seed: int, length: int, vocabulary: int = 5000) -> str:

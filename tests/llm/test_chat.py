@@ -68,7 +68,10 @@ def test_no_text_or_role_can_forge_a_turn(spark):
     def hostile():
         return "".join(draw.choices(pieces, k=draw.randrange(12)))
 
-    said = {n: [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(5)] for n in range(99)}
+    said = {
+        conv_id: [(draw.choice(["assistant", hostile()]), hostile()) for _ in range(5)]
+        for conv_id in range(99)
+    }
     rows = [(n, at, *turn) for n, turns in said.items() for at, turn in enumerate(turns)]
     formatted = format_conversations(corpus(spark, draw.sample(rows, len(rows)), TURNS))
     for conv_id, text in tuples(formatted, "conv_id", "text"):
@@ -82,7 +85,7 @@ def test_no_text_or_role_can_forge_a_turn(spark):
 
 def test_odd_rows_and_an_endless_conversation(spark):
     odd = [(1, None, "user", "last"), (1, 5, None, None), (1, -3, "assistant", LONG_TEXT)]
-    odd += [(1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a"), (None, 0, "user", "lost")]
+    odd += [(1, 7, "user", "b"), *[(1, 7, "user", "a")] * 2, (None, 0, "user", "lost")]
     endless = [("assistant" if turn % 2 else "user", f"turn {turn}") for turn in range(3000)]
     rows = odd + [(2, at, *turn) for at, turn in enumerate(endless)]
     formatted = format_conversations(corpus(spark, rows, TURNS).withColumn("segment", F.lit(1)))

@@ -30,15 +30,18 @@ def brute_force(docs, items):
 @pytest.mark.parametrize("block_bytes", [8 << 20, 9000])
 def test_matches_equal_brute_force(spark, block_bytes):
     draw = random.Random(0)
-    items = [(n, prose(900 + n, size)) for n, size in enumerate([5, 9, 20, 21, 29, 37, 70, 400] * 3)]
+    sizes = [5, 9, 20, 21, 29, 37, 70, 400] * 3
+    items = [(n, prose(900 + n, size)) for n, size in enumerate(sizes)]
     docs = list(ODD_ROWS)
     for number in range(300):
         text = draw.choice(items)[1]
         leak = edited(text, number, draw.randrange(len(text.split()) // 20 + 2))
-        docs.append((100 + number, f"{prose(number, number % 90)} {leak} {prose(-number, number % 4)}"))
+        before, after = prose(number, number % 90), prose(-number, number % 4)
+        docs.append((100 + number, f"{before} {leak} {after}"))
     docs.append((50, f"{LONG_TEXT}\n{items[2][1].upper().replace(' ', ', ')}."))
     items += [items[0], (None, "one"), (40, None), (41, " ... "), (42, "One"), (43, "comes twice")]
-    found = benchmark_matches(corpus(spark, docs), corpus(spark, items, ITEMS), block_bytes=block_bytes)
+    tables = corpus(spark, docs), corpus(spark, items, ITEMS)
+    found = benchmark_matches(*tables, block_bytes=block_bytes)
     expected = set(brute_force(docs, items))
     assert (50, 2, 1.0) in expected and any(share == 0.8 for _, _, share in expected)
     assert sorted(tuples(found)) == sorted(expected)

@@ -69,7 +69,7 @@ def test_gradients_equal_finite_differences(network):
 
 def test_counts_equal_sql_and_the_network_beats_them_on_held_out_texts(spark, tables, tmp_path):
     documents = pq.read_table(f"{tables}/documents.parquet")
-    held = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in documents["doc_id"].to_pylist()]
+    held = [zlib.crc32(str(n).encode()) % 10 == 0 for n in documents["doc_id"].to_pylist()]
     pq.write_table(documents, tmp_path / "documents.parquet")
     folds = pa.table({"doc_id": documents["doc_id"], "held_out": held})
     pq.write_table(folds, tmp_path / "folds.parquet")
