@@ -8,10 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.sources.scratch import discarding_steps
+from martwright.sources.scratch import discarding_steps, materialize
 
 Batches = Iterable[pa.RecordBatch]
 
+# Ids are hashed to this many marks, which bounds what is broadcast for any set of them.
+_MARKS = 1 << 22
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +44,26 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
+def _by_mark(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    def mark(doc_id: Column) -> Column:
+        return F.pmod(F.xxhash64(doc_id.cast("long")), F.lit(_MARKS))
+
+    marks = ids.select(mark(F.col("doc_id")).alias("mark")).distinct()
+    return docs.join(F.broadcast(marks), mark(docs["doc_id"]) == marks["mark"], how)
+
+
+def narrowed_to(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents with these ids and some others, so that a join need not shuffle all texts."""
+    return _by_mark(docs, ids, "semi")
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` is not in ``ids``."""
+    docs, ids = docs.where(F.col("doc_id").isNotNull()), materialize(ids.select("doc_id"))
+    doubtful = narrowed_to(docs, ids).join(ids, docs["doc_id"] == ids["doc_id"], "anti")
+    return _by_mark(docs, ids, "anti").union(doubtful)
+
+
 def summed(
     rows: DataFrame, vectors: Callable[[Batches], Iterable[np.ndarray]], length: int
 ) -> np.ndarray:

@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.corpus import summed, texts_of, working_steps
+from martwright.llm.corpus import narrowed_to, summed, texts_of, working_steps
 from martwright.llm.jaccard_tiles import COUNTERS, LINKS, PROFILES, SEATS, Similarity
 from martwright.llm.words import LOWER_CASE
 from martwright.operators.components import connected_components
@@ -146,7 +146,7 @@ class _Join:
         # Near copies compress so well that shuffled bytes say little about a task's work.
         tasks = max(math.ceil(count / (16 * self.block_docs)), 1)
         tasks = min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        tiles = hopeful.join(self.texts, "doc_id").repartition(tasks, "tile")
+        tiles = hopeful.join(narrowed_to(self.texts, hopeful), "doc_id").repartition(tasks, "tile")
         tiles = tiles.sortWithinPartitions("tile", "doc_id")
         return materialize(tiles.mapInArrow(lambda rows: similarity.verify(rows, spanning), LINKS))
 

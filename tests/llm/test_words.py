@@ -1,11 +1,14 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from martwright.llm.corpus import summed
+from martwright.llm.corpus import summed, without
 from martwright.llm.words import LOWER_CASE, HashLookup, Words, slabs
-from tests.llm.corpora import lowered, words_of
+from tests.llm.corpora import ODD_DOCS, ODD_ROWS, corpus, lowered, words_of
+from tests.support import bag
 
 TEXTS = st.lists(st.text(" \t\n\x00aAbé\u00a0🙂", max_size=40), min_size=1, max_size=6)
 
@@ -55,3 +58,11 @@ def test_vectors_are_summed_over_all_partitions(spark):
             yield np.bincount(batch["id"].to_numpy() % 5000, minlength=5000)
 
     assert summed(spark.range(15_000, numPartitions=7), histograms, 5000).tolist() == [3] * 5000
+
+
+def test_documents_that_share_a_mark_with_a_dropped_one_stay(spark, monkeypatch):
+    monkeypatch.setattr("martwright.llm.corpus._MARKS", 4)
+    docs = corpus(spark, ODD_ROWS).withColumnRenamed("band", "mark")
+    kept = without(docs, corpus(spark, [(7, "x"), (7, "x"), (2, "y"), (None, "z")]))
+    assert kept.columns == docs.columns
+    assert bag(kept, "doc_id", "text") == Counter(row for row in ODD_DOCS if row[0] not in (2, 7))
