@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.llm import queries
+from martwright.llm.corpus import without
 from martwright.llm.decontamination import benchmark_matches
 from martwright.llm.jaccard_join import similar_groups
 from martwright.llm.mixing import apply_mix, plan_mix
@@ -16,30 +17,23 @@ from martwright.llm.toxicity import ToxicityModel
 from martwright.sources.scratch import discarding_steps, materialize
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    # Once the ids are written Spark knows their size, and if it is small no text is shuffled.
-    ids = materialize(rejected.select("doc_id"))
-    identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.join(ids, identified["doc_id"] == ids["doc_id"], "anti")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the folder's labelled examples call toxic."""
     labelled = queries.read_corpus_table(spark, sf_dir)
     model = ToxicityModel.fit(labelled, queries.training_labels(spark, sf_dir))
-    return _without(docs, model.score(docs).where(F.col("score") >= queries.TOXIC_FROM))
+    return without(docs, model.score(docs).where(F.col("score") >= queries.TOXIC_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group linked by 80% of their five-word shingles."""
     groups = similar_groups(docs, shingle_words=5, threshold=0.8)
-    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
+    return without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark."""
     items = queries.read_corpus_table(spark, sf_dir, "benchmark")
-    return _without(docs, benchmark_matches(docs, items))
+    return without(docs, benchmark_matches(docs, items))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +59,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads the Parquet that the last one wrote."""
+    """Apply the stages to the folder's documents. Each reads the last one's Parquet."""
     docs = queries.read_corpus_table(spark, sf_dir)
     with discarding_steps():
         for _, stage in STAGES:
