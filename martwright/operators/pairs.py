@@ -5,7 +5,7 @@ each other either share a cell, or one of them lies within ``d / 2`` of the plan
 cells. So a vector is compared with its own cell and only visits the cells that it is that close to.
 The centres decide the cost, never the result.
 
-Within a cell, the first half of two vectors and the lengths of their other halves bound their
+Within a cell, the first two thirds of two vectors and the lengths of their rests bound their
 cosine from above. Only the pairs that this leaves possible have their cosine computed.
 """
 
@@ -39,7 +39,7 @@ _BOUND_SLACK = 1e-3
 
 def _outline(vectors: np.ndarray) -> np.ndarray:
     """Shorter vectors whose products are no less than those of the whole ones."""
-    head, tail = np.hsplit(vectors, [vectors.shape[1] // 2])
+    head, tail = np.hsplit(vectors, [2 * vectors.shape[1] // 3])
     return np.column_stack([head, np.linalg.norm(tail, axis=1)]).astype(np.float32)
 
 
@@ -51,10 +51,12 @@ def possible_pairs(
         i, j = np.nonzero(bounds >= minimum - _BOUND_SLACK)
         some = left[start : start + len(bounds)]
         # Picking pairs out only pays while there are few of them.
-        if len(i) * left.shape[1] < bounds.size:
-            yield i + start, j, np.einsum("ij,ij->i", some[i], right[j])
-        else:
+        if len(i) > bounds.size // 32:
             yield i + start, j, (some @ right.T)[i, j]
+            continue
+        for first in range(0, len(i), BLOCK_ROWS):
+            a, b = i[first : first + BLOCK_ROWS], j[first : first + BLOCK_ROWS]
+            yield a + start, b, np.einsum("ij,ij->i", some[a], right[b])
 
 
 def _compare(
