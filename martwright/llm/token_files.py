@@ -19,6 +19,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 from uuid import uuid4
@@ -126,6 +127,47 @@ def _tokenized(texts: DataFrame, definition: str, end_id: int, dtype: np.dtype)
     )
 
 
+def _by_frequency(staged: DataFrame, id_count: int, dtype: np.dtype) -> np.ndarray:
+    """All token ids, the commonest first."""
+
+    def frequencies(batches: Batches) -> Iterator[np.ndarray]:
+        for slab in slabs(batches, "ids"):
+            yield np.bincount(_as_ids(slab["ids"], dtype), minlength=id_count)
+
+    counts = summed(staged.select("ids"), frequencies, id_count)
+    return np.argsort(-counts, kind="stable").astype(_ID)
+
+
+def _runs(
+    batches: Batches, part_starts: np.ndarray, dtype: np.dtype
+) -> Iterator[tuple[int, Block]]:
+    """Blocks, each with the start of the unbroken run of one part that it lies in."""
+    run = expected = None
+    for slab in slabs(batches, "ids"):
+        part, sizes = slab["part"].to_numpy(), slab["n_tokens"].to_numpy()
+        starts = part_starts[part] + slab["offset"].to_numpy()
+        breaks = changes(part) | changes(starts - bounds_of(sizes)[:-1])
+        for first, end in pairwise([*np.flatnonzero(breaks), len(slab)]):
+            rows, start = slab[first:end], int(starts[first])
+            ids = _as_ids(rows["ids"], dtype)
+            run = run if (part[first], start) == expected else start
+            expected = part[first], start + len(ids)
+            yield run, Block(start, rows["doc_id"].to_numpy(), sizes[first:end], ids)
+
+
+def _written(staged: DataFrame, folder: str, rank_of: np.ndarray, dtype: np.dtype) -> DataFrame:
+    """The manifest's rows. Computing them writes a file for each run, without a shuffle."""
+    sizes = dict(staged.groupBy("part").sum("n_tokens").collect())
+    part_starts = bounds_of(np.array([sizes.get(part, 0) for part in range(max(sizes, default=0))]))
+
+    def write_files(batches: Batches) -> Batches:
+        for _, run in groupby(_runs(batches, part_starts, dtype), key=itemgetter(0)):
+            entry = _write_file(folder, (block for _, block in run), rank_of)
+            yield pa.RecordBatch.from_pylist([entry])
+
+    return staged.mapInArrow(write_files, _MANIFEST)
+
+
 @dataclass(frozen=True)
 class TokenFiles:
     """The token files in ``folder``, which every executor must be able to reach."""
@@ -156,41 +198,12 @@ class TokenFiles:
         cores = spark.sparkContext.defaultParallelism
         parts = max(math.ceil(text_bytes(texts) / part_bytes), cores)
         ordered = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-
-        def frequencies(batches: Batches) -> Iterator[np.ndarray]:
-            for slab in slabs(batches, "ids"):
-                yield np.bincount(_as_ids(slab["ids"], dtype), minlength=id_count)
-
         with working_steps(spark):
             staged = materialize(_tokenized(ordered, definition, end_id, dtype), compression="zstd")
-            counts = summed(staged.select("ids"), frequencies, id_count)
-            id_of = np.argsort(-counts, kind="stable").astype(_ID)
+            id_of = _by_frequency(staged, id_count, dtype)
             Location(spark, f"{folder}/ranks.bin").create(id_of.tobytes())
-            rank_of = np.argsort(id_of).astype(_ID)
-            sizes = dict(staged.groupBy("part").sum("n_tokens").collect())
-            in_order = [sizes.get(part, 0) for part in range(max(sizes, default=0))]
-            part_starts = bounds_of(np.array(in_order))
-
-            def runs(batches: Batches) -> Iterator[tuple[int, Block]]:
-                """Blocks, each with the start of the unbroken run of one part that it lies in."""
-                run = expected = None
-                for slab in slabs(batches, "ids"):
-                    part, sizes = slab["part"].to_numpy(), slab["n_tokens"].to_numpy()
-                    starts = part_starts[part] + slab["offset"].to_numpy()
-                    breaks = changes(part) | changes(starts - bounds_of(sizes)[:-1])
-                    for first, end in pairwise([*np.flatnonzero(breaks), len(slab)]):
-                        rows, start = slab[first:end], int(starts[first])
-                        ids = _as_ids(rows["ids"], dtype)
-                        run = run if (part[first], start) == expected else start
-                        expected = part[first], start + len(ids)
-                        yield run, Block(start, rows["doc_id"].to_numpy(), sizes[first:end], ids)
-
-            def write_files(batches: Batches) -> Batches:
-                for _, run in groupby(runs(batches), key=lambda pair: pair[0]):
-                    entry = _write_file(folder, (block for _, block in run), rank_of)
-                    yield pa.RecordBatch.from_pylist([entry])
-
-            staged.mapInArrow(write_files, _MANIFEST).write.parquet(f"{folder}/manifest")
+            manifest = _written(staged, folder, np.argsort(id_of).astype(_ID), dtype)
+            manifest.write.parquet(f"{folder}/manifest")
         return cls(spark, folder)
 
     def manifest(self) -> DataFrame:
