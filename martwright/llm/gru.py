@@ -16,8 +16,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from martwright.llm.words import bounds_of, ranges
-
 # A lane holds symbols, and this after its last sequence.
 _IDLE = -1
 
@@ -40,9 +38,10 @@ class Lanes:
         for sequence in np.argsort(-lengths, kind="stable").tolist():
             starts[sequence], lanes[sequence] = end, lane = ends[0]
             heapq.heapreplace(ends, (end + int(lengths[sequence]), lane))
-        self.cells = ranges(starts, lengths) * count + np.repeat(lanes, lengths)
+        self.places = list(zip(map(slice, starts, starts + lengths), lanes))
         self.targets = np.full((max(ends)[0], count), _IDLE, np.int32)
-        self.targets.ravel()[self.cells] = symbols
+        for place, own in zip(self.places, np.split(symbols, np.cumsum(lengths))):
+            self.targets[place] = own
         self.inputs = np.roll(np.maximum(self.targets, 0), 1, axis=0)
         self.inputs[starts, lanes] = opener
         self.carried = np.ones(self.targets.shape, bool)
@@ -240,13 +239,13 @@ class Network:
     def log_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray, steps: int) -> np.ndarray:
         """The natural logarithm of each whole sequence's probability, whatever ``steps`` is."""
         lanes = Lanes(symbols, lengths, _lane_count(lengths, 512, 1), self.shape.symbols)
-        state, scores = np.zeros((self.shape.hidden, lanes.count), self.flat.dtype), []
-        for window in lanes.windows(steps):
+        state = np.zeros((self.shape.hidden, lanes.count), self.flat.dtype)
+        scores = np.empty(lanes.targets.shape, self.flat.dtype)
+        for first, window in zip(range(0, len(scores), steps), lanes.windows(steps)):
             _, states, _ = self._recur(window, state)
-            scores.append(self._predict(states, window.targets)[0])
+            scores[first : first + steps].flat = self._predict(states, window.targets)[0]
             state = states[:-1, -1].copy()
-        in_order = np.concatenate(scores)[lanes.cells]
-        return np.add.reduceat(in_order, bounds_of(lengths)[:-1], dtype=np.float64)
+        return np.array([scores[place].sum(dtype=np.float64) for place in lanes.places])
 
 
 def _lane_count(lengths: np.ndarray, most: int, shortest_lane: int) -> int:

@@ -40,19 +40,28 @@ _SCORES = """
     doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"""
 
 
+def _numbered(texts: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different tokens of some texts, each token's slot among them, and each text's length."""
+    strings, counts = [pa.array([_END])], []
+    for piece in slabs([texts]):
+        words = Words(piece["text"], LOWER_CASE)
+        strings.append(words.strings().cast(pa.string()))
+        counts.append(words.counts)
+    coded, lengths = pa.chunked_array(strings).dictionary_encode().chunks, np.concatenate(counts)
+    slots = np.concatenate([chunk.indices.to_numpy() for chunk in coded])[1:]
+    return coded[-1].dictionary, np.insert(slots, np.cumsum(lengths), 0), lengths + 1
+
+
 def _as_blocks(batches: Batches, block_bytes: int) -> Batches:
     """A row for some texts: their different words, and each token as a slot in that list."""
     for number, slab in enumerate(slabs(batches, size=block_bytes)):
-        pieces = [Words(piece["text"], LOWER_CASE) for piece in slabs([slab])]
-        lengths = np.concatenate([words.counts for words in pieces]) + 1
-        strings = [pa.array([_END], pa.large_string()), *(words.strings() for words in pieces)]
-        del pieces
-        coded = pa.concat_arrays(strings).dictionary_encode()
-        slots = np.insert(coded.indices.to_numpy()[1:], np.cumsum(lengths - 1), 0)
+        words, slots, lengths = _numbered(slab)
         trains = slab["trains"].to_numpy(zero_copy_only=False)
-        counts = np.bincount(slots[np.repeat(trains, lengths)], minlength=len(coded.dictionary))
-        listed = pa.ListArray.from_arrays([0, len(counts)], coded.dictionary.cast(pa.string()))
+        counts = np.bincount(slots[np.repeat(trains, lengths)], minlength=len(words))
+        listed = pa.ListArray.from_arrays([0, len(words)], words)
         planes = slots.view(np.uint8).reshape(-1, 4).T.tobytes()
+        # The later steps of this worker use NumPy, which cannot reuse what Arrow has set aside.
+        pa.default_memory_pool().release_unused()
         yield pa.record_batch(
             {
                 "block": [TaskContext.get().partitionId() << 32 | number],
