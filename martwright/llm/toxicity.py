@@ -130,7 +130,8 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     for _ in range(100):
         given = _sigmoid(inputs @ line)
         curvature = (inputs.T * given * (1 - given)) @ inputs + 1e-6 * np.eye(2)
-        line += np.clip(np.linalg.solve(curvature, inputs.T @ (wanted - given)), -2, 2)
+        step = np.linalg.solve(curvature, inputs.T @ (wanted - given))
+        line += step / max(np.abs(step).max(), 1)
     return line
 
 
