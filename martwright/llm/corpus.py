@@ -15,7 +15,11 @@ Batches = Iterable[pa.RecordBatch]
 # Ids are hashed to this many marks, which bounds what is broadcast for any set of them.
 _MARKS = 1 << 22
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work through texts a few megabytes at a time, so larger batches only take memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -108,10 +112,12 @@ def working_steps(spark: SparkSession) -> Iterator[None]:
 
     An operator of many steps then needs disk for its largest step, and not for all of them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
+    for name, value in _STEP_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         with discarding_steps():
             yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
