@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.corpus import texts_of, working_steps
-from martwright.operators.joins import skew_join
+from martwright.operators.joins import matching, skew_join
 from martwright.sources.scratch import materialize, new_folder
 
 # The directory is collected and broadcast, and has at most 2 ** _DEEPEST slots.
@@ -154,17 +154,22 @@ class TextIndex:
         """The pages of each slot, and the settings that the keys were made with."""
         return self.spark.read.parquet(f"{self.folder}/directory")
 
+    def _pages(self) -> DataFrame:
+        return self.spark.read.schema(_ENTRIES).parquet(f"{self.folder}/pages")
+
     def entries(self) -> DataFrame:
         """A row for each text of each page, with the ``keep_id`` and size of its whole group."""
-        stored = self.spark.read.schema(_ENTRIES).parquet(f"{self.folder}/pages")
+        stored, place = self._pages(), ["page", "key", "link"]
         last, size = F.array_max("members"), F.size("members").cast("long")
         whole = stored.where(~F.col("overflows")).withColumns({"keep_id": last, "group_size": size})
-        # However many copies a text has, each overflow page has reduced them to one entry.
-        same_text = Window.partitionBy("key", "bytes")
-        dealt = stored.where("overflows").withColumns(
-            {"keep_id": F.max(last).over(same_text), "group_size": F.sum(size).over(same_text)}
+        # Of a text on many overflow pages only the pages' totals meet. The members stay apart.
+        dealt, same_text = stored.where("overflows"), Window.partitionBy("key", "bytes")
+        totals = dealt.select(*place, "bytes", last.alias("last"), size.alias("size")).select(
+            *place,
+            F.max("last").over(same_text).alias("keep_id"),
+            F.sum("size").over(same_text).alias("group_size"),
         )
-        return whole.unionByName(dealt)
+        return whole.unionByName(dealt.join(totals, place))
 
     def groups(self) -> DataFrame:
         """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every indexed row."""
@@ -172,11 +177,28 @@ class TextIndex:
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         return members.select("doc_id", "keep_id", "group_size", kept, "text_sha256")
 
+    def _probes(self, docs: DataFrame) -> DataFrame:
+        settings = F.first("ignore_case"), F.first("key_bits"), F.max("slot")
+        ignore_case, key_bits, last_slot = self.directory().agg(*settings).first()
+        return _keyed(docs, ignore_case, key_bits).withColumn("slot", _slot(last_slot.bit_length()))
+
+    def pages_for(self, docs: DataFrame) -> DataFrame:
+        """Each ``page`` that the directory names for one of these texts."""
+        slots = self._probes(docs).select("slot").distinct()
+        buckets = self.directory().join(slots, "slot").select("first_page", "pages").distinct()
+        last_page = F.col("first_page") + F.col("pages") - 1
+        numbers = F.sequence("first_page", last_page).cast("array<int>")
+        return buckets.select(F.explode(numbers).alias("page"))
+
     def look_up(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, keep_id)`` for other documents; ``keep_id`` is null where the text is new."""
-        keyed = _keyed(docs, *self.directory().select("ignore_case", "key_bits").first())
-        known = self.entries().select("key", "bytes", "keep_id").distinct()
-        return skew_join(keyed, known, ["key", "bytes"], "left").select("doc_id", "keep_id")
+        """``(doc_id, keep_id)`` for other documents; ``keep_id`` is null where the text is new.
+
+        Only the buckets of their keys are searched, so a small batch reads little of the index.
+        """
+        opened = matching(self._pages(), materialize(self.pages_for(docs)), ["page"])
+        known = opened.groupBy("key", "bytes").agg(F.max(F.array_max("members")).alias("keep_id"))
+        found = skew_join(self._probes(docs), known, ["key", "bytes"], "left")
+        return found.select("doc_id", "keep_id")
 
 
 def duplicate_groups(docs: DataFrame, *, ignore_case: bool = True) -> DataFrame:

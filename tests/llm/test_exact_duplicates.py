@@ -1,6 +1,8 @@
 import hashlib
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from martwright.llm.exact_duplicates import Bucket, TextIndex, duplicate_groups, grow_directory
 from tests.llm.corpora import ODD_DOCS, ODD_ROWS, corpus, lowered, prose
 from tests.support import bag, tuples
@@ -38,6 +40,18 @@ def test_a_flood_of_copies_overflows_into_many_pages(spark, tmp_path, at_scale):
     index = TextIndex.build(corpus(spark, rows), str(tmp_path / "index"), page_bytes=12_000)
     assert bag(index.groups()) == Counter(brute_force(rows))
     assert max(len(members) for (members,) in tuples(index.entries(), "members")) < 60
+    placed = tuples(index.groups().select("group_size", F.spark_partition_id()))
+    flood_by_task = Counter(task for group_size, task in placed if group_size == 300)
+    assert flood_by_task.total() == 300 and len(flood_by_task) > 2
+
+
+def test_a_look_up_opens_only_the_pages_of_its_keys(spark, tmp_path):
+    rows = [(number, prose(number * (number % 2), 20)) for number in range(600)]
+    index = TextIndex.build(corpus(spark, rows), str(tmp_path / "index"), page_bytes=12_000)
+    asked = corpus(spark, [(1, prose(0, 20)), (2, prose(7, 20)), (3, "never seen")])
+    assert sorted(tuples(index.look_up(asked))) == [(1, 598), (2, 7), (3, None)]
+    assert set(tuples(index.pages_for(asked))) < set(tuples(index.entries(), "page"))
+    assert tuples(index.look_up(corpus(spark, []))) == []
 
 
 def test_case_can_be_kept(spark):
