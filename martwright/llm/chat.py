@@ -24,7 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from martwright.llm.corpus import Batches
 from martwright.llm.words import slabs
+from martwright.operators.joins import skew_join
+from martwright.operators.numbering import running_total
 from martwright.sources.literals import as_struct
+from martwright.sources.scratch import materialize
 
 PART = """struct<
     type: string, text: string, uri: string, width: int, height: int,
@@ -35,6 +38,9 @@ TURN, SAYS, END = "<|turn|>", "<|says|>", "<|end|>\n"
 # How this template's markers begin, and the markers of other common templates.
 CONTROL_STRINGS = ("<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 
+_SEGMENT = ["conv_id", "segment"]
+_RUN = [*_SEGMENT, "run"]
+_TURN_ORDER = ["turn", "role", "content"]
 _LAST_SEGMENT = (1 << 63) - 1
 _A_TURN = re.compile("(.*?)".join(map(re.escape, (TURN, SAYS, END))), re.DOTALL)
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -112,6 +118,27 @@ class PartVisitor:
         return _piece(marker, F.struct(part["type"], part["uri"], tokens))
 
 
+def _in_runs(turns: DataFrame, most: int) -> DataFrame:
+    """Add ``run``, which cuts each segment after every ``most`` turns.
+
+    Only missing or repeated numbers can crowd more turns than that into a segment. Those turns are
+    counted off range by range, equal ones as a single row, so that no task gets them all.
+    """
+    sizes = turns.groupBy(*_SEGMENT).count()
+    crowded = materialize(sizes.where(F.col("count") > most).select(*_SEGMENT))
+    uncut = turns.withColumn("run", F.lit(0).cast("long"))
+    if crowded.isEmpty():
+        return uncut
+    alike = skew_join(turns, crowded, _SEGMENT, "semi").groupBy(*turns.columns).count()
+    counted = running_total(alike, _SEGMENT, _TURN_ORDER, F.col("count"), "end")
+    start, end, run = F.col("end") - F.col("count"), F.col("end"), F.col("run")
+    runs = F.sequence(F.floor(start / most), F.floor((end - 1) / most))
+    places = F.sequence(F.greatest(start, run * most), F.least(end, (run + 1) * most) - 1)
+    cut = counted.withColumn("run", F.explode(runs)).repartition(*_RUN)
+    cut = cut.withColumn("place", F.explode(places)).select(uncut.columns)
+    return skew_join(uncut, crowded, _SEGMENT, "anti").unionByName(cut)
+
+
 def format_conversations(
     turns: DataFrame,
     parts: str | None = None,
@@ -121,11 +148,12 @@ def format_conversations(
     train_on_end: bool = False,
     segment_turns: int = 256,
 ) -> DataFrame:
-    """``(conv_id, segment, n_turns, text, loss_spans, attachments)`` from rows of turns.
+    """``(conv_id, segment, run, n_turns, text, loss_spans, attachments)`` from rows of turns.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and either ``text`` or the column that ``parts``
     names, an array of ``PART``. A conversation is cut every ``segment_turns`` turn numbers, so that
-    even an endless one spreads over the cluster; its segments in order are its whole text.
+    even an endless one spreads over the cluster. A segment that still has more turns is cut into
+    runs of that many. In the order of segment and run, the rows are the conversation's whole text.
     ``loss_spans`` are the half-open ranges of code points that ``trained_role`` wrote, with the end
     marker if ``train_on_end``. ``attachments`` lists each placeholder's position, type, reference
     and expanded tokens, in order.
@@ -134,6 +162,8 @@ def format_conversations(
     own. Turns of equal number are ordered by role and content, and repeated rows are all kept.
     Rows without a conversation are left out, other columns are ignored, and no rows give no rows.
     """
+    if segment_turns < 1:
+        raise ValueError("a segment holds at least one turn")
     if parts is None:
         content = F.array(visitor.visit_text(F.struct(F.col("text").cast("string").alias("text"))))
     else:
@@ -150,13 +180,13 @@ def format_conversations(
         F.transform("content", lambda p: p.withField("loss", trained & p["attachment"].isNull())),
         F.array(_piece(F.lit(END)).withField("loss", trained & F.lit(train_on_end))),
     )
-    in_segment = Window.partitionBy("conv_id", "segment")
-    so_far = in_segment.orderBy("place", "pos").rowsBetween(Window.unboundedPreceding, 0)
+    in_run = Window.partitionBy(*_RUN)
+    so_far = in_run.orderBy("place", "pos").rowsBetween(Window.unboundedPreceding, 0)
     placed = (
-        rendered.withColumn("segment", segment)
-        .withColumn("place", F.row_number().over(in_segment.orderBy("turn", "role", "content")))
-        .select("conv_id", "segment", "place", F.posexplode(pieces))
-        .select("conv_id", "segment", "place", "pos", "col.*")
+        _in_runs(rendered.withColumn("segment", segment), segment_turns)
+        .withColumn("place", F.row_number().over(in_run.orderBy(*_TURN_ORDER)))
+        .select(*_RUN, "place", F.posexplode(pieces))
+        .select(*_RUN, "place", "pos", "col.*")
         .withColumn("end", F.sum(F.length("text")).over(so_far))
         .withColumn("start", F.col("end") - F.length("text"))
     )
@@ -166,7 +196,7 @@ def format_conversations(
 
     written, attached = F.col("end") > F.col("start"), F.col("attachment").isNotNull()
     described = "attachment.type", "attachment.uri", "attachment.tokens"
-    return placed.groupBy("conv_id", "segment").agg(
+    return placed.groupBy(*_RUN).agg(
         F.max("place").cast("long").alias("n_turns"),
         F.array_join(in_order(written, "text")["text"], "").alias("text"),
         in_order(written & F.col("loss"), "end").alias("loss_spans"),
@@ -207,5 +237,5 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, 4096)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
-    together = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    together = formatted.repartition("conv_id").sortWithinPartitions(*_RUN)
     return together.mapInArrow(audit, _AUDIT)

@@ -95,5 +95,17 @@ def test_odd_rows_and_an_endless_conversation(spark):
     assert audited == [(1, *digests(in_order)), (2, *digests(endless))]
 
 
+def test_floods_of_unnumbered_and_repeated_turns_are_cut_into_runs(spark, at_scale):
+    unnumbered = [("assistant", f"turn {number:03}") for number in range(200)]
+    resent = [("user", "again")] * 100
+    rows = [(1, None, *turn) for turn in reversed(unnumbered)] + [(1, 3, *turn) for turn in resent]
+    rows += [(1, 2, "user", "first"), (1, 4, "assistant", "a reply"), (2, None, "user", "alone")]
+    formatted = format_conversations(corpus(spark, rows, TURNS), segment_turns=16)
+    assert max(tuples(formatted, "n_turns")) == (16,)
+    in_order = [("user", "first"), *resent, ("assistant", "a reply"), *unnumbered]
+    audited = sorted(row[:5] for row in tuples(audit_conversations(formatted)))
+    assert audited == [(1, *digests(in_order)), (2, *digests([("user", "alone")]))]
+
+
 def test_no_turns(spark):
     assert tuples(audit_conversations(format_conversations(corpus(spark, [], TURNS)))) == []
