@@ -1,14 +1,12 @@
 """Run the jobs from a shell or a scheduler: ``martwright COMMAND --help`` explains each."""
 
-import argparse
 import inspect
-from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.commands import Program
 from martwright.plans.catalog import load as catalog_load
 from martwright.plans.catalog import queries as catalog_queries
 from martwright.plans.fraud import queries as fraud_queries
@@ -31,7 +29,6 @@ from martwright.plans.warehouse import reports as sales_reports
 from martwright.plans.warehouse.cleaning import settled_sales
 from martwright.plans.warehouse.rollups import StarRollups
 from martwright.plans.warehouse.star import StarSchema
-from martwright.session import build_session
 from martwright.sources.exports import read_export
 from martwright.sources.literals import few_rows
 from martwright.sources.locations import Location
@@ -86,23 +83,14 @@ STREAMS = {
     "fraud-scores": (FraudScores, "retail_transactions"),
 }
 
-_COMMANDS: dict[Callable[..., DataFrame], dict[str, dict[str, Any]]] = {}
+_PROGRAM = Program("martwright", __doc__)
+command, main = _PROGRAM.command, _PROGRAM.main
 
 _DAY = {"type": date.fromisoformat, "help": "a day as YYYY-MM-DD"}
 _ENCODER = {"help": "the folder of a learned encoder, or of an ONNX model of 384 dimensions"}
 _EVERY = {"help": "keep running with this trigger interval, such as '1 minute'"}
 
 
-def command(**arguments: dict[str, Any]) -> Callable:
-    """Offer a function as a command. Its parameters are text unless ``arguments`` says more."""
-
-    def register(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-        _COMMANDS[run] = arguments
-        return run
-
-    return register
-
-
 @command(name={"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"})
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
     """Run a ready-made query on a folder of raw Parquet tables."""
@@ -295,33 +283,3 @@ def follow_patients(
     if not job.is_trained():
         job.train(read_export(spark, arrivals, "icu_vitals"))
     return _follow(job, arrivals, "icu_vitals", every)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martwright", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for run, arguments in _COMMANDS.items():
-        name = run.__name__.replace("_", "-")
-        own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        for parameter in list(inspect.signature(run).parameters.values())[1:]:
-            details = arguments.get(parameter.name, {})
-            if parameter.default is parameter.empty:
-                own.add_argument(parameter.name, **details)
-            else:
-                flag = "--" + parameter.name.replace("_", "-")
-                own.add_argument(flag, default=parameter.default, **details)
-        own.add_argument("--output", help="write the result to this new Parquet folder")
-        own.add_argument("--full", action="store_true", help="show values uncut, one to a line")
-        own.set_defaults(run=run)
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command, and show or write its result."""
-    arguments = vars(_parser().parse_args(argv))
-    run, output, full = (arguments.pop(name) for name in ("run", "output", "full"))
-    result = run(SparkSession.getActiveSession() or build_session(), **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=0 if full else 40, vertical=full)
