@@ -226,8 +226,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
     """Read ``format_conversations`` back: each conversation's counts and digests.
 
     ``turns_sha256`` covers role, line break, text and line break of each turn, and ``loss_sha256``
-    all unescaped text under the mask. A digest cannot be computed in parts, so a conversation's
-    segments pass through one task, but one at a time.
+    all unescaped text under the mask. A conversation of one row is read where it lies. A digest
+    cannot be computed in parts, so the rows of a longer one pass through one task, one at a time.
     """
     schema = to_arrow_schema(as_struct(_AUDIT))
 
@@ -237,5 +237,8 @@ def audit_conversations(formatted: DataFrame) -> DataFrame:
         while some := list(islice(rows, 4096)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
 
-    together = formatted.repartition("conv_id").sortWithinPartitions(*_RUN)
-    return together.mapInArrow(audit, _AUDIT)
+    sequels = formatted.where((F.col("segment") != 0) | (F.col("run") != 0))
+    long = materialize(sequels.select("conv_id").distinct())
+    whole, cut = (formatted.join(long, "conv_id", how) for how in ("anti", "semi"))
+    together = cut.repartition("conv_id").sortWithinPartitions(*_RUN)
+    return whole.mapInArrow(audit, _AUDIT).union(together.mapInArrow(audit, _AUDIT))
