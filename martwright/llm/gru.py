@@ -108,6 +108,27 @@ def initial_weights(shape: Shape, frequencies: np.ndarray, seed: int) -> np.ndar
     return flat
 
 
+def exponentiate(values: np.ndarray) -> np.ndarray:
+    """Replace values of at most 0 by their exponentials, in single precision to five places.
+
+    NumPy vectorises its own exponential only on some processors. This is plain arithmetic: the
+    [1/3] Padé approximant at a sixteenth of each value, squared four times.
+    """
+    if values.dtype != np.float32:
+        return np.exp(values, out=values)
+    divisor = 96 - values
+    divisor *= values
+    divisor -= 4608
+    divisor *= values
+    divisor += 98304
+    values *= 1536
+    values += 98304
+    values /= divisor
+    for _ in range(4):
+        values *= values
+    return values
+
+
 def _softmax(logits: np.ndarray, chosen: np.ndarray, errors: bool) -> np.ndarray:
     """The log-probability of each column's chosen row.
 
@@ -116,7 +137,7 @@ def _softmax(logits: np.ndarray, chosen: np.ndarray, errors: bool) -> np.ndarray
     cells = chosen * logits.shape[1] + np.arange(len(chosen))
     logits -= logits.max(axis=0)
     picked = logits.ravel().take(cells)
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    totals = exponentiate(logits).sum(axis=0)
     if errors:
         logits *= 1 / totals
         logits.ravel()[cells] -= 1
@@ -132,7 +153,8 @@ class Network:
     def _recur(self, window: Window, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
         """The embedded inputs and the states, both above a row of ones, and each step's values."""
         size, (steps, lanes) = self.shape.hidden, window.inputs.shape
-        embedded, states = np.ones((2, size + 1, steps, lanes), self.flat.dtype)
+        embedded, states = np.empty((2, size + 1, steps, lanes), self.flat.dtype)
+        embedded[size] = states[size] = 1
         self.weights.embedding.take(window.inputs, axis=1, out=embedded[:size], mode="clip")
         driven = self.weights.from_input @ embedded.transpose(1, 0, 2)
         unbroken, trace = window.carried.all(axis=1), []

@@ -59,7 +59,7 @@ def _as_blocks(batches: Batches, block_bytes: int) -> Batches:
         trains = slab["trains"].to_numpy(zero_copy_only=False)
         counts = np.bincount(slots[np.repeat(trains, lengths)], minlength=len(words))
         listed = pa.ListArray.from_arrays([0, len(words)], words)
-        planes = slots.view(np.uint8).reshape(-1, 4).T.tobytes()
+        planes = slots.view(np.uint8).reshape(-1, 4).T.ravel()
         # The later steps of this worker use NumPy, which cannot reuse what Arrow has set aside.
         pa.default_memory_pool().release_unused()
         yield pa.record_batch(
@@ -85,7 +85,8 @@ class _Block:
             for name in ("doc_ids", "trains", "lengths")
         )
         planes = pa.decompress(rows["slots"][at].as_buffer(), 4 * self.lengths.sum(), "zstd")
-        self.slots = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
+        by_byte = np.frombuffer(planes, np.uint8).reshape(4, -1)
+        self.slots = np.stack(by_byte, axis=1).view(np.int32).ravel()
         self.words = pc.split_pattern(rows["words"][at], " ").values
 
 

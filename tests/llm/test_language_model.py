@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm import expected_sql, queries
-from martwright.llm.gru import Lanes, Network, Shape
+from martwright.llm.gru import Lanes, Network, Shape, exponentiate
 from martwright.llm.language_model import LanguageModel, tokenized
 from martwright.sources.scratch import materialize
 from tests.llm.corpora import ODD_DOCS, ODD_ROWS, corpus, words_of
@@ -48,6 +48,20 @@ def test_state_is_carried_across_windows_but_not_across_texts(network, steps):
     assert found == pytest.approx([one_by_one(network, each) for each in sequences])
 
 
+def test_single_precision_exponentials_hold_five_places_however_low_the_value():
+    values = -np.concatenate([np.linspace(0, 100, 100_001), np.geomspace(1e-9, 1e9, 1000)])
+    found = exponentiate(values.astype(np.float32))
+    assert np.abs(found - np.exp(values)).max() < 1e-5
+    assert found[0] == 1 and found.min() >= 0
+
+
+def test_single_precision_scores_equal_the_textbook_equations(network):
+    sequence = np.random.default_rng(3).integers(0, 6, 2000)
+    single = Network(TINY, network.flat.astype(np.float32))
+    (found,) = single.log_likelihoods(sequence, np.array([len(sequence)]), 16)
+    assert found == pytest.approx(one_by_one(network, sequence), rel=1e-6)
+
+
 def test_all_sequences_of_a_length_have_probability_one(network):
     everything = np.array(list(product(range(6), repeat=3)))
     scores = network.log_likelihoods(everything.ravel(), np.full(len(everything), 3), 2)
