@@ -16,18 +16,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.block_max import BlockMaxIndex
 from martwright.llm.corpus import Batches, known_labels, summed, texts_of, working_steps
-from martwright.llm.words import HashLookup, Words, distinct, mixed, owners, slabs
+from martwright.llm.words import HashLookup, Words, mixed, owners, slabs
 from martwright.sources.scratch import materialize
 from martwright.sources.sizes import spread
 
 _STEM_BYTES = (4, 5, 6, 7)
 _FEWEST_EXAMPLES = 3
 _LEAST_ODDS_RATIO = 8
+_COVERING_ROUNDS = 4
+# Weights are tallied as integers, whose sum does not depend on the order of the tasks.
+_WEIGHT_UNIT = 1 << 10
 _COPY_SHINGLE_WORDS = 8
 _VOTE_POWER = 2
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "label": pa.int32(), "cosine": pa.float64()}))
@@ -70,19 +73,40 @@ def _copy_keys(batches: Batches) -> Batches:
 
 
 def _tally_terms(batches: Batches) -> Batches:
-    """How many of these examples, and how many of the toxic ones, hold each term."""
-    for slab in slabs(batches, size=4 << 20):
-        words = Words.folded(slab["text"])
+    """For each label and term, the examples that hold it and the sum of their damped counts."""
+    for slab, label in ((slab, label) for slab in slabs(batches, size=4 << 20) for label in (0, 1)):
+        words = Words.folded(slab["text"].filter(slab["label"].to_numpy() == label))
         kinds = [
             np.split(hashes, np.searchsorted(holders, words.bounds[1:-1]))
             for holders, hashes in _term_hashes(words)
         ]
-        held = [distinct(np.concatenate(each)) for each in zip(*kinds)]
-        toxic = np.repeat(slab["label"].to_numpy() == 1, [len(each) for each in held])
-        held = np.concatenate(held).view(np.int64)
-        terms, holders = np.unique(held, return_counts=True)
-        in_toxic = np.bincount(np.searchsorted(terms, np.sort(held[toxic])), minlength=len(terms))
-        yield pa.record_batch({"term": terms, "holders": holders, "toxic": in_toxic})
+        held = [np.unique(np.concatenate(each), return_counts=True) for each in zip(*kinds)]
+        hashes, counts = map(np.concatenate, zip(*held))
+        terms, holders = np.unique(hashes, return_counts=True)
+        weights, repeated = holders * _WEIGHT_UNIT, counts > 1
+        extra = np.rint(_WEIGHT_UNIT * np.log(counts[repeated])).astype(np.int64)
+        np.add.at(weights, np.searchsorted(terms, hashes[repeated]), extra)
+        columns = [terms.view(np.int64), np.full(len(terms), label), holders, weights]
+        yield pa.record_batch(columns, ["term", "label", "holders", "weight"])
+
+
+def _term_totals(examples: DataFrame) -> DataFrame:
+    """Each term's holders and weight among the ``clean`` examples and among the ``toxic`` ones."""
+    tallies = examples.mapInArrow(_tally_terms, "term long, label long, holders long, weight long")
+    totals = []
+    for side, counted in (("clean", 1 - F.col("label")), ("toxic", F.col("label"))):
+        totals.append(F.sum(counted * F.col("holders")).alias(f"{side}_holders"))
+        totals.append((F.sum(counted * F.col("weight")) / _WEIGHT_UNIT).alias(side))
+    return tallies.groupBy("term").agg(*totals)
+
+
+def _holding_none(examples: DataFrame, vocabulary: HashLookup) -> DataFrame:
+    def sift(batches: Batches) -> Batches:
+        for slab in slabs(batches):
+            held = term_counts(slab["text"], vocabulary)
+            yield slab.filter([len(terms) <= 1 for terms, _ in held])
+
+    return materialize(examples.mapInArrow(sift, examples.schema))
 
 
 def _drawn_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame:
@@ -97,25 +121,43 @@ def _drawn_examples(texts: DataFrame, labels: DataFrame, most: int) -> DataFrame
     return sample.join(F.broadcast(materialize(firsts)), "doc_id", "semi")
 
 
-def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
-    """The terms whose holders are toxic too often for chance, given how many terms are tried."""
-    base_rate = examples.agg(F.avg("label")).first()[0]
-    if base_rate in (None, 0, 1):
-        return np.empty(0, np.uint64)
-    tallies = examples.mapInArrow(_tally_terms, "term long, holders long, toxic long")
-    totals = tallies.groupBy("term").agg(
-        F.sum("holders").alias("holders"), F.sum("toxic").alias("toxic")
-    )
-    tried = materialize(totals.where(F.col("holders") >= _FEWEST_EXAMPLES))
-    holders, toxic = F.col("holders"), F.col("toxic")
-    surprise = sum(
-        F.coalesce(seen * F.log(seen / (holders * chance)), F.lit(0.0))
-        for seen, chance in ((toxic, base_rate), (holders - toxic, 1 - base_rate))
+def _surprise(toxic_share: float) -> Column:
+    """How unlikely, as a negative logarithm, chance would deal a term's weight to the labels so."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    return sum(
+        F.coalesce(seen * F.log(seen / ((toxic + clean) * chance)), F.lit(0.0))
+        for seen, chance in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
-    leaning = toxic * (1 - base_rate) >= _LEAST_ODDS_RATIO * (holders - toxic) * base_rate
-    telling = tried.where(leaning & (surprise >= math.log(tried.count() + 1)))
-    chosen = telling.orderBy(surprise.desc(), "term").limit(most).select("term").toArrow()
-    return np.sort(chosen["term"].to_numpy().view(np.uint64))
+
+
+def _telling_terms(examples: DataFrame, most: int) -> np.ndarray:
+    """The terms that toxic examples use too often for chance, given how many terms are tried.
+
+    A rare kind of toxicity, such as that of a small language, is drowned by the common kinds. So
+    each round sets aside the toxic examples that the terms so far explain, and tests the others
+    against the clean ones again.
+    """
+    sizes, chosen = dict(examples.groupBy("label").count().collect()), np.empty(0, np.uint64)
+    if len(sizes) < 2:
+        return chosen
+    common = F.col("clean_holders") + F.col("toxic_holders") >= _FEWEST_EXAMPLES
+    leaning = F.col("toxic") * sizes[0] >= _LEAST_ODDS_RATIO * F.col("clean") * sizes[1]
+    totals = tried = materialize(_term_totals(examples).where(common))
+    bar = math.log(tried.count() + 1)
+    unexplained, left = examples.where(F.col("label") == 1), sizes[1]
+    for done in range(1, _COVERING_ROUNDS + 1):
+        surprise = _surprise(left / (left + sizes[0]))
+        telling = totals.where(common & (F.col("toxic_holders") > 1) & leaning & (surprise >= bar))
+        best = telling.orderBy(surprise.desc(), "term").limit(most - len(chosen)).toArrow()
+        chosen = np.sort(np.concatenate([chosen, best["term"].to_numpy().view(np.uint64)]))
+        if not len(best) or done == _COVERING_ROUNDS:
+            break
+        unexplained = _holding_none(unexplained, HashLookup(chosen))
+        if not (left := unexplained.count()):
+            break
+        in_toxic = _term_totals(unexplained).select("term", "toxic_holders", "toxic")
+        totals = tried.select("term", "clean_holders", "clean").join(in_toxic, "term")
+    return chosen
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

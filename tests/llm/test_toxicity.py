@@ -70,6 +70,16 @@ def test_insults_count_anywhere_and_in_any_form_and_come_with_evidence(spark, mo
     assert all(each.label == 1 and each.doc_id % 8 == 0 for each in found[1].evidence)
 
 
+def test_a_rare_kind_of_insult_is_learned_beside_the_common_kind(spark):
+    rows = [(n, rude(n) if n % 8 == 0 else prose(n, 150)) for n in range(100, 500)]
+    # Another made-up insult, which only three examples use.
+    rows += [(8 * n, f"wuzzock {prose(8 * n, 150)}") for n in range(100, 103)]
+    labels = corpus(spark, [(n, int(n % 8 == 0)) for n, _ in rows], LABELS)
+    asked = [(n, prose(-1000 - n, 150)) for n in range(50)] + [(50, f"{prose(0, 150)} wuzzock")]
+    scores = ToxicityModel.fit(corpus(spark, rows), labels).score(corpus(spark, asked))
+    assert tuples(scores.where("score >= 0.5"), "doc_id") == [(50,)]
+
+
 def test_odd_rows_are_all_scored_as_clean(spark, model):
     scores = tuples(model.score(corpus(spark, ODD_ROWS)))
     assert sorted(doc_id for doc_id, _, _ in scores) == [doc_id for doc_id, _ in ODD_DOCS]
