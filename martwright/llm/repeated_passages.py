@@ -44,7 +44,7 @@ def _packed(messages: Iterator[Message]) -> pa.Table:
     """Integer arrays as rows, compressed by byte plane so that small values are cheap."""
     rows = []
     for block, shard, values in messages:
-        planes = values.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
+        planes = values.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T.ravel()
         body = pa.compress(planes, "zstd", asbytes=True)
         rows.append({"block": block, "shard": shard, "length": values.size, "body": body})
     return pa.Table.from_pylist(rows, _MESSAGE_FIELDS)
@@ -66,6 +66,18 @@ def _in_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
 
 
+def ascending_order(values: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of integers from 0 up, through the much faster sort of plain values.
+
+    Each position is sorted along in the low bits of its value. Bits that had to make room for it
+    are settled by a second sort, which finds the values nearly in order.
+    """
+    bits = len(values).bit_length()
+    lost = max(int(values.max(initial=0)).bit_length() + bits - 63, 0)
+    order = np.sort(values >> lost << bits | np.arange(len(values))) & ((1 << bits) - 1)
+    return order[np.argsort(values[order], kind="stable")] if lost else order
+
+
 def _held_earlier(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     """For each window, whether one with the same fingerprint has a smaller document id."""
     order = np.lexsort((low, high))
@@ -130,7 +142,7 @@ class _Passes:
         number = block["block"][0].as_py()
         starts, doc_ids, halves = self._windows(block)
         counters = self._counters(halves)
-        order = np.argsort(counters)
+        order = ascending_order(counters)
         reached = np.concatenate([values.astype(bool) for _, _, values in _unpacked(flags)])
         twice = np.empty(len(counters), bool)
         twice[order] = reached[np.cumsum(changes(counters[order])) - 1]
@@ -169,7 +181,7 @@ class _Passes:
         texts = words.raw
         for row, run in _runs(rows):
             # A span takes the white space after it along, so the rest keeps its layout.
-            resumes = words.starts.take(ends[run], mode="clip")
+            resumes = words.starts[np.minimum(ends[run], len(words.starts) - 1)]
             resumes[ends[run] == words.bounds[row + 1]] = words.offsets[row + 1]
             cuts = np.column_stack([words.starts[firsts[run]], resumes]) - words.offsets[row]
             edges = [0, *cuts.ravel(), None]

@@ -1,8 +1,9 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from martwright.llm.repeated_passages import remove_repeated_passages
+from martwright.llm.repeated_passages import ascending_order, remove_repeated_passages
 from tests.llm.corpora import ODD_ROWS, corpus, prose, words_of
 from tests.support import physical_plan, tuples
 
@@ -32,6 +33,15 @@ def test_removal_equals_brute_force(spark, window, block_bytes):
     assert found == Counter(brute_force(rows, window))
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+@pytest.mark.parametrize("bits", [3, 40, 62])
+def test_counters_are_ordered_exactly_however_large_the_sketch(count, bits):
+    draw = np.random.default_rng(bits)
+    # Many values tie, and many differ in their lowest bits alone.
+    values = draw.choice(draw.integers(0, 1 << bits, 50), count) + draw.integers(0, 20, count)
+    assert ascending_order(values).tolist() == np.argsort(values, kind="stable").tolist()
+
+
 def test_what_stays_keeps_its_layout_and_the_texts_are_shuffled_once(spark):
     rows = [(1, " a b c\n"), (2, "Title\n\n  a\tb c and\tmore\na b c\n"), (3, "x y z x y z")]
     cleaned = remove_repeated_passages(corpus(spark, rows), 3)
