@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.session import side_by_side
 from martwright.sources.readers import read_csv, read_json, read_parquet
 from martwright.sources.schemas import SCHEMAS
 
@@ -22,8 +23,11 @@ class Lake(NamedTuple):
         cls, spark: SparkSession, customers_csv: str, orders_json: str, line_items_parquet: str
     ) -> Lake:
         """Read the files in place. Nothing is staged, and filters reach each scan."""
-        return cls(
-            read_csv(spark, customers_csv, SCHEMAS["lake_customers"], keep_quoted_empty=True),
-            read_json(spark, orders_json, SCHEMAS["lake_orders"]),
-            read_parquet(spark, line_items_parquet, SCHEMAS["lake_line_items"]),
+        customers, orders, line_items = (SCHEMAS[f"lake_{name}"] for name in cls._fields)
+        # Each text format takes a job of its own to find out how its files are written.
+        texts = side_by_side(
+            spark,
+            lambda: read_csv(spark, customers_csv, customers, keep_quoted_empty=True),
+            lambda: read_json(spark, orders_json, orders),
         )
+        return cls(*texts, read_parquet(spark, line_items_parquet, line_items))
