@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from martwright.operators.matrices import BARRED, EMBEDDING, as_matrix, best_matches, unit_rows
 from martwright.operators.ranking import top_per_key
-from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, sides, tiles
+from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, map_tiles
 from martwright.sources.scratch import checkpoint
 
 # If both sides have an array column of this name, a query never finds a row that shares an element.
@@ -75,15 +75,14 @@ def nearest_in_cells(
     The queries have no columns but their key, ``embedding`` and ``cell``.
     """
 
-    def search(tile: pa.Table) -> pa.Table:
-        members, visitors = sides(tile)
+    def search(members: pa.Table, visitors: pa.Table) -> list[pa.RecordBatch]:
         asked, directions = _asked(visitors, query_key)
-        return _candidates(members.drop_columns(query_key), keys, asked, directions, k)
+        return _candidates(members.drop_columns(query_key), keys, asked, directions, k).to_batches()
 
     visiting = queries.withColumn(VISITOR, F.lit(True))
     rows = corpus.withColumn(VISITOR, F.lit(False)).unionByName(visiting, allowMissingColumns=True)
-    grouped = tiles(rows, [*keys, query_key], members_meet=False, block_rows=block_rows)
-    candidates = grouped.applyInArrow(search, _candidate_schema(corpus, queries, query_key))
+    names, schema = [*keys, query_key], _candidate_schema(corpus, queries, query_key)
+    candidates = map_tiles(rows, names, search, schema, members_meet=False, block_rows=block_rows)
     return _ranked(candidates, keys, query_key, k)
 
 

@@ -27,7 +27,7 @@ from martwright.operators.matrices import (
     rounded,
     unit_rows,
 )
-from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, sides, tiles
+from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, map_tiles
 from martwright.sources.scratch import checkpoint
 
 _MOST_CELLS = 1024
@@ -64,8 +64,7 @@ def _compare(
 ) -> DataFrame:
     """Structs ``a`` and ``b``, in key order, and the ``score`` of pairs that meet in a cell."""
 
-    def compare(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = sides(pa.Table.from_batches(tile))
+    def compare(*blocks: pa.Table) -> Iterator[pa.RecordBatch]:
         alone = blocks[0] is blocks[1]
         vectors = [unit_rows(as_matrix(b)) if normalise else as_matrix(b) for b in blocks]
         a, b = (rows.drop_columns(EMBEDDING).to_struct_array().combine_chunks() for rows in blocks)
@@ -78,10 +77,10 @@ def _compare(
 
     carried = placed.drop(EMBEDDING, CELL, VISITOR).schema.toNullable()
     schema = StructType().add("a", carried).add("b", carried).add("score", "double")
-    grouped = tiles(placed, [key], members_meet=True, block_rows=block_rows)
+    met = map_tiles(placed, [key], compare, schema, members_meet=True, block_rows=block_rows)
     a, b = F.col("a"), F.col("b")
     in_order = a[key] <= b[key]
-    return grouped.applyInArrow(compare, schema).withColumns(
+    return met.withColumns(
         {"a": F.when(in_order, a).otherwise(b), "b": F.when(in_order, b).otherwise(a)}
     )
 

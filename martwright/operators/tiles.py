@@ -2,34 +2,52 @@
 
 Each row is a *member* of a ``cell`` or a ``visitor`` to it. Members and visitors are dealt into
 blocks, and each pair of blocks that must be compared is one *tile*. A crowded cell thus becomes
-many tiles, and no task ever holds more than two blocks.
+many tiles, and no comparison ever takes more than two blocks.
+
+Shuffling a block to each of its tiles costs the square of a cell's size, so only cells of a few
+blocks are treated that way. The blocks of the others are written once, and read by every task that
+needs them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.operators.joins import skew_join
-from martwright.sources.scratch import materialize
+from martwright.sources.scratch import materialize, new_folder
 
 BLOCK_ROWS = 4096
 
 CELL, VISITOR = "cell", "visitor"
 
+_MOST_COPIES = 4
+_COUNTS = ("_member_blocks", "_visitor_blocks")
+
 
-def _with_block_counts(rows: DataFrame, block_rows: int) -> DataFrame:
+def _with_block_counts(rows: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with their cell's numbers of blocks, and the cells with the same."""
     visitor = F.col(VISITOR)
     counts = [
         F.ceil(F.count_if(~visitor) / block_rows).alias("_member_blocks"),
         F.ceil(F.count_if(visitor) / block_rows).alias("_visitor_blocks"),
     ]
     if CELL in rows.columns:
-        return skew_join(rows, materialize(rows.groupBy(CELL).agg(*counts)), [CELL])
+        cells = materialize(rows.groupBy(CELL).agg(*counts))
+        return skew_join(rows, cells, [CELL]), cells
     one_cell = {CELL: 0, **rows.agg(*counts).first().asDict()}
-    return rows.withColumns({name: F.lit(value) for name, value in one_cell.items()})
+    columns = {name: F.lit(value) for name, value in one_cell.items()}
+    return rows.withColumns(columns), rows.sparkSession.range(0, 1, 1, 1).withColumns(columns)
+
+
+def _block(keys: Sequence[str]) -> Column:
+    """A row's block within its cell. Those of the visitors follow those of the members."""
+    (members, guests), dealt = map(F.col, _COUNTS), F.xxhash64(*keys)
+    return F.when(F.col(VISITOR), members + F.pmod(dealt, guests)).otherwise(F.pmod(dealt, members))
 
 
 def tiles(
@@ -40,15 +58,17 @@ def tiles(
     With ``members_meet``, so do any two members of a cell. Rows without a ``cell`` column are all
     in one. The rows are read twice, first to count them.
     """
-    visitor, members, guests = F.col(VISITOR), F.col("_member_blocks"), F.col("_visitor_blocks")
-    dealt = F.xxhash64(*keys)
-    block = F.when(visitor, members + F.pmod(dealt, guests)).otherwise(F.pmod(dealt, members))
+    return _shuffled_tiles(_with_block_counts(rows, block_rows)[0], keys, members_meet)
+
+
+def _shuffled_tiles(counted: DataFrame, keys: Sequence[str], members_meet: bool) -> GroupedData:
+    visitor, members, guests = map(F.col, (VISITOR, *_COUNTS))
     first = F.when(visitor | F.lit(members_meet), 0).otherwise(members)
     last = F.when(visitor, members).otherwise(members + guests) - 1
-    columns = [CELL, *rows.drop(CELL).columns]
-    copies = _with_block_counts(rows, block_rows).select(
+    columns = [CELL, *counted.drop(CELL, *_COUNTS).columns]
+    copies = counted.select(
         *columns,
-        block.alias("_block"),
+        _block(keys).alias("_block"),
         F.explode(F.when(first <= last, F.sequence(first, last))).alias("_partner"),
     )
     placed = copies.select(
@@ -66,3 +86,73 @@ def sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     if tile["_low"][0] == tile["_high"][0]:
         return rows, rows
     return rows.filter(pc.invert(high)), rows.filter(high)
+
+
+def _pack(block: pa.Table) -> pa.Table:
+    place = [CELL, VISITOR, "_block"]
+    rows, packed = block.drop_columns(place), pa.BufferOutputStream()
+    with pa.ipc.new_stream(packed, rows.schema) as writer:
+        writer.write_table(rows)
+    content = pa.array([packed.getvalue().to_pybytes()])
+    return block.select(place).slice(0, 1).append_column("_rows", content)
+
+
+def _unpack(packed: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(packed.as_py()).read_all()
+
+
+def _stored_tiles(
+    counted: DataFrame, keys: Sequence[str], cells: Sequence[int], members_meet: bool
+) -> DataFrame:
+    """A row with the two packed blocks of each tile; the second is null if a block meets itself."""
+    spark, folder = counted.sparkSession, new_folder(counted.sparkSession, "blocks")
+    dealt = counted.withColumn("_block", _block(keys)).drop(*_COUNTS)
+    schema = f"{dealt.select(CELL, VISITOR, '_block').schema.toNullable().toDDL()}, _rows binary"
+    packed = dealt.groupBy(CELL, "_block").applyInArrow(_pack, schema)
+    # Spark deals files to tasks by their size, which tells their memory only if uncompressed.
+    packed.write.option("maxRecordsPerFile", 1).parquet(folder, "errorifexists", CELL, "none")
+    stored = spark.read.schema(schema).parquet(folder)
+
+    def tiles_of(cell: int) -> DataFrame:
+        blocks, visitor = stored.where(F.col(CELL) == cell), F.col(VISITOR)
+        hosts = blocks.where(~visitor).select("_block", "_rows").toDF("_low", "members")
+        guests = blocks.where(visitor | F.lit(members_meet)).hint("shuffle_replicate_nl")
+        others = F.when(F.col("_low") < F.col("_block"), F.col("_rows")).alias("others")
+        return hosts.join(guests, F.col("_low") <= F.col("_block")).select("members", others)
+
+    return reduce(DataFrame.union, map(tiles_of, cells))
+
+
+def map_tiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    compare: Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]],
+    schema: StructType,
+    *,
+    members_meet: bool,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """What ``compare`` makes of the two ``sides`` of each of the ``tiles``.
+
+    The bytes shuffled and written grow in proportion to the rows, however crowded a cell is.
+    """
+
+    def compare_shuffled(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compare(*sides(pa.Table.from_batches(tile)))
+
+    def compare_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed, others in zip(*batch.columns):
+                members = _unpack(packed)
+                yield from compare(members, _unpack(others) if others.is_valid else members)
+
+    counted, cells = _with_block_counts(rows, block_rows)
+    copies = F.col("_member_blocks") if members_meet else F.least(*_COUNTS)
+    crowded = [cell for (cell,) in cells.where(copies > _MOST_COPIES).select(CELL).collect()]
+    in_crowd = F.col(CELL).isin(crowded)
+    shuffled = _shuffled_tiles(counted.where(~in_crowd), keys, members_meet)
+    found = shuffled.applyInArrow(compare_shuffled, schema)
+    if not crowded:
+        return found
+    stored = _stored_tiles(counted.where(in_crowd), keys, crowded, members_meet)
+    return found.union(stored.mapInArrow(compare_stored, schema))

@@ -4,6 +4,7 @@ import math
 from bisect import bisect_left
 from collections import Counter
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -41,6 +42,22 @@ def physical_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled(spark, action) -> tuple[int, int]:
+    """The rows and the bytes that the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ran = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    stages = [store.lastStageAttempt(stage) for stage in ran]
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
+
+
 def brute_force_psi(baseline, live) -> float:
     ordered = sorted(baseline)
     edges = sorted({ordered[-(-k * len(ordered) // 10) - 1] for k in range(1, 10)})

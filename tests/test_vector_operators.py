@@ -14,7 +14,7 @@ from martwright.operators.nearest import nearest
 from martwright.operators.neighbour_graph import neighbour_graph
 from martwright.sources.literals import few_rows
 from tests.samples import clustered_vectors, cosines
-from tests.support import bag, tuples
+from tests.support import bag, shuffled, tuples
 
 
 def frame(spark, vectors, key="id"):
@@ -66,6 +66,19 @@ def test_a_crowded_cell_becomes_many_small_tiles(spark):
     assert len(sizes) == 12 * 4 + 2 * 1 and max(sizes) < (150,)
 
 
+def test_the_vectors_of_a_crowded_cell_are_not_shuffled_to_each_of_their_tiles(spark):
+    vectors, found = clustered_vectors(600, topics=1), []
+
+    def search():
+        similar = pairs.similar_pairs(frame(spark, vectors), "id", 0.8, block_rows=30)
+        found.extend(tuples(similar, "a.id", F.col("b.id").alias("other")))
+
+    rows, _ = shuffled(spark, search)
+    expected = np.argwhere(np.triu(cosines(vectors, vectors) >= 0.8, 1))
+    assert found and sorted(found) == list(map(tuple, expected))
+    assert rows < 3 * len(vectors)
+
+
 def test_clusters_settle_and_do_not_depend_on_partitioning(spark):
     vectors = clustered_vectors(3000, topics=5)
     vectors[:50] = vectors[0]
