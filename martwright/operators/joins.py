@@ -94,6 +94,11 @@ def _near_keys(batch: DataFrame, key: str) -> Column:
     return reduce(or_, (F.col(key).between(low, high) for _, low, high in stretches), F.lit(False))
 
 
+def near(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table in the stretches of the batch's keys, or all of a small one."""
+    return stored.where(_near_keys(batch, key)) if is_large(stored) else stored
+
+
 def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table that have a key of the batch.
 
@@ -102,9 +107,7 @@ def matching(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     scan, which skips all other pages if the table is sorted by its first key.
     """
     wanted = batch.select(*keys)
-    if is_large(stored):
-        stored = stored.where(_near_keys(wanted, keys[0]))
-    return stored.join(wanted, list(keys), "semi")
+    return near(stored, wanted, keys[0]).join(wanted, list(keys), "semi")
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:

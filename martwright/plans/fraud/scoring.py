@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
 from martwright.operators.logistic import LogisticModel, Term
+from martwright.operators.sieve import Sieve
 from martwright.plans.fraud.rings import MEMBERS, verdicts
 from martwright.sources.literals import no_rows
 from martwright.sources.scratch import materialize
@@ -48,6 +49,15 @@ _SIGNALS = {
 _UNTRAINED = LogisticModel(tuple(_SIGNALS.values()), intercept=-5.5)
 
 
+def around(history: DataFrame, sales: DataFrame, days_after: int = 0) -> DataFrame:
+    """At least the rows of each sale's customer from the start of its week to ``days_after`` it."""
+    # Days that are at most a week apart touch every calendar week between them.
+    days = F.array(*(F.date_add("sale_date", shift) for shift in {-DAYS_BEFORE, 0, days_after}))
+    touched = sales.select("customer_id", F.explode(days).alias("sale_date"))
+    week = F.floor(F.unix_date("sale_date") / (DAYS_BEFORE + 1))
+    return Sieve(touched, ["customer_id", week]).possible(history)
+
+
 def with_features(sales: DataFrame, history: DataFrame, rings: DataFrame) -> DataFrame:
     """Add the customer's ``day_sales`` and ``week_sales`` in ``history``, and ``ring_size``."""
     days = history.groupBy("customer_id", "sale_date").agg(F.count("*").alias("day_sales"))
@@ -55,10 +65,9 @@ def with_features(sales: DataFrame, history: DataFrame, rings: DataFrame) -> Dat
     week = Window.partitionBy("customer_id").orderBy(F.unix_date("sale_date"))
     week = week.rangeBetween(-DAYS_BEFORE, 0)
     days = days.withColumn("week_sales", F.sum("day_sales").over(week))
-    counted = skew_join(sales, materialize(days), ["customer_id", "sale_date"])
-    sizes = rings.select("customer_id", "ring_size")
-    tied = skew_join(counted, sizes, ["customer_id"], "left", counted_on=sales)
-    tied = tied.fillna(1, ["ring_size"])
+    days = days.join(rings.select("customer_id", "ring_size"), "customer_id", "left")
+    days = materialize(days.fillna(1, ["ring_size"]))
+    tied = skew_join(sales, days, ["customer_id", "sale_date"])
     return tied.select(*sales.columns, "day_sales", "week_sales", "ring_size")
 
 
@@ -76,8 +85,9 @@ class FraudModel(NamedTuple):
     @classmethod
     def train(cls, sales: DataFrame, reviews: DataFrame, rings: DataFrame) -> FraudModel:
         """Learn the weights from the settled sales that have a verdict."""
-        reviewed = materialize(sales.select(*SALE).join(verdicts(reviews), "transaction_id"))
-        examples = materialize(with_features(reviewed, sales, rings))
+        likely = Sieve(reviews, ["transaction_id"]).possible(sales.select(*SALE))
+        reviewed = materialize(likely.join(verdicts(reviews), "transaction_id"))
+        examples = materialize(with_features(reviewed, around(sales, reviewed), rings))
         return cls(LogisticModel.fit(examples, "is_fraud", _UNTRAINED.terms), rings)
 
     def save(self, path: str) -> FraudModel:

@@ -13,6 +13,7 @@ from martwright.operators import screening
 from martwright.operators.dependencies import fill_blanks, sole_values
 from martwright.operators.joins import skew_join
 from martwright.operators.ranking import first_per_key
+from martwright.operators.sieve import Sieve, without_repeats
 from martwright.session import side_by_side
 from martwright.sources.scratch import materialize
 from martwright.sources.stored import StoredTable, store
@@ -78,7 +79,8 @@ def sales_of(raw: DataFrame) -> DataFrame:
 def settled_sales(raw: DataFrame) -> DataFrame:
     """As ``sales_of``, but each transaction in its newest version, after all corrections."""
     valid = screening.passing(_dated(raw), _failures())
-    return priced(first_per_key(valid, ["transaction_id"], [F.desc(name) for name in VERSION]))
+    keys, newest = ["transaction_id"], [F.desc(name) for name in VERSION]
+    return priced(without_repeats(valid, keys, newest, Sieve.of_repeats(raw, keys)))
 
 
 def store_cities(raw: DataFrame) -> DataFrame:

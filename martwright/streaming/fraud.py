@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from martwright.operators.joins import skew_join
 from martwright.operators.ranking import first_per_key
-from martwright.plans.fraud.scoring import DAYS_BEFORE, SALE, FraudModel
+from martwright.operators.sieve import Sieve, without_repeats
+from martwright.plans.fraud.scoring import DAYS_BEFORE, SALE, FraudModel, around
 from martwright.sources.scratch import materialize
 from martwright.sources.stored import laid_out
 from martwright.streaming.sales import SalesJob
 from martwright.streaming.sinks import append_once, is_due, partitions_of
 
 _MONTH = "sale_month"
+_PLACE = ("transaction_id", "customer_id", "sale_date")
 
 
 def _month(days_later: int = 0) -> Column:
     return F.trunc(F.date_add("sale_date", days_later), "month")
 
 
-def _in_force(entries: DataFrame) -> DataFrame:
-    """The latest entry of each sale, unless it withdraws the sale from its customer and day."""
-    place = ["transaction_id", "customer_id", "sale_date"]
-    return first_per_key(entries, place, [F.desc("revision"), F.desc("counts")]).where("counts")
+def _latest_first() -> list[Column]:
+    """A sale's latest entry is in force, unless it withdraws the sale from its customer and day."""
+    return [F.desc("revision"), F.desc("counts")]
 
 
 def _by_month(entries: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ class FraudScores(SalesJob):
     """Appends to ``scores`` the sales of each batch, and again those whose week the batch changed.
 
     The latest scores equal those of one batch run over all sales, however the stream was cut or
-    ordered. A batch reads only the months that it touches, and of them only its own customers.
+    ordered. A batch reads only the months that it touches, and of them only its customers' weeks.
     """
 
     sale_columns = SALE
@@ -49,20 +50,40 @@ class FraudScores(SalesJob):
         def entries(sales: DataFrame, counts: bool) -> DataFrame:
             return sales.withColumns({"revision": F.lit(revision), "counts": F.lit(counts)})
 
-        withdrawn = entries(replaced.select(*SALE), False)
-        moves = materialize(entries(added.select(*SALE), True).union(withdrawn))
-        nearby = F.explode(F.array(_month(-DAYS_BEFORE), _month(DAYS_BEFORE))).alias(_MONTH)
-        stored = self.scores.read(partitions_of(moves.select(nearby), _MONTH), moves.schema)
-        buyers = moves.select("customer_id").distinct()
-        own = skew_join(stored.select(moves.columns), buyers, ["customer_id"], "semi")
-        history = materialize(_in_force(moves.unionByName(own)))
-
-        week_after = F.sequence("sale_date", F.date_add("sale_date", DAYS_BEFORE))
-        stirred = moves.select("customer_id", F.explode(week_after).alias("sale_date")).distinct()
-        changed = skew_join(history, stirred, stirred.columns, "semi")
+        added, withdrawn = added.select(*SALE), entries(replaced.select(*SALE), False)
+        history = changed = added
+        if revision:
+            standing, stirred = self._neighbours(entries(added, True).union(withdrawn), withdrawn)
+            history, changed = added.union(standing), added.union(stirred)
         scored = entries(self.model.scored(changed, history), True)
-        rows = scored.unionByName(moves.where(~F.col("counts")), allowMissingColumns=True)
-        append_once(self.scores, _by_month(rows), batch, _by_month)
+        rows = scored.unionByName(withdrawn, allowMissingColumns=True).withColumn(_MONTH, _month())
+        append_once(self.scores, rows.sortWithinPartitions(_MONTH, "sale_date"), batch, _by_month)
+
+    def _neighbours(self, moves: DataFrame, withdrawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored sales that still count around the moves, and those whose week they change."""
+        nearby = F.explode(F.array(_month(-DAYS_BEFORE), _month(DAYS_BEFORE))).alias(_MONTH)
+        stored = self.scores.read(partitions_of(moves.select(nearby), _MONTH)).select(moves.columns)
+        day = F.unix_date("sale_date")
+        first, last = stored.agg(F.min(day) - DAYS_BEFORE, F.max(day) + DAYS_BEFORE).first()
+        moves = moves.where(day.between(first, last))
+        own = around(stored, moves, DAYS_BEFORE).union(withdrawn)
+        in_force = first_per_key(own, _PLACE, _latest_first()).where("counts")
+        standing = materialize(in_force.select(*SALE))
+
+        # One bit for each day of a stretch of 64 keeps a week's days in one row, or in two.
+        week_after = F.explode(F.sequence(day, day + DAYS_BEFORE)).alias("day")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("day", F.lit(64)))
+        days = (
+            moves.select("customer_id", week_after)
+            .groupBy("customer_id", F.shiftright("day", 6).alias("stretch"))
+            .agg(F.bit_or(bit).alias("days"))
+        )
+        placed = standing.withColumn("stretch", F.shiftright(day, 6))
+        marked = skew_join(placed, days, ["customer_id", "stretch"])
+        return standing, marked.where(F.getbit("days", F.pmod(day, F.lit(64))) == 1).select(*SALE)
 
     def result(self) -> DataFrame:
-        return _in_force(self.scores.read()).drop("revision", "counts", _MONTH)
+        entries = self.scores.read().drop(_MONTH)
+        repeats = Sieve.of_repeats(entries, ["transaction_id"])
+        latest = without_repeats(entries, _PLACE, _latest_first(), repeats)
+        return latest.where("counts").drop("revision", "counts")

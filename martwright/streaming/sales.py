@@ -5,7 +5,9 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.joins import near
 from martwright.operators.screening import accepted, rejected
+from martwright.operators.sieve import Sieve
 from martwright.plans.warehouse import cleaning
 from martwright.plans.warehouse.cleaning import VERSION
 from martwright.session import side_by_side
@@ -43,12 +45,17 @@ class SalesJob(StreamJob):
     def _settle(self, arrived: DataFrame, batch: str) -> None:
         if not is_due(self.sales.table, batch):
             return
-        arrived = materialize(self.sales.merge(arrived))
-        known = materialize(self.sales.look_up(arrived))
-        was = known.select("transaction_id", F.struct(*arrived.columns).alias("was"))
+        arrived, key = materialize(arrived), "transaction_id"
+        stored = near(self.sales.table.read(if_missing=arrived.schema), arrived, key)
+        # Most sales come once, and have no other version to be compared with.
+        repeats = Sieve.of_repeats(arrived.select(key).union(stored.select(key)), [key])
+        offered = self.sales.merge(repeats.possible(arrived))
+        known = self.sales.look_up(offered, repeats)
+        was = known.select(key, F.struct(*arrived.columns).alias("was"))
         newer = F.struct(*VERSION) > F.struct(*(f"was.{name}" for name in VERSION))
-        changes = arrived.join(was, "transaction_id", "left").where(F.col("was").isNull() | newer)
-        added, replaced = changes.drop("was"), changes.dropna(subset="was").select("was.*")
+        changes = materialize(offered.join(was, key, "left").where(F.col("was").isNull() | newer))
+        added = changes.drop("was").unionByName(repeats.ruled_out(arrived))
+        replaced = changes.dropna(subset="was").select("was.*")
         # The sales go last: until they have the batch, a repeat finds the same changes.
         self.book(added, replaced, batch)
         self.sales.update(added, batch)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.joins import matching
 from martwright.operators.ranking import first_per_key
+from martwright.operators.sieve import Sieve
 from martwright.sources.folding import append_folding
 from martwright.sources.stored import StoredTable
 
@@ -69,9 +70,13 @@ class KeyedTable:
         """The current row of every key."""
         return self.merge(self.table.read(if_missing=if_missing))
 
-    def look_up(self, rows: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``rows``, which have the table's columns."""
-        return self.merge(matching(self.table.read(if_missing=rows.schema), rows, self.keys))
+    def look_up(self, rows: DataFrame, sieve: Sieve | None = None) -> DataFrame:
+        """The stored rows with the keys of ``rows``, which have the table's columns.
+
+        A ``sieve`` of the keys that both may have keeps the other stored rows out of the shuffle.
+        """
+        stored = self.table.read(if_missing=rows.schema)
+        return self.merge(matching(sieve.possible(stored) if sieve else stored, rows, self.keys))
 
     def update(self, rows: DataFrame, batch: str) -> None:
         """Take in a batch's rows, unless that has happened. Sorted, they can be looked up."""

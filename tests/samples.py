@@ -55,6 +55,12 @@ def sale(transaction_id, day="2023-01-15", price="10", **changes) -> dict:
     }
 
 
+def many_sales(count: int) -> list[dict]:
+    """Made-up sales of 97 customers, twenty a day."""
+    days = (date(2023, 1, 1) + timedelta(days=n // 20) for n in range(count))
+    return numbered(sale(f"T{n}", str(day), customer_id=f"C{n % 97}") for n, day in enumerate(days))
+
+
 def submission(doc_id, batch=1, **fields) -> dict:
     return {"batch_id": batch, "doc": json.dumps({"_id": doc_id, **fields})}
 

@@ -23,8 +23,8 @@ from martwright.streaming.notes import NoteIndex
 from martwright.streaming.patients import LiveRisk, PatientState
 from martwright.streaming.revenue import StoreRevenue
 from martwright.streaming.vitals import LiveStatistics, ReadingStore
-from tests.samples import NOON, cohort, numbered, reading, sale, stay, submission
-from tests.support import bag, raw_table, tuples
+from tests.samples import NOON, cohort, many_sales, numbered, reading, sale, stay, submission
+from tests.support import bag, raw_table, shuffled, tuples
 
 
 @pytest.fixture
@@ -218,3 +218,13 @@ def test_fraud_scores_ignore_resends_and_how_the_stream_is_cut(
     assert tuples(job.result().where("flagged"), "transaction_id") == [("in a ring",)]
     settled = settled_sales(raw_table(spark, "retail_transactions", rows))
     assert bag(job.result()) == bag(model.scored(settled, settled))
+
+
+def test_a_batch_of_later_sales_leaves_the_stored_ones_unshuffled(spark, tmp_path, at_scale):
+    sales, job = many_sales(6000), FraudScores(spark, str(tmp_path))
+    job.apply(raw_table(spark, "retail_transactions", sales[:3000]), "first")
+    later = raw_table(spark, "retail_transactions", sales[3000:])
+    rows, _ = shuffled(spark, lambda: job.apply(later, "second"))
+    assert rows < 12 * 3000
+    settled = settled_sales(raw_table(spark, "retail_transactions", sales))
+    assert bag(job.result()) == bag(job.model.scored(settled, settled))
