@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from martwright.sources.scratch import materialize
-from martwright.sources.sizes import is_large, spark_would_broadcast
+from martwright.sources.sizes import is_large, may_broadcast, spark_would_broadcast
 
 _COUNTED_SHARE = 0.01
 _MOST_STRETCHES = 128
@@ -45,18 +45,22 @@ def skew_join(
     how: str = "inner",
     *,
     counted_on: DataFrame | None = None,
+    sent_bytes: int = 0,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` of any size.
 
     A small lookup is left to Spark, which broadcasts it. Otherwise the rows of each hot key, null
     included, are dealt into pieces, and only that key's lookup rows are copied to every piece.
     In a chain of joins, pass the unjoined rows as ``counted_on`` so that counting keys does not
-    repeat the earlier joins.
+    repeat the earlier joins. A lookup of up to ``sent_bytes`` is broadcast even above the session's
+    threshold.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a {how} join would repeat the unmatched lookup rows of hot keys")
     if spark_would_broadcast(lookup):
         return rows.join(lookup, list(keys), how)
+    if sent_bytes and may_broadcast(lookup, sent_bytes):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     hot = materialize(hot_keys(rows if counted_on is None else counted_on, keys))
     if hot.isEmpty():
         return rows.join(lookup, list(keys), how)

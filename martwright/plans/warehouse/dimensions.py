@@ -18,7 +18,8 @@ from martwright.sources.stored import StoredTable
 class Dimension(NamedTuple):
     """A table whose members, known by ``natural_key``, are numbered in ``key``.
 
-    With a ``code`` column they also get a printed key such as ``STR007``.
+    With a ``code`` column they also get a printed key such as ``STR007``. Up to ``sent_bytes`` of
+    keys travel to the sales that look them up, so that those need no shuffle.
     """
 
     table: str
@@ -26,6 +27,7 @@ class Dimension(NamedTuple):
     natural_key: str
     code: str | None = None
     code_format: str | None = None
+    sent_bytes: int = 0
 
     def number(self, members: DataFrame, start: int = 1) -> DataFrame:
         """Give distinct members gapless keys in the order of their natural key."""
@@ -78,7 +80,7 @@ class Dimension(NamedTuple):
 
 
 STORE = Dimension("dim_store", "store_key", "store_name", "store_id", "STR%03d")
-PRODUCT = Dimension("dim_product", "product_key", "product_name", "product_id", "PRD%03d")
+PRODUCT = Dimension("dim_product", "product_key", "product_name", "product_id", "PRD%03d", 24 << 20)
 CUSTOMER = Dimension("dim_customer", "customer_key", "customer_id")
 
 
@@ -149,7 +151,8 @@ def resolve_keys(sales: DataFrame, dimensions: Mapping[Dimension, DataFrame]) ->
     counted = for_counting(sales.select(names)) if len(names) > 1 else sales
     for dimension, members in dimensions.items():
         keys = members.select(dimension.natural_key, dimension.key)
-        keyed = skew_join(keyed, keys, [dimension.natural_key], "left", counted_on=counted)
+        on, sent = [dimension.natural_key], dimension.sent_bytes
+        keyed = skew_join(keyed, keys, on, "left", counted_on=counted, sent_bytes=sent)
     return keyed
 
 

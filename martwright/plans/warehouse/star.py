@@ -83,6 +83,12 @@ def by_month(facts: DataFrame) -> DataFrame:
     return laid_out(facts.withColumn(MONTH, month_key(F.col("date_key"))), MONTH, "date_key")
 
 
+def by_month_in_place(facts: DataFrame) -> DataFrame:
+    """As ``by_month`` without a shuffle: each task writes a file for each month that it holds."""
+    monthly = facts.withColumn(MONTH, month_key(F.col("date_key")))
+    return monthly.sortWithinPartitions(MONTH, "date_key")
+
+
 def facts_between(fact_sales: DataFrame, first_key: int, last_key: int) -> DataFrame:
     """The stored facts in an inclusive range of date keys. Other months are not read."""
     return fact_sales.where(

@@ -17,6 +17,12 @@ def spark_would_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def may_broadcast(rows: DataFrame, most_bytes: int) -> bool:
+    """Whether ``rows`` are within ``most_bytes``, and the session has not turned broadcasts off."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return settings.autoBroadcastJoinThreshold() > 0 and estimated_bytes(rows) <= most_bytes
+
+
 def is_large(rows: DataFrame) -> bool:
     """Whether reading ``rows`` costs far more than starting one more job."""
     return estimated_bytes(rows) > _SMALL_INPUT_BYTES

@@ -10,8 +10,8 @@ from martwright.plans.warehouse.star import StarSchema
 from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_table
 from martwright.sources.stored import StoredTable
-from tests.samples import REGIONS, numbered, sale
-from tests.support import bag, physical_plan, raw_table, tuples, write_tables
+from tests.samples import REGIONS, many_sales, numbered, sale
+from tests.support import bag, physical_plan, raw_table, shuffled, tuples, write_tables
 
 EXPORTS = [
     sale("T1", "2022-12-31", "100", category="GROCERY", product_name="Tea"),
@@ -202,3 +202,19 @@ def test_an_old_correction_opens_only_the_month_of_its_sale(spark, inputs, wareh
     months = Evidence(spark, folder).months_holding(staged)
     (file,) = merge.files_holding(staged, star.fact_table(spark, folder), months)
     assert months == [202212] and "month_key=202212" in file
+
+
+def test_corrections_do_not_shuffle_the_facts_that_share_their_files(spark, inputs, tmp_path):
+    def run_merge(sales, number):
+        raw = raw_table(spark, "retail_transactions", sales)
+        merge.merge_export(raw, read_table(spark, inputs, "city_regions"), str(tmp_path), number)
+
+    sales = many_sales(20_000)
+    run_merge(sales, 1)
+    corrections = [{**each, "units_sold": 2} for each in sales[::200]]
+    rows, _ = shuffled(spark, lambda: run_merge(corrections, 2))
+    assert rows < len(sales) / 4
+    facts = StarSchema.open(spark, str(tmp_path)).fact_sales
+    assert sorted(tuples(facts, "sale_id", "transaction_id", "total_sale_amount")) == [
+        (n + 1, f"T{n}", 10 if n % 200 else 20) for n in range(len(sales))
+    ]
