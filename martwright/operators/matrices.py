@@ -4,7 +4,8 @@ Spark interprets array expressions value by value. Comparing many vectors with m
 matrix product, which is faster by two orders of magnitude.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,19 @@ PLACES = 6
 # What a pair scores that may not match; lower than any cosine.
 BARRED = -2.0
 
-_SCORES_AT_ONCE = 1 << 22
+# A Python worker keeps the memory of its largest step, and an executor keeps many workers.
+ROWS_AT_ONCE = 1024
+_SCORES_AT_ONCE = 1 << 20
 _ENTRIES_AT_ONCE = 2048
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
+
+
+def in_pieces(batches: Iterable[Rows], size: int = ROWS_AT_ONCE) -> Iterator[Rows]:
+    """The same rows, at most ``size`` at a time. Nothing is copied."""
+    for batch in batches:
+        yield from (batch.slice(start, size) for start in range(0, len(batch), size))
+
 
 def as_matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The embeddings of a batch, which must be equally long, in double precision."""
@@ -72,8 +83,12 @@ def best_matches(
             in_slab = rows[(rows >= start) & (rows < start + len(scores))] - start
             scores[np.ix_(in_slab, columns)] = BARRED
         # One integer holds the score and the position, so one selection settles both.
-        order = np.rint(scores * -scale).astype(np.int64) * count + np.arange(count)
-        best[start : start + len(order)] = np.sort(np.partition(order, k - 1)[:, :k])
+        scores *= -scale
+        order = np.rint(scores, out=scores).astype(np.int64)
+        order *= count
+        order += np.arange(count)
+        order.partition(k - 1)
+        best[start : start + len(order)] = np.sort(order[:, :k])
     return best % count, -(best // count) / scale
 
 

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from martwright.functions.text import sentences_of, tokens
 from martwright.functions.vectors import DIMENSIONS
 from martwright.operators.joins import skew_join
-from martwright.operators.matrices import EMBEDDING, as_column, as_matrix, sparse_product, unit_rows
+from martwright.operators.matrices import (
+    EMBEDDING,
+    as_column,
+    as_matrix,
+    in_pieces,
+    sparse_product,
+    unit_rows,
+)
 from martwright.sources.literals import few_rows
 from martwright.sources.outputs import write_once
 from martwright.sources.scratch import checkpoint, materialize
@@ -22,6 +29,9 @@ from martwright.sources.scratch import checkpoint, materialize
 # A vocabulary of this many tokens, 25 MB, travels to every task. A larger one is joined.
 MOST_SENT_TOKENS = 16_384
 
+_TEXTS_AT_ONCE = 512
+_TOKENS_AT_ONCE = 1024
+
 # Spark tells a function that takes a group in batches by this very annotation.
 GroupKey = Tuple[pa.Scalar, ...]
 
@@ -34,7 +44,7 @@ def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
 
     def add_up(group: GroupKey, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weight, total = 0.0, 0.0
-        for batch in batches:
+        for batch in in_pieces(batches):
             weights = batch["weight"].to_numpy()
             weight, total = weight + weights.sum(), total + weights @ as_matrix(batch)
         yield pa.record_batch([list(group), [weight], [total]], [key, "weight", EMBEDDING])
@@ -84,11 +94,12 @@ class WordVectors:
         vectors = as_matrix(self._first_words).astype(np.float32).reshape(-1, DIMENSIONS)
 
         @F.arrow_udf("array<float>")
-        def encode(texts: pa.Array) -> pa.Array:
-            places = pc.index_in(texts.flatten(), known).fill_null(-1).to_numpy()
-            holders, found = pc.list_parent_indices(texts).to_numpy(), places >= 0
-            sums = sparse_product(holders[found], places[found], 1.0, vectors, len(texts))
-            return as_column(unit_rows(sums).astype(np.float32))
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in in_pieces(batches, _TEXTS_AT_ONCE):
+                places = pc.index_in(texts.flatten(), known).fill_null(-1).to_numpy()
+                holders, found = pc.list_parent_indices(texts).to_numpy(), places >= 0
+                sums = sparse_product(holders[found], places[found], 1.0, vectors, len(texts))
+                yield as_column(unit_rows(sums).astype(np.float32))
 
         return rows.withColumn(EMBEDDING, encode(tokens(F.col(text))))
 
@@ -110,9 +121,13 @@ def _holder_means(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         places = held.indices.to_numpy()
         holders = pc.list_parent_indices(batch["tokens"]).to_numpy()
         counts = np.bincount(places).astype(np.float64)
-        sums = sparse_product(places, holders, 1.0, as_matrix(batch), len(counts))
-        columns = [held.dictionary, counts, as_column(sums / counts[:, None])]
-        yield pa.record_batch(columns, ["token", "weight", EMBEDDING])
+        vectors = np.asarray(batch[EMBEDDING].flatten()).reshape(batch.num_rows, -1)
+        for first in range(0, len(counts), _TOKENS_AT_ONCE):
+            some = slice(first, first + _TOKENS_AT_ONCE)
+            own, weights = (places >= first) & (places < some.stop), counts[some]
+            sums = sparse_product(places[own] - first, holders[own], 1.0, vectors, len(weights))
+            columns = [held.dictionary[some], weights, as_column(sums / weights[:, None])]
+            yield pa.record_batch(columns, ["token", "weight", EMBEDDING])
 
 
 def distil(sentences: DataFrame, folder: str) -> WordVectors:

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +13,7 @@ from martwright.plans.search import queries, sentences, word_vectors
 from martwright.plans.search.keywords import STOP_WORDS
 from martwright.plans.search.word_vectors import WordVectors
 from martwright.sources.literals import few_rows
+from tests.memory import peak_mb, task_of
 from tests.samples import cosines
 from tests.support import tuples
 
@@ -106,3 +108,14 @@ def test_the_growing_index_recalls_the_exact_search_after_every_load(spark, data
             assert (cosine, size) == (pytest.approx(true, abs=1e-5), len(indexed))
             good.append(true >= np.sort(scores[question])[-5])
         assert np.mean(good) >= 0.9
+
+
+def test_a_full_batch_of_passages_is_encoded_in_little_memory(spark, monkeypatch):
+    axes = np.eye(384)[:7]
+    entries = [(f"w{n}", axis.tolist()) for n, axis in enumerate(axes)]
+    words = few_rows(spark, entries, "token string, embedding array<float>")
+    encode = task_of(WordVectors("axes", words), words.selectExpr("token AS text"), monkeypatch)
+    batch, vectors = pa.array([[f"w{n % 7}"] * 100 for n in range(10_000)]), []
+    assert peak_mb(lambda: vectors.extend(encode(batch))) < 30
+    encoded = pa.concat_arrays(vectors).flatten().to_numpy().reshape(-1, 384)
+    assert np.array_equal(encoded, axes[np.arange(10_000) % 7])
