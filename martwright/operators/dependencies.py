@@ -1,7 +1,8 @@
 """Functional dependencies: measure them, list their exceptions and use them to fill gaps."""
 
+import math
 from collections.abc import Sequence
-from itertools import combinations, count, permutations
+from itertools import count, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,13 @@ from martwright.sources.scratch import materialize
 
 _MEASURES = ["rows_checked", "determinant_values", "violating_values", "violating_rows"]
 
+# So many pairs of values are counted in about 100 MB of memory.
+_PAIRS_PER_TASK = 1_500_000
+_MOST_HOT_VALUES = 1000
+
 
 def _coded(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The distinct rows and their number ``_rows``, with an integer for the value of each cell.
+    """The rows with an integer for the value of each cell, in columns ``c0``, ``c1`` and so on.
 
     The integer is a hash that ends in the column's position. Should two values of a column share
     one, which is checked, all are hashed anew.
@@ -30,27 +35,65 @@ def _coded(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         cells = (F.struct(c.alias("code"), t.alias("text")) for c, t in zip(codes, texts))
         values = rows.select(F.inline(F.array(*cells))).distinct()
         if values.groupBy("code").count().where("count > 1").isEmpty():
-            coded = rows.select(codes).toDF(*columns)
-            return coded.groupBy(*columns).agg(F.count("*").alias("_rows"))
+            return rows.select(codes).toDF(*(f"c{position}" for position in range(len(columns))))
+
+
+def _column_of(code: str, columns: Sequence[str]) -> Column:
+    return F.pmod(code, F.lit(1 << len(columns).bit_length())).cast("int")
 
 
-def _value_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``count`` of rows for each ``value`` of column ``left`` with each one of ``right``.
+def _values(coded: DataFrame) -> DataFrame:
+    """Each ``value`` of each column ``left``, and how many of its rows have ``seen`` any column."""
+    cells = coded.select("*", F.explode(F.array(*coded.columns)).alias("value"))
+    seen = F.array(*map(F.count, coded.columns)).alias("seen")
+    values = cells.dropna(subset="value").groupBy("value").agg(seen)
+    return values.withColumn("left", _column_of("value", coded.columns))
 
-    A pair of values is counted once and then serves both directions.
+
+def _value_pairs(coded: DataFrame, values: DataFrame) -> DataFrame:
+    """The ``count`` of rows for each ``value`` and ``partner`` of two columns, in one direction.
+
+    A cell travels once, with the row's cells of the less varied columns, to the task that counts
+    its value's pairs. Only a value that would crowd that task is dealt out pair by pair.
+    """
+    own = values.select("left", "value", F.get("seen", F.col("left")).alias("rows"))
+    sizes = own.groupBy("left").agg(F.count("*"), F.sum("rows")).collect()
+    variety = {coded.columns[left]: distinct for left, distinct, _ in sizes}
+    names = sorted(coded.columns, key=lambda name: -variety.get(name, 0))
+    total = max((rows for _, _, rows in sizes), default=0)
+    crowd = max(_PAIRS_PER_TASK // len(names), total // _MOST_HOT_VALUES)
+    hot = [value for (value,) in own.where(F.col("rows") > crowd).select("value").collect()]
+
+    def led_by(position: int) -> Column:
+        partners = F.array(*names[position + 1 :]).cast("array<bigint>")
+        return F.struct(F.col(names[position]).alias("value"), partners.alias("partners"))
+
+    def counted(cells: DataFrame) -> DataFrame:
+        pairs = cells.select("value", F.explode("partners").alias("partner")).dropna()
+        return pairs.groupBy("value", "partner").count()
+
+    cells = coded.select(F.inline(F.array(*map(led_by, range(max(len(names) - 1, 1))))))
+    cells, is_hot = cells.dropna(subset="value"), F.col("value").isin(hot)
+    cores = coded.sparkSession.sparkContext.defaultParallelism
+    tasks = max(total * math.comb(len(names), 2) // _PAIRS_PER_TASK, cores)
+    pairs = counted(cells.where(~is_hot).repartition(tasks, "value"))
+    return pairs.union(counted(cells.where(is_hot))) if hot else pairs
+
+
+def _agreeing(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each ``value``, the rows of its commonest partner in each column, where that is over 1.
+
+    Most pairs of values occur once, and so go no further than the task that counted them.
     """
 
     def pair(value: str, partner: str) -> Column:
-        return F.struct(F.col(value).alias("value"), F.col(partner).alias("partner"))
+        return F.struct(F.col(value).alias("value"), _column_of(partner, columns).alias("right"))
 
-    def column_of(code: str) -> Column:
-        return F.pmod(code, F.lit(1 << len(columns).bit_length())).cast("int")
-
-    each_two = F.inline(F.array(*(pair(a, b) for a, b in combinations(columns, 2))))
-    pairs = _coded(rows, columns).select(each_two, "_rows").dropna().groupBy("value", "partner")
     both_ways = F.inline(F.array(pair("value", "partner"), pair("partner", "value")))
-    counted = pairs.agg(F.sum("_rows").alias("count")).select(both_ways, "count")
-    return counted.withColumns({"left": column_of("value"), "right": column_of("partner")})
+    repeated = pairs.where(F.col("count") > 1).select(both_ways, "count")
+    most = (F.max(F.when(F.col("right") == right, F.col("count"))) for right in range(len(columns)))
+    # A value is shuffled once with its tallies for all dependents, not once for each of them.
+    return repeated.groupBy("value").agg(F.array(*most).alias("most"))
 
 
 def measure_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -60,19 +103,13 @@ def measure_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     several dependent values, and ``violating_rows`` is the fewest rows that would have to change
     for the dependency to hold.
     """
-
-    def tally(right: int) -> Column:
-        count = F.when(F.col("right") == right, F.col("count"))
-        seen, agreeing = F.sum(count).alias("seen"), F.max(count).alias("agreeing")
-        return F.struct(F.lit(right).alias("right"), seen, agreeing)
-
-    # A value is shuffled once with its tallies for all dependents, not once for each of them.
+    coded = materialize(_coded(rows, columns))
+    values = materialize(_values(coded))
     measured = (
-        _value_pairs(rows, columns)
-        .groupBy("left", "value")
-        .agg(F.array(*map(tally, range(len(columns)))).alias("tallies"))
-        .select("left", F.inline("tallies"))
-        .where(F.col("seen").isNotNull())
+        values.join(_agreeing(_value_pairs(coded, values), columns), "value", "left")
+        .select("left", "most", F.posexplode("seen").alias("right", "seen"))
+        .where(F.col("seen") > 0)
+        .withColumn("agreeing", F.coalesce(F.get("most", F.col("right")), F.lit(1)))
         .groupBy("left", "right")
         .agg(
             F.sum("seen").alias("rows_checked"),

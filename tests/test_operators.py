@@ -16,7 +16,7 @@ from martwright.operators import (
 )
 from martwright.operators.constraints import ForeignKey, UniqueKey
 from martwright.sources.literals import few_rows
-from tests.support import bag, brute_force_psi, physical_plan, tuples
+from tests.support import bag, brute_force_psi, physical_plan, shuffled, tuples
 
 
 @pytest.fixture
@@ -138,6 +138,21 @@ def test_dependencies_are_measured_in_both_directions(spark):
     assert found["id", "unused"] == (0, 0, 0, 0, True)
 
 
+def test_dependencies_shuffle_a_row_for_each_cell_and_not_for_each_two(spark):
+    columns = [(F.xxhash64("id", F.lit(n)) % 50).alias(f"c{n}") for n in range(15)]
+    cells = spark.range(0, 2000, 1, 2).select(columns)
+    rows, _ = shuffled(spark, lambda: bag(dependencies.measure_dependencies(cells, cells.columns)))
+    assert rows < 2000 * 15 * 2
+
+
+def test_dependencies_of_hot_values_are_counted_like_any_others(spark, monkeypatch):
+    rows = spark.range(600).selectExpr("least(id, 200) a", "nullif(id % 3, 1) b", "id % 50 c")
+    plain = bag(dependencies.measure_dependencies(rows, rows.columns))
+    assert ("a", "c", 600, 201, 1, 392, False) in plain
+    monkeypatch.setattr(dependencies, "_PAIRS_PER_TASK", 300)
+    assert bag(dependencies.measure_dependencies(rows, rows.columns)) == plain
+
+
 @pytest.mark.parametrize("size", [1, 7, 333])
 def test_stability_equals_brute_force(spark, at_scale, size):
     chance, schema = random.Random(size), "week int, smooth double, lumpy double"
