@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.clustering import draw, fit_clusters, nearest_centres, starting_centres
 from martwright.operators.joins import skew_join
-from martwright.operators.matrices import EMBEDDING, as_column, as_matrix, unit_rows
+from martwright.operators.matrices import EMBEDDING, as_column, as_matrix, in_pieces, unit_rows
 from martwright.operators.nearest import nearest, nearest_in_cells
 from martwright.operators.tiles import CELL
 from martwright.sources.outputs import write_all
@@ -123,7 +123,7 @@ class CellTree:
         centres = self.centres
 
         def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches if len(centres) else ():
+            for batch in in_pieces(batches) if len(centres) else ():
                 cells = nearest_centres(unit_rows(as_matrix(batch)), centres, count)
                 yield batch.append_column("_cells", as_column(cells.astype(np.int64)))
 

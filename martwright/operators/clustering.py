@@ -16,6 +16,7 @@ from martwright.operators.matrices import (
     EMBEDDING,
     as_matrix,
     best_matches,
+    in_pieces,
     sums_by_label,
     unit_rows,
 )
@@ -88,7 +89,7 @@ def _refine(
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((count, width + 2), dtype=np.int64)
-        for batch in batches:
+        for batch in in_pieces(batches):
             directions = unit_rows(as_matrix(batch))
             labels = nearest_centres(directions, centres)
             moved = labels != (labels if earlier is None else nearest_centres(directions, earlier))
@@ -141,7 +142,7 @@ def assign_clusters(vectors: DataFrame, key: str, clustering: Clustering) -> Dat
     anchors, centres = clustering.anchors, unit_rows(clustering.centres)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             directions = unit_rows(as_matrix(batch))
             labels = nearest_centres(directions, anchors)[:, 0]
             cosines = np.einsum("ij,ij->i", directions, centres[labels]).clip(-1, 1)

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from martwright.operators.matrices import BARRED, EMBEDDING, as_matrix, best_matches, unit_rows
+from martwright.operators.matrices import (
+    BARRED,
+    EMBEDDING,
+    ROWS_AT_ONCE,
+    as_matrix,
+    best_matches,
+    unit_rows,
+)
 from martwright.operators.ranking import top_per_key
 from martwright.operators.tiles import BLOCK_ROWS, CELL, VISITOR, map_tiles
 from martwright.sources.scratch import checkpoint
@@ -27,16 +34,32 @@ def _holders(rows: pa.Table, wanted: pa.ChunkedArray) -> dict:
     return {group["element"]: np.array(group["row_list"]) for group in grouped}
 
 
+def _matches(
+    corpus: pa.Table, asked: pa.Table, directions: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    barred = []
+    if AVOID in asked.column_names:
+        askers = _holders(asked, pc.list_flatten(corpus[AVOID]))
+        holders = _holders(corpus, pc.list_flatten(asked[AVOID]))
+        barred = [(askers[element], holders[element]) for element in askers]
+    return best_matches(directions, unit_rows(as_matrix(corpus)), k, barred=barred)
+
+
 def _candidates(
     corpus: pa.Table, keys: Sequence[str], asked: pa.Table, directions: np.ndarray, k: int
 ) -> pa.Table:
     """The best rows of one piece of the corpus for each row of ``asked``, which holds its key."""
-    corpus, barred = corpus.sort_by([(key, "ascending") for key in keys]), []
+    corpus = corpus.combine_chunks()
+    order = pc.sort_indices(corpus, [(key, "ascending") for key in keys]).to_numpy()
+    chosen, cosines = np.empty((len(directions), 0), order.dtype), np.empty((len(directions), 0))
+    for start in range(0, len(order), ROWS_AT_ONCE):
+        rows = order[start : start + ROWS_AT_ONCE]
+        places, scores = _matches(corpus.take(rows), asked, directions, k)
+        chosen, cosines = np.hstack([chosen, rows[places]]), np.hstack([cosines, scores])
+        best = np.argsort(-cosines, kind="stable")[:, :k]
+        chosen, cosines = np.take_along_axis(chosen, best, 1), np.take_along_axis(cosines, best, 1)
     if AVOID in asked.column_names:
-        askers = _holders(asked, pc.list_flatten(corpus[AVOID]))
-        holders = _holders(corpus, pc.list_flatten(asked[AVOID]))
-        barred, corpus = [(askers[e], holders[e]) for e in askers], corpus.drop_columns(AVOID)
-    chosen, cosines = best_matches(directions, unit_rows(as_matrix(corpus)), k, barred=barred)
+        corpus = corpus.drop_columns(AVOID)
     askers = np.repeat(np.arange(len(chosen)), chosen.shape[1])
     return (
         corpus.drop_columns(EMBEDDING)

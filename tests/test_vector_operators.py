@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from martwright.operators import clustering, pairs, tiles
 from martwright.operators.cell_index import CellIndex
 from martwright.operators.cell_tree import FAN_OUT, CellTree
-from martwright.operators.nearest import nearest
+from martwright.operators.nearest import _candidates, nearest
 from martwright.operators.neighbour_graph import neighbour_graph
 from martwright.sources.literals import few_rows
+from tests.memory import peak_mb
 from tests.samples import clustered_vectors, cosines
 from tests.support import bag, shuffled, tuples
 
@@ -155,3 +156,13 @@ def test_the_neighbour_graph_holds_with_a_third_of_the_rows_equal(spark, limits)
 @pytest.mark.parametrize(("count", "edges"), [(1, 0), (2, 2)])
 def test_the_neighbour_graph_of_very_few_vectors(spark, count, edges):
     assert neighbour_graph(frame(spark, clustered_vectors(count)), "id", 2).count() == edges
+
+
+def test_a_full_batch_is_searched_in_little_memory_and_ties_go_to_the_lowest_keys():
+    vectors = clustered_vectors(10_000, dimensions=384)
+    vectors[::2000] = vectors[0]
+    corpus = pa.table({"id": np.arange(10_000)[::-1], "embedding": list(vectors)})
+    asked, found = pa.table({"q": np.arange(512)}), []
+    directions = vectors[:512] / np.linalg.norm(vectors[:512], axis=1, keepdims=True)
+    assert peak_mb(lambda: found.append(_candidates(corpus, ["id"], asked, directions, 3))) < 30
+    assert found[0].num_rows == 3 * 512 and found[0]["id"][:3].to_pylist() == [1999, 3999, 5999]
