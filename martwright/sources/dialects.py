@@ -14,7 +14,7 @@ _SEPARATORS = ",;\t|"
 
 
 def _lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
     lines = spark.read.text(path, lineSep=line_end)
     return lines.select("_metadata.file_path", place.alias("place"), "value")
 
@@ -68,6 +68,14 @@ def csv_dialects(spark: SparkSession, path: str) -> dict[tuple[str, str | None],
 
 def json_forms(spark: SparkSession, path: str) -> dict[tuple[bool], list[str]]:
     """The files by whether they hold one array that spans several lines."""
-    first = F.col("first")
-    files = _lines(spark, path).groupBy("file_path").agg(_first_line()).where(first.isNotNull())
-    return _grouped(files, first.rlike(r"\A\s*\[") & F.json_array_length(first).isNull())
+    value, start = F.col("value"), F.col("place.file_block_start").alias("start")
+    opens = value.rlike(r"\A\s*\[") & F.json_array_length(value).isNull()
+    # Spark keeps a flag and a number for each group in place. To keep a text it sorts all lines.
+    splits = (
+        _lines(spark, path)
+        .where(value.rlike(r"\S"))
+        .groupBy("file_path", start)
+        .agg(F.min_by(opens, "place.line").alias("opens"))
+    )
+    files = splits.groupBy("file_path").agg(F.min_by("opens", "start").alias("opens"))
+    return _grouped(files, F.col("opens"))

@@ -10,13 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.session import side_by_side
-from martwright.sources import scratch
+from martwright.sources import dialects, scratch
 from martwright.sources.exports import read_export
 from martwright.sources.literals import few_rows
 from martwright.sources.locations import Location
 from martwright.sources.readers import read_csv, read_json
 from martwright.sources.stored import FILE, StoredTable
-from tests.support import bag, tuples
+from tests.support import bag, physical_plan, tuples
 
 AWKWARD = ["a,b", 'say "hi"', "a\nb", "a\r\nb", "a\rb", " pad ", "back\\", '\\"', "#1", "जल"]
 
@@ -101,6 +101,21 @@ def test_each_json_file_is_read_in_its_own_form(spark, tmp_path):
     assert bag(read_json(spark, str(tmp_path), "late bigint, n double")) == expected
 
 
+def test_the_form_of_json_files_is_found_without_sorting_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "array.json").write_text("\n \n" + json.dumps([{"a": 1}, {"a": 2}], indent=1))
+    (tmp_path / "lines.json").write_text('{"a": 3}\n{"a": 4}\n')
+    plans, grouped = [], dialects._grouped
+
+    def noting_the_plan(files, *form):
+        plans.append(physical_plan(files))
+        return grouped(files, *form)
+
+    monkeypatch.setattr(dialects, "_grouped", noting_the_plan)
+    assert sorted(tuples(read_json(spark, str(tmp_path)))) == [(1,), (2,), (3,), (4,)]
+    (plan,) = plans
+    assert "Sort" not in plan
+
+
 def test_a_cut_off_json_file_fails_the_read(spark, tmp_path):
     # Deliberately corrupted, made up for this test.
     (tmp_path / "cut.json").write_text('[{"n": 1},\n{"n":')
