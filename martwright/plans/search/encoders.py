@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.vectors import DIMENSIONS
-from martwright.operators.matrices import EMBEDDING, as_column, sparse_product, unit_rows
+from martwright.operators.matrices import EMBEDDING, as_column, in_pieces, sparse_product, unit_rows
 
 Model = Callable[[Sequence[str]], np.ndarray]
 
@@ -21,6 +21,7 @@ _FUNCTION_WORDS = """
     a about after an and are as at be before by for from had has have in is it of on or our so
     that the this to was we were what when which who with""".split()
 
+_TEXTS_AT_ONCE = 512
 _WINDOWS_AT_ONCE = 64
 
 # The inputs that an exported transformer may take, and what the tokenizer calls them.
@@ -54,7 +55,7 @@ class Encoder(NamedTuple):
         @F.arrow_udf("array<float>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             model = load()
-            for batch in batches:
+            for batch in in_pieces(batches, _TEXTS_AT_ONCE):
                 texts = batch.fill_null("").dictionary_encode()
                 vectors = np.asarray(model(texts.dictionary.to_pylist()), dtype=np.float64)
                 expected = (len(texts.dictionary), dimensions)

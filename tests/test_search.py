@@ -2,6 +2,7 @@
 
 import numpy as np
 import onnxruntime
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from martwright.plans.search.encoders import HASHED_WORDS, Encoder, onnx_encoder
 from martwright.plans.search.passages import PassageIndex
 from martwright.sources.literals import few_rows
 from martwright.sources.readers import read_table
+from tests.memory import peak_mb, task_of
 from tests.support import bag, tuples
 from tests.toy_model import write_toy_model
 
@@ -187,3 +189,11 @@ def test_the_index_recalls_the_exact_search(spark, tables):
     found = queries.ann_search(spark, tables).join(bars, "question_id")
     assert set(bag(found, "question_id").values()) == {10}
     assert share(found, "cosine >= bar") >= 0.9
+
+
+def test_a_model_encodes_a_full_batch_of_passages_in_little_memory(spark, monkeypatch):
+    encode, vectors = task_of(HASHED_WORDS, questions_of(spark, "any"), monkeypatch), []
+    batch = pa.array([" ".join(f"w{n + m}" for m in range(50)) for n in range(10_000)])
+    assert peak_mb(lambda: vectors.extend(encode(batch))) < 30
+    encoded, (alone,) = pa.concat_arrays(vectors), encode(batch[-3:])
+    assert len(encoded) == len(batch) and encoded[-3:].equals(alone)
